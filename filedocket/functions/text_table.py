@@ -1,0 +1,67 @@
+"""Render a batch's rows as the aligned text table that loaders are sent."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
+
+NULL_CELL = "None"
+ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def text_table(rows: Column, schema: StructType, headings: Sequence[str]) -> Column:
+    """Lay out an array of structs as a heading line followed by one line per struct.
+
+    Cells are right-aligned to the widest of their column and stand one space apart.
+    """
+    columns = []
+    for field, heading in zip(schema, headings, strict=True):
+        render = _time_cells if field.dataType == TimestampNTZType() else _text_cells
+        cells = F.transform(render(rows[field.name]), lambda cell: F.ifnull(cell, F.lit(NULL_CELL)))
+        columns.append(F.array_prepend(cells, heading))
+    lines = F.reduce(
+        F.transform(F.array(*columns), _right_aligned),
+        F.array().cast("array<string>"),
+        lambda left, right: F.zip_with(left, right, lambda line, cell: F.concat_ws(" ", line, cell)),
+    )
+    return F.array_join(lines, "\n")
+
+
+def _text_cells(values: Column) -> Column:
+    def escaped(value: Column) -> Column:
+        text = value.cast("string")
+        for character, spelling in ESCAPES.items():
+            text = F.replace(text, F.lit(character), F.lit(spelling))
+        return text
+
+    return F.transform(values, escaped)
+
+
+def _time_cells(times: Column) -> Column:
+    """Print all times with the fewest fraction digits, of 0, 3 and 6, that keep each one exact."""
+
+    def width_needed(time: Column) -> Column:
+        seconds = F.extract(F.lit("SECOND"), time)
+        return F.when(seconds != F.floor(seconds, 3), 26).when(seconds != F.floor(seconds), 23)
+
+    def printed(time: Column, width: Column) -> Column:
+        shortest = time.cast("string")
+        with_point = F.when(shortest.contains("."), shortest).otherwise(F.concat(shortest, F.lit(".")))
+        return F.rpad(with_point, width, "0")
+
+    return F.reduce(
+        times,
+        F.lit(len("yyyy-MM-dd HH:mm:ss")),
+        lambda width, time: F.greatest(width, width_needed(time)),
+        lambda width: F.transform(times, lambda time: printed(time, width)),
+    )
+
+
+def _right_aligned(cells: Column) -> Column:
+    return F.reduce(
+        cells,
+        F.lit(0),
+        lambda width, cell: F.greatest(width, F.length(cell)),
+        lambda width: F.transform(cells, lambda cell: F.lpad(cell, width, " ")),
+    )
