@@ -1,6 +1,6 @@
 """Calendar arithmetic on zoneless timestamps that never consults the session's time zone."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,16 @@ def first_day(month: Column) -> Column:
     return F.add_months(F.expr("DATE '2000-01-01'"), month - 2000 * 12)
 
 
+def start_of(day: date) -> Column:
+    """The midnight with which ``day`` begins."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
+def is_night(time: Column | str) -> Column:
+    """Whether ``time`` is before 06:00, when only machines upload."""
+    return F.hour(time) < 6
+
+
 def hour_start(time: Column | str) -> Column:
     """The start of the clock hour of ``time``."""
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))

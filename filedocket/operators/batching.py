@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from filedocket.functions.files import has_type, translate
 from filedocket.functions.ordering import Order
 from filedocket.operators.running import number_rows
-from filedocket.operators.selection import exclude_loaded
 from filedocket.rules import DATASET_OF_TYPE, DATASETS
 
 EVERY_DATASET = "all"
@@ -29,10 +28,9 @@ def work_lists(files: DataFrame, selector: str = EVERY_DATASET) -> DataFrame:
     return files.where(taken).withColumn("dataset", translate(F.col("file_type"), DATASET_OF_TYPE))
 
 
-def unloaded_keys(listing: DataFrame, loaded_keys: DataFrame) -> DataFrame:
-    """The ``dataset`` and ``file_key`` of each data file with a key that is not loaded, repeats kept."""
-    keyed = work_lists(listing).where(F.isnotnull("file_key")).select("dataset", "file_key")
-    return exclude_loaded(keyed, loaded_keys)
+def listed_keys(listing: DataFrame) -> DataFrame:
+    """The ``dataset`` and ``file_key`` of each data file that has a key, repeats kept."""
+    return work_lists(listing).where(F.isnotnull("file_key")).select("dataset", "file_key")
 
 
 def list_lengths(lists: DataFrame) -> dict[str, int]:

@@ -22,6 +22,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the ``rows`` that equal some row of ``wanted`` in all of its columns.
+
+    Spark broadcasts ``wanted`` if it measures small, so a long history can be narrowed to what an
+    increment touches without being shuffled.
+    """
+    return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+
+
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Keep each group's first row. Every task narrows its rows to one per group before the shuffle."""
     values = F.struct(*[name for name in rows.columns if name not in group])

@@ -137,3 +137,25 @@ def deciding_markers(listing: DataFrame, wait: timedelta) -> DataFrame:
         .agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("times"))
         .select("district", "file_type", F.explode("times").alias("last_modified"))
     )
+
+
+def with_answered(uploads: DataFrame, listing: DataFrame, wait: timedelta) -> DataFrame:
+    """Add ``answered``: whether a marker follows the upload strictly, and after at most ``wait``.
+
+    With time cut into periods as long as the wait, that can only be so thanks to the last marker of
+    the upload's own period or the first of the next.
+    """
+    time = F.col("last_modified")
+    periods = (
+        timed_markers(listing)
+        .select("district", time, F.explode(F.lit([0, 1])).alias("ahead"))
+        .groupBy("district", (period_number(time, wait) - F.col("ahead")).alias("period"))
+        .agg(
+            F.max(F.when(F.col("ahead") == 0, time)).alias("last_of_own"),
+            F.min(F.when(F.col("ahead") == 1, time)).alias("first_of_next"),
+        )
+    )
+    answered = (F.col("last_of_own") > time) | (F.col("first_of_next") <= time + F.lit(wait))
+    return lookup(uploads.withColumn("period", period_number(time, wait)), periods, ["district", "period"]).select(
+        *uploads.columns, F.ifnull(answered, F.lit(False)).alias("answered")
+    )

@@ -8,9 +8,10 @@ from filedocket.operators.batching import (
     cut_batches,
     gather_batches,
     list_lengths,
+    listed_keys,
     message_number,
-    unloaded_keys,
 )
+from filedocket.operators.selection import exclude_loaded
 from filedocket.rules import DEFAULT_RULES, Rules
 from filedocket.schemas import schema_of
 from filedocket.session import checkpoint, output_folder
@@ -35,7 +36,7 @@ class Dispatch:
     def prepare(self, listing: DataFrame, loaded_keys: DataFrame, batch_size: int) -> "Dispatch":
         """Cut the unloaded keys, in key order, into batches, unless an earlier attempt has."""
         if not self.plan.exists():
-            lists = checkpoint(unloaded_keys(listing, loaded_keys).distinct())
+            lists = checkpoint(exclude_loaded(listed_keys(listing), loaded_keys).distinct())
             assigned = cut_batches(lists, [F.col("file_key")], batch_size)
             batches = gather_batches(assigned, F.col("file_key"), "file_keys")
             message_no = message_number(list_lengths(lists), batch_size)

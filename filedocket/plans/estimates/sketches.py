@@ -59,7 +59,8 @@ def approx_marker_lag(spark: SparkSession, location: Location) -> DataFrame:
             F.count("*").alias("files"),
             F.percentile_approx(lag, list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("lags"),
         )
-        .select("feed", "file_type", "files", *[F.col("lags")[place].alias(name) for place, name in enumerate(_QUANTILES)])
+        .withColumns({name: F.col("lags")[place] for place, name in enumerate(_QUANTILES)})
+        .drop("lags")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filedocket.functions.files import has_type, is_data_file, is_on_timeline, names_where
 from filedocket.functions.ordering import time_and_key
 from filedocket.functions.times import month_boundaries
-from filedocket.operators.keyed import lookup, stack
+from filedocket.operators.keyed import lookup, matching, stack
 from filedocket.operators.markers import with_next_marker
 from filedocket.operators.running import look_ahead, lowest
 from filedocket.rules import DEFAULT_RULES, LEDGER_OF_TYPE, Rules
@@ -33,14 +33,12 @@ def ledger_audit(spark: SparkSession, location: Location) -> DataFrame:
             F.bool_or("qa_passed").alias("passed"),
         )
     )
-    belongs_in = [
-        part for file_type, ledger in LEDGER_OF_TYPE.items() for part in (F.lit(ledger), F.count_if(has_type(file_type)) > 0)
-    ]
-    listed = source.all_listings().groupBy("feed", "file_key").agg(F.create_map(*belongs_in).alias("belongs_in"))
+    belongs_in = names_where({ledger: F.bool_or(has_type(name)) for name, ledger in LEDGER_OF_TYPE.items()})
+    listed = source.all_listings().groupBy("feed", "file_key").agg(belongs_in.alias("belongs_in"))
     findings = names_where(
         {
             "unlisted": F.isnull("belongs_in"),
-            "wrong_ledger": ~F.col("belongs_in")[F.col("ledger")],
+            "wrong_ledger": ~F.array_contains("belongs_in", F.col("ledger")),
             "reloaded": F.col("reloaded"),
             "never_passed": ~F.col("passed"),
         }
@@ -106,8 +104,8 @@ def superseded_files(spark: SparkSession, location: Location, *, feed: str = "ar
     """
     source = open_source(spark, location)
     files = source.listing(feed).where(is_data_file() & is_on_timeline())
-    passed_keys = source.loads(feed, ["qa_passed"]).where("qa_passed").select("file_key").dropna().distinct()
-    accepted = checkpoint(lookup(files.drop("file_name", "file_size"), passed_keys, ["file_key"], "left_semi"))
+    passed_keys = source.loads(feed, ["qa_passed"]).where("qa_passed").select("file_key").dropna()
+    accepted = checkpoint(matching(files.drop("file_name", "file_size"), passed_keys))
     with_successor = look_ahead(
         files.distinct(), accepted, ["district", "file_type"], "last_modified", successor=lowest(time_and_key())
     )

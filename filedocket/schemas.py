@@ -51,10 +51,10 @@ EVENTS = schema_of(
     file_size=LongType(),
     copied_from=StringType(),
 )
+KEYS = schema_of(file_key=StringType())
 EXPORT_LINES = schema_of(line_id=LongType(), line_text=StringType())
 
 LISTING_COLUMNS = tuple(LISTING.fieldNames())
-LEDGER_COLUMNS = tuple(LEDGER.fieldNames())
 
 # What a loader is told about a chosen file; a manifest adds the feed as bucket_type.
 CHOSEN_COLUMNS = ("district", "file_name", "file_type", "last_modified", "file_key")
@@ -96,5 +96,5 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType
     A frame of no rows is known to be empty, so the optimizer removes it from any plan that uses it.
     """
     row_type = schema.toNullable() if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
-    return spark.range(0, 1, 1, 1).where(F.lit(bool(rows))).select(F.inline(F.array(*structs).cast(ArrayType(row_type))))
+    structs = F.array(*[F.struct(*map(F.lit, row)).cast(row_type) for row in rows]).cast(ArrayType(row_type))
+    return spark.range(0, 1, 1, 1).where(F.lit(bool(rows))).select(F.inline(structs))

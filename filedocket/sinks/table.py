@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from filedocket.functions.ordering import largest_first
 from filedocket.operators.changes import compare_rows
-from filedocket.operators.keyed import first_per_group, lookup
+from filedocket.operators.keyed import first_per_group, matching
 from filedocket.schemas import literal_rows
 from filedocket.sinks.folder import Folder
 
@@ -162,7 +162,7 @@ class KeyedTable:
         """Read the table, or only the rows that match a row of ``among``, which has key columns."""
         rows = self._layers.read(before)
         if among is not None:
-            rows = lookup(rows, among.distinct(), among.columns, "left_semi")
+            rows = matching(rows, among)
         if len(self._layers.contents(before).folders) > 1:
             rows = self._fold(rows)
         return rows.where(~F.col("_removed")).select(*self._columns)

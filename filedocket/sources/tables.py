@@ -78,7 +78,7 @@ class ParquetSource(Source):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
-        self.folder = folder.rstrip("/")
+        self.folder = str(folder).rstrip("/")
 
     def open_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
