@@ -48,6 +48,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
         multiLine=True,
         lineSep="\n",
         escape='"',
+        charToEscapeQuoteEscaping='"',
         mode="FAILFAST",
     )
     # A file whose records may span lines is read as one split, so these ids are consecutive.

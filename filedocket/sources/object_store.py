@@ -26,11 +26,13 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     The walk descends one level at a time, and spreads each level's folders over all executors, so a
     sender with many folders holds up no one. ``root`` is any address that ``pyarrow.fs`` can open.
     """
+    store, base = fs.FileSystem.from_uri(root)
+    if store.get_file_info(base).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"there is no store at {root}")
+    prefix = base.rstrip("/") + "/"
 
     # Defined here so that it travels to the executors by value; they need only pyarrow.
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = fs.FileSystem.from_uri(root)
-        prefix = base.rstrip("/") + "/"
         folders = (prefix + key for batch in batches for key in batch["file_key"].to_pylist())
         selectors = (fs.FileSelector(folder, allow_not_found=True) for folder in folders)
         found = (entry for selector in selectors for entry in store.get_file_info(selector))

@@ -21,6 +21,11 @@ def statement(name: str, *arguments: str) -> str:
     return _INCLUDE.sub(lambda found: f"(\n{statement(found[1], *found[2].split())})", text)
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of this name. Estimates and most models have none."""
+    return name in _statement_files()
+
+
 @cache
 def _statement_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
