@@ -1,7 +1,7 @@
 """Ordered calculations within groups, where one group may be too large for one task.
 
 A plain window sorts each group in a single task. Here a small sample first finds the groups that
-exceed one task's share of the rows and where to cut them into consecutive slices. Windows then run
+would overload a task, and where to cut them into consecutive slices. Windows then run
 per slice, and what each slice inherits from its neighbours is added from a table with one row per
 slice. Ordinary groups stay whole, and the rows are shuffled once, as for a plain window.
 
@@ -21,6 +21,8 @@ from filedocket.operators.keyed import lookup, stack
 MIN_SLICE_SETTING = "spark.filedocket.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 16_384
 SAMPLES_PER_SLICE = 32
+# Slices are dealt to tasks by hash, so they are kept small enough for several to meet in one task.
+SLICES_PER_PARTITION = 4
 
 _SLICE = "_slice"
 _HASH_RANGE = 2**64
@@ -96,7 +98,7 @@ def running(
     within_slice = _with_slices(rows, cuts, group, order, "left").withColumns(
         {name: on_one_side(name, measure.value, slice_keys, order) for name, measure in measures.items()}
     )
-    # Only groups with a cut inherit anything, so there are at most two rows per shuffle partition.
+    # Only groups with a cut inherit anything, so this broadcasts at most two rows per cut.
     return lookup(within_slice, F.broadcast(inherited), slice_keys).select(
         *rows.columns,
         *[
@@ -167,23 +169,24 @@ def look_back(
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def _most_cuts(rows: DataFrame) -> int:
+    """The limit on the cuts in all groups together. It depends on the cluster, not on the data."""
     conf = rows.sparkSession.conf
     adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+    return SLICES_PER_PARTITION * int(adaptive or conf.get("spark.sql.shuffle.partitions"))
 
 
 def _find_cuts(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame | None:
     """Return each oversized group with the sort keys at which its slices end; None if there is none.
 
     Rows draw lots for a fixed number of places in the sample, and every ``SAMPLES_PER_SLICE``-th
-    sampled row of a group is a cut. So there is at most one cut per shuffle partition in all,
-    whatever the size of the input, which is what makes it safe to collect and broadcast them.
+    sampled row of a group is a cut. So there are never more than :func:`_most_cuts`, whatever the
+    size of the input, which is what makes it safe to collect and broadcast them.
     """
     spark = rows.sparkSession
     min_slice_rows = int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     rows_per_lot = max(1, min_slice_rows // SAMPLES_PER_SLICE)
-    places = SAMPLES_PER_SLICE * _shuffle_partitions(rows)
+    places = SAMPLES_PER_SLICE * _most_cuts(rows)
     sample = (
         rows.select(F.xxhash64(*group, *order).alias("_lot"), *group, sort_key(order).alias("_key"))
         .where(F.col("_lot") <= _HASH_RANGE // rows_per_lot - _HASH_RANGE // 2 - 1)
@@ -206,7 +209,7 @@ def _with_slices(
     sliced = lookup(rows, F.broadcast(cuts), group, how).withColumns(
         {"_key": F.when(F.isnotnull("_cuts"), sort_key(order)), _SLICE: F.lit(0)}
     )
-    for bit in reversed(range(_shuffle_partitions(rows).bit_length())):
+    for bit in reversed(range(_most_cuts(rows).bit_length())):
         further = F.col(_SLICE) + 2**bit
         lies_beyond = F.col("_key") > F.get("_cuts", further - 1)
         sliced = sliced.withColumn(_SLICE, F.when(lies_beyond, further).otherwise(F.col(_SLICE)))

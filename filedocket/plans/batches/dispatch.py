@@ -43,17 +43,16 @@ class Dispatch:
             self.plan.replace(batches.select(message_no.alias("message_no"), "batch_name", "file_keys"))
         return self
 
-    def send(self, up_to: int | None = None) -> int:
-        """Write what the outbox lacks of the first ``up_to`` batches, or of all. Returns how many."""
+    def send(self, up_to: int | None = None) -> None:
+        """Make an attempt: write what the outbox lacks of the first ``up_to`` batches, or of all."""
         plan = self.plan.read()
-        sent = self.outbox.contents().notes.get("batches", 0)
-        goal = plan.count() if up_to is None else min(up_to, plan.count())
-        if goal <= sent:
-            return 0
+        planned, sent = plan.count(), self.outbox.contents().notes.get("batches", 0)
+        if sent == planned:
+            return
+        goal = planned if up_to is None else max(sent, min(up_to, planned))
         attempt = F.lit(self.outbox.next_version() + 1).alias("attempt")
         due = plan.where(F.col("message_no").between(sent, goal - 1))
         self.outbox.append(due.select("batch_name", "file_keys", attempt), notes={"batches": goal})
-        return goal - sent
 
 
 def dispatch_backlog(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedocket.operators.changes import compare_rows
-from filedocket.operators.keyed import lookup
+from filedocket.operators.keyed import lookup, stack
 from filedocket.schemas import LISTING, LISTING_COLUMNS, bind
 from filedocket.session import output_folder
 from filedocket.sinks.table import Table
@@ -54,8 +54,10 @@ def advance_baseline(
         .select("file_key", F.lit(True).alias("key_in_both"))
     )
     outcome = F.when(F.col("in_old"), "kept").when(F.col("key_in_both"), "updated").otherwise("inserted")
+    # Most rows are in both tables, and those are kept without a look at their key.
+    rows, in_both = compare_rows(listing, old), F.col("in_new") & F.col("in_old")
     merged = (
-        lookup(compare_rows(listing, old), shared_keys, ["file_key"])
+        stack([rows.where(in_both), lookup(rows.where(~in_both), shared_keys, ["file_key"])])
         .where(F.col("in_new") | F.isnull("key_in_both"))
         .select(*LISTING_COLUMNS, outcome.alias("outcome"))
     )

@@ -28,8 +28,9 @@ def district_habit_clusters(
     leave drafts and forget markers. Each habit is measured in its own standard deviations.
     """
     habits = checkpoint(district_habits(open_source(spark, location).listing(feed), min_files))
-    spreads = habits.agg(*[F.stddev_pop(name).alias(name) for name in HABITS]).first().asDict()
-    varying = [F.col(name) / spread for name, spread in spreads.items() if spread]
+    # The computed deviation of equal values need not be exactly 0, so their range is what counts.
+    spreads = habits.agg(*[F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in HABITS]).first()
+    varying = [F.col(name) / spread for name, spread in zip(HABITS, spreads, strict=True) if spread]
     if not varying:
         return habits.withColumn("cluster_id", F.lit(0))
 

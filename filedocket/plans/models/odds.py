@@ -21,7 +21,7 @@ _RECORD = "district_record"
 
 @dataclass(frozen=True)
 class DistrictOdds:
-    """A logistic regression on numeric traits and on how often each district had the outcome.
+    """A logistic regression on a few traits and on how often each district had the outcome.
 
     Attributes:
         records: The number of ``cases`` and of ``hits`` per ``district``.
@@ -37,20 +37,29 @@ class DistrictOdds:
 
     @classmethod
     def fit(cls, examples: DataFrame, traits: list[str], outcome: str) -> "DistrictOdds":
-        """Learn from rows with a ``district``, numeric ``traits`` and a boolean ``outcome``."""
-        examples = checkpoint(examples.select("district", *traits, F.col(outcome).cast("int").alias("label")))
-        tally = [F.count("*").alias("cases"), F.zeroifnull(F.sum("label")).alias("hits")]
-        cases, hits = examples.agg(*tally).first()
+        """Learn from rows with a ``district``, ``traits`` that are 0 or 1, and a boolean ``outcome``.
+
+        Like examples are counted together first, so the solver's passes cost the same however many
+        examples there are.
+        """
+        kinds = checkpoint(examples.groupBy("district", *traits, F.col(outcome).cast("int").alias("label")).count())
+        tally = [F.sum("count").alias("cases"), F.sum(F.col("count") * F.col("label")).alias("hits")]
+        cases, hits = kinds.agg(*tally).fillna(0).first()
         overall_rate = (hits + 1) / (cases + 2)
-        records = examples.where(F.isnotnull("district")).groupBy("district").agg(*tally)
+        records = kinds.where(F.isnotnull("district")).groupBy("district").agg(*tally)
 
         # An example is left out of its own district's record, as a new upload will be.
-        record = _log_odds(F.col("hits") - F.col("label"), F.col("cases") - 1, overall_rate)
-        observed = lookup(examples, records, ["district"]).select("label", F.array(record, *traits).alias("values"))
+        record = F.round(_log_odds(F.col("hits") - F.col("label"), F.col("cases") - 1, overall_rate), 2)
+        observed = (
+            lookup(kinds, records, ["district"])
+            .groupBy("label", F.array(record, *traits).alias("values"))
+            .agg(F.sum("count").alias("count"))
+        )
         # One neutral example of either outcome keeps the fit defined however little was observed.
-        neutral = [(label, [0.0] * (len(traits) + 1)) for label in (0, 1)]
-        training = observed.union(literal_rows(examples.sparkSession, neutral, observed.schema))
-        fitted = LogisticRegression(regParam=0.001).fit(training.withColumn("features", array_to_vector("values")))
+        neutral = [(label, [0.0] * (len(traits) + 1), 1) for label in (0, 1)]
+        training = checkpoint(observed.union(literal_rows(examples.sparkSession, neutral, observed.schema)))
+        regression = LogisticRegression(regParam=0.001, weightCol="count")
+        fitted = regression.fit(training.withColumn("features", array_to_vector("values")))
         weights = dict(zip([_RECORD, *traits], fitted.coefficients.toArray().tolist(), strict=True))
         return cls(records, overall_rate, fitted.intercept, weights)
 

@@ -9,7 +9,6 @@ from filedocket.operators.keyed import stack
 from filedocket.operators.markers import FEED_DISTRICT, marker_calendar, with_month_gap
 from filedocket.operators.selection import flag_loaded
 from filedocket.rules import DEFAULT_RULES, Rules
-from filedocket.schemas import literal_rows
 from filedocket.sources import Location, open_source
 
 # The feeds in the order in which a file passes through them.
@@ -73,25 +72,24 @@ def upload_volume_rollup(spark: SparkSession, location: Location) -> DataFrame:
     group whose month or type is unknown. Repeated rows count once per feed.
     """
     levels = ["feed", "upload_month", "file_type"]
+    # A district's monthly totals are few. With them in one place, every depth counts it only once there.
     per_district = (
         open_source(spark, location)
         .all_listings()
         .distinct()
-        .groupBy("feed", month_start("last_modified").alias("upload_month"), "file_type", "district")
+        .groupBy("district", "feed", month_start("last_modified").alias("upload_month"), "file_type")
         .agg(F.count("*").alias("files"), F.sum("file_size").alias("total_bytes"))
+        .repartition("district")
     )
-    totals = per_district.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.sum("files").alias("files"),
-        F.sum("total_bytes").alias("total_bytes"),
-        F.count_distinct("district").alias("districts"),
-    )
-    # A rollup of no rows has no grand total, so one is always added in.
-    return (
-        stack([totals, literal_rows(spark, [(0,)], "depth int")])
-        .groupBy("depth", *levels)
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("files", "total_bytes", "districts")])
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("files", "total_bytes")]
+    totals = stack(
+        per_district.groupBy("district", *levels[:depth])
+        .agg(*sums)
+        .groupBy(*levels[:depth])
+        .agg(F.lit(depth).alias("depth"), *sums, F.count("district").alias("districts"))
+        for depth in range(len(levels) + 1)
     )
+    return totals.select("depth", *levels, "files", "total_bytes", "districts")
 
 
 def feed_reconciliation(spark: SparkSession, location: Location) -> DataFrame:

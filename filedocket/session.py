@@ -18,17 +18,33 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting wherever every measured partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write a few partitions of a table side by side instead of sorting the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The streams remember every key that they have seen, which no heap could hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These only take effect if they are there when the session starts.
+STARTUP_SETTINGS = {
+    # Without this, a stream's checkpoints would pile up in the shared folder for as long as it runs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One increment of a stream generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, unless ``settings`` or the cluster differ."""
-    builder = SparkSession.builder.appName("filedocket").config(map=settings or {})
+    """Return a session with each recommended setting that neither ``settings`` nor the cluster makes."""
+    builder = SparkSession.builder.appName("filedocket").config(map=STARTUP_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
+    already_set = spark.conf.getAll
     for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
+        if name not in already_set:
             spark.conf.set(name, value)
     return spark
 

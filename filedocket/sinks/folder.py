@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 20
@@ -12,7 +13,7 @@ _COPY_BUFFER_BYTES = 1 << 20
 class Folder:
     """A folder whose entries are addressed by relative name.
 
-    It removes only entries whose names it made up itself, never anything that it found there.
+    It removes only entries that it made itself, never anything that it found there.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -39,13 +40,13 @@ class Folder:
         return sorted(found.getPath().getName() for found in self._files.listStatus(self._entry(subfolder)))
 
     def new_name(self, prefix: str) -> str:
-        """Make up a name that nobody else uses. Only such entries can be discarded."""
+        """Make up a name that nobody else uses, for an entry that may be discarded later."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._own_names.add(name)
         return name
 
     def discard(self, name: str) -> None:
-        """Remove an entry if its name came from :meth:`new_name`, and leave it alone otherwise."""
+        """Remove an entry if this object made it, and leave it alone otherwise."""
         if name in self._own_names:
             self._files.delete(self._entry(name), True)
             self._own_names.remove(name)
@@ -73,6 +74,7 @@ class Folder:
             self._files.mkdirs(target.getParent())
             if self._files.exists(target) or not self._files.rename(self._entry(draft), target):
                 raise FileExistsError(f"{self.path_of(name)} was written by someone else")
+        self._own_names.add(name)
 
     def concatenate(self, parts: Sequence[str], name: str) -> None:
         """Join files end to end into a new one, through a buffer of fixed size."""
@@ -92,5 +94,5 @@ class Folder:
         context = self._hadoop.fs.FileContext.getFileContext(self._root.toUri(), self._conf)
         context.rename(self._entry(name), self._entry(target), options)
 
-    def _entry(self, name: str):
+    def _entry(self, name: str) -> JavaObject:
         return self._hadoop.fs.Path(self._root, name)

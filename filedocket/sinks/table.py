@@ -6,6 +6,7 @@ subfolders that now make up the table. A table has one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -21,6 +22,7 @@ from filedocket.sinks.folder import Folder
 
 _VERSIONS = "_versions"
 _PARTITION = "part"
+_SUBFOLDER = re.compile(r"v\d+-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -121,18 +123,17 @@ class Table:
         return self
 
     def _commit(self, version: int, contents: Contents) -> None:
-        outdated = _subfolders(self.contents(before=self.next_version() - 1))
-        in_use = _subfolders(self.contents()) | _subfolders(contents)
         self._folder.create_text(_version_file(version), json.dumps(asdict(contents)))
-        for name in outdated - in_use:
-            self._folder.discard(name)
+        if outdated := self._versions()[:-2]:
+            for name in [*map(_version_file, outdated), *self._unused_names()]:
+                self._folder.discard(name)
 
     def _new_subfolder(self, version: int) -> str:
         return self._folder.new_name(f"v{version}")
 
     def _unused_names(self) -> list[str]:
         in_use = _subfolders(self.contents()) | _subfolders(self.contents(before=self.next_version() - 1))
-        return [name for name in self._folder.names(".") if name.startswith("v") and name not in in_use]
+        return [name for name in self._folder.names(".") if _SUBFOLDER.fullmatch(name) and name not in in_use]
 
     def _versions(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self._folder.names(_VERSIONS)]

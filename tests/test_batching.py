@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from filedocket import Rules
 from filedocket.functions.text_table import text_table
 from filedocket.operators.batching import selected_datasets
-from filedocket.plans.batches.dispatch import dispatch_backlog
+from filedocket.plans.batches.dispatch import dispatch_backlog, resume_batch_dispatch
 from filedocket.plans.batches.messaging import work_batches
 from filedocket.plans.batches.planning import size_balanced_batches
 from filedocket.rules import COURSE_GRADE, DATASET_OF_TYPE, MARKER, STUDENT
@@ -146,3 +146,8 @@ def test_dispatch_resumes_from_its_folder_alone_even_if_the_ledgers_have_moved_o
     files = set(Path(output).rglob("*"))
     dispatch_backlog(spark, folder, output=output)
     assert set(Path(output).rglob("*")) == files
+
+
+def test_an_attempt_that_stops_before_its_first_batch_still_counts(spark, tmp_path):
+    sent = resume_batch_dispatch(spark, write_tables(tmp_path, import_listing=LISTING[:1]))
+    assert list(rows_of(sent)) == [("students_0", ("student00",), 2)]
