@@ -54,7 +54,7 @@ def base_district(name: Column) -> Column:
     return F.when(shortened != "", shortened).otherwise(name)
 
 
-def translate(value: Column, names: Mapping[str, str | int]) -> Column:
+def translate(value: Column, names: Mapping) -> Column:
     """Look ``value`` up in a small fixed mapping; null if it is not there."""
     entries = [F.lit(part) for entry in names.items() for part in entry]
     return F.try_element_at(F.create_map(*entries), value)

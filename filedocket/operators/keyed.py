@@ -1,22 +1,52 @@
 """Joins and picks by key that hold up when one key has a large share of all rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filedocket.functions.files import translate
 from filedocket.functions.ordering import Order, sort_key
+from filedocket.operators.sizing import is_costly, is_small, shuffle_partitions
+from filedocket.session import checkpoint
+
+# Keys are counted by hash bucket, of which there are this many for each shuffle partition.
+_BUCKETS_PER_PARTITION = 32
+# Beyond the heaviest buckets none can hold 0.4% of the rows, and adaptive execution may split those.
+_MOST_SALTED_BUCKETS = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a fixed few, per key. Null matches null.
 
-    A key may be as frequent in ``rows`` as it likes. Adaptive execution spreads a hot key over many
-    tasks provided that both sides come straight out of a shuffle, and the null-safe comparison
-    sees to that: with plain equality, a ``table`` that was just aggregated by the same keys would
-    be joined in place, and the hot key would stay in one task.
+    A key may be as frequent in ``rows`` as it likes. Unless a side is small, the keys are counted
+    first. A hot key's rows are then salted over several tasks, each with a copy of its table row.
+    Adaptive execution would not do by itself: it goes by compressed size, and so overlooks a key
+    whose rows are copies of each other.
     """
+    if is_small(table) or is_small(rows):
+        return null_safe_join(rows, table, keys, how)
+    if is_costly(rows):
+        rows = checkpoint(rows)
+
+    partitions = shuffle_partitions(rows)
+    typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS_PER_PARTITION * partitions)).cast("int")
+    hot_buckets = _hot_buckets(rows.select(bucket.alias("bucket")), partitions)
+    if not hot_buckets:
+        return null_safe_join(rows, table, keys, how)
+
+    # Unlike a random salt, a row's partition is the same when a lost task is run again.
+    ways = F.ifnull(translate(bucket, hot_buckets), F.lit(1))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` with null matching null, keeping only the key columns of ``rows``."""
     hidden = {key: f"_table_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in hidden.items()]
     return rows.join(table.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
@@ -41,3 +71,10 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> Data
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, keeping repeats. A column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def _hot_buckets(buckets: DataFrame, partitions: int) -> dict[int, int]:
+    """Map each bucket that exceeds a partition's share of the rows to the quarter shares that it holds."""
+    counts = dict(buckets.rollup("bucket").count().orderBy(F.desc("count")).head(_MOST_SALTED_BUCKETS + 1))
+    share = counts.pop(None, 0) / partitions
+    return {bucket: math.ceil(4 * count / share) for bucket, count in counts.items() if count > share}

@@ -9,14 +9,17 @@ The sample only balances the work: any choice of cuts gives the same result. The
 than once, so checkpoint it first if it is costly to compute or not deterministic.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filedocket.functions.ordering import Order, ascending, sort_key
-from filedocket.operators.keyed import lookup, stack
+from filedocket.operators.keyed import null_safe_join, stack
+from filedocket.operators.sizing import is_small, shuffle_partitions
 
 MIN_SLICE_SETTING = "spark.filedocket.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 16_384
@@ -83,10 +86,13 @@ def running(
         )
 
     slice_keys = [*group, _SLICE]
+    values = [measure.value.alias(name) for name, measure in measures.items()]
+    contributing = rows.where(reduce(operator.or_, [measure.value.isNotNull() for measure in measures.values()]))
+    every_slice = cuts.select(*group, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(_SLICE))
     per_slice = (
-        _with_slices(rows, cuts, group, order, "inner")
+        stack([_with_slices(contributing, cuts, group, order, "inner").select(*slice_keys, *values), every_slice])
         .groupBy(*slice_keys)
-        .agg(*[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()])
+        .agg(*[measure.aggregate(F.col(name)).alias(name) for name, measure in measures.items()])
     )
     inherited = per_slice.select(
         *slice_keys,
@@ -99,7 +105,7 @@ def running(
         {name: on_one_side(name, measure.value, slice_keys, order) for name, measure in measures.items()}
     )
     # Only groups with a cut inherit anything, so this broadcasts at most two rows per cut.
-    return lookup(within_slice, F.broadcast(inherited), slice_keys).select(
+    return null_safe_join(within_slice, F.broadcast(inherited), slice_keys).select(
         *rows.columns,
         *[
             measure.merge(F.col(name), F.col(f"_inherited_{name}")).alias(name)
@@ -171,9 +177,7 @@ def look_back(
 
 def _most_cuts(rows: DataFrame) -> int:
     """The limit on the cuts in all groups together. It depends on the cluster, not on the data."""
-    conf = rows.sparkSession.conf
-    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return SLICES_PER_PARTITION * int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+    return SLICES_PER_PARTITION * shuffle_partitions(rows)
 
 
 def _find_cuts(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame | None:
@@ -183,6 +187,8 @@ def _find_cuts(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame
     sampled row of a group is a cut. So there are never more than :func:`_most_cuts`, whatever the
     size of the input, which is what makes it safe to collect and broadcast them.
     """
+    if is_small(rows):
+        return None
     spark = rows.sparkSession
     min_slice_rows = int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     rows_per_lot = max(1, min_slice_rows // SAMPLES_PER_SLICE)
@@ -206,7 +212,7 @@ def _with_slices(
     rows: DataFrame, cuts: DataFrame, group: Sequence[str], order: Order, how: str
 ) -> DataFrame:
     """Add each row's slice: the number of its group's cuts that it lies beyond, by binary search."""
-    sliced = lookup(rows, F.broadcast(cuts), group, how).withColumns(
+    sliced = null_safe_join(rows, F.broadcast(cuts), group, how).withColumns(
         {"_key": F.when(F.isnotnull("_cuts"), sort_key(order)), _SLICE: F.lit(0)}
     )
     for bit in reversed(range(_most_cuts(rows).bit_length())):

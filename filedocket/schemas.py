@@ -87,7 +87,9 @@ def bind(rows: DataFrame, schema: StructType, table: str, *, exact: bool = False
         problems += [f"column {name} is unexpected" for name in found if name not in schema.names]
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.select(*[found[name].name for name in schema.names]).toDF(*schema.names)
+    # A needless alias would keep Spark from seeing that two uses of the table can share a shuffle.
+    respelt = {found[name].name: name for name in schema.names if found[name].name != name}
+    return rows.withColumnsRenamed(respelt).select(*schema.names)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

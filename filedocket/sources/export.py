@@ -14,7 +14,7 @@ FAULTS = ("bad_record", "bad_time", "bad_size")
 
 # The quantifiers are possessive so that matching stays linear, and off the stack, on long lines.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LISTING_COLUMNS) - 1}}}\z"
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 _SIZE = r"\A[0-9]++\z"
 
@@ -26,7 +26,6 @@ def parse_export(lines: DataFrame) -> DataFrame:
     Nothing is trimmed, and an empty field, quoted or not, is null.
     """
     line = F.col("line_text")
-    fields = F.when(line.rlike(_RECORD), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")))
     texts = {name: _unquoted(F.get("_fields", place)) for place, name in enumerate(LISTING_COLUMNS)}
     typed = {
         "_time": _strictly_as("last_modified", _TIME, "timestamp_ntz"),
@@ -35,13 +34,13 @@ def parse_export(lines: DataFrame) -> DataFrame:
     status = (
         F.when(line == "", "blank")
         .when(line == ",".join(EXPORT_HEADINGS), "header")
-        .when(F.isnull("_fields"), "bad_record")
+        .when(~F.array_size("_fields").eqNullSafe(len(LISTING_COLUMNS)), "bad_record")
         .when(F.isnotnull("last_modified") & F.isnull("_time"), "bad_time")
         .when(F.isnotnull("file_size") & F.isnull("_size"), "bad_size")
         .otherwise(OK)
     )
     return (
-        lines.withColumn("_fields", fields)
+        lines.withColumn("_fields", _fields(line))
         .withColumns(texts)
         .withColumns(typed)
         .withColumn("status", status)
@@ -54,9 +53,16 @@ def parse_export(lines: DataFrame) -> DataFrame:
     )
 
 
+def _fields(line: Column) -> Column:
+    """A line's fields with their quotes, or null if its quoting is broken. Most lines need no pattern."""
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), matched)
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
 def _strictly_as(name: str, pattern: str, kind: str) -> Column:

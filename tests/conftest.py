@@ -25,8 +25,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving time exposes any step that treats a time as zoned.
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            # Small groups get cut into slices too, as large ones would be.
-            MIN_SLICE_SETTING: "1",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -35,21 +33,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
-    """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+def at_scale(spark) -> SparkSession:
+    """A session that plans for small tables as for huge ones: it shuffles, salts and slices them."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_SLICE_SETTING, "1")
+    return session
 
 
 @pytest.fixture(scope="session")

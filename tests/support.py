@@ -11,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -72,15 +73,23 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 
 
 def rows_of(result: DataFrame | pa.Table) -> Counter:
-    """The rows as a multiset of tuples, with floats cut to ten significant digits."""
+    """The rows as a multiset of tuples."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return Counter(
+        tuple(tuple(value) if isinstance(value, list) else value for value in row.values()) for row in table.to_pylist()
+    )
 
-    def comparable(value: object) -> object:
-        if isinstance(value, float):
-            return float(f"{value:.10g}")
-        return tuple(value) if isinstance(value, list) else value
 
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return Counter(tuple(map(comparable, row.values())) for row in table.to_pylist())
+def assert_same_rows(actual: Counter, expected: Counter) -> None:
+    """Compare exactly, except for the last digits of floats, which depend on the order of summation."""
+
+    def in_order(rows: Counter) -> list[tuple]:
+        return sorted(rows.elements(), key=lambda row: repr([value for value in row if not isinstance(value, float)]))
+
+    def close_to(row: tuple) -> tuple:
+        return tuple(pytest.approx(value, rel=1e-11) if isinstance(value, float) else value for value in row)
+
+    assert in_order(actual) == [close_to(row) for row in in_order(expected)]
 
 
 def column(result: DataFrame, name: str) -> list:
@@ -92,7 +101,7 @@ def assert_matches_statement(result: DataFrame, name: str, folder: str) -> None:
     actual, expected = result.toArrow(), run_sql(folder, statement(name))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert rows_of(actual) == rows_of(expected), f"{name} differs on {folder}"
+    assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 class Stopped(Exception):

@@ -46,8 +46,9 @@ def test_the_file_is_sorted_and_quoted_only_where_needed(spark, output):
     )
 
 
-def test_any_text_survives_in_order_when_the_file_is_joined_from_many_parts(spark, configure, output):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_any_text_survives_in_order_when_the_file_is_joined_from_many_parts(spark, output):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random = Random(3)
 
     def text() -> str:

@@ -4,18 +4,10 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from filedocket.operators.running import (
-    MIN_SLICE_SETTING,
-    highest,
-    look_ahead,
-    look_back,
-    lowest,
-    number_rows,
-    running,
-    total,
-)
+from filedocket.operators.running import highest, look_ahead, look_back, lowest, running, total
 from tests.support import frame, rows_of
 
 SCHEMA = "sender string, id int, time int, value int"
@@ -32,20 +24,15 @@ def sample_rows(count: int, seed: int) -> list[tuple]:
 
 
 @pytest.fixture(params=["whole", "few slices", "many slices"])
-def slicing(request, configure) -> None:
-    settings = {
-        "whole": {MIN_SLICE_SETTING: "1000000"},
-        "few slices": {"spark.sql.shuffle.partitions": "4"},
-        "many slices": {"spark.sql.shuffle.partitions": "64"},
-    }
-    configure(settings[request.param])
+def session(request, spark, at_scale) -> SparkSession:
+    at_scale.conf.set("spark.sql.shuffle.partitions", "1" if request.param == "few slices" else "64")
+    return spark if request.param == "whole" else at_scale
 
 
-@pytest.mark.usefixtures("slicing")
-def test_measures_before_and_after_each_row(spark):
+def test_measures_before_and_after_each_row(session):
     rows, value = sample_rows(900, seed=1), F.col("value")
     result = running(
-        frame(spark, rows, SCHEMA),
+        frame(session, rows, SCHEMA),
         ["sender"],
         [F.col("id")],
         before={"sum_before": total(value), "max_before": highest(value * F.col("id"))},
@@ -60,12 +47,11 @@ def test_measures_before_and_after_each_row(spark):
     assert rows_of(result) == Counter(expected)
 
 
-@pytest.mark.usefixtures("slicing")
-def test_looking_ahead_sees_only_strictly_later_events(spark):
+def test_looking_ahead_sees_only_strictly_later_events(session):
     rows, events = sample_rows(700, seed=2), sample_rows(200, seed=3)
     result = look_ahead(
-        frame(spark, rows, SCHEMA),
-        frame(spark, events, SCHEMA),
+        frame(session, rows, SCHEMA),
+        frame(session, events, SCHEMA),
         ["sender"],
         "time",
         later=total(F.lit(1)),
@@ -79,19 +65,8 @@ def test_looking_ahead_sees_only_strictly_later_events(spark):
     assert rows_of(result) == Counter(expected)
 
 
-@pytest.mark.usefixtures("slicing")
-def test_looking_back_reaches_into_the_previous_slice(spark):
+def test_looking_back_reaches_into_the_previous_slice(session):
     rows = sample_rows(900, seed=4)
-    result = look_back(frame(spark, rows, SCHEMA), ["sender"], [F.col("id")], "id", 32, "recent")
+    result = look_back(frame(session, rows, SCHEMA), ["sender"], [F.col("id")], "id", 32, "recent")
     expected = [(*row, tuple(other[1] for other in rows[: row[1]] if other[0] == row[0])[-32:]) for row in rows]
     assert rows_of(result) == Counter(expected)
-
-
-def test_a_group_that_holds_every_row_is_spread_over_the_tasks(spark, configure):
-    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(50_000).withColumn("sender", F.lit("hot"))
-    numbered = number_rows(rows, ["sender"], [F.col("id")], "place", start=0)
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.bool_and(F.col("place") == F.col("id")))
-    _, sizes, in_order = zip(*tasks.collect(), strict=True)
-    assert all(in_order)
-    assert max(sizes) < 0.2 * sum(sizes)

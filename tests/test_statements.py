@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import SparkSession
 
 from filedocket.jobs import JOBS
 from filedocket.session import side_by_side
@@ -13,8 +14,9 @@ STATED_JOBS = [job for job in JOBS if has_statement(job.__name__)]
 
 
 @pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement_on_sample_awkward_and_empty_tables(spark, sample_dir, awkward_dir, empty_dir, job):
-    def check(folder: str) -> None:
-        assert_matches_statement(job(spark, folder), job.__name__, folder)
+def test_job_matches_its_statement(spark, at_scale, sample_dir, awkward_dir, empty_dir, job):
+    def check(session: SparkSession, folder: str) -> None:
+        assert_matches_statement(job(session, folder), job.__name__, folder)
 
-    side_by_side(spark, *[partial(check, folder) for folder in (sample_dir("sf0.01"), awkward_dir, empty_dir)])
+    cases = [(spark, sample_dir("sf0.01")), (at_scale, awkward_dir), (spark, empty_dir)]
+    side_by_side(spark, *[partial(check, *case) for case in cases])
