@@ -7,5 +7,6 @@ the DataFrame transformations in :mod:`filedocket.operators`.
 from filedocket.rules import Rules
 from filedocket.schemas import SchemaError
 from filedocket.session import build_session
+from filedocket.sinks.table import read_table
 
-__all__ = ["Rules", "SchemaError", "build_session"]
+__all__ = ["Rules", "SchemaError", "build_session", "read_table"]

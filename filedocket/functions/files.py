@@ -54,6 +54,11 @@ def base_district(name: Column) -> Column:
     return F.when(shortened != "", shortened).otherwise(name)
 
 
+def tidied(text: Column) -> Column:
+    """The text in lower case and without outer spaces, under which sloppy spellings of it agree."""
+    return F.lower(F.trim(text))
+
+
 def translate(value: Column, names: Mapping) -> Column:
     """Look ``value`` up in a small fixed mapping; null if it is not there."""
     entries = [F.lit(part) for entry in names.items() for part in entry]

@@ -3,12 +3,12 @@
 from filedocket.plans.batches import dispatch, messaging, planning
 from filedocket.plans.estimates import sketches
 from filedocket.plans.evidence import outcomes, pairs, ranks
-from filedocket.plans.identity import aliases, lineage
+from filedocket.plans.identity import aliases, lineage, near_misses
 from filedocket.plans.ledgers import audits, recording
 from filedocket.plans.listings import intake, notifications, snapshots
 from filedocket.plans.models import capacity, habits, risks
 from filedocket.plans.reports import submissions, throughput, unfinished
-from filedocket.plans.selection import changed, history, pending, publishing
+from filedocket.plans.selection import changed, history, pending, publishing, repairs
 from filedocket.streaming import loading, selection, senders, store
 
 JOBS = (
@@ -25,6 +25,8 @@ JOBS = (
     publishing.load_cycle_to_end,
     history.backfill_manifests,
     history.merge_winner_table,
+    repairs.reload_manifest,
+    repairs.pending_lost_to_spelling,
     messaging.work_batches,
     messaging.read_batch_messages,
     planning.assign_batches,
@@ -49,6 +51,7 @@ JOBS = (
     snapshots.advance_baseline,
     snapshots.snapshot_change_kinds,
     notifications.apply_store_events,
+    notifications.missed_notifications,
     notifications.file_version_history,
     recording.record_loaded_keys,
     recording.union_ledgers,
@@ -67,6 +70,7 @@ JOBS = (
     throughput.feed_reconciliation,
     lineage.copy_lineage,
     aliases.district_alias_groups,
+    near_misses.near_miss_keys,
     sketches.approx_distinct_counts,
     sketches.approx_marker_lag,
     sketches.approx_heavy_districts,

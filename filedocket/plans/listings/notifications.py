@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filedocket.functions.files import changes_store, is_put
 from filedocket.functions.ordering import ascending, largest_first, latest_first
+from filedocket.operators.changes import compare_rows
 from filedocket.operators.keyed import first_per_group, stack
 from filedocket.operators.running import lowest, running, total
 from filedocket.schemas import LISTING_COLUMNS
@@ -16,20 +17,17 @@ from filedocket.sinks.table import Table
 from filedocket.sources import Location, open_source
 
 
-def apply_store_events(
-    spark: SparkSession, location: Location, *, feed: str = "archive", output: str | None = None
-) -> DataFrame:
-    """Bring the baseline up to date with the notifications, as one row per key in table ``output``.
+def replay(baseline: DataFrame, events: DataFrame) -> DataFrame:
+    """The listing that results from applying ``events`` to ``baseline``, with one row per key.
 
     A key's last put or delete decides, whatever the baseline's time. A key without either keeps its
-    newest baseline row. ``origin`` tells which of the two supplied the row.
+    newest baseline row. ``origin`` tells whether an event or the baseline supplied the row.
     """
-    source = open_source(spark, location)
-    events = source.events(feed).where(changes_store()).withColumnRenamed("event_time", "last_modified")
+    changes = events.where(changes_store()).withColumnRenamed("event_time", "last_modified")
     claims = stack(
         [
-            source.baseline(feed).where(F.isnotnull("file_key")),
-            events.select(*LISTING_COLUMNS, "event_id", is_put().alias("is_put")),
+            baseline.where(F.isnotnull("file_key")),
+            changes.select(*LISTING_COLUMNS, "event_id", is_put().alias("is_put")),
         ]
     )
     from_baseline = F.isnull("is_put")
@@ -42,14 +40,49 @@ def apply_store_events(
         largest_first("file_size"),
         *ascending("district", "file_type", "file_name"),
     ]
-    merged = (
+    return (
         first_per_group(claims, ["file_key"], precedence)
         .where(from_baseline | F.col("is_put"))
         .select(*LISTING_COLUMNS, F.when(from_baseline, "baseline").otherwise("event").alias("origin"))
     )
+
+
+def apply_store_events(
+    spark: SparkSession, location: Location, *, feed: str = "archive", output: str | None = None
+) -> DataFrame:
+    """Bring the baseline up to date with the notifications, as one row per key in table ``output``."""
+    source = open_source(spark, location)
+    merged = replay(source.baseline(feed), source.events(feed))
     return Table(spark, output_folder(spark, output, "listing")).replace(merged).read()
 
 
+def missed_notifications(spark: SparkSession, location: Location, *, feed: str = "archive") -> DataFrame:
+    """Find the keys on which the notifications and the listing disagree, to judge if the former will do.
+
+    The ``finding`` is missed_put for a key that is only listed, and missed_delete for one that only
+    the replayed notifications leave. It is other_version if no listed row has the replayed time.
+    """
+    source = open_source(spark, location)
+    listed = source.listing(feed).where(F.isnotnull("file_key")).select("file_key", "last_modified")
+    replayed = replay(source.baseline(feed), source.events(feed)).select(*listed.columns)
+    is_listed, is_replayed = F.col("in_new"), F.col("in_old")
+    finding = (
+        F.when(~F.bool_or(is_replayed), "missed_put")
+        .when(~F.bool_or(is_listed), "missed_delete")
+        .when(~F.bool_or(is_listed & is_replayed), "other_version")
+    )
+    return (
+        compare_rows(listed, replayed)
+        .groupBy("file_key")
+        .agg(
+            finding.alias("finding"),
+            F.max(F.when(is_listed, F.col("last_modified"))).alias("listed_at"),
+            F.max(F.when(is_replayed, F.col("last_modified"))).alias("replayed_at"),
+        )
+        .where(F.isnotnull("finding"))
+    )
+
+
 def file_version_history(
     spark: SparkSession, location: Location, *, feed: str = "archive", output: str | None = None
 ) -> DataFrame:

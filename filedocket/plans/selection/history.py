@@ -88,7 +88,7 @@ def merge_winner_table(
     type with the ``outcome`` of the merge: inserted, updated, deleted or unchanged.
     """
     source = open_source(spark, location)
-    table = winner_table(spark, output_folder(spark, output, "winners"))
+    table = KeyedTable(spark, output_folder(spark, output, "winners"), LISTING, _WINNER_KEY)
     new = checkpoint(select_winners(source.listing(feed), rules.horizon_months))
     if not table.exists():
         table.upsert(select_winners(source.baseline(feed), rules.horizon_months))
@@ -112,11 +112,6 @@ def merge_winner_table(
     )
 
 
-def winner_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Open the table that :func:`merge_winner_table` maintains."""
-    return KeyedTable(spark, path, LISTING, _WINNER_KEY)
-
-
 def _upload_months(listing: DataFrame) -> list[date]:
     """Collect the months with an upload: twelve a year, whatever the size of the listing."""
     months = listing.select(month_start("last_modified").alias("month")).dropna().distinct()

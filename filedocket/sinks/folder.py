@@ -21,7 +21,8 @@ class Folder:
         self._gateway = context._gateway
         self._hadoop = context._jvm.org.apache.hadoop
         self._conf = context._jsc.hadoopConfiguration()
-        root = self._hadoop.fs.Path(path)
+        self._new_path = self._hadoop.fs.Path
+        root = self._new_path(path)
         files = root.getFileSystem(self._conf)
         # The local file system would put a checksum file beside everything that is written.
         is_local = self._hadoop.fs.LocalFileSystem._java_lang_class.isInstance(files)
@@ -95,4 +96,4 @@ class Folder:
         context.rename(self._entry(name), self._entry(target), options)
 
     def _entry(self, name: str) -> JavaObject:
-        return self._hadoop.fs.Path(self._root, name)
+        return self._new_path(self._root, name)

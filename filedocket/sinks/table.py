@@ -22,6 +22,7 @@ from filedocket.sinks.folder import Folder
 
 _VERSIONS = "_versions"
 _PARTITION = "part"
+_KEYS_NOTE = "keyed_by"
 _SUBFOLDER = re.compile(r"v\d+-[0-9a-f]+")
 
 
@@ -31,6 +32,7 @@ class Contents:
 
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
+    file_format: str | None = None
     notes: dict = field(default_factory=dict)
 
 
@@ -79,7 +81,7 @@ class Table:
         if not contents.folders:
             return literal_rows(self._spark, [], schema)
         paths = [self._folder.path_of(name) for name in contents.folders]
-        return self._spark.read.load(paths, self._format, schema, mode="FAILFAST")
+        return self._spark.read.load(paths, contents.file_format, schema, mode="FAILFAST")
 
     def replace(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> "Table":
         """Make ``rows`` the whole table."""
@@ -106,7 +108,7 @@ class Table:
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
         kept = [folder for folder in self.contents().folders if folder.split("/")[-1] not in replaced]
         folders = kept + [f"{name}/{part}" for part in written]
-        self._commit(version, Contents(folders, rows.schema.jsonValue()))
+        self._commit(version, Contents(folders, rows.schema.jsonValue(), self._format))
         return self
 
     def unused_folders(self) -> list[str]:
@@ -119,7 +121,7 @@ class Table:
         if version >= upcoming:
             name = self._new_subfolder(version)
             rows.write.save(self._folder.path_of(name), self._format)
-            self._commit(version, Contents([*kept, name], rows.schema.jsonValue(), notes or {}))
+            self._commit(version, Contents([*kept, name], rows.schema.jsonValue(), self._format, notes or {}))
         return self
 
     def _commit(self, version: int, contents: Contents) -> None:
@@ -182,17 +184,27 @@ class KeyedTable:
         layer = rows.select(
             *self._columns, F.lit(version).cast("long").alias("_version"), removed.alias("_removed")
         )
+        notes = {_KEYS_NOTE: list(self._keys)}
         if len(self._layers.contents().folders) < self._max_layers:
-            self._layers.append(layer, version)
+            self._layers.append(layer, version, notes)
         else:
             folded = self._fold(self._layers.read().unionByName(layer))
-            self._layers.replace(folded.where(~F.col("_removed")), version)
+            self._layers.replace(folded.where(~F.col("_removed")), version, notes)
 
     def _fold(self, layers: DataFrame) -> DataFrame:
         # Within a layer, a key's new row wins over the removal of its old one.
         return first_per_group(layers, self._keys, [largest_first("_version"), F.col("_removed")])
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current rows of any table that a job has stored at ``path``."""
+    table = Table(spark, path)
+    rows = table.read()
+    if keys := table.contents().notes.get(_KEYS_NOTE):
+        return KeyedTable(spark, path, rows.drop("_version", "_removed").schema, keys).read()
+    return rows
+
+
 def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:010d}.json"
 

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from filedocket import build_session
-from filedocket.operators.running import MIN_SLICE_SETTING
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -32,15 +31,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture
-def at_scale(spark) -> SparkSession:
-    """A session that plans for small tables as for huge ones: it shuffles, salts and slices them."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(MIN_SLICE_SETTING, "1")
-    return session
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """The folder of the sample tables at a scale such as ``sf0.01``."""

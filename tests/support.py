@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filedocket.operators.running import MIN_SLICE_SETTING
 from filedocket.rules import FEEDS
 from filedocket.schemas import EVENTS, EXPORT_LINES, LEDGER, LISTING
 from filedocket.sinks.folder import Folder
@@ -29,6 +30,17 @@ SCHEMAS = {
     "listing_export": EXPORT_LINES,
 }
 
+# Under these settings small tables are planned as huge ones are: shuffled, salted and sliced.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_SETTING: "1"}
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A separate session, with Spark's defaults in place of the recommended settings, and ``settings``."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
 
 def at(text: str | None) -> datetime | None:
     return datetime.fromisoformat(text) if text else None

@@ -14,7 +14,7 @@ from filedocket.rules import COURSE_GRADE, FEEDS, MARKER, STUDENT
 from filedocket.schemas import MANIFEST
 from filedocket.sinks.manifest import MANIFEST_FILE, read_manifest, write_manifest
 from filedocket.sinks.table import Table
-from tests.support import Stopped, at, column, frame, load, stopping_at_commit, upload, write_tables
+from tests.support import Stopped, at, column, frame, load, session_with, stopping_at_commit, upload, write_tables
 
 HEADER = "DISTRICT,FILE_NAME,FILE_TYPE,LAST_MODIFIED,KEY,bucket_type\n"
 LISTING = [upload("k", "north", STUDENT, "2023-03-01"), upload("m", "north", MARKER, "2023-04-02")]
@@ -47,8 +47,7 @@ def test_the_file_is_sorted_and_quoted_only_where_needed(spark, output):
 
 
 def test_any_text_survives_in_order_when_the_file_is_joined_from_many_parts(spark, output):
-    spark = spark.newSession()
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     random = Random(3)
 
     def text() -> str:

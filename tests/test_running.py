@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from filedocket.operators.running import highest, look_ahead, look_back, lowest, running, total
-from tests.support import frame, rows_of
+from tests.support import AT_SCALE, frame, rows_of, session_with
 
 SCHEMA = "sender string, id int, time int, value int"
 
@@ -24,9 +24,9 @@ def sample_rows(count: int, seed: int) -> list[tuple]:
 
 
 @pytest.fixture(params=["whole", "few slices", "many slices"])
-def session(request, spark, at_scale) -> SparkSession:
-    at_scale.conf.set("spark.sql.shuffle.partitions", "1" if request.param == "few slices" else "64")
-    return spark if request.param == "whole" else at_scale
+def session(request, spark) -> SparkSession:
+    partitions = {"spark.sql.shuffle.partitions": "1" if request.param == "few slices" else "64"}
+    return spark if request.param == "whole" else session_with(spark, AT_SCALE | partitions)
 
 
 def test_measures_before_and_after_each_row(session):

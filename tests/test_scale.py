@@ -15,7 +15,7 @@ from filedocket.plans.selection.changed import changed_files_strict
 from filedocket.plans.selection.pending import feed_manifest, pending_merged_districts
 from filedocket.session import shared_folder
 from filedocket.sources import ParquetSource
-from tests.support import frame, rows_of
+from tests.support import AT_SCALE, frame, rows_of, session_with
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -29,10 +29,8 @@ def largest_task_share(rows: DataFrame) -> float:
 
 
 @pytest.fixture
-def many_tasks(at_scale) -> SparkSession:
-    at_scale.conf.set("spark.sql.shuffle.partitions", "32")
-    at_scale.conf.set("spark.sql.adaptive.enabled", "false")
-    return at_scale
+def many_tasks(spark) -> SparkSession:
+    return session_with(spark, AT_SCALE | {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
 
 
 def test_the_selection_pushes_its_filters_down_and_reads_all_columns_only_once(spark, sample_dir, capsys):
@@ -67,10 +65,11 @@ def test_a_third_of_all_rows_being_copies_of_one_overloads_no_task_of_a_join(man
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_join_loses_and_doubles_nothing(at_scale, how):
+def test_a_salted_join_loses_and_doubles_nothing(spark, how):
+    spark = session_with(spark, AT_SCALE)
     keys, values = [1] * 40 + [None] * 40 + [2] * 40 + list(range(3, 20)), {1: "one", None: "none", 3: "three", 99: ""}
-    parts = [frame(at_scale, [(key,) for key in keys[part::2]], "key bigint") for part in range(2)]
-    joined = lookup(parts[0].union(parts[1]), frame(at_scale, values.items(), "key int, value string"), ["key"], how)
+    parts = [frame(spark, [(key,) for key in keys[part::2]], "key bigint") for part in range(2)]
+    joined = lookup(parts[0].union(parts[1]), frame(spark, values.items(), "key int, value string"), ["key"], how)
     expected = {
         "left": [(key, values.get(key)) for key in keys],
         "inner": [(key, values[key]) for key in keys if key in values],

@@ -5,11 +5,11 @@ from datetime import date
 
 import pytest
 
-from filedocket import Rules
+from filedocket import Rules, read_table
 from filedocket.operators.selection import exclude_loaded
 from filedocket.plans.listings.snapshots import advance_baseline
 from filedocket.plans.selection.changed import changed_files, changed_files_strict, snapshot_diff
-from filedocket.plans.selection.history import backfill_manifests, merge_winner_table, winner_table
+from filedocket.plans.selection.history import backfill_manifests, merge_winner_table
 from filedocket.plans.selection.pending import pending_files, pending_merged_districts
 from filedocket.rules import COURSE_GRADE, MARKER, STUDENT
 from filedocket.schemas import KEYS
@@ -173,9 +173,9 @@ def test_the_winner_table_holds_the_new_winners_after_a_stop_and_a_rerun(spark,
     with stopping_at_commit(1), pytest.raises(Stopped):
         merge_winner_table(spark, awkward_dir, output=output)
     old_winners = run_sql(awkward_dir, statement("winning_rows", "archive_baseline"))
-    assert rows_of(winner_table(spark, output).read()) == rows_of(old_winners)
+    assert rows_of(read_table(spark, output)) == rows_of(old_winners)
 
     merge_winner_table(spark, awkward_dir, output=output)
     new_winners = run_sql(awkward_dir, statement("winning_rows", "archive_listing"))
-    assert rows_of(winner_table(spark, output).read()) == rows_of(new_winners)
+    assert rows_of(read_table(spark, output)) == rows_of(new_winners)
     assert set(column(merge_winner_table(spark, awkward_dir, output=output), "outcome")) == {"unchanged"}

@@ -1,22 +1,37 @@
 """Every job whose result can be stated in SQL returns exactly what its statement does."""
 
-from functools import partial
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
 
 from filedocket.jobs import JOBS
-from filedocket.session import side_by_side
 from filedocket.statements import has_statement
-from tests.support import assert_matches_statement
+from tests.support import AT_SCALE, assert_matches_statement, session_with
 
-STATED_JOBS = [job for job in JOBS if has_statement(job.__name__)]
+STATED_JOBS = {job.__name__: job for job in JOBS if has_statement(job.__name__)}
 
 
-@pytest.mark.parametrize("job", STATED_JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, at_scale, sample_dir, awkward_dir, empty_dir, job):
-    def check(session: SparkSession, folder: str) -> None:
-        assert_matches_statement(job(session, folder), job.__name__, folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+    """Start all selected comparisons ahead of their tests. One small job alone leaves most cores idle."""
+    inputs = {
+        "sample": (spark, sample_dir("sf0.01")),
+        "awkward": (session_with(spark, AT_SCALE), awkward_dir),
+        "empty": (spark, empty_dir),
+    }
 
-    cases = [(spark, sample_dir("sf0.01")), (at_scale, awkward_dir), (spark, empty_dir)]
-    side_by_side(spark, *[partial(check, *case) for case in cases])
+    def compare(name: str, tables: str) -> None:
+        session, folder = inputs[tables]
+        assert_matches_statement(STATED_JOBS[name](session, folder), name, folder)
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(8) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

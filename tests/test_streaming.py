@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from filedocket import Rules
 from filedocket.rules import DATASET_OF_TYPE, MARKER, STUDENT
+from filedocket.session import RECOMMENDED_SETTINGS
 from filedocket.sinks.table import Table
 from filedocket.streaming.increments import Pace
 from filedocket.streaming.loading import stream_load_latency, stream_work_batches
@@ -24,6 +26,7 @@ from tests.support import (
     load,
     rows_of,
     run_sql,
+    session_with,
     stopping_at_commit,
     upload,
     write_tables,
@@ -33,6 +36,12 @@ TABLES = awkward_tables(seed=11)
 FIXED = ("archive_baseline", "review_student_ledger", "review_grade_ledger")
 
 
+@pytest.fixture
+def spark(spark) -> SparkSession:
+    """A session with fewer partitions, each of which costs a state store in every increment."""
+    return session_with(spark, RECOMMENDED_SETTINGS | {"spark.sql.shuffle.partitions": "2"})
+
+
 def run_in_three_increments_with_a_stop(spark, job, folder: Path, output: str):
     """Run on a third of the rows, then stop midway through the second third, and resume to the end."""
 
