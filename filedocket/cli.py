@@ -9,10 +9,13 @@ from datetime import date
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from pyspark.sql import SparkSession
+
 from filedocket.jobs import JOBS
 from filedocket.plans.selection.publishing import publish_feed
 from filedocket.session import build_session
 from filedocket.sinks.table import Table
+from filedocket.sources import Location, OverlaySource, open_source
 
 _READ_AS = {str: str, int: int, float: float, date: date.fromisoformat}
 
@@ -49,23 +52,35 @@ def build_parser() -> argparse.ArgumentParser:
 def _publish(arguments: argparse.Namespace) -> None:
     """Publish a manifest. The end status, if there is one, is all that goes to standard output."""
     options = _chosen_options(publish_feed, arguments)
-    publish_feed(build_session(), arguments.location, arguments.output, notify=print, **options)
+    spark = build_session()
+    publish_feed(spark, _location(spark, arguments), arguments.output, notify=print, **options)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
     options = _chosen_options(arguments.job, arguments)
     spark = build_session()
-    result = arguments.job(spark, arguments.location, **options)
+    result = arguments.job(spark, _location(spark, arguments), **options)
     if arguments.save:
         Table(spark, arguments.save).replace(result)
     else:
         result.show(arguments.show, truncate=False)
 
 
+def _location(spark: SparkSession, arguments: argparse.Namespace) -> Location:
+    if arguments.overlay:
+        return OverlaySource(open_source(spark, arguments.location), arguments.overlay)
+    return arguments.location
+
+
 def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(job)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-    command.add_argument("location", help="a folder of Parquet tables, catalog:<database>, or a jdbc: address")
+    if inspect.signature(job).parameters["location"].annotation == Location:
+        command.add_argument("location", help="a folder of Parquet tables, catalog:<database>, or a jdbc: address")
+        command.add_argument("--overlay", metavar="FOLDER", help="prefer the tables that jobs have stored here")
+    else:
+        command.add_argument("location", help="the folder to read")
+        command.set_defaults(overlay=None)
     _add_options(command, job)
     return command
 

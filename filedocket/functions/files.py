@@ -1,7 +1,5 @@
 """What a listing row or a store notification is, and whom it belongs to."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,25 +44,3 @@ def is_put() -> Column:
 def changes_store() -> Column:
     """Whether the notification reports a put or a delete."""
     return F.col("event_kind").isin(PUT, DELETE)
-
-
-def base_district(name: Column) -> Column:
-    """Drop the integer appended to a district's name. A name of digits only stays whole."""
-    shortened = F.rtrim(name, F.lit("0123456789"))
-    return F.when(shortened != "", shortened).otherwise(name)
-
-
-def tidied(text: Column) -> Column:
-    """The text in lower case and without outer spaces, under which sloppy spellings of it agree."""
-    return F.lower(F.trim(text))
-
-
-def translate(value: Column, names: Mapping) -> Column:
-    """Look ``value`` up in a small fixed mapping; null if it is not there."""
-    entries = [F.lit(part) for entry in names.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), value)
-
-
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The array of those names whose condition holds, in the order given."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

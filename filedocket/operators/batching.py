@@ -7,7 +7,8 @@ the index counted from 0.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filedocket.functions.files import has_type, translate
+from filedocket.functions.files import has_type
+from filedocket.functions.mappings import translate
 from filedocket.functions.ordering import Order
 from filedocket.operators.running import number_rows
 from filedocket.rules import DATASET_OF_TYPE, DATASETS

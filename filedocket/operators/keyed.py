@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filedocket.functions.files import translate
+from filedocket.functions.mappings import translate
 from filedocket.functions.ordering import Order, sort_key
 from filedocket.operators.sizing import is_costly, is_small, shuffle_partitions
 from filedocket.session import checkpoint

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filedocket.functions.files import base_district, is_data_file
+from filedocket.functions.files import is_data_file
+from filedocket.functions.spelling import base_district
 from filedocket.operators.graphs import connected_components, link_alike
 from filedocket.operators.keyed import lookup
 from filedocket.sources import Location, open_source

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filedocket.functions.files import tidied
+from filedocket.functions.spelling import tidied
 from filedocket.operators.changes import compare_rows
 from filedocket.operators.keyed import lookup
 from filedocket.session import checkpoint

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filedocket.functions.files import has_type, is_data_file, is_on_timeline, names_where
+from filedocket.functions.files import has_type, is_data_file, is_on_timeline
+from filedocket.functions.mappings import names_where
 from filedocket.functions.ordering import time_and_key
 from filedocket.functions.times import month_boundaries
 from filedocket.operators.keyed import lookup, matching, stack

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from filedocket.functions.files import has_type
 from filedocket.operators.keyed import stack
-from filedocket.operators.selection import exclude_loaded, select_pending
+from filedocket.operators.selection import exclude_loaded
+from filedocket.plans.selection.pending import feed_manifest
 from filedocket.rules import DEFAULT_RULES, LEDGER_OF_TYPE, Rules, resolve_feed
 from filedocket.session import checkpoint, output_folder, side_by_side
+from filedocket.sinks.manifest import read_manifest
 from filedocket.sinks.table import Table
 from filedocket.sources import Location, Source, open_source
 
@@ -68,17 +70,19 @@ def record_loaded_keys(
     location: Location,
     *,
     feed: str = "archive",
+    manifest: str | None = None,
     rules: Rules = DEFAULT_RULES,
     output: str | None = None,
 ) -> DataFrame:
     """Enter a feed's pending files in the ledger copies under ``output``, exactly once.
 
-    Returns each ledger's keys with their number of ``entries`` and whether they were ``added``.
+    Name the folder of a published ``manifest`` to enter just its files, and none that has become
+    pending since. Returns each ledger's keys with their ``entries`` and whether they were ``added``.
     """
     source = open_source(spark, location)
-    pending = checkpoint(select_pending(source.listing(feed), source.loaded_keys(feed), rules))
+    files = checkpoint(read_manifest(spark, manifest) if manifest else feed_manifest(source, feed, rules))
     ledgers = WorkingLedgers(source, feed, output_folder(spark, output, "ledgers"))
-    ledgers.record(pending)
+    ledgers.record(files.where(F.col("bucket_type") == resolve_feed(feed)))
     return (
         ledgers.entries()
         .groupBy("ledger", "file_key")

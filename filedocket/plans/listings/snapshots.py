@@ -5,17 +5,10 @@ from pyspark.sql import functions as F
 
 from filedocket.operators.changes import compare_rows
 from filedocket.operators.keyed import lookup, stack
-from filedocket.schemas import LISTING, LISTING_COLUMNS, bind
+from filedocket.schemas import LISTING_COLUMNS
 from filedocket.session import output_folder
 from filedocket.sinks.table import Table
-from filedocket.sources import Location, Source, open_source
-
-
-def current_baseline(source: Source, feed: str, path: str | None) -> DataFrame:
-    """The baseline that :func:`advance_baseline` stored at ``path``, or without one the feed's own."""
-    if path is None:
-        return source.baseline(feed)
-    return bind(Table(source.spark, path).read(), LISTING, path)
+from filedocket.sources import Location, open_source
 
 
 def snapshot_listing(
@@ -44,9 +37,9 @@ def advance_baseline(
     kept, updated a known key, or was inserted.
     """
     source = open_source(spark, location)
-    path = output_folder(spark, output, "baseline")
-    table = Table(spark, path)
-    listing, old = source.listing(feed), current_baseline(source, feed, path if table.exists() else None)
+    table = Table(spark, output_folder(spark, output, "baseline"))
+    listing = source.listing(feed)
+    old = table.read().select(*LISTING_COLUMNS) if table.exists() else source.baseline(feed)
 
     shared_keys = (
         compare_rows(listing.select("file_key").dropna(), old.select("file_key").dropna())

@@ -8,7 +8,6 @@ from filedocket.functions.times import month_start
 from filedocket.operators.changes import changed_rows, compare_rows, select_changed
 from filedocket.operators.keyed import stack
 from filedocket.operators.markers import unfollowed_files, with_next_marker
-from filedocket.plans.listings.snapshots import current_baseline
 from filedocket.plans.selection.pending import feed_manifest
 from filedocket.rules import DEFAULT_RULES, Rules
 from filedocket.schemas import CHOSEN_COLUMNS, LISTING_COLUMNS
@@ -17,44 +16,35 @@ from filedocket.sinks.table import Table
 from filedocket.sources import Location, open_source
 
 
-def snapshot_diff(
-    spark: SparkSession, location: Location, *, feed: str = "archive", baseline: str | None = None
-) -> DataFrame:
+def snapshot_diff(spark: SparkSession, location: Location, *, feed: str = "archive") -> DataFrame:
     """List the data files and markers that are new or different since the baseline.
 
-    Deleted files do not show. ``baseline`` names a table that ``advance_baseline`` maintains; by
-    default the feed's own baseline table is used.
+    Deleted files do not show, and a row that the baseline holds is no change however often it repeats.
     """
     source = open_source(spark, location)
-    return changed_rows(source.listing(feed), current_baseline(source, feed, baseline))
+    return changed_rows(source.listing(feed), source.baseline(feed))
 
 
 def changed_files(
-    spark: SparkSession,
-    location: Location,
-    *,
-    feed: str = "archive",
-    baseline: str | None = None,
-    output: str | None = None,
+    spark: SparkSession, location: Location, *, feed: str = "archive", output: str | None = None
 ) -> DataFrame:
     """Find each district's newest confirmed student and grade file among the changed rows.
 
-    Only markers that are changes themselves count, and no horizon, exclusion or ledger applies.
+    Only markers that are changes themselves count, and no horizon, exclusion or ledger applies. A
+    grade file needs a later marker; for a student file any marker of its district will do.
+
     The listing is first frozen as the table ``output``, so that files and markers are read from the
     same moment even if the source is a live view. The baseline is not advanced.
     """
     source = open_source(spark, location)
-    listing, earlier = source.listing(feed), current_baseline(source, feed, baseline)
+    listing, baseline = source.listing(feed), source.baseline(feed)
     snapshot = Table(spark, output_folder(spark, output, "snapshot")).replace(listing).read()
-    return select_changed(changed_rows(snapshot, earlier)).select(*CHOSEN_COLUMNS)
+    return select_changed(changed_rows(snapshot, baseline)).select(*CHOSEN_COLUMNS)
 
 
-def changed_files_strict(
-    spark: SparkSession, location: Location, *, feed: str = "archive", baseline: str | None = None
-) -> DataFrame:
+def changed_files_strict(spark: SparkSession, location: Location, *, feed: str = "archive") -> DataFrame:
     """Find the newest changed files, requiring a later marker of student files too."""
-    changes = snapshot_diff(spark, location, feed=feed, baseline=baseline)
-    return select_changed(changes, strict=True).select(*CHOSEN_COLUMNS)
+    return select_changed(snapshot_diff(spark, location, feed=feed), strict=True).select(*CHOSEN_COLUMNS)
 
 
 def monthly_changed_runs(spark: SparkSession, location: Location, *, feed: str = "archive") -> DataFrame:

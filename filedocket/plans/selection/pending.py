@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filedocket.functions.files import base_district
+from filedocket.functions.spelling import base_district
 from filedocket.operators.selection import as_manifest, select_pending
 from filedocket.rules import DEFAULT_RULES, Rules, resolve_feed
 from filedocket.schemas import CHOSEN_COLUMNS

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filedocket.functions.files import is_served, tidied
+from filedocket.functions.files import is_served
+from filedocket.functions.spelling import tidied
 from filedocket.operators.keyed import lookup, null_safe_join
 from filedocket.operators.selection import as_manifest, select_pending, select_winners
 from filedocket.rules import DEFAULT_RULES, Rules, resolve_feed

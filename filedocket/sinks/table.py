@@ -6,6 +6,7 @@ subfolders that now make up the table. A table has one writer at a time.
 """
 
 import json
+import logging
 import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -20,6 +21,8 @@ from filedocket.operators.keyed import first_per_group, matching
 from filedocket.schemas import literal_rows
 from filedocket.sinks.folder import Folder
 
+logger = logging.getLogger(__name__)
+
 _VERSIONS = "_versions"
 _PARTITION = "part"
 _KEYS_NOTE = "keyed_by"
@@ -126,6 +129,7 @@ class Table:
 
     def _commit(self, version: int, contents: Contents) -> None:
         self._folder.create_text(_version_file(version), json.dumps(asdict(contents)))
+        logger.info("stored version %d of %s", version, self._path)
         if outdated := self._versions()[:-2]:
             for name in [*map(_version_file, outdated), *self._unused_names()]:
                 self._folder.discard(name)

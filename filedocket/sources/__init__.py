@@ -2,10 +2,11 @@
 
 from pyspark.sql import SparkSession
 
+from filedocket.sources.overlay import OverlaySource
 from filedocket.sources.tables import CatalogSource, ParquetSource, Source
 from filedocket.sources.warehouse import WarehouseSource
 
-__all__ = ["CatalogSource", "Location", "ParquetSource", "Source", "WarehouseSource", "open_source"]
+__all__ = ["CatalogSource", "Location", "OverlaySource", "ParquetSource", "Source", "WarehouseSource", "open_source"]
 
 Location = str | Source
 

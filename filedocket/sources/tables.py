@@ -1,7 +1,8 @@
 """Route a feed's name to its tables, and check each table against its schema on the way in."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from filedocket.operators.keyed import stack
 from filedocket.rules import FEEDS, LEDGER_OF_TYPE, resolve_feed
 from filedocket.schemas import EVENTS, EXPORT_LINES, LEDGER, LISTING, bind
+from filedocket.session import side_by_side
 
 
 class Source(ABC):
@@ -59,16 +61,20 @@ class Source(ABC):
 
     def all_listings(self, feeds: Sequence[str] = FEEDS, *, exact: bool = False) -> DataFrame:
         """The listings of several feeds, with the ``feed`` that each row came from."""
-        return stack(_tagged(self.listing(feed, exact=exact), feed) for feed in feeds)
+        return self._of_feeds(feeds, partial(self.listing, exact=exact))
 
     def all_loads(self, columns: Sequence[str] = ()) -> DataFrame:
         """The :meth:`loads` of all feeds, with the ``feed`` that each row came from."""
-        return stack(_tagged(self.loads(feed, columns), feed) for feed in FEEDS)
+        return self._of_feeds(FEEDS, partial(self.loads, columns=columns))
 
     def all_loaded_keys(self) -> DataFrame:
         """The :meth:`loaded_keys` of all feeds, each with the ``feed`` in which it counts."""
         return self.all_loads().select("feed", "file_key")
 
+    def _of_feeds(self, feeds: Sequence[str], read: Callable[[str], DataFrame]) -> DataFrame:
+        opened = side_by_side(self.spark, *[partial(read, feed) for feed in feeds])
+        return stack(rows.withColumn("feed", F.lit(resolve_feed(feed))) for feed, rows in zip(feeds, opened))
+
     def _read(self, name: str, schema: StructType, *, exact: bool = False) -> DataFrame:
         return bind(self.open_table(name), schema, name, exact=exact)
 
@@ -93,7 +99,3 @@ class CatalogSource(Source):
 
     def open_table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self.database}.{name}")
-
-
-def _tagged(rows: DataFrame, feed: str) -> DataFrame:
-    return rows.withColumn("feed", F.lit(resolve_feed(feed)))

@@ -1,5 +1,6 @@
 """Read the input tables as streams, and hand each increment to a job."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from filedocket.schemas import literal_rows
 from filedocket.sources import ParquetSource
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,9 +39,9 @@ class ArrivingTables(ParquetSource):
 
     def __init__(self, spark: SparkSession, folder: str, pace: Pace) -> None:
         super().__init__(spark, folder)
-        self._limit = (
-            {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
-        )
+        limit = {"maxFilesPerTrigger": pace.max_files} if pace.max_files else {"maxBytesPerTrigger": pace.max_bytes}
+        # By default Spark would skip a file that is moved in over a week after it was written.
+        self._options = {**limit, "maxFileAge": "100000d"}
 
     def _read(self, name: str, schema: StructType, *, exact: bool = False) -> DataFrame:
         # A stream fills a missing column with nulls, so the files that are there are checked first.
@@ -49,7 +52,7 @@ class ArrivingTables(ParquetSource):
                 raise
         # Written as a pattern, the path may be a single file as well as a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(schema).options(**self._limit).parquet(pattern)
+        return self.spark.readStream.schema(schema).options(**self._options).parquet(pattern)
 
 
 def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
@@ -64,7 +67,8 @@ def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder:
         # The union moves the rows to the job's own session. The stream's has adaptive execution off.
         increment = literal_rows(spark, [], batch.schema).union(batch).persist()
         try:
-            increment.count()
+            # Counting also runs a stateful stream to its end, which Spark requires even of a repeat.
+            logger.info("increment %d has %d rows", number, increment.count())
             handle(increment, number)
         finally:
             increment.unpersist()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from filedocket.functions.files import is_data_file, translate
+from filedocket.functions.files import is_data_file
+from filedocket.functions.mappings import translate
 from filedocket.functions.times import in_seconds
 from filedocket.operators.batching import cut_batches, gather_batches, list_lengths, listed_keys
 from filedocket.operators.keyed import matching, stack

@@ -118,6 +118,23 @@ class TestCommandLine:
         main(["publish", tables, output, "--feed", "review", "--horizon-months", "0"])
         assert (text_in(output), capsys.readouterr().out) == (HEADER, '"end process"\n')
 
+    def test_a_cycle_from_an_uploaded_file_to_the_end_status(self, empty_dir, tmp_path, output, capsys):
+        store, state = tmp_path / "store", str(tmp_path / "state")
+        for seconds, key in enumerate(["north/student/a.csv", "north/legacy_transcript/done"]):
+            (store / key).parent.mkdir(parents=True)
+            (store / key).touch()
+            os.utime(store / key, (seconds, seconds))
+        feed = ["--feed", "import", "--overlay", state]
+
+        main(["list_store", str(store), "--output", f"{state}/import_listing"])
+        main(["publish", empty_dir, output, *feed])
+        assert text_in(output) == HEADER + "north,a.csv,student,1970-01-01 00:00:00,north/student/a.csv,import\n"
+
+        main(["record_loaded_keys", empty_dir, *feed, "--manifest", output, "--output", state])
+        capsys.readouterr()
+        main(["publish", empty_dir, output, *feed])
+        assert (text_in(output), capsys.readouterr().out) == (HEADER, '"end process"\n')
+
     def test_a_result_can_be_saved_as_a_table(self, spark, tables, output):
         main(["pending_files", tables, "--feed", "review", "--excluded-districts", "east", "west", "--save", output])
         assert column(Table(spark, output).read(), "file_key") == ["k"]

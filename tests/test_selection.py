@@ -14,6 +14,7 @@ from filedocket.plans.selection.pending import pending_files, pending_merged_dis
 from filedocket.rules import COURSE_GRADE, MARKER, STUDENT
 from filedocket.schemas import KEYS
 from filedocket.sinks.table import Table
+from filedocket.sources import OverlaySource, ParquetSource
 from filedocket.statements import statement
 from tests.support import Stopped, column, frame, load, rows_of, run_sql, stopping_at_commit, upload, write_tables
 
@@ -152,8 +153,8 @@ def test_changed_files_works_from_a_snapshot_that_later_uploads_do_not_reach(spa
 
 
 def test_nothing_has_changed_once_the_baseline_is_advanced(spark, tables, output):
-    advance_baseline(spark, tables, output=output)
-    assert snapshot_diff(spark, tables, baseline=output).isEmpty()
+    advance_baseline(spark, tables, output=f"{output}/archive_baseline")
+    assert snapshot_diff(spark, OverlaySource(ParquetSource(spark, tables), output)).isEmpty()
 
 
 def test_redoing_a_month_replaces_only_its_folder(spark, tmp_path, output):

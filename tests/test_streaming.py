@@ -1,6 +1,7 @@
 """Streams end with the batch result, however the rows are split and wherever they are stopped."""
 
 import json
+import os
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -130,6 +131,14 @@ def test_an_alert_is_raised_once_the_marker_is_overdue_and_withdrawn_by_a_late_r
     assert alerts_after(put(4, "2024-03-12", MARKER)) == []
 
 
+def test_a_file_that_was_written_long_before_it_arrives_is_not_skipped(spark, tmp_path, output):
+    folder = write_tables(tmp_path, archive_events=[put(1, "2024-03-05", STUDENT)])
+    stream_listing_upsert(spark, folder, output=output)
+    write_tables(tmp_path, archive_events=[put(2, "2024-03-05", STUDENT)])
+    os.utime(tmp_path / "archive_events.parquet" / "part-1.parquet", (0, 0))
+    assert column(stream_listing_upsert(spark, folder, output=output), "event_id") == [1, 2]
+
+
 def test_a_stream_may_start_before_its_first_file_is_there(spark, tmp_path):
     (tmp_path / "archive_events.parquet").mkdir()
     assert stream_listing_upsert(spark, str(tmp_path)).collect() == []
