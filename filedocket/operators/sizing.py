@@ -2,8 +2,11 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+_COSTLY_STEP = re.compile(r"\b(Aggregate|Join|Window|JDBCRelation)\b")
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts out with."""
@@ -15,9 +18,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast ``rows`` of its own accord, so that no task could be overloaded."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return int(_plan(rows).stats().sizeInBytes()) <= threshold
 
 
 def is_costly(rows: DataFrame) -> bool:
-    """Whether computing ``rows`` a second time would repeat a shuffle, and not merely a scan."""
-    return bool(re.search(r"\b(Aggregate|Join|Window)\b", rows._jdf.queryExecution().optimizedPlan().toString()))
+    """Whether computing ``rows`` a second time would repeat a shuffle or a remote query, not just a scan."""
+    return bool(_COSTLY_STEP.search(_plan(rows).toString()))
+
+
+def _plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()

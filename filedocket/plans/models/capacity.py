@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filedocket.functions.files import is_data_file
@@ -90,7 +90,7 @@ def upload_forecast(
     )
 
 
-def _factor(expected: Column, windows: list) -> Column:
+def _factor(expected: Column, windows: list[WindowSpec]) -> Column:
     """The ratio of the files observed on like days to those ``expected`` on them."""
 
     def summed(value: Column) -> Column:

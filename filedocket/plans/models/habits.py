@@ -35,7 +35,8 @@ def district_habit_clusters(
         return habits.withColumn("cluster_id", F.lit(0))
 
     points = habits.withColumn("features", array_to_vector(F.array(*varying)))
-    starts = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster_id") for seed in _SEEDS]
+    # Only the row solver copes with fewer distinct points than clusters.
+    starts = [KMeans(k=clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_id") for seed in _SEEDS]
     models = side_by_side(spark, *[partial(start.fit, points) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 

@@ -24,7 +24,9 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """Return the ``file_key``, ``last_modified`` (in UTC) and ``file_size`` of all objects in ``root``.
 
     The walk descends one level at a time, and spreads each level's folders over all executors, so a
-    sender with many folders holds up no one. ``root`` is any address that ``pyarrow.fs`` can open.
+    sender with many folders holds up no one. A single folder is one request, though: where one holds
+    many millions of entries, start from the store's inventory report instead. ``root`` is any address
+    that ``pyarrow.fs`` can open.
     """
     store, base = fs.FileSystem.from_uri(root)
     if store.get_file_info(base).type != fs.FileType.Directory:

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql.types import IntegerType, StringType
@@ -80,3 +82,12 @@ def test_a_folder_neither_discards_nor_overwrites_what_it_found(spark, tmp_path)
     with pytest.raises(FileExistsError):
         folder.create_text("found", "new")
     assert (folder.names("."), folder.read_text("found")) == (["found"], "kept")
+
+
+def test_a_file_is_replaced_even_where_a_plain_rename_refuses_to(spark, tmp_path):
+    for name in ("old", "new"):
+        (tmp_path / name).write_text(name)
+    folder = Folder(spark, str(tmp_path))
+    with patch.object(folder, "_files", SimpleNamespace(rename=lambda *_: False)):
+        folder.move_over("new", "old")
+    assert (folder.names("."), folder.read_text("old")) == (["old"], "new")
