@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from filedocket.operators.keyed import lookup, stack
+from filedocket.operators.sizing import measured
 from filedocket.session import materialize
 
 
@@ -48,7 +49,7 @@ def link_alike(rows: DataFrame, node: str, traits: Sequence[str]) -> DataFrame:
     """
     hubs = rows.groupBy(*traits).agg(F.min(node).alias("low"), F.max(node).alias("highest"))
     return (
-        lookup(rows, hubs.where(F.col("low") < F.col("highest")), traits, "inner")
+        lookup(rows, measured(hubs.where(F.col("low") < F.col("highest"))), traits, "inner")
         .select(F.col(node).alias("high"), "low")
         .where(F.col("low") < F.col("high"))
     )

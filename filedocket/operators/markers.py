@@ -19,6 +19,7 @@ from filedocket.functions.files import has_type, is_data_file, is_marker, is_on_
 from filedocket.functions.times import month_number, period_number
 from filedocket.operators.keyed import lookup
 from filedocket.operators.running import look_ahead, lowest
+from filedocket.operators.sizing import measured
 from filedocket.rules import DATA_TYPES
 
 DISTRICT = ("district",)
@@ -64,7 +65,8 @@ def with_month_gap(files: DataFrame, calendar: DataFrame, by: Sequence[str] = DI
     month_gap = F.when(F.col("last_modified") < F.col("last_marker_at"), 0).otherwise(
         month_number("later_marker_at") - F.col("month")
     )
-    return lookup(dated, calendar, [*by, "month"]).select(*files.columns, month_gap.alias("month_gap"))
+    markers = measured(calendar.drop("first_uploads"))
+    return lookup(dated, markers, [*by, "month"]).select(*files.columns, month_gap.alias("month_gap"))
 
 
 def newest_confirmed_months(
@@ -108,7 +110,7 @@ def with_last_marker(files: DataFrame, listing: DataFrame, by: Sequence[str] = D
         .groupBy(*by)
         .agg(F.lit(True).alias("has_marker"), F.max("last_modified").alias("last_marker_at"))
     )
-    return lookup(files, senders, by).fillna({"has_marker": False})
+    return lookup(files, measured(senders), by).fillna({"has_marker": False})
 
 
 def unfollowed_files(listing: DataFrame, by: Sequence[str] = DISTRICT) -> DataFrame:

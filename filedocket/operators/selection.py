@@ -10,6 +10,7 @@ from filedocket.functions.ordering import Order, newest_first
 from filedocket.functions.times import month_number
 from filedocket.operators.keyed import first_per_group, lookup
 from filedocket.operators.markers import DISTRICT, marker_calendar, newest_confirmed_months
+from filedocket.operators.sizing import measured
 from filedocket.rules import DEFAULT_RULES, Rules
 from filedocket.schemas import CHOSEN_COLUMNS
 
@@ -27,7 +28,7 @@ def select_winners(
     A first pass over three narrow columns finds the month that holds each winner. Only that
     month's files are then compared in full.
     """
-    months = newest_confirmed_months(marker_calendar(listing, by), horizon_months, by)
+    months = measured(newest_confirmed_months(marker_calendar(listing, by), horizon_months, by))
     files = listing.where(is_data_file() & is_on_timeline())
     finalists = (
         files.withColumn("month", month_number("last_modified"))

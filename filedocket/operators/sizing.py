@@ -1,10 +1,12 @@
-"""What Spark knows of a frame before running it. This only ever picks between plans of equal result."""
+"""How large and how costly a frame is. This only ever picks between plans of equal result."""
 
 import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+from filedocket.session import materialize
+
 _COSTLY_STEP = re.compile(r"\b(Aggregate|Join|Window|JDBCRelation)\b")
 
 
@@ -26,5 +28,14 @@ def is_costly(rows: DataFrame) -> bool:
     return bool(_COSTLY_STEP.search(_plan(rows).toString()))
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """Compute a summary of a large table ahead of its join, so that its true size picks the method.
+
+    Spark takes an aggregate to be about as large as its input. By the time it learns better, it has
+    already shuffled the other side, which a broadcast would have spared.
+    """
+    return summary if is_small(summary) else materialize(summary)
+
+
 def _plan(rows: DataFrame) -> JavaObject:
     return rows._jdf.queryExecution().optimizedPlan()

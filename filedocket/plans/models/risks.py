@@ -9,6 +9,7 @@ from filedocket.functions.files import has_type, is_data_file, is_on_timeline
 from filedocket.functions.times import is_night, start_of
 from filedocket.operators.keyed import lookup
 from filedocket.operators.markers import with_answered
+from filedocket.operators.sizing import measured
 from filedocket.plans.models.odds import DistrictOdds, indicator
 from filedocket.rules import STUDENT
 from filedocket.session import checkpoint, output_folder
@@ -61,7 +62,7 @@ def _file_traits(listing: DataFrame) -> DataFrame:
         "sent_at_night": is_night("last_modified"),
     }
     return (
-        lookup(files, usual_sizes, ["district", "file_type"])
+        lookup(files, measured(usual_sizes), ["district", "file_type"])
         .select("file_key", "district", "last_modified", *[indicator(sign).alias(name) for name, sign in signs.items()])
         .groupBy("file_key")
         .agg(

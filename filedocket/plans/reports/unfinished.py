@@ -7,6 +7,7 @@ from filedocket.functions.files import is_data_file, is_on_timeline
 from filedocket.functions.ordering import ascending, final_first, largest_first, sort_key
 from filedocket.operators.keyed import first_per_group, lookup
 from filedocket.operators.running import look_back
+from filedocket.operators.sizing import measured
 from filedocket.schemas import LISTING_COLUMNS
 from filedocket.sources import Location, open_source
 
@@ -27,7 +28,7 @@ def draft_uploads(spark: SparkSession, location: Location, *, feed: str = "archi
     )
     final_size = F.col("final.file_size")
     return (
-        lookup(files, finals, _INSTANT, "inner")
+        lookup(files, measured(finals), _INSTANT, "inner")
         .where(~identity.eqNullSafe(F.col("final")))
         .select(
             *LISTING_COLUMNS,
