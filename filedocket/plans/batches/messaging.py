@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedocket.functions.ordering import list_order
-from filedocket.functions.text_table import text_table
 from filedocket.operators.batching import (
     EVERY_DATASET,
     cut_batches,
@@ -13,9 +12,10 @@ from filedocket.operators.batching import (
     message_number,
     work_lists,
 )
+from filedocket.operators.text_table import text_tables
 from filedocket.plans.selection.pending import feed_manifest
 from filedocket.rules import DEFAULT_RULES, Rules
-from filedocket.schemas import LISTING_COLUMNS, MANIFEST, MANIFEST_COLUMNS, MANIFEST_HEADINGS
+from filedocket.schemas import LISTING_COLUMNS, MANIFEST_COLUMNS, MANIFEST_HEADINGS
 from filedocket.session import checkpoint, output_folder
 from filedocket.sinks.messages import as_message, message_table, rows_of_messages
 from filedocket.sources import Location, open_source
@@ -37,15 +37,12 @@ def work_batches(
     manifest = feed_manifest(open_source(spark, location), feed, rules)
     lists = checkpoint(work_lists(manifest, selector))
     assigned = cut_batches(lists, [F.col("district")], rules.batch_size)
-    return (
-        gather_batches(assigned, F.struct(*MANIFEST_COLUMNS), "files")
-        .select(
-            "batch_name",
-            message_number(list_lengths(lists), rules.batch_size).alias("message_no"),
-            F.size("files").alias("file_count"),
-            text_table(F.col("files"), MANIFEST, MANIFEST_HEADINGS).alias("payload"),
-        )
-        .withColumn("message", as_message("batch_name", "payload"))
+    return text_tables(assigned, dict(zip(MANIFEST_COLUMNS, MANIFEST_HEADINGS, strict=True))).select(
+        "batch_name",
+        message_number(list_lengths(lists), rules.batch_size).alias("message_no"),
+        "file_count",
+        "payload",
+        as_message("batch_name", "payload").alias("message"),
     )
 
 

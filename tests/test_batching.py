@@ -6,11 +6,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from filedocket import Rules
-from filedocket.functions.text_table import text_table
-from filedocket.operators.batching import selected_datasets
+from filedocket.operators.batching import cut_batches, selected_datasets
+from filedocket.operators.text_table import text_tables
 from filedocket.plans.batches.dispatch import dispatch_backlog, resume_batch_dispatch
 from filedocket.plans.batches.messaging import work_batches
 from filedocket.plans.batches.planning import size_balanced_batches
@@ -75,10 +74,9 @@ def test_messages_are_numbered_with_students_first(spark, tmp_path, selector, ba
     ],
 )
 def test_text_table_layout(spark, second_time, lines):
-    schema = StructType.fromDDL("name string, time timestamp_ntz")
-    rows = frame(spark, [(None, at("2023-01-01")), ("📄\nb", at(second_time))], schema)
-    table = text_table(F.sort_array(F.collect_list(F.struct("name", "time"))), schema, ["N", "T"])
-    assert rows.agg(table).first()[0].split("\n") == lines
+    rows = [("students", None, at("2023-01-01")), ("students", "📄\nb", at(second_time))]
+    assigned = cut_batches(frame(spark, rows, "dataset string, name string, time timestamp_ntz"), [F.col("time")], 10)
+    assert text_tables(assigned, {"name": "N", "time": "T"}).first().payload.split("\n") == lines
 
 
 def test_balanced_batches_hold_every_pending_file_and_weigh_about_the_same(spark, sample_dir, awkward_dir, empty_dir):
