@@ -1,12 +1,10 @@
 """Ordered calculations within groups, where one group may be too large for one task.
 
-A plain window sorts each group in a single task. Here a small sample first finds the groups that
-would overload a task, and where to cut them into consecutive slices. Windows then run
-per slice, and what each slice inherits from its neighbours is added from a table with one row per
+A plain window sorts each group in a single task. Here the large groups are cut into slices, windows
+run per slice, and what a slice inherits from its neighbours is added from a table with one row per
 slice. Ordinary groups stay whole, and the rows are shuffled once, as for a plain window.
 
-The sample only balances the work: any choice of cuts gives the same result. The input is read more
-than once, so checkpoint it first if it is costly to compute or not deterministic.
+The input is read more than once, so checkpoint it first if it is costly or not deterministic.
 """
 
 import operator
@@ -17,18 +15,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filedocket.functions.ordering import Order, ascending, sort_key
+from filedocket.functions.ordering import Order, ascending
 from filedocket.operators.keyed import null_safe_join, stack
-from filedocket.operators.sizing import is_small, shuffle_partitions
-
-MIN_SLICE_SETTING = "spark.filedocket.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 16_384
-SAMPLES_PER_SLICE = 32
-# Slices are dealt to tasks by hash, so they are kept small enough for several to meet in one task.
-SLICES_PER_PARTITION = 4
-
-_SLICE = "_slice"
-_HASH_RANGE = 2**64
+from filedocket.operators.slices import SAMPLES_PER_SLICE, SLICE, find_slicing
 
 
 @dataclass(frozen=True)
@@ -69,54 +58,37 @@ def running(
     """
     after = after or {}
     measures = {**(before or {}), **after}
-    cuts = _find_cuts(rows, group, order)
-
-    def on_one_side(name: str, value: Column, keys: Sequence[str], sequence: Order) -> Column:
-        # Looking back over the reversed order is linear; a forward-looking frame is quadratic.
-        directed = [part.desc() for part in sequence] if name in after else sequence
-        window = Window.partitionBy(*keys).orderBy(*directed)
-        return measures[name].aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    if cuts is None:
-        return rows.withColumns(
-            {
-                name: measure.merge(on_one_side(name, measure.value, group, order), F.lit(None))
-                for name, measure in measures.items()
-            }
+    values = {name: measure.value for name, measure in measures.items()}
+
+    def accumulate(frame: DataFrame, keys: Sequence[str], sequence: Order) -> DataFrame:
+        """Replace each measure's column by its aggregate over the rows on its side."""
+        # Looking back over the reversed order is linear, whereas a forward-looking frame is quadratic.
+        earlier = Window.partitionBy(*keys).orderBy(*sequence).rowsBetween(Window.unboundedPreceding, -1)
+        later = earlier.orderBy(*[part.desc() for part in sequence])
+        return frame.withColumns(
+            {name: measures[name].aggregate(F.col(name)).over(later if name in after else earlier) for name in measures}
         )
 
-    slice_keys = [*group, _SLICE]
-    values = [measure.value.alias(name) for name, measure in measures.items()]
-    contributing = rows.where(reduce(operator.or_, [measure.value.isNotNull() for measure in measures.values()]))
-    every_slice = cuts.select(*group, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(_SLICE))
-    per_slice = (
-        stack([_with_slices(contributing, cuts, group, order, "inner").select(*slice_keys, *values), every_slice])
-        .groupBy(*slice_keys)
+    slicing = find_slicing(rows, group, order)
+    if slicing is None:
+        whole = accumulate(rows.withColumns(values), group, order)
+        return whole.withColumns({name: measures[name].merge(F.col(name), F.lit(None)) for name in measures})
+
+    contributing = rows.where(reduce(operator.or_, map(F.isnotnull, values.values()))).withColumns(values)
+    inherited = (
+        stack([slicing.place(contributing, cut_groups_only=True), slicing.all_slices()])
+        .groupBy(*slicing.keys)
         .agg(*[measure.aggregate(F.col(name)).alias(name) for name, measure in measures.items()])
+        .transform(accumulate, group, [F.col(SLICE)])
+        .withColumnsRenamed({name: f"_inherited_{name}" for name in measures})
     )
-    inherited = per_slice.select(
-        *slice_keys,
-        *[
-            on_one_side(name, F.col(name), group, [F.col(_SLICE)]).alias(f"_inherited_{name}")
-            for name in measures
-        ],
-    )
-    within_slice = _with_slices(rows, cuts, group, order, "left").withColumns(
-        {name: on_one_side(name, measure.value, slice_keys, order) for name, measure in measures.items()}
-    )
+    within_slice = accumulate(slicing.place(rows).withColumns(values), slicing.keys, order)
+    merged = [measures[name].merge(F.col(name), F.col(f"_inherited_{name}")).alias(name) for name in measures]
     # Only groups with a cut inherit anything, so this broadcasts at most two rows per cut.
-    return null_safe_join(within_slice, F.broadcast(inherited), slice_keys).select(
-        *rows.columns,
-        *[
-            measure.merge(F.col(name), F.col(f"_inherited_{name}")).alias(name)
-            for name, measure in measures.items()
-        ],
-    )
+    return null_safe_join(within_slice, F.broadcast(inherited), slicing.keys).select(*rows.columns, *merged)
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Order, name: str, *, start: int = 1
-) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str, *, start: int = 1) -> DataFrame:
     """Number each group's rows without gaps, in column ``name``."""
     counted = running(rows, group, order, before={name: total(F.lit(1))})
     return counted.withColumn(name, F.col(name) + start)
@@ -143,9 +115,7 @@ def look_ahead(
     return measured.where(F.isnotnull("_tie")).select(*rows.columns, *measures)
 
 
-def look_back(
-    rows: DataFrame, group: Sequence[str], order: Order, value: str, count: int, name: str
-) -> DataFrame:
+def look_back(rows: DataFrame, group: Sequence[str], order: Order, value: str, count: int, name: str) -> DataFrame:
     """Add as ``name`` the array of ``value`` over the ``count`` rows just before each row."""
     # Each slice but a group's last holds all of its sampled rows, so one slice back is far enough.
     if not 0 < count <= SAMPLES_PER_SLICE:
@@ -155,68 +125,20 @@ def look_back(
         window = Window.partitionBy(*keys).orderBy(*order)
         return F.collect_list(value).over(window.rowsBetween(-count, -1))
 
-    cuts = _find_cuts(rows, group, order)
-    if cuts is None:
+    slicing = find_slicing(rows, group, order)
+    if slicing is None:
         return rows.withColumn(name, recent_values(group))
 
-    slice_keys = [*group, _SLICE]
-    from_the_end = Window.partitionBy(*slice_keys).orderBy(*[part.desc() for part in order])
+    from_the_end = Window.partitionBy(*slicing.keys).orderBy(*[part.desc() for part in order])
     lent_to_next_slice = (
-        _with_slices(rows, cuts, group, order, "inner")
+        slicing.place(rows, cut_groups_only=True)
         .withColumn("_lent", F.row_number().over(from_the_end))
         .where(F.col("_lent") <= count)
-        .withColumn(_SLICE, F.col(_SLICE) + 1)
+        .withColumn(SLICE, F.col(SLICE) + 1)
     )
     return (
-        stack([_with_slices(rows, cuts, group, order, "left"), lent_to_next_slice])
-        .withColumn(name, recent_values(slice_keys))
+        stack([slicing.place(rows), lent_to_next_slice])
+        .withColumn(name, recent_values(slicing.keys))
         .where(F.isnull("_lent"))
         .select(*rows.columns, name)
     )
-
-
-def _most_cuts(rows: DataFrame) -> int:
-    """The limit on the cuts in all groups together. It depends on the cluster, not on the data."""
-    return SLICES_PER_PARTITION * shuffle_partitions(rows)
-
-
-def _find_cuts(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame | None:
-    """Return each oversized group with the sort keys at which its slices end; None if there is none.
-
-    Rows draw lots for a fixed number of places in the sample, and every ``SAMPLES_PER_SLICE``-th
-    sampled row of a group is a cut. So there are never more than :func:`_most_cuts`, whatever the
-    size of the input, which is what makes it safe to collect and broadcast them.
-    """
-    if is_small(rows):
-        return None
-    spark = rows.sparkSession
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    rows_per_lot = max(1, min_slice_rows // SAMPLES_PER_SLICE)
-    places = SAMPLES_PER_SLICE * _most_cuts(rows)
-    sample = (
-        rows.select(F.xxhash64(*group, *order).alias("_lot"), *group, sort_key(order).alias("_key"))
-        .where(F.col("_lot") <= _HASH_RANGE // rows_per_lot - _HASH_RANGE // 2 - 1)
-        .groupBy(F.pmod("_lot", F.lit(places)))
-        .agg(F.min(F.struct("_lot", *group, "_key")).alias("drawn"))
-        .select("drawn.*")
-    )
-    slice_ends = F.filter(
-        F.sort_array(F.collect_list("_key")), lambda _, place: (place + 1) % SAMPLES_PER_SLICE == 0
-    )
-    cuts = sample.groupBy(*group).agg(slice_ends.alias("_cuts")).where(F.size("_cuts") > 0)
-    found = cuts.toArrow()
-    return spark.createDataFrame(found, cuts.schema) if found.num_rows else None
-
-
-def _with_slices(
-    rows: DataFrame, cuts: DataFrame, group: Sequence[str], order: Order, how: str
-) -> DataFrame:
-    """Add each row's slice: the number of its group's cuts that it lies beyond, by binary search."""
-    sliced = null_safe_join(rows, F.broadcast(cuts), group, how).withColumns(
-        {"_key": F.when(F.isnotnull("_cuts"), sort_key(order)), _SLICE: F.lit(0)}
-    )
-    for bit in reversed(range(_most_cuts(rows).bit_length())):
-        further = F.col(_SLICE) + 2**bit
-        lies_beyond = F.col("_key") > F.get("_cuts", further - 1)
-        sliced = sliced.withColumn(_SLICE, F.when(lies_beyond, further).otherwise(F.col(_SLICE)))
-    return sliced.drop("_cuts", "_key")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from filedocket.operators.running import MIN_SLICE_SETTING
+from filedocket.operators.slices import MIN_SLICE_SETTING
 from filedocket.rules import FEEDS
 from filedocket.schemas import EVENTS, EXPORT_LINES, LEDGER, LISTING
 from filedocket.sinks.folder import Folder
