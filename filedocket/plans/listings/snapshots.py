@@ -41,17 +41,18 @@ def advance_baseline(
     listing = source.listing(feed)
     old = table.read().select(*LISTING_COLUMNS) if table.exists() else source.baseline(feed)
 
+    rows, in_new, in_old = checkpoint(compare_rows(listing, old)), F.col("in_new"), F.col("in_old")
     shared_keys = (
-        compare_rows(listing.select("file_key").dropna(), old.select("file_key").dropna())
-        .where(F.col("in_new") & F.col("in_old"))
-        .select("file_key", F.lit(True).alias("key_in_both"))
+        rows.where(F.isnotnull("file_key"))
+        .groupBy("file_key")
+        .agg((F.bool_or(in_new) & F.bool_or(in_old)).alias("key_in_both"))
+        .where("key_in_both")
     )
-    outcome = F.when(F.col("in_old"), "kept").when(F.col("key_in_both"), "updated").otherwise("inserted")
+    outcome = F.when(in_old, "kept").when(F.col("key_in_both"), "updated").otherwise("inserted")
     # Most rows are in both tables, and those are kept without a look at their key.
-    rows, in_both = compare_rows(listing, old), F.col("in_new") & F.col("in_old")
     merged = (
-        stack([rows.where(in_both), lookup(rows.where(~in_both), shared_keys, ["file_key"])])
-        .where(F.col("in_new") | F.isnull("key_in_both"))
+        stack([rows.where(in_new & in_old), lookup(rows.where(in_new != in_old), shared_keys, ["file_key"])])
+        .where(in_new | F.isnull("key_in_both"))
         .select(*LISTING_COLUMNS, outcome.alias("outcome"))
     )
     return table.replace(merged).read()

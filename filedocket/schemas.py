@@ -99,4 +99,5 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType
     """
     row_type = schema.toNullable() if isinstance(schema, StructType) else StructType.fromDDL(schema)
     structs = F.array(*[F.struct(*map(F.lit, row)).cast(row_type) for row in rows]).cast(ArrayType(row_type))
-    return spark.range(0, 1, 1, 1).where(F.lit(bool(rows))).select(F.inline(structs))
+    frame = spark.range(0, 1, 1, 1).select(F.inline(structs))
+    return frame if rows else frame.limit(0)

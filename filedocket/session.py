@@ -2,16 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from filedocket.sinks.folder import Folder
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_PROPERTY = "filedocket.scratch"
 
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
@@ -77,17 +81,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but through Parquet, so that Spark learns the result's true size.
 
-    Loops need this. A checkpoint inherits its plan's size estimate, which each self-join squares.
+    A checkpoint inherits its plan's size estimate, which each self-join of a loop squares. The rows
+    are read back in ``session``, by default their own.
     """
-    spark = rows.sparkSession
-    path = output_folder(spark, None, "step")
+    spark = session or rows.sparkSession
+    folder = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or shared_folder(spark)
+    path = f"{folder}/step-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove afterwards whatever this block, and the steps it runs side by side, :func:`materialize`."""
+    context, folder = spark.sparkContext, Folder(spark, shared_folder(spark))
+    name, outer = folder.new_name("scratch"), context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder.path_of(name))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        folder.discard(name)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that the cluster does not idle while each one winds down."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filedocket.schemas import literal_rows
+from filedocket.session import materialize, scratch_scope
 from filedocket.sources import ParquetSource
 
 logger = logging.getLogger(__name__)
@@ -64,14 +64,11 @@ def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder:
     spark = stream.sparkSession
 
     def on_increment(batch: DataFrame, number: int) -> None:
-        # The union moves the rows to the job's own session. The stream's has adaptive execution off.
-        increment = literal_rows(spark, [], batch.schema).union(batch).persist()
-        try:
-            # Counting also runs a stateful stream to its end, which Spark requires even of a repeat.
-            logger.info("increment %d has %d rows", number, increment.count())
-            handle(increment, number)
-        finally:
-            increment.unpersist()
+        logger.info("taking in increment %d for %s", number, folder)
+        # Storing the increment runs the stream's stateful steps just once, however often it is read.
+        # It also moves it to the job's own session, as the stream's has adaptive execution off.
+        with scratch_scope(spark):
+            handle(materialize(batch, spark), number)
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_increment).trigger(**trigger)

@@ -5,6 +5,7 @@ import os
 from collections import Counter
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from filedocket import Rules
 from filedocket.rules import DATASET_OF_TYPE, MARKER, STUDENT
-from filedocket.session import RECOMMENDED_SETTINGS
+from filedocket.session import RECOMMENDED_SETTINGS, shared_folder
 from filedocket.sinks.table import Table
 from filedocket.streaming.increments import Pace
 from filedocket.streaming.loading import stream_load_latency, stream_work_batches
@@ -21,6 +22,7 @@ from filedocket.streaming.senders import stream_marker_timeouts, stream_upload_s
 from filedocket.streaming.store import stream_listing_upsert, stream_upload_counts
 from tests.awkward import awkward_tables
 from tests.support import (
+    AT_SCALE,
     assert_matches_statement,
     at,
     column,
@@ -139,6 +141,13 @@ def test_a_file_that_was_written_long_before_it_arrives_is_not_skipped(spark, tm
     assert column(stream_listing_upsert(spark, folder, output=output), "event_id") == [1, 2]
 
 
+def test_an_increment_leaves_no_intermediate_tables_behind(spark, awkward_dir, output):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("s*"))
+    stream_confirmed_files(session_with(spark, AT_SCALE), awkward_dir, output=output)
+    assert set(shared.glob("s*")) == before
+
+
 def test_a_stream_may_start_before_its_first_file_is_there(spark, tmp_path):
     (tmp_path / "archive_events.parquet").mkdir()
     assert stream_listing_upsert(spark, str(tmp_path)).collect() == []
