@@ -46,7 +46,7 @@ class DistrictOdds:
         tally = [F.sum("count").alias("cases"), F.sum(F.col("count") * F.col("label")).alias("hits")]
         cases, hits = kinds.agg(*tally).fillna(0).first()
         overall_rate = (hits + 1) / (cases + 2)
-        records = kinds.where(F.isnotnull("district")).groupBy("district").agg(*tally)
+        records = checkpoint(kinds.where(F.isnotnull("district")).groupBy("district").agg(*tally))
 
         # An example is left out of its own district's record, as a new upload will be.
         record = F.round(_log_odds(F.col("hits") - F.col("label"), F.col("cases") - 1, overall_rate), 2)
