@@ -14,6 +14,9 @@ from filedocket.streaming import loading, selection, senders, store
 JOBS = (
     pending.pending_files,
     pending.pending_merged_districts,
+    pending.manifest_status,
+    pending.latest_file_per_group,
+    pending.exclude_loaded_keys,
     changed.changed_files,
     changed.changed_files_strict,
     changed.snapshot_diff,

@@ -1,7 +1,2 @@
-WITH unloaded AS (
-  SELECT DISTINCT * FROM archive_listing AS listed
-  WHERE NOT EXISTS (
-    SELECT 1 FROM {{feed_loads archive}} AS entry WHERE entry.file_key IS NOT DISTINCT FROM listed.file_key
-  )
-)
+WITH unloaded AS {{exclude_loaded_keys}}
 SELECT * FROM {{listed_in_order unloaded}}

@@ -14,7 +14,8 @@ from filedocket.operators.batching import (
     work_lists,
 )
 from filedocket.operators.markers import FEED_DISTRICT
-from filedocket.operators.selection import exclude_loaded, select_pending
+from filedocket.operators.selection import select_pending
+from filedocket.plans.selection.pending import exclude_loaded_keys
 from filedocket.rules import DEFAULT_RULES, FEEDS, Rules
 from filedocket.schemas import LISTING_COLUMNS, literal_rows
 from filedocket.session import checkpoint
@@ -31,8 +32,7 @@ def assign_batches(
 
     Markers and excluded districts play no part.
     """
-    source = open_source(spark, location)
-    unloaded = checkpoint(exclude_loaded(work_lists(source.listing(feed)), source.loaded_keys(feed)).distinct())
+    unloaded = checkpoint(work_lists(exclude_loaded_keys(spark, location, feed=feed)))
     assigned = cut_batches(unloaded, list_order(), rules.batch_size)
     return assigned.select("dataset", "list_pos", "batch_name", *LISTING_COLUMNS)
 

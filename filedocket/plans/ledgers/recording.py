@@ -49,10 +49,9 @@ class WorkingLedgers:
 
         Each ledger is checked by itself, so it is safe to repeat this after a stop between the two.
         """
-        side_by_side(self._spark, *[partial(self.record_type, manifest, name) for name in LEDGER_OF_TYPE])
+        side_by_side(self._spark, *[partial(self._record_type, manifest, name) for name in LEDGER_OF_TYPE])
 
-    def record_type(self, manifest: DataFrame, file_type: str) -> None:
-        """Do what :meth:`record` does for the files of one type."""
+    def _record_type(self, manifest: DataFrame, file_type: str) -> None:
         table = self._tables[LEDGER_OF_TYPE[file_type]]
         keys = manifest.where(has_type(file_type)).select("file_key").distinct()
         entries = exclude_loaded(keys, table.read().select("file_key")).select(
@@ -81,8 +80,10 @@ def record_loaded_keys(
     """
     source = open_source(spark, location)
     files = checkpoint(read_manifest(spark, manifest) if manifest else feed_manifest(source, feed, rules))
+    if manifest and not files.where(F.col("bucket_type") != resolve_feed(feed)).isEmpty():
+        raise ValueError(f"the manifest in {manifest} is not that of feed {feed}")
     ledgers = WorkingLedgers(source, feed, output_folder(spark, output, "ledgers"))
-    ledgers.record(files.where(F.col("bucket_type") == resolve_feed(feed)))
+    ledgers.record(files)
     return (
         ledgers.entries()
         .groupBy("ledger", "file_key")

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filedocket.functions.files import is_data_file
 from filedocket.functions.spelling import base_district
-from filedocket.operators.selection import as_manifest, select_pending
-from filedocket.rules import DEFAULT_RULES, Rules, resolve_feed
+from filedocket.operators.selection import as_manifest, exclude_loaded, select_pending, select_winners
+from filedocket.rules import DEFAULT_RULES, END_STATUS, Rules, resolve_feed
 from filedocket.schemas import CHOSEN_COLUMNS
 from filedocket.session import checkpoint
 from filedocket.sources import Location, Source, open_source
@@ -50,3 +51,34 @@ def pending_merged_districts(
     )
     pending = select_pending(listing, source.loaded_keys(feed), rules, tie_break=[F.col("source_district")])
     return pending.select(*CHOSEN_COLUMNS, "source_district", F.lit(feed).alias("bucket_type"))
+
+
+def manifest_status(
+    spark: SparkSession, location: Location, *, feed: str = "import", rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Tell a scheduler whether a feed has anything to load, without publishing a manifest.
+
+    Returns one row, whose ``status`` is the end status if no file is pending and null otherwise.
+    """
+    file_count = F.count("*")
+    return feed_manifest(open_source(spark, location), feed, rules).agg(
+        F.lit(resolve_feed(feed)).alias("feed"),
+        file_count.alias("file_count"),
+        F.when(file_count == 0, END_STATUS).alias("status"),
+    )
+
+
+def latest_file_per_group(
+    spark: SparkSession, location: Location, *, feed: str = "archive", rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """List every district's newest confirmed file of each type, whether loaded, excluded or not.
+
+    These are the files from which the loaded data could be rebuilt.
+    """
+    return select_winners(open_source(spark, location).listing(feed), rules.horizon_months)
+
+
+def exclude_loaded_keys(spark: SparkSession, location: Location, *, feed: str = "archive") -> DataFrame:
+    """List a feed's whole backlog: every distinct data file whose key is in neither ledger."""
+    source = open_source(spark, location)
+    return exclude_loaded(source.listing(feed).where(is_data_file()), source.loaded_keys(feed)).distinct()

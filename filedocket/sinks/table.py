@@ -42,7 +42,7 @@ class Contents:
 class Table:
     """A table in a folder, changed one whole version at a time.
 
-    A write may name its ``version``, and does nothing if that version exists. Together with reading
+    A write may name its ``version``, and does nothing if that is the latest. Together with reading
     the table as it was ``before`` that version, this makes it harmless for a stream to repeat an
     increment after a stop.
 
@@ -121,6 +121,8 @@ class Table:
     def _write(self, rows: DataFrame, kept: list[str], version: int | None, notes: dict | None) -> "Table":
         upcoming = self.next_version()
         version = upcoming if version is None else version
+        if version < upcoming - 1:
+            raise RuntimeError(f"{self._path} is well past version {version}; was the job's saved progress lost?")
         if version >= upcoming:
             name = self._new_subfolder(version)
             rows.write.save(self._folder.path_of(name), self._format)

@@ -101,7 +101,7 @@ def assert_same_rows(actual: Counter, expected: Counter) -> None:
     def close_to(row: tuple) -> tuple:
         return tuple(pytest.approx(value, rel=1e-11) if isinstance(value, float) else value for value in row)
 
-    assert in_order(actual) == [close_to(row) for row in in_order(expected)]
+    assert in_order(actual - expected) == [close_to(row) for row in in_order(expected - actual)]
 
 
 def column(result: DataFrame, name: str) -> list:

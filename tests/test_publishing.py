@@ -130,6 +130,8 @@ class TestCommandLine:
         main(["publish", empty_dir, output, *feed])
         assert text_in(output) == HEADER + "north,a.csv,student,1970-01-01 00:00:00,north/student/a.csv,import\n"
 
+        with pytest.raises(SystemExit, match="2"):
+            main(["record_loaded_keys", empty_dir, "--feed", "review", "--manifest", output, "--output", state])
         main(["record_loaded_keys", empty_dir, *feed, "--manifest", output, "--output", state])
         capsys.readouterr()
         main(["publish", empty_dir, output, *feed])

@@ -40,6 +40,8 @@ def test_a_numbered_write_happens_once_and_the_version_before_stays_readable(spa
         table.append(spark.range(5, 6), version=1)
     assert column(table.read(), "id") == [0, 5]
     assert column(table.read(before=1), "id") == [0]
+    with pytest.raises(RuntimeError, match="progress lost"):
+        table.append(spark.range(1), version=0)
 
 
 def test_outdated_folders_are_removed_only_by_the_run_that_wrote_them(spark, output):
