@@ -54,18 +54,19 @@ def fit_noisy_or(bags: Bags, labels: np.ndarray, features: int, *, penalty: floa
 
     No weight is negative, so harmless features cannot excuse a telling one. The steps are Adam's, but
     a feature with little evidence moves more slowly. Those with much therefore explain a bag first,
-    and leave nothing to be explained by whatever else happens to be in it.
+    and leave nothing to be explained by whatever else happens to be in it. The penalty sets in gradually,
+    since at first it would outweigh the evidence of a small training set.
     """
     parameters = np.concatenate([np.zeros(features), [-6.0, -3.0]])
     mean, square, featureless = np.zeros_like(parameters), np.zeros_like(parameters), bags.featureless()
-    for _ in range(steps):
-        model = NoisyOr(parameters[:-2], *parameters[-2:])
+    for step in range(steps):
+        model, pressure = NoisyOr(parameters[:-2], *parameters[-2:]), min(1.0, 4 * step / steps) ** 2
         logits = model.instance_logits(bags)
         slopes = np.where(labels == 1, -1 / np.expm1(np.clip(model.hazards(bags, logits), 1e-9, 50)), 1.0)
         per_instance = slopes[bags.instance_bag] * sigmoid(logits)
         gradient = np.concatenate(
             [
-                np.bincount(bags.hit_feature, per_instance[bags.hit_instance], features) + penalty,
+                np.bincount(bags.hit_feature, per_instance[bags.hit_instance], features) + penalty * pressure,
                 [per_instance.sum() + (slopes * featureless).sum() * sigmoid(model.bias)],
                 [slopes.sum() * sigmoid(model.leak)],
             ]
