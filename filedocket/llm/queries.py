@@ -67,7 +67,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min("base.word").alias("first_word"),
         F.array_max("base.word").alias("last_word"),
         F.array_join(F.sort_array(F.array_distinct(base_labels)), ",").alias("base_labels"),
-        F.array_join("families", ",").alias("labels"),
+        F.array_join(F.sort_array(F.array_union(base_labels, "families")), ",").alias("labels"),
         F.col("restriction").alias("score"),
     )
 
