@@ -1,9 +1,9 @@
 """Multiple-instance learning: a bag is positive if any of its instances is, and only bags have labels.
 
-An instance is positive with probability ``sigmoid(bias + sum of its features' weights)``. A bag is
-positive unless all its instances are negative and a *leak* stays silent as well. The leak absorbs
-positive bags that no feature explains. Without it they would raise the bias, and with it the score of
-every large bag.
+An instance's score is the logistic function of a bias plus its features' weights, rescaled so that
+it is exactly 0 without features. Otherwise any bag would turn positive by being large enough. A bag is
+positive unless all its instances are negative and a *leak* stays silent as well. The leak accounts for
+the positive bags that no feature explains.
 """
 
 from dataclasses import dataclass
@@ -12,44 +12,43 @@ import numpy as np
 
 from filedocket.llm.boosting import sigmoid
 
+# Weights must add up to about this much before an instance counts, so faint evidence stays harmless.
+BIAS = -4.0
+
 
 @dataclass(frozen=True)
 class Bags:
-    """Bags of instances, of which only those that have a feature are listed.
+    """``count`` bags of instances, of which only those that have a feature are listed.
 
-    Hit ``i`` says that the listed instance ``hit_instance[i]`` has the feature ``hit_feature[i]``.
-    ``sizes`` counts all instances of each bag.
+    Hit ``i`` says that the instance ``hit_instance[i]`` has the feature ``hit_feature[i]``.
     """
 
     hit_feature: np.ndarray
     hit_instance: np.ndarray
     instance_bag: np.ndarray
-    sizes: np.ndarray
-
-    def featureless(self) -> np.ndarray:
-        """How many instances of each bag are not listed."""
-        return self.sizes - np.bincount(self.instance_bag, minlength=len(self.sizes))
+    count: int
 
 
 @dataclass(frozen=True)
 class NoisyOr:
-    """A weight per feature, and the log odds of an instance without features and of the leak."""
+    """A weight per feature, and the log odds of the leak."""
 
     weights: np.ndarray
-    bias: float
     leak: float
 
-    def instance_logits(self, bags: Bags) -> np.ndarray:
-        """The log odds of each listed instance."""
-        return self.bias + np.bincount(bags.hit_instance, self.weights[bags.hit_feature], len(bags.instance_bag))
+    def scores(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+        """The probability that each instance is positive, and that each bag is."""
+        _, of_instances, of_bags = self.forward(bags)
+        return -np.expm1(-of_instances), -np.expm1(-of_bags)
 
-    def hazards(self, bags: Bags, logits: np.ndarray) -> np.ndarray:
-        """Minus the log of the probability that each bag is negative."""
-        listed = np.bincount(bags.instance_bag, np.logaddexp(0, logits), len(bags.sizes))
-        return listed + bags.featureless() * np.logaddexp(0, self.bias) + np.logaddexp(0, self.leak)
+    def forward(self, bags: Bags) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The instances' logits, and for instances and bags minus the log of the probability of being negative."""
+        logits = BIAS + np.bincount(bags.hit_instance, self.weights[bags.hit_feature], len(bags.instance_bag))
+        hazards = np.logaddexp(0, logits) - np.logaddexp(0, BIAS)
+        return logits, hazards, np.bincount(bags.instance_bag, hazards, bags.count) + np.logaddexp(0, self.leak)
 
 
-def fit_noisy_or(bags: Bags, labels: np.ndarray, features: int, *, penalty: float = 0.3, steps: int = 400) -> NoisyOr:
+def fit_noisy_or(bags: Bags, labels: np.ndarray, features: int, *, penalty: float = 0.6, steps: int = 400) -> NoisyOr:
     """Maximize the likelihood of the bags' labels, less ``penalty`` times the sum of the weights.
 
     No weight is negative, so harmless features cannot excuse a telling one. The steps are Adam's, but
@@ -57,21 +56,15 @@ def fit_noisy_or(bags: Bags, labels: np.ndarray, features: int, *, penalty: floa
     and leave nothing to be explained by whatever else happens to be in it. The penalty sets in gradually,
     since at first it would outweigh the evidence of a small training set.
     """
-    parameters = np.concatenate([np.zeros(features), [-6.0, -3.0]])
-    mean, square, featureless = np.zeros_like(parameters), np.zeros_like(parameters), bags.featureless()
+    parameters = np.append(np.zeros(features), -3.0)
+    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(steps):
-        model, pressure = NoisyOr(parameters[:-2], *parameters[-2:]), min(1.0, 4 * step / steps) ** 2
-        logits = model.instance_logits(bags)
-        slopes = np.where(labels == 1, -1 / np.expm1(np.clip(model.hazards(bags, logits), 1e-9, 50)), 1.0)
-        per_instance = slopes[bags.instance_bag] * sigmoid(logits)
-        gradient = np.concatenate(
-            [
-                np.bincount(bags.hit_feature, per_instance[bags.hit_instance], features) + penalty * pressure,
-                [per_instance.sum() + (slopes * featureless).sum() * sigmoid(model.bias)],
-                [slopes.sum() * sigmoid(model.leak)],
-            ]
-        )
+        logits, _, hazards = NoisyOr(parameters[:-1], parameters[-1]).forward(bags)
+        slopes = np.where(labels == 1, -1 / np.expm1(np.clip(hazards, 1e-9, 50)), 1.0)
+        per_hit = (slopes[bags.instance_bag] * sigmoid(logits))[bags.hit_instance]
+        per_feature = np.bincount(bags.hit_feature, per_hit, features) + penalty * min(1.0, 4 * step / steps) ** 2
+        gradient = np.append(per_feature, slopes.sum() * sigmoid(parameters[-1]))
         mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
         parameters = parameters - 0.3 * mean / (np.sqrt(square) + 1.0)
-        parameters[:-2] = np.maximum(parameters[:-2], 0)
-    return NoisyOr(parameters[:-2], *parameters[-2:].tolist())
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
+    return NoisyOr(parameters[:-1], float(parameters[-1]))

@@ -16,7 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filedocket.llm.boosting import sigmoid
 from filedocket.llm.documents import labelled_sample
 from filedocket.llm.noisy_or import Bags, NoisyOr, fit_noisy_or
 from filedocket.llm.texts import (
@@ -70,12 +69,10 @@ def fit_toxicity_model(
         sample = materialize(sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
         features = _telling_features(sample, most_features)
         if not len(features):
-            return ToxicityModel(features, NoisyOr(np.zeros(0), -np.inf, -np.inf))
-        hit_type = "size long, sentences array<array<int>>"
-        hits = map_chunks(F.col("text"), lambda: partial(_list_hits, features), hit_type).alias("hits")
-        examples = sample.select("doc_id", "label", hits).select("doc_id", "label", "hits.*").toArrow()
-    examples = examples.sort_by("doc_id")
-    fitted = fit_noisy_or(_as_bags(examples), examples["label"].to_numpy(), len(features))
+            return ToxicityModel(features, NoisyOr(np.zeros(0), -np.inf))
+        hits = map_chunks(F.col("text"), lambda: partial(_list_hits, features), "array<array<int>>").alias("hits")
+        examples = sample.select("doc_id", "label", hits).toArrow().sort_by("doc_id")
+    fitted = fit_noisy_or(_as_bags(examples["hits"].combine_chunks()), examples["label"].to_numpy(), len(features))
     used = fitted.weights > 0
     return ToxicityModel(features[used], replace(fitted, weights=fitted.weights[used]))
 
@@ -85,8 +82,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float =
 
     ``score`` is the probability that the document is toxic, and ``predicted`` is 1 from ``threshold``
     on. ``offending`` has the ``start``, exclusive ``end`` (in code points) and ``score`` of each sentence
-    that is more likely toxic than not. A null or empty text has no sentences and gets the lowest score
-    there is. Each row is judged by its whole text alone, also where ids are null or repeated.
+    that is more likely toxic than not. A null or empty text gets the lowest score there is, as does any
+    text without a telling word, however long. Each row is judged by its whole text alone, also
+    where ids are null or repeated.
     """
     judged = docs.select("doc_id", _judgement(model).alias("judged"))
     predicted = (F.col("judged.score") >= threshold).cast("int").alias("predicted")
@@ -131,8 +129,7 @@ class Sentences:
         distinct = np.unique(sentences[hits] * len(known) + np.searchsorted(known, hashes[hits]))
         sentences, features = np.divmod(distinct, len(known))
         listed, instances = np.unique(sentences, return_inverse=True)
-        sizes = np.bincount(self.owners, minlength=len(self.texts))
-        return Bags(features, instances, self.owners[listed], sizes), listed
+        return Bags(features, instances, self.owners[listed], len(self.texts)), listed
 
     def locate(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where these sentences' first words start and last words end, in code points of their own texts."""
@@ -187,33 +184,30 @@ def _nest(values: pa.Array, parents: np.ndarray, count: int) -> pa.ListArray:
 
 
 def _list_hits(features: np.ndarray, chunk: pa.Array) -> pa.Array:
+    """For each text, the features of each of its sentences that has any."""
     bags, listed = Sentences(chunk).bags(features)
     by_sentence = _nest(pa.array(bags.hit_feature, pa.int32()), bags.hit_instance, len(listed))
-    return struct_of(size=bags.sizes, sentences=_nest(by_sentence, bags.instance_bag, len(chunk)))
+    return _nest(by_sentence, bags.instance_bag, len(chunk))
 
 
-def _as_bags(examples: pa.Table) -> Bags:
-    by_document = examples["sentences"].combine_chunks()
+def _as_bags(by_document: pa.ListArray) -> Bags:
     by_sentence = by_document.flatten()
     return Bags(
         hit_feature=by_sentence.flatten().to_numpy(),
         hit_instance=pc.list_parent_indices(by_sentence).to_numpy(),
         instance_bag=pc.list_parent_indices(by_document).to_numpy(),
-        sizes=examples["size"].to_numpy(),
+        count=len(by_document),
     )
 
 
 def _judge(model: ToxicityModel, chunk: pa.Array) -> pa.Array:
     sentences = Sentences(chunk)
     bags, listed = sentences.bags(model.features)
-    logits = model.noisy_or.instance_logits(bags)
-    offends = logits > 0
+    of_sentences, of_texts = model.noisy_or.scores(bags)
+    offends = of_sentences > 0.5
     starts, ends = sentences.locate(listed[offends])
-    offending = struct_of(start=starts, end=ends, score=sigmoid(logits[offends]))
-    return struct_of(
-        score=-np.expm1(-model.noisy_or.hazards(bags, logits)),
-        offending=_nest(offending, bags.instance_bag[offends], len(chunk)),
-    )
+    offending = struct_of(start=starts, end=ends, score=of_sentences[offends])
+    return struct_of(score=of_texts, offending=_nest(offending, bags.instance_bag[offends], len(chunk)))
 
 
 def _judgement(model: ToxicityModel) -> Column:
