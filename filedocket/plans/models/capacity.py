@@ -51,28 +51,30 @@ def row_count_model(spark: SparkSession, location: Location, *, feed: str = "arc
     )
 
 
-def upload_forecast(
-    spark: SparkSession, location: Location, *, feed: str = "archive", year: int = 2024, history_years: int = 10
-) -> DataFrame:
+def upload_forecast(spark: SparkSession, location: Location, *, feed: str = "archive", year: int = 2024) -> DataFrame:
     """Forecast the data files of each type that will be uploaded on each day of ``year``.
 
     The forecast is the daily mean of the year before, times a factor for the weekday and one for the
-    time of year. Both are learned from the ``history_years`` before ``year``, from the first upload on.
+    time of year. Both are learned from all days before ``year``, from the type's first upload on.
     """
-    first_day, cutoff, last_day = date(year - history_years, 1, 1), date(year, 1, 1), date(year, 12, 31)
+    cutoff, last_day = date(year, 1, 1), date(year, 12, 31)
     time, day = F.col("last_modified"), F.col("day")
-    counts = (
+    # From here on a type has one row per calendar day, however many files it has.
+    counts = checkpoint(
         open_source(spark, location)
         .listing(feed)
-        .where(is_data_file() & (time >= start_of(first_day)) & (time < start_of(cutoff)))
+        .where(is_data_file() & (time < start_of(cutoff)))
         .distinct()
-        .select("file_type", F.to_date(time).alias("day"), F.lit(1).alias("files"))
+        .groupBy("file_type", F.to_date(time).alias("day"))
+        .agg(F.count("*").alias("files"))
     )
-    calendar = literal_rows(spark, [(name,) for name in DATA_TYPES], "file_type string").withColumn(
-        "day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    calendar = (
+        stack([counts, literal_rows(spark, [(name, cutoff) for name in DATA_TYPES], "file_type string, day date")])
+        .groupBy("file_type")
+        .agg(F.min(day).alias("first_day"))
+        .select("file_type", F.explode(F.sequence("first_day", F.lit(last_day))).alias("day"))
     )
-    # From here on a type has one row per calendar day, however many files it has.
-    days = stack([counts, calendar]).groupBy("file_type", "day").agg(F.count("files").alias("files"))
+    days = stack([counts, calendar]).groupBy("file_type", "day").agg(F.zeroifnull(F.sum("files")).alias("files"))
 
     of_type = Window.partitionBy("file_type")
     is_observed = (day >= F.min(F.when(F.col("files") > 0, day)).over(of_type)) & (F.year(day) < year)
