@@ -3,16 +3,18 @@
 A key's events are ordered by ``event_time`` and then ``event_id``, never by arrival.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedocket.functions.files import changes_store, is_put
 from filedocket.functions.ordering import ascending, largest_first, latest_first
-from filedocket.operators.changes import compare_rows
-from filedocket.operators.keyed import first_per_group, stack
+from filedocket.operators.keyed import first_per_group, lookup, stack
 from filedocket.operators.running import lowest, running, total
 from filedocket.schemas import LISTING_COLUMNS
-from filedocket.session import output_folder
+from filedocket.session import checkpoint, output_folder
 from filedocket.sinks.table import Table
 from filedocket.sources import Location, open_source
 
@@ -60,26 +62,36 @@ def missed_notifications(spark: SparkSession, location: Location, *, feed: str =
     """Find the keys on which the notifications and the listing disagree, to judge if the former will do.
 
     The ``finding`` is missed_put for a key that is only listed, and missed_delete for one that only
-    the replayed notifications leave. It is other_version if no listed row has the replayed time.
+    the replayed notifications leave. It is other_version unless one of the key's newest listed rows
+    equals the replayed row in all values. A notification without a size agrees with any size.
     """
     source = open_source(spark, location)
-    listed = source.listing(feed).where(F.isnotnull("file_key")).select("file_key", "last_modified")
-    replayed = replay(source.baseline(feed), source.events(feed)).select(*listed.columns)
-    is_listed, is_replayed = F.col("in_new"), F.col("in_old")
+    listed = source.listing(feed).where(F.isnotnull("file_key"))
+    replayed = checkpoint(replay(source.baseline(feed), source.events(feed)))
+    expected = replayed.select("file_key", F.struct("*").alias("expected"))
+    same = {name: F.col(name).eqNullSafe(F.col("expected")[name]) for name in LISTING_COLUMNS}
+    same["file_size"] |= F.isnull("expected.file_size") & F.col("expected.origin").eqNullSafe("event")
+    version = F.struct("last_modified", reduce(operator.and_, same.values()).alias("agrees"))
+    keys = (
+        stack(
+            [
+                lookup(listed, expected, ["file_key"]).select("file_key", version.alias("listed")),
+                replayed.select("file_key", F.struct("last_modified").alias("replayed")),
+            ]
+        )
+        .groupBy("file_key")
+        .agg(F.max("listed").alias("listed"), F.max("replayed").alias("replayed"))
+    )
     finding = (
-        F.when(~F.bool_or(is_replayed), "missed_put")
-        .when(~F.bool_or(is_listed), "missed_delete")
-        .when(~F.bool_or(is_listed & is_replayed), "other_version")
+        F.when(F.isnull("replayed"), "missed_put")
+        .when(F.isnull("listed"), "missed_delete")
+        .when(~F.col("listed.agrees"), "other_version")
     )
-    return (
-        compare_rows(listed, replayed)
-        .groupBy("file_key")
-        .agg(
-            finding.alias("finding"),
-            F.max(F.when(is_listed, F.col("last_modified"))).alias("listed_at"),
-            F.max(F.when(is_replayed, F.col("last_modified"))).alias("replayed_at"),
-        )
-        .where(F.isnotnull("finding"))
+    return keys.where(F.isnotnull(finding)).select(
+        "file_key",
+        finding.alias("finding"),
+        F.col("listed.last_modified").alias("listed_at"),
+        F.col("replayed.last_modified").alias("replayed_at"),
     )
 
 
