@@ -12,6 +12,7 @@ from filedocket.functions.mappings import translate
 from filedocket.functions.ordering import Order
 from filedocket.operators.running import number_rows
 from filedocket.rules import DATASET_OF_TYPE, DATASETS
+from filedocket.session import checkpoint_counting
 
 EVERY_DATASET = "all"
 
@@ -40,6 +41,11 @@ def list_lengths(lists: DataFrame) -> dict[str, int]:
     return lists.agg(*counts).first().asDict()
 
 
+def store_lists(lists: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Checkpoint work lists, and learn their :func:`list_lengths` on the way."""
+    return checkpoint_counting(lists, {name: F.col("dataset") == name for name in DATASETS})
+
+
 def batches_needed(file_count: Column, batch_size: int) -> Column:
     """How many batches it takes to hold ``file_count`` files."""
     return _quotient(file_count + (batch_size - 1), F.lit(batch_size))

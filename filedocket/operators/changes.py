@@ -23,6 +23,15 @@ def compare_rows(new: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
+def hold_same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two stored tables are equal but for row order, judged without a shuffle by a sum of 128-bit hashes."""
+    if one.dtypes != other.dtypes or one.count() != other.count():
+        return False
+    values = [part for name in one.columns for part in (F.isnull(name), F.col(name).cast("string"))]
+    sums = [F.sum(F.xxhash64(F.lit(half), *values).cast("decimal(38, 0)")) for half in range(2)]
+    return one.agg(*sums).first() == other.agg(*sums).first()
+
+
 def changed_rows(listing: DataFrame, baseline: DataFrame) -> DataFrame:
     """The distinct data files and markers of ``listing`` that no row of ``baseline`` equals."""
     compared = compare_rows(listing.where(is_relevant()), baseline.where(is_relevant()))

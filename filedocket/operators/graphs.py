@@ -81,7 +81,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only its lowest lower neighbour, and hand its other ones over to that."""
     handed_over = F.col("low") != F.col("lowest")
-    return lookup(edges, _lowest_neighbours(edges, "high"), ["high"]).select(
+    return lookup(edges, _lowest_neighbours(edges, "high"), ["high"], costly=True).select(
         F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("moved") | handed_over).alias("moved"),

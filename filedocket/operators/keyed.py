@@ -9,26 +9,40 @@ from pyspark.sql import functions as F
 
 from filedocket.functions.mappings import translate
 from filedocket.functions.ordering import Order, sort_key
-from filedocket.operators.sizing import is_costly, is_small, shuffle_partitions
+from filedocket.operators.sizing import is_small, shuffle_partitions
 from filedocket.session import checkpoint
 
 # Keys are counted by hash bucket, of which there are this many for each shuffle partition.
 _BUCKETS_PER_PARTITION = 32
-# Beyond the heaviest buckets none can hold 0.4% of the rows, and adaptive execution may split those.
-_MOST_SALTED_BUCKETS = 256
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    costly: bool = False,
+    distinct: bool = False,
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a fixed few, per key. Null matches null.
 
     A key may be as frequent in ``rows`` as it likes. Unless a side is small, the keys are counted
     first. A hot key's rows are then salted over several tasks, each with a copy of its table row.
     Adaptive execution would not do by itself: it goes by compressed size, and so overlooks a key
     whose rows are copies of each other.
+
+    Args:
+        costly: The rows come from a shuffle, so store them for the count instead of computing them twice.
+        distinct: Keep one of the table's rows per key, in the join's own shuffle if the keys cannot be null.
     """
+
+    def join(left: DataFrame, right: DataFrame, *salt: str) -> DataFrame:
+        return null_safe_join(left, right.dropDuplicates([*keys, *salt]) if distinct else right, [*keys, *salt], how)
+
     if is_small(table) or is_small(rows):
-        return null_safe_join(rows, table, keys, how)
-    if is_costly(rows):
+        return join(rows, table)
+    if costly:
         rows = checkpoint(rows)
 
     partitions = shuffle_partitions(rows)
@@ -36,19 +50,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS_PER_PARTITION * partitions)).cast("int")
     hot_buckets = _hot_buckets(rows.select(bucket.alias("bucket")), partitions)
     if not hot_buckets:
-        return null_safe_join(rows, table, keys, how)
+        return join(rows, table)
 
     # Unlike a random salt, a row's partition is the same when a lost task is run again.
     ways = F.ifnull(translate(bucket, hot_buckets), F.lit(1))
     salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return null_safe_join(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, copied, "_salt").drop("_salt")
 
 
 def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on ``keys`` with null matching null, keeping only the key columns of ``rows``."""
     hidden = {key: f"_table_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in hidden.items()]
+    # Only under plain equality can the join reuse the partitioning of an aggregation by the same keys.
+    same_key = [
+        F.col(key).eqNullSafe(F.col(other)) if table.schema[key].nullable else F.col(key) == F.col(other)
+        for key, other in hidden.items()
+    ]
     return rows.join(table.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
 
 
@@ -58,7 +76,7 @@ def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     Spark broadcasts ``wanted`` if it measures small, so a long history can be narrowed to what an
     increment touches without being shuffled.
     """
-    return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+    return lookup(rows, wanted, wanted.columns, "left_semi", distinct=True)
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
@@ -75,6 +93,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def _hot_buckets(buckets: DataFrame, partitions: int) -> dict[int, int]:
     """Map each bucket that exceeds a partition's share of the rows to the quarter shares that it holds."""
-    counts = dict(buckets.rollup("bucket").count().orderBy(F.desc("count")).head(_MOST_SALTED_BUCKETS + 1))
+    # There are fewer such buckets than partitions, so all of them are among these rows, after the total.
+    counts = dict(buckets.rollup("bucket").count().orderBy(F.desc("count")).head(partitions + 1))
     share = counts.pop(None, 0) / partitions
     return {bucket: math.ceil(4 * count / share) for bucket, count in counts.items() if count > share}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from filedocket.functions.ordering import Order, ascending
 from filedocket.operators.keyed import null_safe_join, stack
+from filedocket.operators.sizing import measured
 from filedocket.operators.slices import SAMPLES_PER_SLICE, SLICE, find_slicing
 
 
@@ -103,7 +104,7 @@ def look_ahead(
     rows and events are put on one time line, which is read once from its end. ``rows`` should be
     distinct, since exact copies of a row cannot be spread over several slices.
     """
-    instants = (
+    instants = measured(
         events.where(F.isnotnull(time))
         .groupBy(*group, time)
         .agg(*[measure.aggregate(measure.value).alias(f"_{name}") for name, measure in measures.items()])
@@ -111,8 +112,8 @@ def look_ahead(
     # The tie-break is null for an instant's events, which puts them before the rows of that instant.
     timeline = stack([rows.withColumn("_tie", F.xxhash64(*rows.columns)), instants])
     later = {name: replace(measure, value=F.col(f"_{name}")) for name, measure in measures.items()}
-    measured = running(timeline, group, [*ascending(time), F.col("_tie")], after=later)
-    return measured.where(F.isnotnull("_tie")).select(*rows.columns, *measures)
+    answered = running(timeline, group, [*ascending(time), F.col("_tie")], after=later)
+    return answered.where(F.isnotnull("_tie")).select(*rows.columns, *measures)
 
 
 def look_back(rows: DataFrame, group: Sequence[str], order: Order, value: str, count: int, name: str) -> DataFrame:

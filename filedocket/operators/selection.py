@@ -39,15 +39,14 @@ def select_winners(
     return newest_per_type(finalists, by, tie_break)
 
 
-def exclude_loaded(files: DataFrame, loaded_keys: DataFrame) -> DataFrame:
-    """Drop the files that match a row of ``loaded_keys`` in all of its columns, null matching null."""
-    return lookup(files, loaded_keys.distinct(), loaded_keys.columns, "left_anti")
+def exclude_loaded(files: DataFrame, loaded_keys: DataFrame, *, costly: bool = False) -> DataFrame:
+    """Drop the files that match a row of ``loaded_keys`` in all of its text columns, null matching null."""
+    return _look_up_loads(files, loaded_keys, "left_anti", costly)
 
 
-def flag_loaded(files: DataFrame, loaded_keys: DataFrame) -> DataFrame:
+def flag_loaded(files: DataFrame, loaded_keys: DataFrame, *, costly: bool = False) -> DataFrame:
     """Add ``loaded``, which is true for the files that :func:`exclude_loaded` would drop."""
-    flags = loaded_keys.distinct().withColumn("loaded", F.lit(True))
-    return lookup(files, flags, loaded_keys.columns).fillna({"loaded": False})
+    return _look_up_loads(files, loaded_keys, "left", costly).fillna({"loaded": False})
 
 
 def select_pending(
@@ -63,9 +62,18 @@ def select_pending(
     take its place.
     """
     winners = select_winners(listing.where(is_served(rules)), rules.horizon_months, by, tie_break)
-    return exclude_loaded(winners, loaded_keys)
+    return exclude_loaded(winners, loaded_keys, costly=True)
 
 
 def as_manifest(files: DataFrame, feed: str) -> DataFrame:
     """Keep what a loader needs to know about each file, tagged with the feed as ``bucket_type``."""
     return files.select(*CHOSEN_COLUMNS, F.lit(feed).alias("bucket_type"))
+
+
+def _look_up_loads(files: DataFrame, loaded_keys: DataFrame, how: str, costly: bool) -> DataFrame:
+    # Spelt without nulls, the keys are made distinct and joined under one partitioning, in a single shuffle.
+    spelt = {}
+    for name in loaded_keys.columns:
+        spelt |= {f"_text_of_{name}": F.ifnull(name, F.lit("")), f"_lacks_{name}": F.isnull(name)}
+    loads = loaded_keys.withColumns(spelt).select(*spelt).withColumn("loaded", F.lit(True))
+    return lookup(files.withColumns(spelt), loads, list(spelt), how, costly=costly, distinct=True).drop(*spelt)

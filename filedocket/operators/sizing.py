@@ -1,14 +1,10 @@
-"""How large and how costly a frame is. This only ever picks between plans of equal result."""
-
-import re
+"""How large a frame is. This only ever picks between plans of equal result."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from filedocket.session import materialize
 
-_COSTLY_STEP = re.compile(r"\b(Aggregate|Join|Window|JDBCRelation)\b")
-
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts out with."""
@@ -23,11 +19,6 @@ def is_small(rows: DataFrame) -> bool:
     return int(_plan(rows).stats().sizeInBytes()) <= threshold
 
 
-def is_costly(rows: DataFrame) -> bool:
-    """Whether computing ``rows`` a second time would repeat a shuffle or a remote query, not just a scan."""
-    return bool(_COSTLY_STEP.search(_plan(rows).toString()))
-
-
 def measured(summary: DataFrame) -> DataFrame:
     """Compute a summary of a large table ahead of its join, so that its true size picks the method.
 

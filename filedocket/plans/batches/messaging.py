@@ -8,8 +8,8 @@ from filedocket.operators.batching import (
     EVERY_DATASET,
     cut_batches,
     gather_batches,
-    list_lengths,
     message_number,
+    store_lists,
     work_lists,
 )
 from filedocket.operators.text_table import text_tables
@@ -35,11 +35,11 @@ def work_batches(
     batch's name to it. ``selector`` takes the datasets it mentions, or both if it contains ``all``.
     """
     manifest = feed_manifest(open_source(spark, location), feed, rules)
-    lists = checkpoint(work_lists(manifest, selector))
+    lists, lengths = store_lists(work_lists(manifest, selector))
     assigned = cut_batches(lists, [F.col("district")], rules.batch_size)
     return text_tables(assigned, dict(zip(MANIFEST_COLUMNS, MANIFEST_HEADINGS, strict=True))).select(
         "batch_name",
-        message_number(list_lengths(lists), rules.batch_size).alias("message_no"),
+        message_number(lengths, rules.batch_size).alias("message_no"),
         "file_count",
         "payload",
         as_message("batch_name", "payload").alias("message"),

@@ -7,9 +7,10 @@ from filedocket.functions.files import is_data_file, is_marker, is_on_timeline,
 from filedocket.functions.ordering import newest_first, sort_key
 from filedocket.operators.keyed import stack
 from filedocket.operators.markers import marker_calendar, with_month_gap
-from filedocket.operators.selection import flag_loaded, select_winners
+from filedocket.operators.selection import flag_loaded, newest_per_type
 from filedocket.rules import DEFAULT_RULES, Rules
 from filedocket.schemas import LISTING_COLUMNS
+from filedocket.session import checkpoint
 from filedocket.sources import Location, open_source
 
 
@@ -23,10 +24,12 @@ def file_dispositions(
     """
     source = open_source(spark, location)
     listing = source.listing(feed)
-    winners = flag_loaded(select_winners(listing, rules.horizon_months), source.loaded_keys(feed))
+    rows = checkpoint(with_month_gap(listing, marker_calendar(listing)))
+    confirmed = rows.where(is_data_file() & (F.col("month_gap") <= rules.horizon_months))
+    winners = flag_loaded(newest_per_type(confirmed), source.loaded_keys(feed), costly=True)
     # One grouping both drops repeated rows and finds the winners, which alone have a loaded flag.
     facts = (
-        stack([with_month_gap(listing, marker_calendar(listing)), winners])
+        stack([rows, winners])
         .groupBy(*LISTING_COLUMNS)
         .agg(F.max("month_gap").alias("month_gap"), F.max("loaded").alias("loaded"))
     )
@@ -74,7 +77,7 @@ def horizon_sweep(
         F.sum("files").over(by_gap).alias("files"),
         F.min("best").over(by_gap)["file_key"].alias("file_key"),
     )
-    per_horizon = flag_loaded(winners, source.loaded_keys(feed)).select(
+    per_horizon = flag_loaded(winners, source.loaded_keys(feed), costly=True).select(
         F.explode("horizons").alias("horizon_months"), "files", "loaded"
     )
     every_horizon = spark.range(0, longest_horizon + 1, 1, 1).select(F.col("id").cast("int").alias("horizon_months"))

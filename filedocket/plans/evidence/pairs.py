@@ -15,6 +15,7 @@ from filedocket.operators.keyed import lookup
 from filedocket.operators.markers import DISTRICT, timed_markers
 from filedocket.operators.running import highest, look_ahead, lowest, number_rows, total
 from filedocket.operators.selection import select_winners
+from filedocket.operators.sizing import measured
 from filedocket.rules import COURSE_GRADE, DEFAULT_RULES, STUDENT, Rules
 from filedocket.schemas import LISTING_COLUMNS
 from filedocket.session import checkpoint
@@ -51,13 +52,12 @@ def marker_interval_join(
     """
     listing = open_source(spark, location).listing(feed)
     dated = listing.where(is_on_timeline()).withColumn("month", month_number("last_modified"))
-    uploads = dated.select(
-        "district",
-        "month",
-        "last_modified",
-        F.when(is_marker(), 1).otherwise(0).alias("markers"),
-        F.when(is_marker(), 0).otherwise(1).alias("others"),
-        F.when(is_marker(), F.col("last_modified")).alias("marker_at"),
+    uploads = measured(
+        dated.groupBy("district", "month", "last_modified").agg(
+            F.count_if(is_marker()).alias("markers"),
+            (F.count("*") - F.count_if(is_marker())).alias("others"),
+            F.max(F.when(is_marker(), F.col("last_modified"))).alias("marker_at"),
+        )
     )
     counted = look_ahead(
         dated.where(is_data_file()).distinct(),

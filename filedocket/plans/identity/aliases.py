@@ -30,6 +30,6 @@ def district_alias_groups(spark: SparkSession, location: Location, *, feed: str
     return (
         districts.join(members, "district", "left")
         .withColumn("group_name", F.coalesce("group_name", "district"))
-        .transform(lookup, sizes, ["group_name"])
+        .transform(lookup, sizes, ["group_name"], costly=True)
         .fillna({"group_size": 1})
     )

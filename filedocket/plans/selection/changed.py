@@ -11,11 +11,16 @@ from filedocket.operators.markers import unfollowed_files, with_next_marker
 from filedocket.plans.selection.pending import feed_manifest
 from filedocket.rules import DEFAULT_RULES, Rules
 from filedocket.schemas import CHOSEN_COLUMNS, LISTING_COLUMNS
-from filedocket.session import checkpoint, output_folder
+from filedocket.session import checkpoint, materialize, output_folder
 from filedocket.sinks.table import Table
 from filedocket.sources import Location, open_source
 
 
+def newest_changes(listing: DataFrame, baseline: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Compare the two tables once, and choose the files to load from the stored difference."""
+    return select_changed(materialize(changed_rows(listing, baseline)), strict=strict).select(*CHOSEN_COLUMNS)
+
+
 def snapshot_diff(spark: SparkSession, location: Location, *, feed: str = "archive") -> DataFrame:
     """List the data files and markers that are new or different since the baseline.
 
@@ -38,13 +43,13 @@ def changed_files(
     """
     source = open_source(spark, location)
     listing, baseline = source.listing(feed), source.baseline(feed)
-    snapshot = Table(spark, output_folder(spark, output, "snapshot")).replace(listing).read()
-    return select_changed(changed_rows(snapshot, baseline)).select(*CHOSEN_COLUMNS)
+    return newest_changes(Table(spark, output_folder(spark, output, "snapshot")).replace(listing).read(), baseline)
 
 
 def changed_files_strict(spark: SparkSession, location: Location, *, feed: str = "archive") -> DataFrame:
     """Find the newest changed files, requiring a later marker of student files too."""
-    return select_changed(snapshot_diff(spark, location, feed=feed), strict=True).select(*CHOSEN_COLUMNS)
+    source = open_source(spark, location)
+    return newest_changes(source.listing(feed), source.baseline(feed), strict=True)
 
 
 def monthly_changed_runs(spark: SparkSession, location: Location, *, feed: str = "archive") -> DataFrame:
@@ -83,7 +88,7 @@ def pending_vs_changed(
     choice = F.struct("file_key", "last_modified")
     selections = {
         "pending": feed_manifest(source, feed, rules),
-        "changed": select_changed(snapshot_diff(spark, source, feed=feed)),
+        "changed": newest_changes(source.listing(feed), source.baseline(feed)),
     }
     choices = (
         stack(files.select("district", "file_type", choice.alias(name)) for name, files in selections.items())

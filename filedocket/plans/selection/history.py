@@ -68,7 +68,7 @@ def monthly_manifests(
         months, lambda month: (month >= F.col("wins_from")) & (F.isnull("ends") | (month < F.col("ends")))
     )
     return (
-        lookup(successive_winners, first_loads, ["file_key"])
+        lookup(successive_winners, first_loads, ["file_key"], costly=True)
         .withColumn("ends", ends)
         .select(F.explode(pending_months).alias("run_month"), *CHOSEN_COLUMNS)
     )

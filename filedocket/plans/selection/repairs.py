@@ -31,7 +31,7 @@ def reload_manifest(
     )
     reason = F.when(F.col("last_modified") > F.col("last_loaded_at"), "rewritten").when(~F.col("passed"), "failed_qa")
     return (
-        lookup(winners, outcomes, ["file_key"], "inner")
+        lookup(winners, outcomes, ["file_key"], "inner", costly=True)
         .select(*CHOSEN_COLUMNS, F.lit(feed).alias("bucket_type"), reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )

@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from filedocket.sinks.folder import Folder
 
@@ -81,6 +82,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_counting(rows: DataFrame, conditions: Mapping[str, Column]) -> tuple[DataFrame, dict[str, int]]:
+    """Make a :func:`checkpoint`, and count on the way how many rows meet each condition."""
+    counts = Observation()
+    metrics = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    return checkpoint(rows.observe(counts, *metrics)), counts.get
+
+
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but through Parquet, so that Spark learns the result's true size.
 
