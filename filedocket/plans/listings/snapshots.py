@@ -16,8 +16,8 @@ def snapshot_listing(
 ) -> DataFrame:
     """Freeze a feed's listing as the table ``output``, in place of the snapshot that it held.
 
-    A new table's first snapshot is the baseline, so there is always a previous version to go back
-    to. Later changes to the source do not show in a snapshot.
+    A new table's first snapshot is the baseline, so that readers find one even if the job is stopped.
+    It is removed once the listing has replaced it. Later changes to the source do not show in a snapshot.
     """
     source = open_source(spark, location)
     listing = source.listing(feed)
@@ -40,7 +40,11 @@ def advance_baseline(
     table = Table(spark, output_folder(spark, output, "baseline"))
     listing = source.listing(feed)
     old = table.read().select(*LISTING_COLUMNS) if table.exists() else source.baseline(feed)
+    return table.replace(merge_baseline(listing, old)).read()
 
+
+def merge_baseline(listing: DataFrame, old: DataFrame) -> DataFrame:
+    """The rows of the baseline that :func:`advance_baseline` stores."""
     rows, in_new, in_old = checkpoint(compare_rows(listing, old)), F.col("in_new"), F.col("in_old")
     shared_keys = (
         rows.where(F.isnotnull("file_key"))
@@ -50,12 +54,11 @@ def advance_baseline(
     )
     outcome = F.when(in_old, "kept").when(F.col("key_in_both"), "updated").otherwise("inserted")
     # Most rows are in both tables, and those are kept without a look at their key.
-    merged = (
+    return (
         stack([rows.where(in_new & in_old), lookup(rows.where(in_new != in_old), shared_keys, ["file_key"])])
         .where(in_new | F.isnull("key_in_both"))
         .select(*LISTING_COLUMNS, outcome.alias("outcome"))
     )
-    return table.replace(merged).read()
 
 
 def snapshot_change_kinds(spark: SparkSession, location: Location, *, feed: str = "archive") -> DataFrame:

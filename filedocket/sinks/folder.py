@@ -7,8 +7,6 @@ from contextlib import closing, contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class Folder:
     """A folder whose entries are addressed by relative name.
@@ -25,8 +23,8 @@ class Folder:
         root = self._new_path(path)
         files = root.getFileSystem(self._conf)
         # The local file system would put a checksum file beside everything that is written.
-        is_local = self._hadoop.fs.LocalFileSystem._java_lang_class.isInstance(files)
-        self._files = files.getRawFileSystem() if is_local else files
+        self._is_local = self._hadoop.fs.LocalFileSystem._java_lang_class.isInstance(files)
+        self._files = files.getRawFileSystem() if self._is_local else files
         self._root = files.makeQualified(root)
         self._own_names: set[str] = set()
 
@@ -34,9 +32,21 @@ class Folder:
         """The full path of an entry, as Spark's readers and writers take it."""
         return self._entry(name).toString()
 
+    def has(self, name: str) -> bool:
+        """Whether there is such an entry."""
+        return self._files.exists(self._entry(name))
+
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def modified_at(self, name: str) -> int:
+        """When an entry was last written, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._entry(name)).getModificationTime()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        if not self._files.exists(self._entry(subfolder)):
+        if not self.has(subfolder):
             return []
         return sorted(found.getPath().getName() for found in self._files.listStatus(self._entry(subfolder)))
 
@@ -46,11 +56,15 @@ class Folder:
         self._own_names.add(name)
         return name
 
+    def owns(self, name: str) -> bool:
+        """Whether this object made an entry, or the subfolder in which it lies."""
+        return name in self._own_names or name.partition("/")[0] in self._own_names
+
     def discard(self, name: str) -> None:
         """Remove an entry if this object made it, and leave it alone otherwise."""
-        if name in self._own_names:
+        if self.owns(name):
             self._files.delete(self._entry(name), True)
-            self._own_names.remove(name)
+            self._own_names.discard(name)
 
     @contextmanager
     def staging(self) -> Iterator[str]:
@@ -66,23 +80,37 @@ class Folder:
         with closing(self._files.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small, new UTF-8 file."""
+        with closing(self._files.create(self._entry(name), False)) as stream:
+            stream.write(text.encode())
+
     def create_text(self, name: str, text: str) -> None:
         """Make a small UTF-8 file appear whole. Fails if the name is taken."""
         with self.staging() as draft:
-            with closing(self._files.create(self._entry(draft), False)) as stream:
-                stream.write(text.encode())
-            target = self._entry(name)
-            self._files.mkdirs(target.getParent())
-            if self._files.exists(target) or not self._files.rename(self._entry(draft), target):
-                raise FileExistsError(f"{self.path_of(name)} was written by someone else")
+            self.write_text(draft, text)
+            self.install(draft, name)
         self._own_names.add(name)
 
+    def install(self, draft: str, name: str) -> None:
+        """Give a finished file or subfolder its final name. Fails if the name is taken."""
+        target = self._entry(name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._entry(draft), target):
+            raise FileExistsError(f"{self.path_of(name)} was written by someone else")
+
+    def can_concatenate(self) -> bool:
+        """Whether the file system joins files by itself, without their bytes passing through this process."""
+        return not self._is_local and self._files.hasPathCapability(self._root, "fs.capability.paths.concat")
+
     def concatenate(self, parts: Sequence[str], name: str) -> None:
-        """Join files end to end into a new one, through a buffer of fixed size."""
-        with closing(self._files.create(self._entry(name), False)) as joined:
-            for part in parts:
-                with closing(self._files.open(self._entry(part))) as stream:
-                    self._hadoop.io.IOUtils.copyBytes(stream, joined, _COPY_BUFFER_BYTES)
+        """Let the file system join ``parts`` end to end into the new file ``name``, which lies beside them."""
+        filled = [part for part in parts if self.size_of(part)]
+        paths = self._gateway.new_array(self._new_path, len(filled))
+        for place, part in enumerate(filled):
+            paths[place] = self._entry(part)
+        self.write_text(name, "")
+        self._files.concat(self._entry(name), paths)
 
     def move_over(self, name: str, target: str) -> None:
         """Put a file in the place of ``target``. Readers see either the old file or the new."""

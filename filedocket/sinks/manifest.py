@@ -1,48 +1,72 @@
 """The CSV manifest: the one file from which a feed's loaders learn what to load."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filedocket.functions.csv_records import as_field, fields_of, unquoted
 from filedocket.functions.files import has_type
+from filedocket.operators.keyed import stack
+from filedocket.operators.running import running, total
 from filedocket.rules import DATA_TYPES
-from filedocket.schemas import MANIFEST, MANIFEST_COLUMNS, MANIFEST_HEADINGS
+from filedocket.schemas import MANIFEST, MANIFEST_COLUMNS, MANIFEST_HEADINGS, literal_rows
+from filedocket.session import checkpoint_counting, materialize
 from filedocket.sinks.folder import Folder
 
 MANIFEST_FILE = "files_to_process.csv"
 
+_HEADING = dict(zip(MANIFEST_COLUMNS, MANIFEST_HEADINGS, strict=True))
+
 
 def write_manifest(manifest: DataFrame, path: str) -> dict[str, int]:
     """Publish a manifest in the folder ``path``, sorted by district and type, with a header line.
 
-    The executors sort and format the records into consecutive parts. These are joined end to end
-    and renamed into place, so a reader finds the earlier manifest or the new one, complete.
+    The executors sort and format the records into consecutive parts. A file system that can join files
+    without copying them does so; on any other, one task copies the parts into a file. That is renamed
+    into place, so a reader finds the earlier manifest or the new one, complete.
 
     Returns the number of records written for each data type.
     """
-    folder = Folder(manifest.sparkSession, path)
-    written = Observation()
-    records = (
-        manifest.orderBy(F.asc_nulls_last("district"), "file_type")
-        .observe(written, *[F.count_if(has_type(name)).alias(name) for name in DATA_TYPES])
-        .select(F.concat_ws(",", *[_csv_field(F.col(name)) for name in MANIFEST_COLUMNS]))
+    spark, columns = manifest.sparkSession, [name for name in MANIFEST_COLUMNS if name in manifest.columns]
+    header = literal_rows(spark, [(",".join(map(_HEADING.get, columns)),)], "line string")
+    line = F.concat_ws(",", *[as_field(F.col(name)) for name in columns]).alias("line")
+    lines, written = checkpoint_counting(
+        stack([header, manifest.select(line, "district", "file_type", F.lit(True).alias("is_record"))])
+        .orderBy("is_record", F.asc_nulls_last("district"), "file_type")
+        .select("line", "file_type", F.monotonically_increasing_id().alias("place")),
+        {name: has_type(name) for name in DATA_TYPES},
     )
+    folder = Folder(spark, path)
+    if not folder.can_concatenate():
+        lines = lines.coalesce(1).sortWithinPartitions("place")
     with folder.staging() as staging:
-        records.write.text(folder.path_of(staging), compression="none", lineSep="\n")
-        parts = sorted((name for name in folder.names(staging) if name.startswith("part-")), key=_part_order)
-        folder.create_text(f"{staging}/header", ",".join(MANIFEST_HEADINGS) + "\n")
-        folder.concatenate([f"{staging}/{name}" for name in ["header", *parts]], f"{staging}/joined")
-        folder.move_over(f"{staging}/joined", MANIFEST_FILE)
-    return written.get
+        writer = lines.select("line").write.option("maxRecordsPerFile", 0)
+        writer.text(folder.path_of(staging), compression="none", lineSep="\n")
+        names = sorted((name for name in folder.names(staging) if name.startswith("part-")), key=_task_number)
+        if len(names) > 1:
+            folder.concatenate([f"{staging}/{name}" for name in names], f"{staging}/joined")
+            names = ["joined"]
+        folder.move_over(f"{staging}/{names[0]}", MANIFEST_FILE)
+    return written
 
 
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+def read_manifest(spark: SparkSession, path: str, columns: Sequence[str] = MANIFEST_COLUMNS) -> DataFrame:
     """Read the manifest in the folder ``path``, with ``record_no`` counting from 1 in file order.
 
-    CSV cannot tell empty text from null, so both return as null.
+    CSV cannot tell empty text from null, so both return as null. A file with other ``columns``, or a
+    broken record, fails the job.
     """
+    fits_one_task = Folder(spark, path).size_of(MANIFEST_FILE) <= spark._jconf.filesMaxPartitionBytes()
+    read = _read_whole if fits_one_task else _read_in_splits
+    records = read(spark, f"{path}/{MANIFEST_FILE}", [_HEADING[name] for name in columns]).toDF("record_no", *columns)
+    return records.withColumns({name: F.col(name).cast(MANIFEST[name].dataType) for name in columns})
+
+
+def _read_whole(spark: SparkSession, file: str, headings: Sequence[str]) -> DataFrame:
     records = spark.read.csv(
-        f"{path}/{MANIFEST_FILE}",
-        schema=", ".join(f"{heading} string" for heading in MANIFEST_HEADINGS),
+        file,
+        schema=", ".join(f"{heading} string" for heading in headings),
         header=True,
         enforceSchema=False,
         multiLine=True,
@@ -52,19 +76,36 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
         mode="FAILFAST",
     )
     # A file whose records may span lines is read as one split, so these ids are consecutive.
-    return records.toDF(*MANIFEST_COLUMNS).select(
-        (F.monotonically_increasing_id() + 1).alias("record_no"),
-        *[F.col(field.name).cast(field.dataType) for field in MANIFEST],
-    )
+    return records.select(F.monotonically_increasing_id() + 1, "*")
 
 
-def _csv_field(value: Column) -> Column:
-    """Quote only where RFC 4180 requires it. Times keep any fraction, and null is empty."""
-    text = F.ifnull(value.cast("string"), F.lit(""))
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
+def _read_in_splits(spark: SparkSession, file: str, headings: Sequence[str]) -> DataFrame:
+    """Read the file as lines. A line ends a record if the quotes up to its end are even in number."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    lines = spark.read.text(file, lineSep="\n").select(
+        "value",
+        F.lit(0).alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    in_file = ["file"], [F.col("split"), F.col("place")]
+    lines = running(materialize(lines), *in_file, before={"earlier_quotes": total(quotes)})
+    ends_record = 1 - (F.col("earlier_quotes") + quotes) % 2
+    records = (
+        running(materialize(lines), *in_file, before={"record_no": total(ends_record)})
+        .groupBy("record_no")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "value")))["value"], "\n"))
+        .toDF("record_no", "text")
+    )
+    is_header, fields = F.col("record_no") == 0, fields_of(F.col("text"))
+    refusal = F.raise_error(F.concat(F.lit("not part of this manifest: "), "text"))
+    checked = F.when(~is_header & (F.array_size(fields) == len(headings)), fields).otherwise(refusal)
+    return (
+        records.where(~is_header | (F.col("text") != ",".join(headings)))
+        .withColumn("fields", checked)
+        .select("record_no", *[unquoted(F.get("fields", place)) for place in range(len(headings))])
+    )
 
 
-def _part_order(name: str) -> tuple[int, int, str]:
-    """Order Spark's output files by task, then by their place among that task's files."""
-    return int(name.split("-")[1]), len(name), name
+def _task_number(part_name: str) -> int:
+    return int(part_name.split("-")[1])

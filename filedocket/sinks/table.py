@@ -8,26 +8,34 @@ subfolders that now make up the table. A table has one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filedocket.functions.ordering import largest_first
-from filedocket.operators.changes import compare_rows
+from filedocket.operators.changes import compare_rows, hold_same_rows
 from filedocket.operators.keyed import first_per_group, matching
+from filedocket.operators.sizing import is_small, measured
 from filedocket.schemas import literal_rows
 from filedocket.sinks.folder import Folder
 
 logger = logging.getLogger(__name__)
 
+MAX_LAYERS = 16
+
 _VERSIONS = "_versions"
 _PARTITION = "part"
 _KEYS_NOTE = "keyed_by"
 _SUBFOLDER = re.compile(r"v\d+-[0-9a-f]+")
 
+_BUCKETS = 1 << 16
+_PAGE_ROWS = 512
+# A read that needs more buckets than this scans the table, since it would skip few pages.
+_MOST_NAMED_BUCKETS = 512
+
 
 @dataclass(frozen=True)
 class Contents:
@@ -37,21 +45,27 @@ class Contents:
     schema: dict | None = None
     file_format: str | None = None
     notes: dict = field(default_factory=dict)
+    needs_previous: bool = False
 
 
 class Table:
     """A table in a folder, changed one whole version at a time.
 
-    A write may name its ``version``, and does nothing if that is the latest. Together with reading
-    the table as it was ``before`` that version, this makes it harmless for a stream to repeat an
-    increment after a stop.
+    A write may name its ``version``, and does nothing if that is the latest. The version ``before`` it
+    then stays readable, which makes it harmless for a stream to repeat an increment after a stop.
 
-    Subfolders that this object wrote are removed once neither of the last two versions uses them.
-    Those of earlier runs are only reported, by :meth:`unused_folders`.
+    An object removes only subfolders that it wrote itself: those that it has replaced, and those that
+    turn out to repeat what is already stored. What it replaces of earlier runs, whose readers it cannot
+    know, it leaves for :meth:`unused_folders` to report.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        file_format: str = "parquet",
+        write_options: Mapping[str, str] | None = None,
     ) -> None:
         """With a ``schema``, the table reads as empty until it is first written."""
         self._spark = spark
@@ -59,6 +73,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._format = file_format
+        self._write_options = write_options or {}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -77,104 +92,167 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the latest version, or the latest one ``before`` a given number."""
-        contents = self.contents(before)
-        schema = StructType.fromJson(contents.schema) if contents.schema else self._schema
-        if schema is None:
-            raise FileNotFoundError(f"no table has been written to {self._path}")
-        if not contents.folders:
-            return literal_rows(self._spark, [], schema)
-        paths = [self._folder.path_of(name) for name in contents.folders]
-        return self._spark.read.load(paths, contents.file_format, schema, mode="FAILFAST")
+        return self._load(self.contents(before))
 
     def replace(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> "Table":
         """Make ``rows`` the whole table."""
-        return self._write(rows, [], version, notes)
+        if self._is_due(version):
+            new, old = self._store(rows, notes), self.contents()
+            if version is None and self._repeats(new, old):
+                new = replace(new, folders=old.folders)
+            self._commit(new, keep_previous=version is not None)
+        return self
 
-    def append(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> "Table":
-        """Add ``rows`` to the table."""
-        return self._write(rows, self.contents().folders, version, notes)
+    def append(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        notes: dict | None = None,
+        *,
+        max_layers: int = MAX_LAYERS,
+        merge: Callable[[DataFrame, bool], DataFrame] = lambda rows, whole: rows,
+    ) -> "Table":
+        """Add ``rows`` to the table as a new subfolder.
+
+        Once there are ``max_layers``, the new one absorbs the youngest, up to one that is much larger
+        than they are together. A small write thus never rewrites a large table. ``merge`` is given the
+        combined rows, and whether they are the whole table.
+        """
+        if self._is_due(version):
+            old = self.contents()
+            kept, absorbed_bytes = list(old.folders), 0
+            if len(kept) >= max_layers:
+                while kept and (not absorbed_bytes or self._folder.size_of(kept[-1]) <= 2 * absorbed_bytes):
+                    absorbed_bytes += self._folder.size_of(kept.pop())
+                rows = merge(self._load(replace(old, folders=old.folders[len(kept) :])).unionByName(rows), not kept)
+            new = self._store(rows, notes)
+            self._commit(replace(new, folders=kept + new.folders), keep_previous=version is not None)
+        return self
 
     def replace_partitions(self, rows: DataFrame, column: str, values: Sequence[object]) -> "Table":
         """Replace the rows with these ``values`` of ``column``, which get one subfolder each.
 
         The subfolders of other values are not touched, and a value without new rows is emptied.
         """
-        version = self.next_version()
-        name = self._new_subfolder(version)
+        name = self._folder.new_name(f"v{self.next_version()}")
         by_value = rows.withColumn(_PARTITION, F.col(column)).write.partitionBy(_PARTITION)
         by_value.save(self._folder.path_of(name), self._format)
 
-        replaced = {f"{_PARTITION}={value}" for value in values}
-        written = [part for part in self._folder.names(name) if part.startswith(f"{_PARTITION}=")]
+        replaced, written = {f"{_PARTITION}={value}" for value in values}, self._partitions(name)
         if strays := set(written) - replaced:
             self._folder.discard(name)
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
-        kept = [folder for folder in self.contents().folders if folder.split("/")[-1] not in replaced]
-        folders = kept + [f"{name}/{part}" for part in written]
-        self._commit(version, Contents(folders, rows.schema.jsonValue(), self._format))
+        old, new = self.contents(), Contents([], rows.schema.jsonValue(), self._format)
+        stored = {folder.split("/")[-1]: folder for folder in old.folders}
+        folders = [folder for part, folder in stored.items() if part not in replaced]
+        for part in written:
+            fresh, earlier = [f"{name}/{part}"], [stored[part]] if part in stored else []
+            folders += earlier if self._repeats(replace(new, folders=fresh), replace(old, folders=earlier)) else fresh
+        self._commit(replace(new, folders=folders), keep_previous=False)
         return self
 
     def unused_folders(self) -> list[str]:
-        """The paths of subfolders that the last two versions do not use, and that may be removed."""
+        """The paths of the subfolders and partitions that no version needs any more, and that may be removed."""
         return [self._folder.path_of(name) for name in self._unused_names()]
 
-    def _write(self, rows: DataFrame, kept: list[str], version: int | None, notes: dict | None) -> "Table":
+    def _is_due(self, version: int | None) -> bool:
+        """Whether a write is still to be made. A number that is neither the latest nor the next is refused."""
         upcoming = self.next_version()
-        version = upcoming if version is None else version
-        if version < upcoming - 1:
-            raise RuntimeError(f"{self._path} is well past version {version}; was the job's saved progress lost?")
-        if version >= upcoming:
-            name = self._new_subfolder(version)
-            rows.write.save(self._folder.path_of(name), self._format)
-            self._commit(version, Contents([*kept, name], rows.schema.jsonValue(), self._format, notes or {}))
-        return self
+        if version not in (None, upcoming - 1, upcoming):
+            raise RuntimeError(f"{self._path} expects version {upcoming}, not {version}; was it or the progress lost?")
+        return version != upcoming - 1
 
-    def _commit(self, version: int, contents: Contents) -> None:
-        self._folder.create_text(_version_file(version), json.dumps(asdict(contents)))
+    def _store(self, rows: DataFrame, notes: dict | None) -> Contents:
+        name = self._folder.new_name(f"v{self.next_version()}")
+        rows.write.save(self._folder.path_of(name), self._format, **self._write_options)
+        return Contents([name], rows.schema.jsonValue(), self._format, notes or {})
+
+    def _load(self, contents: Contents) -> DataFrame:
+        schema = StructType.fromJson(contents.schema) if contents.schema else self._schema
+        if schema is None:
+            raise FileNotFoundError(f"no table has been written to {self._path}")
+        if not contents.folders:
+            return literal_rows(self._spark, [], schema)
+        paths = [self._folder.path_of(name) for name in contents.folders]
+        return self._spark.read.load(paths, contents.file_format, schema, mode="FAILFAST")
+
+    def _repeats(self, new: Contents, old: Contents) -> bool:
+        """Whether an earlier run has stored these very rows, so that a second copy would only take up room."""
+        return not all(map(self._folder.owns, old.folders)) and hold_same_rows(self._load(new), self._load(old))
+
+    def _commit(self, contents: Contents, *, keep_previous: bool) -> None:
+        version = self.next_version()
+        described = json.dumps(asdict(replace(contents, needs_previous=keep_previous)))
+        self._folder.create_text(_version_file(version), described)
         logger.info("stored version %d of %s", version, self._path)
-        if outdated := self._versions()[:-2]:
+        if outdated := self._versions()[: -1 - keep_previous]:
             for name in [*map(_version_file, outdated), *self._unused_names()]:
                 self._folder.discard(name)
 
-    def _new_subfolder(self, version: int) -> str:
-        return self._folder.new_name(f"v{version}")
-
     def _unused_names(self) -> list[str]:
-        in_use = _subfolders(self.contents()) | _subfolders(self.contents(before=self.next_version() - 1))
-        return [name for name in self._folder.names(".") if _SUBFOLDER.fullmatch(name) and name not in in_use]
+        latest = self.contents()
+        previous = self.contents(before=self.next_version() - 1) if latest.needs_previous else latest
+        in_use, unused = {*latest.folders, *previous.folders}, []
+        for name in self._folder.names("."):
+            if _SUBFOLDER.fullmatch(name) and name not in in_use:
+                parts = {f"{name}/{part}" for part in self._partitions(name)}
+                unused += sorted(parts - in_use) if parts & in_use else [name]
+        return unused
+
+    def _partitions(self, name: str) -> list[str]:
+        return [part for part in self._folder.names(name) if part.startswith(f"{_PARTITION}=")]
 
     def _versions(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self._folder.names(_VERSIONS)]
 
 
 class KeyedTable:
-    """A table with one row per key, in which a write costs only as much as the rows it changes.
+    """A table with one row per key, in which reading or changing a few keys costs about as much as their rows.
 
-    Changed and removed rows are appended as a layer, and a read takes each key from its newest
-    layer. Once there are ``max_layers``, the next write folds them into one.
+    Changed and removed rows are appended as a layer, and a read takes each key from its newest layer.
+    Every file is sorted by a hash bucket of the ``found_by`` columns, by default the first key, and has
+    small pages. Parquet's page index then lets a read skip all but the buckets that it needs.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], max_layers: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        *,
+        found_by: Sequence[str] | None = None,
+        max_layers: int = MAX_LAYERS,
     ) -> None:
-        layer_schema = StructType(list(schema)).add("_version", "long").add("_removed", "boolean")
-        self._layers = Table(spark, path, layer_schema)
+        layer = StructType(list(schema)).add("_version", "long").add("_removed", "boolean").add("_bucket", "integer")
+        self._layers = Table(spark, path, layer, write_options={"parquet.page.row.count.limit": str(_PAGE_ROWS)})
         self._columns = schema.fieldNames()
         self._keys = keys
+        self._bucket = F.pmod(F.xxhash64(*(found_by or keys[:1])), F.lit(_BUCKETS)).cast("int").alias("_bucket")
         self._max_layers = max_layers
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return self._layers.exists()
 
+    def notes(self) -> dict:
+        """The notes of the latest write."""
+        return self._layers.contents().notes
+
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """Read the table, or only the rows that match a row of ``among``, which has key columns."""
+        """Read the table, or only the rows that match a row of ``among``, which has the ``found_by`` columns."""
         rows = self._layers.read(before)
         if among is not None:
-            rows = matching(rows, among)
+            rows = matching(self._in_buckets_of(among, rows), among)
         if len(self._layers.contents(before).folders) > 1:
             rows = self._fold(rows)
-        return rows.where(~F.col("_removed")).select(*self._columns)
+        rows = rows.where(~F.col("_removed")).select(*self._columns)
+        return rows if among is None else measured(rows)
+
+    def replace(self, rows: DataFrame, notes: dict) -> None:
+        """Make ``rows``, which hold each key once, the whole table."""
+        layer = self._as_layer(rows, F.lit(False), self._layers.next_version())
+        self._layers.replace(layer, notes=notes | {_KEYS_NOTE: list(self._keys)})
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once."""
@@ -185,17 +263,25 @@ class KeyedTable:
         differing = compare_rows(new.select(*self._columns), old).where(F.col("in_new") != F.col("in_old"))
         self._add_layer(differing, F.col("in_old"), version)
 
+    def _in_buckets_of(self, wanted: DataFrame, rows: DataFrame) -> DataFrame:
+        if is_small(rows):
+            return rows
+        buckets = [bucket for (bucket,) in wanted.select(self._bucket).distinct().head(_MOST_NAMED_BUCKETS + 1)]
+        return rows.where(_any_bucket(buckets)) if len(buckets) <= _MOST_NAMED_BUCKETS else rows
+
+    def _as_layer(self, rows: DataFrame, removed: Column, version: int) -> DataFrame:
+        marks = F.lit(version).cast("long").alias("_version"), removed.alias("_removed"), self._bucket
+        return rows.select(*self._columns, *marks).sortWithinPartitions("_bucket")
+
     def _add_layer(self, rows: DataFrame, removed: Column, version: int | None) -> None:
+        def merge(layers: DataFrame, whole: bool) -> DataFrame:
+            # A removal must be remembered for as long as an older layer may hold its key.
+            folded = self._fold(layers)
+            return (folded.where(~F.col("_removed")) if whole else folded).sortWithinPartitions("_bucket")
+
         version = self._layers.next_version() if version is None else version
-        layer = rows.select(
-            *self._columns, F.lit(version).cast("long").alias("_version"), removed.alias("_removed")
-        )
-        notes = {_KEYS_NOTE: list(self._keys)}
-        if len(self._layers.contents().folders) < self._max_layers:
-            self._layers.append(layer, version, notes)
-        else:
-            folded = self._fold(self._layers.read().unionByName(layer))
-            self._layers.replace(folded.where(~F.col("_removed")), version, notes)
+        layer, notes = self._as_layer(rows, removed, version), {_KEYS_NOTE: list(self._keys)}
+        self._layers.append(layer, version, notes, max_layers=self._max_layers, merge=merge)
 
     def _fold(self, layers: DataFrame) -> DataFrame:
         # Within a layer, a key's new row wins over the removal of its old one.
@@ -207,7 +293,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     table = Table(spark, path)
     rows = table.read()
     if keys := table.contents().notes.get(_KEYS_NOTE):
-        return KeyedTable(spark, path, rows.drop("_version", "_removed").schema, keys).read()
+        return KeyedTable(spark, path, rows.drop("_version", "_removed", "_bucket").schema, keys).read()
     return rows
 
 
@@ -215,5 +301,8 @@ def _version_file(version: int) -> str:
     return f"{_VERSIONS}/{version:010d}.json"
 
 
-def _subfolders(contents: Contents) -> set[str]:
-    return {folder.split("/")[0] for folder in contents.folders}
+def _any_bucket(buckets: Sequence[int]) -> str:
+    """A balanced OR of equalities. Given an IN, the page index would only go by its lowest and highest value."""
+    if len(buckets) < 2:
+        return f"_bucket = {buckets[0]}" if buckets else "false"
+    return f"({_any_bucket(buckets[::2])} OR {_any_bucket(buckets[1::2])})"

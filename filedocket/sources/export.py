@@ -7,14 +7,12 @@ numbers. A guessed key or time would pick the wrong file, so lines are held to R
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filedocket.functions.csv_records import fields_of, unquoted
 from filedocket.schemas import EXPORT_HEADINGS, LISTING_COLUMNS
 
 OK = "ok"
 FAULTS = ("bad_record", "bad_time", "bad_size")
 
-# The quantifiers are possessive so that matching stays linear, and off the stack, on long lines.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 _SIZE = r"\A[0-9]++\z"
 
@@ -26,7 +24,7 @@ def parse_export(lines: DataFrame) -> DataFrame:
     Nothing is trimmed, and an empty field, quoted or not, is null.
     """
     line = F.col("line_text")
-    texts = {name: _unquoted(F.get("_fields", place)) for place, name in enumerate(LISTING_COLUMNS)}
+    texts = {name: unquoted(F.get("_fields", place)) for place, name in enumerate(LISTING_COLUMNS)}
     typed = {
         "_time": _strictly_as("last_modified", _TIME, "timestamp_ntz"),
         "_size": _strictly_as("file_size", _SIZE, "bigint"),
@@ -40,7 +38,7 @@ def parse_export(lines: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     return (
-        lines.withColumn("_fields", _fields(line))
+        lines.withColumn("_fields", fields_of(line))
         .withColumns(texts)
         .withColumns(typed)
         .withColumn("status", status)
@@ -53,18 +51,6 @@ def parse_export(lines: DataFrame) -> DataFrame:
     )
 
 
-def _fields(line: Column) -> Column:
-    """A line's fields with their quotes, or null if its quoting is broken. Most lines need no pattern."""
-    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
-    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), matched)
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
-
-
 def _strictly_as(name: str, pattern: str, kind: str) -> Column:
     """The text column as ``kind``, or null unless it matches ``pattern`` and is in range."""
     return F.when(F.col(name).rlike(pattern), F.col(name).try_cast(kind))
