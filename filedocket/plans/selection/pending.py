@@ -1,25 +1,35 @@
 """Select by ledger: each district's newest confirmed files, unless they are already loaded."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedocket.functions.files import is_data_file
 from filedocket.functions.spelling import base_district
+from filedocket.operators.markers import FEED_DISTRICT
 from filedocket.operators.selection import as_manifest, exclude_loaded, select_pending, select_winners
-from filedocket.rules import DEFAULT_RULES, END_STATUS, Rules, resolve_feed
+from filedocket.rules import DEFAULT_RULES, END_STATUS, FEEDS, Rules, resolve_feed
 from filedocket.schemas import CHOSEN_COLUMNS
-from filedocket.session import checkpoint
+from filedocket.session import checkpoint_counting
 from filedocket.sources import Location, Source, open_source
 
 logger = logging.getLogger(__name__)
 
 
-def feed_manifest(source: Source, feed: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """A feed's pending files in manifest form, as one lazy plan."""
+def feed_manifest(
+    source: Source, feed: str, rules: Rules = DEFAULT_RULES, *, merge_districts: bool = False
+) -> DataFrame:
+    """A feed's pending files in manifest form.
+
+    With ``merge_districts``, the integers appended to district names are removed before anything else.
+    """
     feed = resolve_feed(feed)
-    return as_manifest(select_pending(source.listing(feed), source.loaded_keys(feed), rules), feed)
+    listing = source.listing(feed)
+    if merge_districts:
+        listing = listing.withColumn("district", base_district(F.col("district")))
+    return as_manifest(select_pending(listing, source.loaded_keys(feed), rules), feed)
 
 
 def pending_files(
@@ -30,11 +40,24 @@ def pending_files(
     Per district and data type this is the newest file that a marker follows within the horizon. If
     either of the feed's ledgers holds its key, the district has nothing of that type to load.
     """
-    manifest = checkpoint(feed_manifest(open_source(spark, location), feed, rules))
-    logger.info("%d files pending in feed %s", manifest.count(), resolve_feed(feed))
+    pending = feed_manifest(open_source(spark, location), feed, rules)
+    manifest, counts = checkpoint_counting(pending, {"files": F.lit(True)})
+    logger.info("%d files pending in feed %s", counts["files"], resolve_feed(feed))
     return manifest
 
 
+def all_pending_files(
+    spark: SparkSession, location: Location, *, feeds: Sequence[str] = FEEDS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Find the pending files of several feeds in one plan, each by its own listing and ledgers.
+
+    A key that was loaded in one feed stays pending in another.
+    """
+    source, feeds = open_source(spark, location), sorted({resolve_feed(feed) for feed in feeds})
+    pending = select_pending(source.all_listings(feeds), source.all_loaded_keys(feeds), rules, FEED_DISTRICT)
+    return pending.select(*CHOSEN_COLUMNS, F.col("feed").alias("bucket_type"))
+
+
 def pending_merged_districts(
     spark: SparkSession, location: Location, *, feed: str = "archive", rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

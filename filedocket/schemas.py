@@ -1,6 +1,6 @@
 """Declared schemas of the input tables, and the check that binds a table to one."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from filedocket.rules import FEEDS
+
 
 class SchemaError(ValueError):
     """An input table does not have the columns that a job needs."""
@@ -53,12 +55,26 @@ EVENTS = schema_of(
 )
 KEYS = schema_of(file_key=StringType())
 EXPORT_LINES = schema_of(line_id=LongType(), line_text=StringType())
+INVENTORY = schema_of(
+    entry_id=LongType(),
+    file_key=StringType(),
+    file_size=LongType(),
+    last_modified=TimestampNTZType(),
+)
+
+_FEED_TABLES = {"listing": LISTING, "baseline": LISTING, "events": EVENTS, "student_ledger": LEDGER, "grade_ledger": LEDGER}
+INPUT_TABLES = {
+    **{f"{feed}_{name}": schema for feed in FEEDS for name, schema in _FEED_TABLES.items()},
+    "listing_export": EXPORT_LINES,
+    "store_inventory": INVENTORY,
+}
 
 LISTING_COLUMNS = tuple(LISTING.fieldNames())
 
 # What a loader is told about a chosen file; a manifest adds the feed as bucket_type.
 CHOSEN_COLUMNS = ("district", "file_name", "file_type", "last_modified", "file_key")
-MANIFEST = StructType([LISTING[name] for name in CHOSEN_COLUMNS]).add("bucket_type", StringType())
+CHOSEN = StructType([LISTING[name] for name in CHOSEN_COLUMNS])
+MANIFEST = StructType(list(CHOSEN)).add("bucket_type", StringType())
 MANIFEST_COLUMNS = tuple(MANIFEST.fieldNames())
 
 # Column headings in the text formats that loaders read.
@@ -66,30 +82,33 @@ MANIFEST_HEADINGS = ("DISTRICT", "FILE_NAME", "FILE_TYPE", "LAST_MODIFIED", "KEY
 EXPORT_HEADINGS = ("DISTRICT", "FILE_TYPE", "FILE_NAME", "LAST_MODIFIED", "KEY", "SIZE")
 
 
-def bind(rows: DataFrame, schema: StructType, table: str, *, exact: bool = False) -> DataFrame:
-    """Select the columns of ``schema`` by name, ignoring case, after checking their types.
+def bind(
+    rows: DataFrame, schema: StructType, table: str, stored_as: Mapping[str, str], *, exact: bool = False
+) -> DataFrame:
+    """Select the columns of ``schema`` by the names that they are ``stored_as``, in any case, checking their types.
 
     Nothing is cast. A zoned timestamp in particular is refused, because its calendar month would
     depend on the session's time zone. With ``exact``, further columns are refused as well.
     """
     found = {field.name.lower(): field for field in rows.schema}
-    problems = []
+    problems, columns = [], []
     for wanted in schema:
-        field = found.get(wanted.name)
+        name = stored_as[wanted.name]
+        field = found.get(name.lower())
         if field is None:
-            problems.append(f"column {wanted.name} is missing")
+            problems.append(f"column {name} is missing")
         elif field.dataType != wanted.dataType:
-            problems.append(
-                f"column {wanted.name} is {field.dataType.simpleString()}, "
-                f"not {wanted.dataType.simpleString()}"
-            )
+            problems.append(f"column {name} is {field.dataType.simpleString()}, not {wanted.dataType.simpleString()}")
+        else:
+            # A needless alias would keep Spark from seeing that two uses of the table can share a shuffle.
+            quoted = "`{}`".format(field.name.replace("`", "``"))
+            columns.append(wanted.name if field.name == wanted.name else F.col(quoted).alias(wanted.name))
     if exact:
-        problems += [f"column {name} is unexpected" for name in found if name not in schema.names]
+        expected = {name.lower() for name in stored_as.values()}
+        problems += [f"column {name} is unexpected" for name in found if name not in expected]
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    # A needless alias would keep Spark from seeing that two uses of the table can share a shuffle.
-    respelt = {found[name].name: name for name in schema.names if found[name].name != name}
-    return rows.withColumnsRenamed(respelt).select(*schema.names)
+    return rows.select(*columns)
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedocket.operators.keyed import stack
-from filedocket.schemas import literal_rows
+from filedocket.schemas import LISTING_COLUMNS, literal_rows
 from filedocket.session import checkpoint
 
 _ENTRY = "file_key string, is_folder boolean, last_modified timestamp_ntz, file_size bigint"
@@ -59,22 +59,19 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_of_objects(objects: DataFrame, district_level: int = 1, type_level: int = 2) -> DataFrame:
-    """Turn objects into listing rows by reading district, type and name from their keys.
+    """Turn objects into listing rows by what :func:`read_from_key` finds."""
+    return objects.withColumns(read_from_key(district_level, type_level)).select(*LISTING_COLUMNS)
+
+
+def read_from_key(district_level: int = 1, type_level: int = 2) -> dict[str, Column]:
+    """The ``district``, ``file_type`` and ``file_name`` that a key spells.
 
     The levels say which folder of the key, counted from 1, names the district and which the type.
-    Either is null for an object that does not lie that deep. ``objects`` may just as well be a
-    store's own inventory report, which saves the walk.
+    Either is null for an object that does not lie that deep.
     """
     parts = F.split("file_key", "/")
 
     def folder(level: int) -> Column:
         return F.when(F.size(parts) > level, F.get(parts, level - 1))
 
-    return objects.select(
-        folder(district_level).alias("district"),
-        folder(type_level).alias("file_type"),
-        F.element_at(parts, -1).alias("file_name"),
-        "last_modified",
-        "file_key",
-        "file_size",
-    )
+    return {"district": folder(district_level), "file_type": folder(type_level), "file_name": F.element_at(parts, -1)}

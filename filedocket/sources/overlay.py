@@ -1,8 +1,10 @@
 """Let the tables that jobs have stored serve as the input of further jobs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from filedocket.sinks.table import Table, read_table
+from filedocket.sources.naming import Naming
 from filedocket.sources.tables import Source
 
 
@@ -14,10 +16,17 @@ class OverlaySource(Source):
     """
 
     def __init__(self, base: Source, folder: str) -> None:
-        super().__init__(base.spark)
+        super().__init__(base.spark, Naming())
         self.base = base
         self.folder = folder.rstrip("/")
 
     def open_table(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{name}"
-        return read_table(self.spark, path) if Table(self.spark, path).exists() else self.base.open_table(name)
+        return read_table(self.spark, f"{self.folder}/{name}") if self._is_stored(name) else self.base.open_table(name)
+
+    def _read(self, name: str, schema: StructType, *, exact: bool = False) -> DataFrame:
+        # Jobs store their columns under our names, whatever the base calls them.
+        source = super() if self._is_stored(name) else self.base
+        return source._read(name, schema, exact=exact)
+
+    def _is_stored(self, name: str) -> bool:
+        return Table(self.spark, f"{self.folder}/{name}").exists()

@@ -10,18 +10,21 @@ from pyspark.sql.types import StructType
 
 from filedocket.operators.keyed import stack
 from filedocket.rules import FEEDS, LEDGER_OF_TYPE, resolve_feed
-from filedocket.schemas import EVENTS, EXPORT_LINES, LEDGER, LISTING, bind
+from filedocket.schemas import EVENTS, EXPORT_LINES, INVENTORY, LEDGER, LISTING, SchemaError, bind
 from filedocket.session import side_by_side
+from filedocket.sources.naming import Naming
 
 
 class Source(ABC):
     """A set of tables named ``<feed>_listing``, ``<feed>_student_ledger`` and so on.
 
-    Subclasses say how to open a table of a given name.
+    Subclasses say how to open a table of a given name. Where tables or columns are stored under other
+    names, ``naming`` has them; by default it is read from the session's settings.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, naming: Naming | None = None) -> None:
         self.spark = spark
+        self.naming = naming or Naming.of_session(spark)
 
     @abstractmethod
     def open_table(self, name: str) -> DataFrame:
@@ -43,6 +46,10 @@ class Source(ABC):
         """The unparsed lines of a CSV export of listing rows."""
         return self._read("listing_export", EXPORT_LINES)
 
+    def inventory(self) -> DataFrame:
+        """A store's report of its objects."""
+        return self._read("store_inventory", INVENTORY)
+
     def ledger(self, feed: str, ledger: str, columns: Sequence[str] = ()) -> DataFrame:
         """One of a feed's ledgers, ``student`` or ``grade``: its ``file_key`` and further ``columns``."""
         schema = StructType([LEDGER[name] for name in ("file_key", *columns)])
@@ -63,39 +70,44 @@ class Source(ABC):
         """The listings of several feeds, with the ``feed`` that each row came from."""
         return self._of_feeds(feeds, partial(self.listing, exact=exact))
 
-    def all_loads(self, columns: Sequence[str] = ()) -> DataFrame:
-        """The :meth:`loads` of all feeds, with the ``feed`` that each row came from."""
-        return self._of_feeds(FEEDS, partial(self.loads, columns=columns))
+    def all_loads(self, columns: Sequence[str] = (), feeds: Sequence[str] = FEEDS) -> DataFrame:
+        """The :meth:`loads` of several feeds, with the ``feed`` that each row came from."""
+        return self._of_feeds(feeds, partial(self.loads, columns=columns))
 
-    def all_loaded_keys(self) -> DataFrame:
-        """The :meth:`loaded_keys` of all feeds, each with the ``feed`` in which it counts."""
-        return self.all_loads().select("feed", "file_key")
+    def all_loaded_keys(self, feeds: Sequence[str] = FEEDS) -> DataFrame:
+        """The :meth:`loaded_keys` of several feeds, each with the ``feed`` in which it counts."""
+        return self.all_loads(feeds=feeds).select("feed", "file_key")
 
     def _of_feeds(self, feeds: Sequence[str], read: Callable[[str], DataFrame]) -> DataFrame:
         opened = side_by_side(self.spark, *[partial(read, feed) for feed in feeds])
         return stack(rows.withColumn("feed", F.lit(resolve_feed(feed))) for feed, rows in zip(feeds, opened))
 
     def _read(self, name: str, schema: StructType, *, exact: bool = False) -> DataFrame:
-        return bind(self.open_table(name), schema, name, exact=exact)
+        stored_as = {column: self.naming.column(name, column) for column in schema.names}
+        return bind(self.open_table(name), schema, self.naming.table(name), stored_as, exact=exact)
 
 
 class ParquetSource(Source):
     """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, folder: str, naming: Naming | None = None) -> None:
+        super().__init__(spark, naming)
         self.folder = str(folder).rstrip("/")
 
     def open_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(f"{self.folder}/{self.naming.table(name)}.parquet")
 
 
 class CatalogSource(Source):
-    """Tables or views in one database of the session's catalog."""
+    """Tables or views in the session's catalog. Those whose name has no dot lie in ``database``, if one is given."""
 
-    def __init__(self, spark: SparkSession, database: str) -> None:
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, database: str, naming: Naming | None = None) -> None:
+        super().__init__(spark, naming)
         self.database = database
 
     def open_table(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
+        table = self.naming.table(name)
+        qualified = f"{self.database}.{table}" if self.database and "." not in table else table
+        if not self.spark.catalog.tableExists(qualified):
+            raise SchemaError(f"{name}: there is no table or view {qualified}")
+        return self.spark.table(qualified)

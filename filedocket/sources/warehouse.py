@@ -1,15 +1,20 @@
 """Read listings and ledgers from a remote SQL warehouse over several connections at once."""
 
+import math
 from collections.abc import Mapping
 from datetime import date
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType, StringType, StructType, TimestampNTZType
 
+from filedocket.sources.naming import Naming
 from filedocket.sources.tables import Source
 
 # Session settings under this prefix become JDBC options, which keeps secrets off command lines.
 OPTION_PREFIX = "spark.filedocket.jdbc."
+CONNECTIONS_SETTING = "spark.filedocket.connections"
+ROW_HASH_SETTING = "spark.filedocket.rowHash"
 
 _TIME_COLUMNS = ("last_modified", "loaded_at", "event_time")
 
@@ -17,12 +22,16 @@ _TIME_COLUMNS = ("last_modified", "loaded_at", "event_time")
 class WarehouseSource(Source):
     """Tables or views behind a JDBC address.
 
-    Each table is fetched as up to ``connections`` ranges of its time column that hold about equally
-    many rows. Spark passes column choices and simple filters on to the warehouse, so a job that
-    needs only a ledger's keys fetches nothing else.
+    Each table is fetched in about ``connections`` parts of similar size, which are ranges of days. A day
+    with more rows than one part should have is split further by a hash of the row, and so are the rows
+    without a time and tables without a time column. Spark passes column choices and simple filters on to
+    the warehouse, so a job that needs only a ledger's keys fetches nothing else.
 
     Args:
-        tables: The warehouse's names for those tables that it calls something else.
+        connections: By default the session's ``spark.filedocket.connections``, or else 8.
+        row_hash: The warehouse's function for an integer hash, such as ``HASH({columns})``; by default the
+            session's ``spark.filedocket.rowHash``. SQL has no portable one, so without it rows are told
+            apart only by the lengths of their texts, their numbers and their time of day.
         options: JDBC options such as ``user`` and ``password``.
     """
 
@@ -30,58 +39,86 @@ class WarehouseSource(Source):
         self,
         spark: SparkSession,
         url: str,
+        naming: Naming | None = None,
         *,
-        connections: int = 8,
-        tables: Mapping[str, str] | None = None,
+        connections: int | None = None,
+        row_hash: str | None = None,
         options: Mapping[str, str] | None = None,
     ) -> None:
-        super().__init__(spark)
+        super().__init__(spark, naming)
+        settings = spark.conf.getAll
         configured = {
-            name.removeprefix(OPTION_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(OPTION_PREFIX)
+            name.removeprefix(OPTION_PREFIX): value for name, value in settings.items() if name.startswith(OPTION_PREFIX)
         }
         self._url = url
-        self._connections = connections
-        self._tables = tables or {}
+        self._connections = int(settings.get(CONNECTIONS_SETTING, 8)) if connections is None else connections
+        self._row_hash = row_hash or settings.get(ROW_HASH_SETTING)
         self._options = {"preferTimestampNTZ": "true", "fetchsize": "10000", **configured, **(options or {})}
+        if self._connections < 1:
+            raise ValueError(f"connections must be at least 1, got {self._connections}")
 
     def open_table(self, name: str) -> DataFrame:
-        table = self._tables.get(name, name)
-        whole = self._fetch(table)
-        time = next((column for column in whole.columns if column.lower() in _TIME_COLUMNS), None)
+        table = self.naming.table(name)
+        schema = self._fetch(table).schema
+        times = {self.naming.column(name, column).lower() for column in _TIME_COLUMNS}
+        time = next((_quoted(column) for column in schema.names if column.lower() in times), None)
         if time is None:
-            return whole
-        column = f'"{time}"'
-        return self._fetch(table, range_conditions(column, self._range_starts(table, column)))
-
-    def _range_starts(self, table: str, column: str) -> list[date]:
-        """Choose the days on which a new range starts, from the warehouse's row count per day.
-
-        Uploads crowd into a few weeks of the year, so ranges of equal length would be lopsided.
-        """
-        days = f"SELECT CAST({column} AS DATE) AS upload_day FROM {table} WHERE {column} IS NOT NULL"
+            ranges = {"1 = 1": self._connections}
+        else:
+            ranges = day_ranges(time, self._rows_per_day(table, time), self._connections)
+        row_hash = (self._row_hash or _portable_hash(schema)).replace("{columns}", ", ".join(map(_quoted, schema.names)))
+        conditions = [
+            f"({within}) AND {{fn ABS({{fn MOD(COALESCE({row_hash}, 0), {ways})}})}} = {way}" if ways > 1 else within
+            for within, ways in ranges.items()
+            for way in range(ways)
+        ]
+        return self._fetch(table, conditions)
+
+    def _rows_per_day(self, table: str, time: str) -> dict[date | None, int]:
+        days = f"SELECT CAST({time} AS DATE) AS upload_day FROM {table}"
         counted = f"SELECT upload_day, COUNT(*) AS day_rows FROM ({days}) dated GROUP BY upload_day"
-        calendar = sorted(self._fetch(f"({counted}) counted").collect())
-        share = sum(rows for _, rows in calendar) / self._connections
-        starts, earlier_rows = [], 0
-        for day, rows in calendar:
-            if earlier_rows >= share * (len(starts) + 1):
-                starts.append(day)
-            earlier_rows += rows
-        return starts
+        return {day: int(rows) for day, rows in self._fetch(f"({counted}) counted").collect()}
 
     def _fetch(self, table: str, conditions: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self._url, table, predicates=conditions, properties=self._options)
 
 
-def range_conditions(column: str, starts: list[date]) -> list[str]:
-    """SQL conditions that cut a table at the given days. Every row meets exactly one of them."""
-    if not starts:
-        return ["1 = 1"]
-    edges = [f"{{ts '{day.isoformat()} 00:00:00'}}" for day in starts]
-    return [
-        f"({column} IS NULL OR {column} < {edges[0]})",
-        *[f"({column} >= {low} AND {column} < {high})" for low, high in pairwise(edges)],
-        f"({column} >= {edges[-1]})",
-    ]
+def day_ranges(time: str, rows_per_day: Mapping[date | None, int], parts: int) -> dict[str, int]:
+    """SQL conditions of which every row meets exactly one, each with the number of parts that it deserves.
+
+    Uploads crowd into a few weeks of the year, so ranges of equal length would be lopsided.
+    """
+    share, undated = max(1, sum(rows_per_day.values()) / parts), rows_per_day.get(None, 0)
+    starts, ways, filled = [None], [1], 0 if undated > share else undated
+    for day in sorted(rows_per_day.keys() - {None}):
+        is_hot = rows_per_day[day] > share
+        if filled >= share or (is_hot and filled):
+            starts, ways, filled = [*starts, day], [*ways, 1], max(0, filled - share)
+        ways[-1] = math.ceil(rows_per_day[day] / share)
+        filled = share if is_hot else filled + rows_per_day[day]
+
+    def between(start: date | None, end: date | None) -> str:
+        bounds = [f"{time} {sign} {{ts '{day} 00:00:00'}}" for sign, day in ((">=", start), ("<", end)) if day]
+        return " AND ".join(bounds) or f"{time} IS NOT NULL"
+
+    conditions = [between(start, end) for start, end in pairwise([*starts, None])]
+    if undated > share:
+        return dict(zip(conditions, ways)) | {f"{time} IS NULL": math.ceil(undated / share)}
+    return dict(zip([f"{time} IS NULL OR {conditions[0]}", *conditions[1:]], ways))
+
+
+def _portable_hash(schema: StructType) -> str:
+    terms = []
+    for field in schema:
+        column = _quoted(field.name)
+        if isinstance(field.dataType, StringType):
+            terms.append(f"{{fn LENGTH({column})}}")
+        elif isinstance(field.dataType, IntegralType):
+            terms.append(f"{{fn MOD({column}, 9973)}}")
+        elif isinstance(field.dataType, TimestampNTZType):
+            terms.append(f"61 * {{fn MINUTE({column})}} + CAST({{fn SECOND({column})}} AS INTEGER)")
+    return " + ".join(f"COALESCE({term}, 0)" for term in terms) or "0"
+
+
+def _quoted(name: str) -> str:
+    return '"{}"'.format(name.replace('"', '""'))
