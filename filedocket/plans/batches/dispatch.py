@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from filedocket.operators.batching import (
-    cut_batches,
-    gather_batches,
-    list_lengths,
-    listed_keys,
-    message_number,
-)
+from filedocket.operators.batching import cut_batches, gather_batches, listed_keys, message_number, store_lists
 from filedocket.operators.selection import exclude_loaded
 from filedocket.rules import DEFAULT_RULES, Rules
 from filedocket.schemas import schema_of
-from filedocket.session import checkpoint, output_folder
+from filedocket.session import output_folder
+from filedocket.sinks.outbox import Outbox
 from filedocket.sinks.table import Table
 from filedocket.sources import Location, open_source
 
@@ -31,28 +26,28 @@ class Dispatch:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.plan = Table(spark, f"{path}/plan")
-        self.outbox = Table(spark, f"{path}/outbox", MESSAGE, "json")
+        self.outbox = Outbox(spark, path, MESSAGE)
 
     def prepare(self, listing: DataFrame, loaded_keys: DataFrame, batch_size: int) -> "Dispatch":
         """Cut the unloaded keys, in key order, into batches, unless an earlier attempt has."""
         if not self.plan.exists():
-            lists = checkpoint(exclude_loaded(listed_keys(listing), loaded_keys).distinct())
+            lists, lengths = store_lists(exclude_loaded(listed_keys(listing), loaded_keys).distinct())
             assigned = cut_batches(lists, [F.col("file_key")], batch_size)
             batches = gather_batches(assigned, F.col("file_key"), "file_keys")
-            message_no = message_number(list_lengths(lists), batch_size)
+            message_no = message_number(lengths, batch_size)
             self.plan.replace(batches.select(message_no.alias("message_no"), "batch_name", "file_keys"))
         return self
 
     def send(self, up_to: int | None = None) -> None:
         """Make an attempt: write what the outbox lacks of the first ``up_to`` batches, or of all."""
         plan = self.plan.read()
-        planned, sent = plan.count(), self.outbox.contents().notes.get("batches", 0)
+        planned, sent = plan.count(), self.outbox.notes().get("batches", 0)
         if sent == planned:
             return
         goal = planned if up_to is None else max(sent, min(up_to, planned))
-        attempt = F.lit(self.outbox.next_version() + 1).alias("attempt")
+        attempt = F.lit(self.outbox.deliveries() + 1).alias("attempt")
         due = plan.where(F.col("message_no").between(sent, goal - 1))
-        self.outbox.append(due.select("batch_name", "file_keys", attempt), notes={"batches": goal})
+        self.outbox.deliver(due.select("batch_name", "file_keys", attempt), {"batches": goal})
 
 
 def dispatch_backlog(

@@ -1,19 +1,30 @@
 """Read the input tables as streams, and hand each increment to a job."""
 
+import hashlib
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filedocket.operators.keyed import matching
+from filedocket.operators.sizing import is_small
+from filedocket.schemas import schema_of
 from filedocket.session import materialize, scratch_scope
+from filedocket.sinks.folder import Folder
+from filedocket.sinks.table import KeyedTable
 from filedocket.sources import ParquetSource
 
 logger = logging.getLogger(__name__)
 
+_PROGRESS = "progress"
+_WRITER = "_stream_id"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -51,8 +62,9 @@ class ArrivingTables(ParquetSource):
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
         # Written as a pattern, the path may be a single file as well as a folder.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(schema).options(**self._options).parquet(pattern)
+        pattern = f"{self.folder}/{{{self.naming.table(name)}.parquet}}"
+        stored = schema_of(**{self.naming.column(name, field.name): field.dataType for field in schema})
+        return self.spark.readStream.schema(stored).options(**self._options).parquet(pattern).toDF(*schema.names)
 
 
 def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
@@ -60,11 +72,19 @@ def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder:
 
     After a stop, the last increment may come again under the same number. A handler makes that
     harmless by reading its tables as they were before that number and writing that version.
+
+    If the progress is lost, the numbers would start again and new rows would pass for repeats. So the
+    folder remembers which stream has written to it, and refuses any other.
     """
     spark = stream.sparkSession
+    home = Folder(spark, folder)
+    if home.has(_WRITER) and home.read_text(_WRITER) != _stream_id(home):
+        raise RuntimeError(f"the tables in {folder} were written by a stream whose progress is lost; use a new folder")
 
     def on_increment(batch: DataFrame, number: int) -> None:
         logger.info("taking in increment %d for %s", number, folder)
+        if not home.has(_WRITER):
+            home.create_text(_WRITER, _stream_id(home))
         # Storing the increment runs the stream's stateful steps just once, however often it is read.
         # It also moves it to the job's own session, as the stream's has adaptive execution off.
         with scratch_scope(spark):
@@ -72,7 +92,7 @@ def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder:
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_increment).trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{folder}/progress")
+    query = writer.start(checkpointLocation=f"{folder}/{_PROGRESS}")
     try:
         query.awaitTermination()
     finally:
@@ -92,3 +112,26 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
+
+
+def fixed_rows(rows: DataFrame, path: str) -> Callable[[DataFrame], DataFrame]:
+    """Return a function that finds which rows of an increment a table holds that is no stream.
+
+    A large table is copied to ``path`` in a form that spares each increment a scan of it. The copy is
+    made anew only when a run finds that the table's files have changed.
+    """
+    if is_small(rows):
+        return lambda wanted: matching(rows, wanted)
+    copy = KeyedTable(rows.sparkSession, path, rows.schema, rows.columns, found_by=rows.columns)
+    files = sorted(rows.inputFiles())
+    source = Folder(rows.sparkSession, next(iter(files), path))
+    state = hashlib.sha256(repr([(file, source.modified_at(unquote(file))) for file in files]).encode()).hexdigest()
+    if copy.notes().get("files") != state:
+        copy.replace(rows.distinct(), {"files": state})
+    return lambda wanted: copy.read(among=wanted)
+
+
+def _stream_id(home: Folder) -> str | None:
+    """The id of the stream whose progress is saved in ``home``, if that has got as far as an increment."""
+    started = any(name.isdigit() for name in home.names(f"{_PROGRESS}/offsets")) and home.has(f"{_PROGRESS}/metadata")
+    return json.loads(home.read_text(f"{_PROGRESS}/metadata"))["id"] if started else None

@@ -10,14 +10,15 @@ from filedocket.functions.files import is_data_file
 from filedocket.functions.mappings import translate
 from filedocket.functions.times import in_seconds
 from filedocket.operators.batching import cut_batches, gather_batches, list_lengths, listed_keys
-from filedocket.operators.keyed import matching, stack
+from filedocket.operators.keyed import stack
 from filedocket.operators.selection import exclude_loaded
 from filedocket.rules import DATASETS, DEFAULT_RULES, Rules
 from filedocket.schemas import literal_rows, schema_of
 from filedocket.session import checkpoint, output_folder
-from filedocket.sinks.table import KeyedTable, Table
+from filedocket.sinks.outbox import Outbox
+from filedocket.sinks.table import KeyedTable
 from filedocket.sources import ParquetSource
-from filedocket.streaming.increments import CATCH_UP, ArrivingTables, Pace, first_arrivals, follow
+from filedocket.streaming.increments import CATCH_UP, ArrivingTables, Pace, first_arrivals, fixed_rows, follow
 
 MESSAGE = schema_of(dataset=StringType(), batch_name=StringType(), file_keys=ArrayType(StringType()))
 
@@ -38,16 +39,18 @@ class BatchOutbox:
     The two can therefore never disagree, wherever the job is stopped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, batch_size: int) -> None:
-        self.messages = Table(spark, path, MESSAGE, "json")
+    def __init__(self, spark: SparkSession, home: str, batch_size: int) -> None:
+        self.messages = Outbox(spark, home, MESSAGE)
         self._spark = spark
         self._batch_size = batch_size
 
     def add(self, keys: DataFrame, increment: int) -> None:
         """Take in an increment's new ``dataset`` and ``file_key`` rows, unless that was done before."""
         progress = self._progress()
-        if increment <= progress.increment:
+        if increment == progress.increment:
             return
+        if increment != progress.increment + 1:
+            raise RuntimeError(f"the outbox ends with increment {progress.increment} and cannot take {increment}")
         carried = [(name, key, False) for name, left in progress.left_over.items() for key in left]
         lists = checkpoint(
             literal_rows(self._spark, carried, "dataset string, file_key string, is_new boolean").unionByName(
@@ -62,7 +65,7 @@ class BatchOutbox:
         filled = list_lengths(batches.where(is_full))
         sent = {name: progress.batches[name] + filled[name] for name in DATASETS}
         left_over = {batch.dataset: batch.file_keys for batch in batches.where(~is_full).collect()}
-        self.messages.append(batches.where(is_full), notes=asdict(_Progress(increment, sent, left_over)))
+        self.messages.deliver(batches.where(is_full), asdict(_Progress(increment, sent, left_over)))
 
     def flush(self) -> None:
         """Send the keys left over as a short batch per dataset."""
@@ -72,10 +75,14 @@ class BatchOutbox:
         short = [(name, f"{name}_{progress.batches[name]}", keys) for name, keys in progress.left_over.items()]
         sent = {name: count + (name in progress.left_over) for name, count in progress.batches.items()}
         notes = asdict(replace(progress, batches=sent, left_over={}))
-        self.messages.append(literal_rows(self._spark, short, MESSAGE), notes=notes)
+        self.messages.deliver(literal_rows(self._spark, short, MESSAGE), notes)
+
+    def sent_keys(self) -> DataFrame:
+        """One row per key that has been sent."""
+        return self.messages.read().select("dataset", F.explode("file_keys").alias("file_key"), "batch_name")
 
     def _progress(self) -> _Progress:
-        return _Progress(**self.messages.contents().notes)
+        return _Progress(**self.messages.notes())
 
 
 def stream_work_batches(
@@ -83,27 +90,35 @@ def stream_work_batches(
     location: str,
     *,
     feed: str = "review",
-    flush: bool = True,
     rules: Rules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
     output: str | None = None,
 ) -> DataFrame:
     """Cut unloaded data files into named batches as they arrive, into ``output/outbox``.
 
-    A batch is written once it is full and never changed. With ``flush``, the rest goes out as short
-    batches when the job has caught up; without, it waits for the next run. Returns every key sent.
+    A batch is written once it is full and never changed. The rest waits for the next run, or for
+    ``finish_work_batches``. Returns every key sent.
     """
     root = output_folder(spark, output, "batches")
-    loaded_keys = ParquetSource(spark, location).loaded_keys(feed)
-    outbox = BatchOutbox(spark, f"{root}/outbox", rules.batch_size)
+    loaded_among = fixed_rows(ParquetSource(spark, location).loaded_keys(feed), f"{root}/loaded")
+    outbox = BatchOutbox(spark, root, rules.batch_size)
 
     def dispatch(keys: DataFrame, number: int) -> None:
-        outbox.add(exclude_loaded(keys, matching(loaded_keys, keys.select("file_key"))), number)
+        outbox.add(exclude_loaded(keys, loaded_among(keys.select("file_key"))), number)
 
     follow(first_arrivals(listed_keys(ArrivingTables(spark, location, pace).listing(feed))), dispatch, root, pace)
-    if flush:
-        outbox.flush()
-    return outbox.messages.read().select("dataset", F.explode("file_keys").alias("file_key"), "batch_name")
+    return outbox.sent_keys()
+
+
+def finish_work_batches(
+    spark: SparkSession, location: str, *, feed: str = "review", rules: Rules = DEFAULT_RULES, output: str | None = None
+) -> DataFrame:
+    """End ``stream_work_batches`` for good: catch up, and send the rest as a last, short batch per dataset."""
+    root = output_folder(spark, output, "batches")
+    stream_work_batches(spark, location, feed=feed, rules=rules, output=root)
+    outbox = BatchOutbox(spark, root, rules.batch_size)
+    outbox.flush()
+    return outbox.sent_keys()
 
 
 def stream_load_latency(

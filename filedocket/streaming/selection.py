@@ -4,20 +4,24 @@ An increment is weighed only against what is held for the districts it touches,
 only what can still affect a decision.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filedocket.functions.files import is_data_file, is_on_timeline, is_relevant, is_served
-from filedocket.operators.changes import changed_rows
-from filedocket.operators.keyed import lookup, matching, stack
-from filedocket.operators.markers import last_markers_by_month, marker_calendar, with_month_gap
-from filedocket.operators.selection import as_manifest, exclude_loaded, select_winners
-from filedocket.rules import DEFAULT_RULES, Rules, resolve_feed
-from filedocket.schemas import KEYS, LISTING, LISTING_COLUMNS, MANIFEST
+from filedocket.functions.files import has_type, is_data_file, is_marker, is_on_timeline, is_relevant, is_served
+from filedocket.operators.changes import changed_rows, select_changed
+from filedocket.operators.keyed import lookup, stack
+from filedocket.operators.markers import last_markers_by_month, marker_calendar, unfollowed_files, with_month_gap
+from filedocket.operators.selection import as_manifest, exclude_loaded, newest_per_type, select_winners
+from filedocket.rules import COURSE_GRADE, DEFAULT_RULES, STUDENT, Rules, resolve_feed
+from filedocket.schemas import CHOSEN, KEYS, LISTING, LISTING_COLUMNS, MANIFEST
 from filedocket.session import checkpoint, output_folder, side_by_side
 from filedocket.sinks.table import KeyedTable, Table
 from filedocket.sources import ParquetSource
-from filedocket.streaming.increments import CATCH_UP, ArrivingTables, Pace, first_arrivals, follow
+from filedocket.streaming.increments import CATCH_UP, ArrivingTables, Pace, first_arrivals, fixed_rows, follow
+
+_GROUP = ["district", "file_type"]
 
 
 def stream_pending_files(
@@ -37,7 +41,8 @@ def stream_pending_files(
     root = output_folder(spark, output, "pending")
     shortlist = KeyedTable(spark, f"{root}/shortlist", LISTING, LISTING_COLUMNS)
     loaded = KeyedTable(spark, f"{root}/loaded", KEYS, ["file_key"])
-    manifest = KeyedTable(spark, f"{root}/manifest", MANIFEST, ["district", "file_type"])
+    manifest = KeyedTable(spark, f"{root}/manifest", MANIFEST, _GROUP)
+    manifest_by_key = KeyedTable(spark, f"{root}/manifest-by-key", MANIFEST, ["file_key", *_GROUP])
 
     def update(increment: DataFrame, number: int) -> None:
         new_rows = increment.where(F.isnull("ledger")).drop("ledger")
@@ -48,14 +53,14 @@ def stream_pending_files(
         winners = checkpoint(select_winners(listing, rules.horizon_months))
 
         loaded_keys = loaded.read(before=number, among=winners.select("file_key")).union(new_keys)
-        pending = as_manifest(exclude_loaded(winners, loaded_keys), feed)
-        published = manifest.read(before=number)
-        outdated = matching(published, districts).union(matching(published, new_keys))
+        pending = checkpoint(as_manifest(exclude_loaded(winners, loaded_keys), feed))
+        outdated = manifest.read(number, among=districts).union(manifest_by_key.read(number, among=new_keys))
         side_by_side(
             spark,
             lambda: shortlist.rewrite(held, _shortlisted(listing, winners), number),
             lambda: loaded.upsert(new_keys.distinct(), number),
             lambda: manifest.rewrite(outdated, pending, number),
+            lambda: manifest_by_key.rewrite(outdated, pending, number),
         )
 
     tables = ArrivingTables(spark, location, pace)
@@ -97,32 +102,75 @@ def stream_confirmed_files(
 def stream_snapshot_changes(
     spark: SparkSession, location: str, *, feed: str = "archive", pace: Pace = CATCH_UP, output: str | None = None
 ) -> DataFrame:
-    """Append each data file or marker that the baseline lacks to ``output/changes``, once.
-
-    The baseline and the log already hold every row that must not be emitted, so no further state is
-    kept. Only their rows with a time that occurs in the increment are compared with it.
-    """
+    """Append each data file or marker that the baseline lacks to ``output/changes``, once."""
     root = output_folder(spark, output, "changes")
-    baseline = ParquetSource(spark, location).baseline(feed)
+    changes_among = _differ(spark, location, feed, root)
+    emitted = KeyedTable(spark, f"{root}/emitted", LISTING, LISTING_COLUMNS, found_by=LISTING_COLUMNS)
     log = Table(spark, f"{root}/changes", LISTING)
 
     def emit(increment: DataFrame, number: int) -> None:
-        known = matching(baseline.unionByName(log.read(before=number)), increment.select("last_modified"))
-        log.append(changed_rows(increment, known), number)
+        new = checkpoint(changes_among(increment, emitted.read(before=number, among=increment)))
+        side_by_side(spark, lambda: log.append(new, number), lambda: emitted.upsert(new, number))
 
     follow(ArrivingTables(spark, location, pace).listing(feed).where(is_relevant()), emit, root, pace)
     return log.read()
 
 
+def stream_changed_files(
+    spark: SparkSession, location: str, *, feed: str = "archive", pace: Pace = CATCH_UP, output: str | None = None
+) -> DataFrame:
+    """Keep in ``output/selection`` what ``changed_files`` would choose from the rows that have arrived.
+
+    A file enters when a marker qualifies it, and leaves when a newer one does. A student file without
+    a time leaves its district without a choice of that type.
+    """
+    root = output_folder(spark, output, "changed")
+    changes_among = _differ(spark, location, feed, root)
+    shortlist = KeyedTable(spark, f"{root}/shortlist", LISTING, LISTING_COLUMNS)
+    selection = KeyedTable(spark, f"{root}/selection", CHOSEN, _GROUP)
+
+    def update(increment: DataFrame, number: int) -> None:
+        new = checkpoint(changes_among(increment))
+        districts = new.select("district")
+        held = shortlist.read(before=number, among=districts)
+        changes = held.unionByName(new)
+        chosen = checkpoint(select_changed(changes))
+        side_by_side(
+            spark,
+            lambda: shortlist.rewrite(held, _shortlisted_changes(changes, chosen), number),
+            lambda: selection.rewrite(selection.read(before=number, among=districts), chosen, number),
+        )
+
+    follow(ArrivingTables(spark, location, pace).listing(feed).where(is_relevant()), update, root, pace)
+    return selection.read()
+
+
+def _differ(spark: SparkSession, location: str, feed: str, root: str) -> Callable[..., DataFrame]:
+    """A function for the distinct rows of an increment that are neither in the baseline nor otherwise ``known``."""
+    baseline = ParquetSource(spark, location).baseline(feed).where(is_relevant())
+    baseline_among = fixed_rows(baseline, f"{root}/baseline")
+    return lambda increment, *known: changed_rows(increment, stack([baseline_among(increment), *known]))
+
+
+def _shortlisted_changes(changes: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The changes that can decide a future choice.
+
+    These are each district's last marker and first-ranking student file, its chosen grade file, and the
+    grade files that still wait for a marker.
+    """
+    markers = changes.where(is_marker()).groupBy(*_GROUP).agg(F.max("last_modified").alias("last_modified"))
+    grades = stack([chosen, unfollowed_files(changes)]).where(has_type(COURSE_GRADE))
+    return stack([markers, newest_per_type(changes.where(has_type(STUDENT))), grades])
+
+
 def _in_play(listing: DataFrame, rules: Rules) -> DataFrame:
     return listing.where(is_relevant() & is_on_timeline() & is_served(rules))
 
 
 def _shortlisted(listing: DataFrame, winners: DataFrame) -> DataFrame:
     """The rows that can decide a future winner: today's, the files newer than it, and the markers."""
-    group = ["district", "file_type"]
-    to_beat = winners.select(*group, F.col("last_modified").alias("to_beat"))
-    challengers = lookup(listing.where(is_data_file()), to_beat, group).where(
+    to_beat = winners.select(*_GROUP, F.col("last_modified").alias("to_beat"))
+    challengers = lookup(listing.where(is_data_file()), to_beat, _GROUP).where(
         F.isnull("to_beat") | (F.col("last_modified") > F.col("to_beat"))
     )
     return stack([winners, challengers.drop("to_beat"), last_markers_by_month(listing)])

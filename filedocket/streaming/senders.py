@@ -94,19 +94,21 @@ def stream_upload_sessions(
     events = ArrivingTables(spark, location, pace).events(feed)
     puts = events.where(is_put() & F.isnotnull("district")).select("event_id", "event_time", "district", "file_type")
     root = output_folder(spark, output, "sessions")
-    sessions = KeyedTable(spark, f"{root}/sessions", _bursts(puts, pause).schema, ["district", "session_start"])
+    schema = _with_closing(_bursts(puts, pause)).schema
+    sessions = KeyedTable(spark, f"{root}/sessions", schema, ["district", "session_start"])
 
     def extend(increment: DataFrame, number: int) -> None:
         held = sessions.read(before=number, among=increment.select("district"))
-        sessions.rewrite(held, _joined(held.unionByName(_bursts(increment, pause)), pause), number)
+        sessions.rewrite(held, _with_closing(_joined(stack([held, _bursts(increment, pause)]), pause)), number)
 
     follow(first_arrivals(puts), extend, root, pace)
+    return sessions.read().drop("last_data_at", "last_marker_at")
+
+
+def _with_closing(sessions: DataFrame) -> DataFrame:
+    """Add ``closed_by_marker``: whether a session has a marker that is strictly later than all its data files."""
     marker_is_last = F.isnull("last_data_at") | (F.col("last_marker_at") > F.col("last_data_at"))
-    return (
-        sessions.read()
-        .withColumn("closed_by_marker", F.isnotnull("last_marker_at") & marker_is_last)
-        .drop("last_data_at", "last_marker_at")
-    )
+    return sessions.withColumn("closed_by_marker", F.isnotnull("last_marker_at") & marker_is_last)
 
 
 def _bursts(puts: DataFrame, pause: timedelta) -> DataFrame:
