@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedocket.functions.files import has_type
-from filedocket.operators.keyed import stack
+from filedocket.functions.ordering import final_first
+from filedocket.functions.spelling import base_district
+from filedocket.operators.keyed import first_per_group, matching, stack
 from filedocket.operators.selection import exclude_loaded
 from filedocket.plans.selection.pending import feed_manifest
 from filedocket.rules import DEFAULT_RULES, LEDGER_OF_TYPE, Rules, resolve_feed
@@ -79,9 +81,7 @@ def record_loaded_keys(
     pending since. Returns each ledger's keys with their ``entries`` and whether they were ``added``.
     """
     source = open_source(spark, location)
-    files = checkpoint(read_manifest(spark, manifest) if manifest else feed_manifest(source, feed, rules))
-    if manifest and not files.where(F.col("bucket_type") != resolve_feed(feed)).isEmpty():
-        raise ValueError(f"the manifest in {manifest} is not that of feed {feed}")
+    files = published_files(source, feed, manifest) if manifest else checkpoint(feed_manifest(source, feed, rules))
     ledgers = WorkingLedgers(source, feed, output_folder(spark, output, "ledgers"))
     ledgers.record(files)
     return (
@@ -91,6 +91,31 @@ def record_loaded_keys(
     )
 
 
+def published_files(source: Source, feed: str, folder: str) -> DataFrame:
+    """The ``file_type`` and true ``file_key`` of each file of the feed's manifest in ``folder``.
+
+    CSV writes an empty key and a missing one alike, so such a record is looked up in the listing by its
+    other values. If it is no longer listed, it cannot be chosen again and is left out.
+    """
+    records = checkpoint(read_manifest(source.spark, folder))
+    if not records.where(F.col("bucket_type") != resolve_feed(feed)).isEmpty():
+        raise ValueError(f"the manifest in {folder} is not that of feed {feed}")
+    identity = ["district", "file_type", "file_name", "last_modified"]
+    keyed, keyless = records.where(F.isnotnull("file_key")), records.where(F.isnull("file_key")).select(*identity)
+    if keyless.isEmpty():
+        return keyed.select("file_type", "file_key")
+
+    as_published = F.array(F.nullif("district", F.lit("")), base_district(F.col("district")))
+    listed = (
+        source.listing(feed)
+        .where(F.ifnull("file_key", F.lit("")) == "")
+        .select("*", F.posexplode(as_published).alias("is_merged", "published_district"))
+        .withColumns({"district": F.col("published_district"), "file_name": F.nullif("file_name", F.lit(""))})
+    )
+    found = first_per_group(matching(listed, keyless), identity, [F.col("is_merged"), *final_first()])
+    return checkpoint(stack([keyed, found]).select("file_type", "file_key"))
+
+
 def union_ledgers(spark: SparkSession, location: Location, *, output: str | None = None) -> DataFrame:
     """Pool each feed's two ledgers into the table ``output``, with one row per feed and key."""
     loads = open_source(spark, location).all_loads(["loaded_at"])
