@@ -12,10 +12,10 @@ from typing import get_args, get_origin
 from pyspark.sql import SparkSession
 
 from filedocket.jobs import JOBS
-from filedocket.plans.selection.publishing import publish_feed
+from filedocket.plans.selection.publishing import publish_changes, publish_feed
 from filedocket.session import build_session
 from filedocket.sinks.table import Table
-from filedocket.sources import Location, OverlaySource, open_source
+from filedocket.sources import Location, Naming, OverlaySource, open_source
 
 _READ_AS = {str: str, int: int, float: float, date: date.fromisoformat}
 
@@ -33,13 +33,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Build the parser for the ``publish`` command and for one command per job."""
+    """Build the parser for the scheduled commands and for one command per job."""
     parser = argparse.ArgumentParser(prog="filedocket", description="Decide which uploaded files to load next.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
 
     command = _add_command(commands, "publish", publish_feed)
     command.add_argument("output", help="the folder in which to publish the manifest")
-    command.set_defaults(run=_publish)
+    command.set_defaults(run=_publish, job=publish_feed)
+
+    command = _add_command(commands, "publish_changes", publish_changes)
+    command.add_argument("output", help="the folder that holds the manifest, the snapshot and the baseline")
+    command.set_defaults(run=_publish, job=publish_changes)
+
+    command = commands.add_parser("unused_folders", help="Print the folders that stored tables no longer need.")
+    command.add_argument("tables", nargs="+", metavar="TABLE", help="the folder of a stored table")
+    command.set_defaults(run=_print_unused_folders)
 
     for job in JOBS:
         command = _add_command(commands, job.__name__, job)
@@ -51,9 +59,16 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _publish(arguments: argparse.Namespace) -> None:
     """Publish a manifest. The end status, if there is one, is all that goes to standard output."""
-    options = _chosen_options(publish_feed, arguments)
+    options = _chosen_options(arguments.job, arguments)
+    spark = build_session()
+    arguments.job(spark, _location(spark, arguments), arguments.output, notify=print, **options)
+
+
+def _print_unused_folders(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    publish_feed(spark, _location(spark, arguments), arguments.output, notify=print, **options)
+    for table in arguments.tables:
+        for path in Table(spark, table).unused_folders():
+            print(path)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
@@ -67,9 +82,11 @@ def _run_job(arguments: argparse.Namespace) -> None:
 
 
 def _location(spark: SparkSession, arguments: argparse.Namespace) -> Location:
-    if arguments.overlay:
-        return OverlaySource(open_source(spark, arguments.location), arguments.overlay)
-    return arguments.location
+    if "overlay" not in arguments:
+        return arguments.location
+    naming = Naming.of_session(spark, arguments.table, arguments.column)
+    source = open_source(spark, arguments.location, naming, connections=arguments.connections)
+    return OverlaySource(source, arguments.overlay) if arguments.overlay else source
 
 
 def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable) -> argparse.ArgumentParser:
@@ -78,9 +95,12 @@ def _add_command(commands: argparse._SubParsersAction, name: str, job: Callable)
     if inspect.signature(job).parameters["location"].annotation == Location:
         command.add_argument("location", help="a folder of Parquet tables, catalog:<database>, or a jdbc: address")
         command.add_argument("--overlay", metavar="FOLDER", help="prefer the tables that jobs have stored here")
+        renaming = {"metavar": "OURS=THEIRS", "action": "append", "default": []}
+        command.add_argument("--table", help="such as archive_listing=archive.files; may be repeated", **renaming)
+        command.add_argument("--column", help="such as listing.file_key=KEY; may be repeated", **renaming)
+        command.add_argument("--connections", type=int, help="to a jdbc: address, per table; default: 8")
     else:
         command.add_argument("location", help="the folder to read")
-        command.set_defaults(overlay=None)
     _add_options(command, job)
     return command
 

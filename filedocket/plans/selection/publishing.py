@@ -8,14 +8,19 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from filedocket.operators.keyed import stack
 from filedocket.operators.selection import as_manifest, select_pending
 from filedocket.plans.ledgers.recording import WorkingLedgers
+from filedocket.plans.listings.snapshots import merge_baseline
+from filedocket.plans.selection.changed import newest_changes
 from filedocket.plans.selection.pending import feed_manifest
 from filedocket.rules import COURSE_GRADE, DEFAULT_RULES, END_STATUS, FEEDS, STUDENT, Rules, resolve_feed
-from filedocket.schemas import literal_rows
+from filedocket.schemas import CHOSEN_COLUMNS, literal_rows
 from filedocket.session import checkpoint, output_folder, side_by_side
 from filedocket.sinks.manifest import read_manifest, write_manifest
+from filedocket.sinks.table import Table
 from filedocket.sources import Location, open_source
 
 logger = logging.getLogger(__name__)
@@ -64,16 +69,37 @@ def publish_feed(
     output: str,
     *,
     feed: str | None = None,
+    merge_districts: bool = False,
     rules: Rules = DEFAULT_RULES,
     notify: Notify = log_message,
 ) -> Publication:
     """The scheduled entry point: publish a feed's pending files in the folder ``output``.
 
     Without ``feed``, the environment variable ``FILE_TYPE`` names it. A missing or unknown feed is
-    refused before anything is written.
+    refused before anything is written. With ``merge_districts``, numbered folders such as north and
+    north2 count as one district, and are published under the name without the number.
     """
     feed = resolve_feed(feed or os.environ.get(FEED_VARIABLE))
-    return publish(feed_manifest(open_source(spark, location), feed, rules), output, notify)
+    manifest = feed_manifest(open_source(spark, location), feed, rules, merge_districts=merge_districts)
+    return publish(manifest, output, notify)
+
+
+def publish_changes(
+    spark: SparkSession, location: Location, output: str, *, feed: str = "archive", notify: Notify = log_message
+) -> Publication:
+    """The scheduled entry point of the selection by snapshot: publish what changed, and move the baseline on.
+
+    The listing is frozen as ``output/snapshot``, and its changed files are published in
+    ``output/manifest``. Only then is that same snapshot merged into ``output/baseline``, which starts
+    as the feed's own. A run that is stopped before that publishes the same manifest again.
+    """
+    source = open_source(spark, location)
+    stored = Table(spark, f"{output}/baseline")
+    baseline = stored.read() if stored.exists() else source.baseline(feed)
+    snapshot = Table(spark, f"{output}/snapshot").replace(source.listing(feed)).read()
+    publication = publish(newest_changes(snapshot, baseline), f"{output}/manifest", notify)
+    stored.replace(merge_baseline(snapshot, baseline).drop("outcome"))
+    return publication
 
 
 def publish_manifest(
@@ -91,6 +117,44 @@ def publish_manifest(
     return read_manifest(spark, folder)
 
 
+def publish_merged_districts(
+    spark: SparkSession,
+    location: Location,
+    *,
+    feed: str | None = "archive",
+    rules: Rules = DEFAULT_RULES,
+    output: str | None = None,
+    notify: Notify = log_message,
+) -> DataFrame:
+    """Publish a feed's manifest with one name per district, without appended integers, and return its records."""
+    folder = output_folder(spark, output, "manifest")
+    publish_feed(spark, location, folder, feed=feed, merge_districts=True, rules=rules, notify=notify)
+    return read_manifest(spark, folder)
+
+
+def publish_changes_and_advance(
+    spark: SparkSession,
+    location: Location,
+    *,
+    feed: str = "archive",
+    output: str | None = None,
+    notify: Notify = log_message,
+) -> DataFrame:
+    """Take the selection by snapshot through a whole cycle: publish the changes, and then find none.
+
+    Returns the records of both runs as a loader reads them. An empty manifest is one row with
+    ``record_no`` 0 and the end ``status``.
+    """
+    root = output_folder(spark, output, "changes")
+    runs = []
+    for run_no in (1, 2):
+        status = publish_changes(spark, location, root, feed=feed, notify=notify).status
+        records = checkpoint(read_manifest(spark, f"{root}/manifest", CHOSEN_COLUMNS))
+        ending = literal_rows(spark, [(0, status)] if status else [], "record_no bigint, status string")
+        runs.append(stack([records, ending]).select(F.lit(run_no).alias("run_no"), "*"))
+    return stack(runs)
+
+
 def publish_all_feeds(
     spark: SparkSession, location: Location, *, rules: Rules = DEFAULT_RULES, output: str | None = None
 ) -> DataFrame:
