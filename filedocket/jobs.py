@@ -5,7 +5,7 @@ from filedocket.plans.estimates import sketches
 from filedocket.plans.evidence import outcomes, pairs, ranks
 from filedocket.plans.identity import aliases, lineage, near_misses
 from filedocket.plans.ledgers import audits, recording
-from filedocket.plans.listings import intake, notifications, snapshots
+from filedocket.plans.listings import intake, inventories, notifications, snapshots
 from filedocket.plans.models import capacity, habits, risks
 from filedocket.plans.reports import submissions, throughput, unfinished
 from filedocket.plans.selection import changed, history, pending, publishing, repairs
@@ -13,6 +13,7 @@ from filedocket.streaming import loading, selection, senders, store
 
 JOBS = (
     pending.pending_files,
+    pending.all_pending_files,
     pending.pending_merged_districts,
     pending.manifest_status,
     pending.latest_file_per_group,
@@ -24,6 +25,8 @@ JOBS = (
     changed.files_missed_by_diff,
     changed.pending_vs_changed,
     publishing.publish_manifest,
+    publishing.publish_merged_districts,
+    publishing.publish_changes_and_advance,
     publishing.publish_all_feeds,
     publishing.load_cycle_to_end,
     history.backfill_manifests,
@@ -45,7 +48,9 @@ JOBS = (
     pairs.change_marker_partners,
     ranks.rank_newest_first,
     ranks.rank_oldest_first,
-    intake.list_store,
+    inventories.list_store_inventory,
+    inventories.build_listing_from_store,
+    inventories.list_store,
     intake.mirror_listing,
     intake.unified_listing,
     intake.ingest_listing_export,
@@ -86,7 +91,9 @@ JOBS = (
     selection.stream_pending_files,
     selection.stream_confirmed_files,
     selection.stream_snapshot_changes,
+    selection.stream_changed_files,
     loading.stream_work_batches,
+    loading.finish_work_batches,
     loading.stream_load_latency,
     senders.stream_marker_timeouts,
     senders.stream_upload_sessions,
