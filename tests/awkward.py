@@ -57,6 +57,9 @@ def awkward_tables(seed: int, rows: int = 500) -> dict[str, list[tuple]]:
     event_ids = random.sample(range(-rows, 5 * rows), rows)
     tables["archive_events"] = _with_repeats(random, [_event(random, number, keys) for number in event_ids])
     tables["listing_export"] = [(number, _export_line(random)) for number in range(rows)]
+    tables["store_inventory"] = [
+        (number, _path(random), random.choice(SIZES), _time(random, null_share=0.5)) for number in range(rows)
+    ]
     return tables
 
 
@@ -89,6 +92,10 @@ def _event(random: Random, event_id: int, keys: list[str]) -> tuple:
     return event_id, time, time + delay, kind, district, file_type, name, "k0" if key is None else key, size, source
 
 
+def _path(random: Random) -> str:
+    return "/".join(random.choices(["", "a", "a", "..", "_b\\%2F\n"], k=random.randint(1, 4)))
+
+
 def _export_line(random: Random) -> str:
     if random.random() < 0.05:
         return random.choice(["", " ", ",,,,,", "DISTRICT,FILE_TYPE,FILE_NAME,LAST_MODIFIED,KEY,SIZE"])

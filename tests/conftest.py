@@ -36,6 +36,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> Callable[[str], str]:
     """The folder of the sample tables at a scale such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

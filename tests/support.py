@@ -1,7 +1,8 @@
 """Write small input tables, and compare results with what DuckDB makes of the same tables."""
 
+import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from filedocket.operators.slices import MIN_SLICE_SETTING
 from filedocket.rules import FEEDS
-from filedocket.schemas import EVENTS, EXPORT_LINES, LEDGER, LISTING
+from filedocket.schemas import EVENTS, EXPORT_LINES, INVENTORY, LEDGER, LISTING
 from filedocket.sinks.folder import Folder
 from filedocket.statements import statement
 
@@ -28,6 +29,7 @@ SCHEMAS = {
     "archive_baseline": LISTING,
     "archive_events": EVENTS,
     "listing_export": EXPORT_LINES,
+    "store_inventory": INVENTORY,
 }
 
 # Under these settings small tables are planned as huge ones are: shuffled, salted and sliced.
@@ -116,6 +118,25 @@ def assert_matches_statement(result: DataFrame, name: str, folder: str) -> None:
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def messages_in(outbox: Path) -> list[dict]:
+    """What a loader finds that reads every JSON file in an outbox."""
+    return [json.loads(line) for path in sorted(outbox.rglob("*.json")) for line in path.read_bytes().splitlines()]
+
+
+def task_totals(spark: SparkSession) -> Counter:
+    """The rows that all tasks so far have ``read`` from files and ``shuffled``."""
+    executor = spark.sparkContext._jvm.org.apache.spark.executor.Executor.executorSourceLocalModeOnly()
+    metrics = {"read": "recordsRead", "shuffled": "shuffleRecordsWritten"}
+    return Counter({name: executor.metricRegistry().counter(metric).getCount() for name, metric in metrics.items()})
+
+
+def work_of(spark: SparkSession, step: Callable[[], object]) -> Counter:
+    """What a step adds to the :func:`task_totals`."""
+    before = task_totals(spark)
+    step()
+    return task_totals(spark) - before
+
+
 class Stopped(Exception):
     """Stands for the job being killed."""
 
@@ -123,14 +144,17 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at_commit(number: int, *, just_after: bool = False) -> Iterator[None]:
     """Let a job make ``number`` commits, and stop it right before, or ``just_after``, its next one."""
-    create_text, commits = Folder.create_text, count()
+    commits = count()
+
+    def stoppable(commit: Callable) -> Callable:
+        def commit_or_stop(folder: Folder, draft: str, name: str) -> None:
+            made = next(commits)
+            if made < number or (made == number and just_after):
+                commit(folder, draft, name)
+            if made >= number:
+                raise Stopped
 
-    def create_or_stop(folder: Folder, name: str, text: str) -> None:
-        made = next(commits)
-        if made < number or (made == number and just_after):
-            create_text(folder, name, text)
-        if made >= number:
-            raise Stopped
+        return commit_or_stop
 
-    with patch.object(Folder, "create_text", create_or_stop):
+    with patch.multiple(Folder, install=stoppable(Folder.install), move_over=stoppable(Folder.move_over)):
         yield

@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +15,21 @@ from filedocket.plans.batches.dispatch import dispatch_backlog, resume_batch_dis
 from filedocket.plans.batches.messaging import work_batches
 from filedocket.plans.batches.planning import size_balanced_batches
 from filedocket.rules import COURSE_GRADE, DATASET_OF_TYPE, MARKER, STUDENT
+from filedocket.sinks.folder import Folder
 from filedocket.sinks.messages import rows_of_messages
 from filedocket.statements import statement
-from tests.support import Stopped, at, frame, load, rows_of, run_sql, stopping_at_commit, upload, write_tables
+from tests.support import (
+    Stopped,
+    at,
+    frame,
+    load,
+    messages_in,
+    rows_of,
+    run_sql,
+    stopping_at_commit,
+    upload,
+    write_tables,
+)
 
 LISTING = [
     upload(f"{file_type}{number:02d}", f"d{number:02d}", file_type, f"2023-01-0{day}")
@@ -149,3 +162,15 @@ def test_dispatch_resumes_from_its_folder_alone_even_if_the_ledgers_have_moved_o
 def test_an_attempt_that_stops_before_its_first_batch_still_counts(spark, tmp_path):
     sent = resume_batch_dispatch(spark, write_tables(tmp_path, import_listing=LISTING[:1]))
     assert list(rows_of(sent)) == [("students_0", ("student00",), 2)]
+
+
+@pytest.mark.parametrize("just_after", [False, True])
+@pytest.mark.parametrize("commits", range(3))
+def test_a_loader_finds_each_batch_once_wherever_the_dispatch_was_killed(spark, tmp_path, output, commits, just_after):
+    folder = write_tables(tmp_path, import_listing=LISTING)
+    # A job that is killed has no chance to discard its drafts.
+    with stopping_at_commit(commits, just_after=just_after), patch.object(Folder, "discard"), pytest.raises(Stopped):
+        resume_batch_dispatch(spark, folder, output=output)
+    dispatch_backlog(spark, folder, output=output)
+    names = sorted(message["batch_name"] for message in messages_in(Path(output) / "outbox"))
+    assert names == ["course_grades_0", "students_0", "students_1", "students_2"]

@@ -1,14 +1,29 @@
 """What the jobs that maintain listings and ledgers store, and what a stop or a rerun does to it."""
 
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 
 from filedocket.plans.ledgers.recording import record_loaded_keys, union_ledgers
 from filedocket.plans.listings.intake import ingest_listing_export, unified_listing, validate_listings
 from filedocket.plans.listings.notifications import apply_store_events, file_version_history
 from filedocket.plans.listings.snapshots import advance_baseline, snapshot_listing
-from filedocket.rules import STUDENT
+from filedocket.plans.selection.changed import changed_files
+from filedocket.plans.selection.publishing import publish_feed
+from filedocket.rules import COURSE_GRADE, MARKER, STUDENT
 from filedocket.sinks.table import Table
-from tests.support import Stopped, assert_matches_statement, at, rows_of, stopping_at_commit, upload, write_tables
+from filedocket.sources import OverlaySource, ParquetSource
+from tests.support import (
+    Stopped,
+    assert_matches_statement,
+    at,
+    rows_of,
+    run_sql,
+    stopping_at_commit,
+    upload,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -22,12 +37,32 @@ from tests.support import Stopped, assert_matches_statement, at, rows_of, stoppi
         (record_loaded_keys, 2),
     ],
 )
-def test_a_rerun_after_a_stop_gives_what_one_run_gives(spark, awkward_dir, output, job, commits_before_stop):
-    with stopping_at_commit(commits_before_stop, just_after=True), pytest.raises(Stopped):
+@pytest.mark.parametrize("just_after", [False, True])
+def test_a_rerun_after_a_stop_gives_what_one_run_gives(spark, awkward_dir, output, job, commits_before_stop, just_after):
+    with stopping_at_commit(commits_before_stop, just_after=just_after), pytest.raises(Stopped):
         job(spark, awkward_dir, output=output)
     assert_matches_statement(job(spark, awkward_dir, output=output), job.__name__, awkward_dir)
 
 
+@pytest.mark.parametrize("job", [snapshot_listing, changed_files])
+def test_repeated_runs_on_one_listing_leave_one_copy_of_it(spark, awkward_dir, output, job):
+    for _ in range(3):
+        job(spark, awkward_dir, output=output)
+    assert rows_of(pq.read_table(output)) == rows_of(run_sql(awkward_dir, "FROM archive_listing"))
+
+
+@pytest.mark.parametrize("merge_districts", [False, True])
+def test_empty_and_missing_keys_are_recorded_from_a_manifest_as_they_are_listed(spark, tmp_path, output, merge_districts):
+    files = [upload("", "north2", STUDENT, "2023-01-01"), upload(None, "north2", COURSE_GRADE, "2023-01-01")]
+    folder = write_tables(tmp_path, archive_listing=[*files, upload("m", "north2", MARKER, "2023-01-02")])
+    source = OverlaySource(ParquetSource(spark, folder), f"{output}/ledgers")
+    publish = partial(publish_feed, spark, source, f"{output}/manifest", feed="archive", merge_districts=merge_districts)
+    assert publish().file_count == 2
+    recorded = record_loaded_keys(spark, folder, manifest=f"{output}/manifest", output=f"{output}/ledgers")
+    assert set(rows_of(recorded)) == {("student", "", 1, True), ("grade", None, 1, True)}
+    assert publish().status == "end process"
+
+
 def test_merging_the_same_listing_again_keeps_every_baseline_row(spark, awkward_dir, output):
     first = rows_of(advance_baseline(spark, awkward_dir, output=output))
     second = rows_of(advance_baseline(spark, awkward_dir, output=output))

@@ -4,21 +4,36 @@ import csv
 import os
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from filedocket.cli import build_parser, main
 from filedocket.jobs import JOBS
-from filedocket.plans.selection.publishing import load_cycle_to_end, publish_all_feeds, publish_feed
+from filedocket.plans.selection.publishing import load_cycle_to_end, publish_all_feeds, publish_changes, publish_feed
 from filedocket.rules import COURSE_GRADE, FEEDS, MARKER, STUDENT
 from filedocket.schemas import MANIFEST
+from filedocket.sinks.folder import Folder
 from filedocket.sinks.manifest import MANIFEST_FILE, read_manifest, write_manifest
 from filedocket.sinks.table import Table
-from tests.support import Stopped, at, column, frame, load, session_with, stopping_at_commit, upload, write_tables
+from tests.support import (
+    AT_SCALE,
+    Stopped,
+    at,
+    column,
+    frame,
+    load,
+    rows_of,
+    session_with,
+    stopping_at_commit,
+    upload,
+    write_tables,
+)
 
 HEADER = "DISTRICT,FILE_NAME,FILE_TYPE,LAST_MODIFIED,KEY,bucket_type\n"
 LISTING = [upload("k", "north", STUDENT, "2023-03-01"), upload("m", "north", MARKER, "2023-04-02")]
 RECORD = "north,k.csv,student,2023-03-01 00:00:00,k,review\n"
+SMALL_SPLITS = AT_SCALE | {"spark.sql.files.maxPartitionBytes": "5000"}
 
 
 def text_in(folder: str) -> str:
@@ -46,8 +61,9 @@ def test_the_file_is_sorted_and_quoted_only_where_needed(spark, output):
     )
 
 
-def test_any_text_survives_in_order_when_the_file_is_joined_from_many_parts(spark, output):
-    spark = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize(("joins_files", "settings"), [(False, {}), (True, SMALL_SPLITS)])
+def test_any_text_survives_in_order_when_the_file_is_joined_from_many_parts(spark, output, joins_files, settings):
+    spark = session_with(spark, settings | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     random = Random(3)
 
     def text() -> str:
@@ -55,14 +71,35 @@ def test_any_text_survives_in_order_when_the_file_is_joined_from_many_parts(spar
 
     time = at("2023-11-05 01:30:00.123456")
     rows = [(district, text(), STUDENT, time, text(), "import") for district in {text() for _ in range(2000)}]
-    write_manifest(frame(spark, rows, MANIFEST), output)
+    with patch.object(Folder, "can_concatenate", return_value=joins_files):
+        write_manifest(frame(spark, rows, MANIFEST), output)
 
-    read_back = [tuple(row.values()) for row in read_manifest(spark, output).toArrow().to_pylist()]
+    read_back = sorted(rows_of(read_manifest(spark, output)).elements())
     assert read_back == [(number, *row) for number, row in enumerate(sorted(rows), start=1)]
     with open(Path(output) / MANIFEST_FILE, newline="", encoding="utf-8") as lines:
         assert [record["KEY"] for record in csv.DictReader(lines)] == [row[4] for row in sorted(rows)]
 
 
+# These files are corrupted on purpose, for the test.
+@pytest.mark.parametrize("text", [HEADER.lower() + RECORD * 200, HEADER + RECORD * 200 + "cut,off\n"], ids=["head", "end"])
+def test_a_large_file_that_is_no_whole_manifest_is_refused(spark, tmp_path, text):
+    (tmp_path / MANIFEST_FILE).write_text(text)
+    with pytest.raises(Exception, match="not part of this manifest"):
+        read_manifest(session_with(spark, SMALL_SPLITS), str(tmp_path)).collect()
+
+
+def test_changes_are_published_again_after_a_stop_and_no_more_once_the_baseline_has_advanced(spark, tmp_path, output):
+    folder, signals = write_tables(tmp_path, archive_listing=[*LISTING, upload("n", None, STUDENT, "2023-01-01")]), []
+    header = "DISTRICT,FILE_NAME,FILE_TYPE,LAST_MODIFIED,KEY\n"
+    records = "north,k.csv,student,2023-03-01 00:00:00,k\n,n.csv,student,2023-01-01 00:00:00,n\n"
+    with stopping_at_commit(2), pytest.raises(Stopped):
+        publish_changes(spark, folder, output, notify=signals.append)
+    assert text_in(f"{output}/manifest") == header + records
+    for expected in [([], header + records), (['"end process"'], header)]:
+        publish_changes(spark, folder, output, notify=signals.append)
+        assert (signals, text_in(f"{output}/manifest")) == expected
+
+
 def test_the_end_is_signalled_only_after_an_empty_manifest_has_replaced_the_last(spark, tables, output):
     signals = []
 
@@ -118,6 +155,24 @@ class TestCommandLine:
         main(["publish", tables, output, "--feed", "review", "--horizon-months", "0"])
         assert (text_in(output), capsys.readouterr().out) == (HEADER, '"end process"\n')
 
+    def test_publish_can_merge_numbered_districts(self, tmp_path, output):
+        numbered = [upload("k", "north2", STUDENT, "2023-03-01"), upload("old", "north07", STUDENT, "2023-02-01")]
+        folder = write_tables(tmp_path, review_listing=[*numbered, LISTING[1]])
+        main(["publish", folder, output, "--feed", "review", "--merge-districts"])
+        assert text_in(output) == HEADER + RECORD
+
+    def test_publish_takes_the_names_of_tables_and_columns(self, tmp_path, output):
+        folder = write_tables(tmp_path, archive_baseline=LISTING)
+        names = ["--table", "review_listing=archive_baseline", "--column", "listing.file_name=file_key"]
+        main(["publish", folder, output, "--feed", "review", *names])
+        assert text_in(output) == HEADER + RECORD.replace("k.csv", "k")
+
+    def test_folders_that_are_no_longer_needed_are_printed(self, spark, output, capsys):
+        for length in (1, 2):
+            Table(spark, output).replace(spark.range(length))
+        main(["unused_folders", output])
+        assert [Path(line).name[:3] for line in capsys.readouterr().out.splitlines()] == ["v0-"]
+
     def test_a_cycle_from_an_uploaded_file_to_the_end_status(self, empty_dir, tmp_path, output, capsys):
         store, state = tmp_path / "store", str(tmp_path / "state")
         for seconds, key in enumerate(["north/student/a.csv", "north/legacy_transcript/done"]):

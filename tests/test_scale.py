@@ -1,7 +1,7 @@
 """What keeps the jobs efficient on large tables: narrow scans, no pairing, and no overloaded task."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import pytest
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from filedocket.operators.keyed import lookup
 from filedocket.operators.running import number_rows
+from filedocket.plans.evidence.outcomes import file_dispositions
 from filedocket.plans.evidence.pairs import marker_confirmed_files, marker_interval_join
-from filedocket.plans.selection.changed import changed_files_strict
-from filedocket.plans.selection.pending import feed_manifest, pending_merged_districts
+from filedocket.plans.selection.changed import changed_files, changed_files_strict
+from filedocket.plans.selection.pending import feed_manifest, pending_files, pending_merged_districts
+from filedocket.rules import MARKER, STUDENT
 from filedocket.session import shared_folder
 from filedocket.sources import ParquetSource
-from tests.support import AT_SCALE, frame, rows_of, session_with
+from tests.support import AT_SCALE, frame, load, rows_of, session_with, upload, work_of, write_tables
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -49,6 +51,49 @@ def test_files_meet_markers_without_a_product_a_single_task_or_python(spark, sam
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+class CountingSource(ParquetSource):
+    """Counts the rows that tasks take from each table, in all the steps of a job together."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.rows_taken = defaultdict(lambda: spark.sparkContext.accumulator(0))
+
+    def open_table(self, name: str) -> DataFrame:
+        table, rows_taken = super().open_table(name), self.rows_taken[name]
+
+        def counting(batches):
+            for batch in batches:
+                rows_taken.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(counting, table.schema)
+
+    def scans_of(self, name: str) -> float:
+        return self.rows_taken[name].value / super().open_table(name).count()
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "most_scans"),
+    [
+        (marker_interval_join, "archive_listing", 3),
+        (marker_confirmed_files, "archive_listing", 3),
+        (file_dispositions, "archive_listing", 3),
+        (changed_files, "archive_listing", 1),
+        (changed_files, "archive_baseline", 1),
+    ],
+)
+def test_the_plans_for_large_tables_scan_them_only_a_few_times(spark, awkward_dir, job, table, most_scans):
+    source = CountingSource(session_with(spark, AT_SCALE), awkward_dir)
+    job(source.spark, source).toArrow()
+    assert 1 <= source.scans_of(table) <= most_scans
+
+
+def test_the_ledger_is_shuffled_once(spark, tmp_path):
+    listing = [upload("k", "north", STUDENT, "2023-01-01"), upload("m", "north", MARKER, "2023-01-02")]
+    folder = write_tables(tmp_path, import_listing=listing, import_grade_ledger=[load(str(key)) for key in range(5000)])
+    assert 5000 <= work_of(spark, lambda: pending_files(session_with(spark, AT_SCALE), folder))["shuffled"] < 5100
+
+
 def test_a_group_that_holds_every_row_is_numbered_by_many_tasks(many_tasks):
     rows = many_tasks.range(50_000).withColumn("sender", F.lit("hot"))
     numbered = number_rows(rows, ["sender"], [F.col("id")], "place", start=0)

@@ -10,15 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from filedocket import SchemaError
-from filedocket.plans.listings.intake import list_store, validate_listings
+from filedocket import SchemaError, read_table
+from filedocket.plans.listings.intake import validate_listings
+from filedocket.plans.listings.inventories import build_listing_from_store, list_store, list_store_inventory
 from filedocket.plans.selection.changed import changed_files
-from filedocket.plans.selection.pending import pending_files
-from filedocket.rules import MARKER, STUDENT
-from filedocket.schemas import LISTING
-from filedocket.sources import ParquetSource, WarehouseSource
+from filedocket.plans.selection.pending import all_pending_files, pending_files
+from filedocket.rules import FEEDS, MARKER, STUDENT
+from filedocket.schemas import EXPORT_HEADINGS, LISTING
+from filedocket.sources import Naming, ParquetSource, WarehouseSource, open_source
 from filedocket.streaming.selection import stream_confirmed_files
-from tests.support import arrow_table, assert_matches_statement, at, rows_of, upload, write_tables
+from tests.support import arrow_table, assert_matches_statement, at, column, frame, rows_of, session_with, upload, write_tables
 
 IMPORT_TABLES = ("import_listing", "import_student_ledger", "import_grade_ledger")
 ROW = upload("k", "north", STUDENT, "2023-01-01")
@@ -65,6 +66,41 @@ def test_tables_can_come_from_the_catalog(spark, awkward_dir):
     assert_matches_statement(pending_files(spark, "catalog:global_temp"), "pending_files", awkward_dir)
 
 
+def test_views_of_one_name_in_several_schemas_are_found_through_the_sessions_settings(spark, awkward_dir):
+    views = {"listing": "files", "student_ledger": "qa_students", "grade_ledger": "qa_grades"}
+    shouted = ", ".join(f"{name} AS {heading}" for name, heading in sorted(zip(LISTING.names, EXPORT_HEADINGS)))
+    for feed in FEEDS:
+        spark.sql(f"CREATE DATABASE {feed}_area")
+        for name, view in views.items():
+            columns = shouted if name == "listing" else "file_key AS key"
+            stored = f"parquet.`{awkward_dir}/{feed}_{name}.parquet`"
+            spark.sql(f"CREATE VIEW {feed}_area.{view} AS SELECT {columns} FROM {stored}")
+    tables = [f"{feed}_{name}={feed}_area.{view}" for feed in FEEDS for name, view in views.items()]
+    settings = {
+        "spark.filedocket.tables": ", ".join(tables),
+        "spark.filedocket.columns": "listing.file_key=KEY, listing.file_size=SIZE, ledger.file_key=key",
+    }
+    pending = all_pending_files(session_with(spark, settings), "catalog:")
+    assert_matches_statement(pending, "all_pending_files", awkward_dir)
+
+
+@pytest.mark.parametrize(
+    ("feed", "tables", "columns", "complaint"),
+    [
+        ("nope", [], [], "unknown feed"),
+        ("import", ["import_listing=absent"], [], "no table or view absent"),
+        ("import", ["import_listing=some_files"], ["listing.file_key=KEY"], "some_files: column KEY is missing"),
+        ("import", ["imports_listing=some_files"], [], "no job reads imports_listing"),
+        ("import", [], ["ledger.file_size=SIZE"], "no job reads ledger.file_size"),
+        ("import", ["import_listing"], [], "expected NAME=STORED_NAME"),
+    ],
+)
+def test_settings_that_lead_nowhere_are_refused(spark, feed, tables, columns, complaint):
+    frame(spark, [ROW], LISTING).createOrReplaceTempView("some_files")
+    with pytest.raises(ValueError, match=complaint):
+        all_pending_files(spark, open_source(spark, "catalog:", Naming.of_session(spark, tables, columns)), feeds=[feed])
+
+
 @pytest.fixture(scope="module")
 def warehouse_url(spark, awkward_dir) -> str:
     """The import feed as views in the embedded, in-memory Derby that comes with Spark."""
@@ -75,8 +111,8 @@ def warehouse_url(spark, awkward_dir) -> str:
         rows = ParquetSource(spark, awkward_dir).open_table(name)
         rows.write.jdbc(url, f"stored_{name}")
         columns = [
-            f'CAST("{column}" AS VARCHAR(1000)) AS {column}' if kind == "string" else f'"{column}" AS {column}'
-            for column, kind in rows.dtypes
+            f'CAST("{field}" AS VARCHAR(1000)) AS {field}' if kind == "string" else f'"{field}" AS {field}'
+            for field, kind in rows.dtypes
         ]
         connection.createStatement().execute(f"CREATE VIEW {name} AS SELECT {', '.join(columns)} FROM stored_{name}")
     connection.close()
@@ -88,7 +124,7 @@ def test_tables_can_come_from_a_warehouse(spark, warehouse_url, awkward_dir):
 
 
 def test_a_warehouse_view_is_fetched_whole_in_ranges_of_similar_size(spark, warehouse_url, awkward_dir):
-    source = WarehouseSource(spark, warehouse_url, connections=4, tables={"review_listing": "import_listing"})
+    source = WarehouseSource(spark, warehouse_url, Naming({"review_listing": "import_listing"}), connections=4)
     listing = source.listing("review")
     assert rows_of(listing) == rows_of(ParquetSource(spark, awkward_dir).listing("import"))
     sizes = [row["count"] for row in listing.groupBy(F.spark_partition_id()).count().collect()]
@@ -96,6 +132,43 @@ def test_a_warehouse_view_is_fetched_whole_in_ranges_of_similar_size(spark, ware
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+@pytest.mark.parametrize("hot_time", ["2023-02-01 08:00:00", None, "no such column"])
+def test_a_hot_day_undated_rows_and_a_table_without_times_are_split_too(spark, warehouse_url, hot_time):
+    dated = hot_time != "no such column"
+    rows = [upload("k" * (size % 11), "hub", STUDENT, hot_time if dated else None, size - 50) for size in range(300)]
+    rows += [upload(None, None, STUDENT, f"2023-0{1 + size % 3}-0{2 + size % 7}", None) for size in range(100)]
+    table = f"skewed_{uuid.uuid4().hex}"
+    stored = frame(spark, rows, LISTING).drop(*[] if dated else ["last_modified"])
+    stored.write.jdbc(warehouse_url, table)
+    fetched = WarehouseSource(spark, warehouse_url, connections=8).open_table(table)
+    assert rows_of(fetched) == rows_of(stored)
+    assert max(row["count"] for row in fetched.groupBy(F.spark_partition_id()).count().collect()) < 0.4 * len(rows)
+
+
+def test_an_inventory_lists_each_usable_key_with_its_last_write_and_quarantines_the_rest(spark, tmp_path, output):
+    old, new = at("2023-01-01"), at("2023-01-02")
+    writes = [("north/student//../_a", size, time) for size, time in [(9, old), (9, None), (None, new), (0, new)]]
+    others = ["", "north/a", "/north/student/a", "north//a", "north\\student\\a", "north/student/", "/", " / / "]
+    entries = [(number, *entry) for number, entry in enumerate([(key, None, None) for key in others] + writes)]
+    folder = write_tables(tmp_path, store_inventory=entries)
+    for _ in range(2):
+        assert rows_of(list_store_inventory(spark, folder, output=output)) == {
+            ("north", STUDENT, "_a", new, "north/student//../_a", 0): 1,
+            (" ", " ", " ", None, " / / ", None): 1,
+        }
+        assert column(read_table(spark, f"{output}/quarantine"), "entry_id") == [0, 1, 2, 3, 4]
+
+
+def test_every_reported_key_is_listed_once_with_its_true_time_and_size(spark, tmp_path):
+    last_write = upload("north/1/a", "north", MARKER, "2023-01-02 00:00:00.5", 2**40 + 1)
+    reported = [last_write, last_write, upload("north/1/a", "north", STUDENT, "2023-01-01"), upload(None, "x", MARKER, None)]
+    folder = write_tables(tmp_path, archive_listing=[*reported, (None, None, None, None, "south/2/b", None)])
+    assert rows_of(build_listing_from_store(spark, folder)) == {
+        last_write: 1,
+        ("south", None, "b", None, "south/2/b", None): 1,
+    }
+
+
 def test_a_store_is_listed_with_its_empty_hidden_and_oddly_named_objects(spark, tmp_path):
     time = at("2023-03-12 02:30:00.25")
     expected = [

@@ -1,52 +1,61 @@
 """Streams end with the batch result, however the rows are split and wherever they are stopped."""
 
-import json
 import os
 from collections import Counter
-from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from filedocket import Rules
-from filedocket.rules import DATASET_OF_TYPE, MARKER, STUDENT
+from filedocket import Rules, read_table
+from filedocket.rules import COURSE_GRADE, DATASET_OF_TYPE, MARKER, STUDENT
 from filedocket.session import RECOMMENDED_SETTINGS, shared_folder
+from filedocket.sinks.folder import Folder
 from filedocket.sinks.table import Table
 from filedocket.streaming.increments import Pace
-from filedocket.streaming.loading import stream_load_latency, stream_work_batches
-from filedocket.streaming.selection import stream_confirmed_files, stream_pending_files, stream_snapshot_changes
+from filedocket.streaming.loading import finish_work_batches, stream_load_latency, stream_work_batches
+from filedocket.streaming.selection import (
+    stream_changed_files,
+    stream_confirmed_files,
+    stream_pending_files,
+    stream_snapshot_changes,
+)
 from filedocket.streaming.senders import stream_marker_timeouts, stream_upload_sessions
 from filedocket.streaming.store import stream_listing_upsert, stream_upload_counts
 from tests.awkward import awkward_tables
 from tests.support import (
     AT_SCALE,
+    Stopped,
     assert_matches_statement,
     at,
     column,
     load,
+    messages_in,
     rows_of,
     run_sql,
     session_with,
     stopping_at_commit,
     upload,
+    work_of,
     write_tables,
 )
 
 TABLES = awkward_tables(seed=11)
 FIXED = ("archive_baseline", "review_student_ledger", "review_grade_ledger")
+FEW_TASKS = {"spark.sql.shuffle.partitions": "2"}
 
 
 @pytest.fixture
 def spark(spark) -> SparkSession:
     """A session with fewer partitions, each of which costs a state store in every increment."""
-    return session_with(spark, RECOMMENDED_SETTINGS | {"spark.sql.shuffle.partitions": "2"})
+    return session_with(spark, RECOMMENDED_SETTINGS | FEW_TASKS)
 
 
 def run_in_three_increments_with_a_stop(spark, job, folder: Path, output: str):
-    """Run on a third of the rows, then stop midway through the second third, and resume to the end."""
+    """Run on a third of the rows, then stop before and after the next commit, and resume to the end."""
 
     def deliver(third: int) -> None:
         arriving = {name: rows[third::3] for name, rows in TABLES.items() if name not in FIXED}
@@ -59,8 +68,9 @@ def run_in_three_increments_with_a_stop(spark, job, folder: Path, output: str):
     run()
     deliver(1)
     deliver(2)
-    with stopping_at_commit(0, just_after=True), pytest.raises(StreamingQueryException, match="Stopped"):
-        run()
+    for just_after in (False, True):
+        with stopping_at_commit(0, just_after=just_after), pytest.raises(StreamingQueryException, match="Stopped"):
+            run()
     return run()
 
 
@@ -74,6 +84,7 @@ def put(event_id: int, time: str, file_type: str) -> tuple:
         stream_pending_files,
         stream_confirmed_files,
         stream_snapshot_changes,
+        stream_changed_files,
         stream_load_latency,
         stream_marker_timeouts,
         stream_upload_sessions,
@@ -93,8 +104,8 @@ def test_each_upload_is_counted_once_and_each_late_one_set_aside_once(spark, tmp
 
 
 def test_each_unloaded_key_is_sent_once_in_batches_that_are_full_but_for_the_last(spark, tmp_path, output):
-    run_in_three_increments_with_a_stop(spark, partial(stream_work_batches, flush=False), tmp_path, output)
-    sent = stream_work_batches(spark, str(tmp_path), output=output).collect()
+    run_in_three_increments_with_a_stop(spark, stream_work_batches, tmp_path, output)
+    sent = finish_work_batches(spark, str(tmp_path), output=output).collect()
     loaded = {entry[0] for entry in TABLES["review_student_ledger"] + TABLES["review_grade_ledger"]}
     for file_type, dataset in DATASET_OF_TYPE.items():
         keys = {row[4] for row in TABLES["review_listing"] if row[1] == file_type} - loaded - {None}
@@ -103,15 +114,73 @@ def test_each_unloaded_key_is_sent_once_in_batches_that_are_full_but_for_the_las
         assert sizes == Counter(f"{dataset}_{place // 10}" for place in range(len(keys)))
 
 
-def test_an_unfilled_batch_waits_for_more_keys_and_a_sent_one_never_changes(spark, tmp_path, output):
-    def outbox_after(keys: str, flush: bool) -> dict[str, list[str]]:
+def test_an_unfilled_batch_waits_for_more_keys_and_a_loader_finds_each_sent_one_once(spark, tmp_path, output):
+    def outbox_after(job, keys: str, commits_before_batch: int) -> list[tuple[str, str]]:
         folder = write_tables(tmp_path, review_listing=[upload(key, "north", STUDENT, None) for key in keys])
-        stream_work_batches(spark, folder, flush=flush, rules=Rules(batch_size=2), output=output)
-        lines = [line for path in Path(output).glob("outbox/v*/*.json") for line in path.read_text().splitlines()]
-        return {message["batch_name"]: message["file_keys"] for message in map(json.loads, lines)}
-
-    assert outbox_after("xyz", flush=False) == {"students_0": ["x", "y"]}
-    assert outbox_after("abx", flush=True) == {"students_0": ["x", "y"], "students_1": ["z", "a"], "students_2": ["b"]}
+        for commits, just_after in ((commits_before_batch, False), (0, True)):
+            # A job that is killed has no chance to discard its drafts.
+            with stopping_at_commit(commits, just_after=just_after), patch.object(Folder, "discard"):
+                with pytest.raises((StreamingQueryException, Stopped)):
+                    job(spark, folder, rules=Rules(batch_size=2), output=output)
+        job(spark, folder, rules=Rules(batch_size=2), output=output)
+        return [(sent["batch_name"], "".join(sent["file_keys"])) for sent in messages_in(Path(output) / "outbox")]
+
+    expected = [("students_0", "xy"), ("students_1", "za"), ("students_2", "b")]
+    assert outbox_after(stream_work_batches, "xyz", 1) == expected[:1]
+    assert outbox_after(stream_work_batches, "abx", 0) == expected[:2]
+    assert outbox_after(finish_work_batches, "", 1) == expected
+
+
+@pytest.mark.parametrize("job", [stream_listing_upsert, stream_work_batches])
+def test_a_stream_whose_progress_is_lost_is_refused_after_a_single_increment(spark, awkward_dir, output, job):
+    job(spark, awkward_dir, output=output)
+    with patch("filedocket.streaming.increments._PROGRESS", "elsewhere"):
+        with pytest.raises(RuntimeError, match="progress is lost"):
+            job(spark, awkward_dir, output=output)
+
+
+def test_a_changed_ledger_counts_from_the_next_run_on(spark, tmp_path, output):
+    def sent_after(**arriving: list[tuple]) -> list[str]:
+        folder, session = write_tables(tmp_path / "my tables", **arriving), session_with(spark, AT_SCALE | FEW_TASKS)
+        return column(stream_work_batches(session, folder, rules=Rules(batch_size=1), output=output), "file_key")
+
+    listed = [upload(key, "north", STUDENT, None) for key in "abcd"]
+    assert sent_after(review_listing=listed[:2], review_grade_ledger=[load("a")]) == ["b"]
+    assert sent_after(review_listing=listed[2:], review_grade_ledger=[load("c")]) == ["b", "d"]
+
+
+def test_a_changed_file_is_chosen_replaced_and_withdrawn_as_rows_arrive(spark, tmp_path, output):
+    def selection_after(*rows: tuple) -> list[str]:
+        stream_changed_files(spark, write_tables(tmp_path, archive_listing=list(rows)), output=output)
+        return column(read_table(spark, f"{output}/selection"), "file_key")
+
+    grades = [upload("g1", "north", COURSE_GRADE, "2023-01-01"), upload("g2", "north", COURSE_GRADE, "2023-01-02")]
+    first = [*grades, upload("s", "north", STUDENT, "2023-05-01"), upload("m1", "north", MARKER, "2023-01-02")]
+    assert selection_after(*first) == ["g1", "s"]
+    assert selection_after(upload("m2", "north", MARKER, "2024-01-01"), upload("t", "north", STUDENT, None)) == ["g2"]
+
+
+def test_the_stored_sessions_say_whether_a_marker_closed_them(spark, tmp_path, output):
+    def sessions_after(*events: tuple) -> set[tuple]:
+        stream_upload_sessions(spark, write_tables(tmp_path, archive_events=list(events)), output=output)
+        return set(rows_of(read_table(spark, f"{output}/sessions").select("uploads", "closed_by_marker")))
+
+    apart = put(1, "2024-03-05 10:00", STUDENT), put(2, "2024-03-05 11:00", MARKER)
+    assert sessions_after(*apart) == {(1, False), (1, True)}
+    assert sessions_after(put(3, "2024-03-05 10:30", STUDENT)) == {(3, True)}
+
+
+@pytest.mark.parametrize("job", [stream_pending_files, stream_snapshot_changes, stream_upload_sessions])
+def test_an_increment_for_one_district_reads_a_small_share_of_what_is_stored(spark, tmp_path, output, job):
+    def rows_read(districts: range, day: str) -> int:
+        listing = [upload(f"k{number}", f"d{number}", STUDENT, day) for number in districts]
+        events = [(number, row[3], row[3], "put", *row[:3], *row[4:], None) for number, row in enumerate(listing)]
+        folder = write_tables(tmp_path, import_listing=listing, archive_listing=listing, archive_events=events)
+        return work_of(spark, lambda: job(spark, folder, output=output))["read"]
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    rows_read(range(50_000), "2024-03-05")
+    assert rows_read(range(1), "2024-03-06") < 2500
 
 
 def test_a_file_enters_the_manifest_with_its_marker_and_leaves_with_its_load(spark, tmp_path, output):

@@ -1,5 +1,6 @@
 """Stored tables change all at once, and remove only what they wrote themselves."""
 
+from collections import Counter
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from pyspark.sql.types import IntegerType, StringType
 from filedocket.schemas import schema_of
 from filedocket.sinks.folder import Folder
 from filedocket.sinks.table import KeyedTable, Table
-from tests.support import Stopped, column, frame, rows_of, stopping_at_commit
+from tests.support import Stopped, column, frame, rows_of, session_with, stopping_at_commit, work_of
 
 PAIRS = schema_of(name=StringType(), value=IntegerType())
 
@@ -40,17 +41,41 @@ def test_a_numbered_write_happens_once_and_the_version_before_stays_readable(spa
         table.append(spark.range(5, 6), version=1)
     assert column(table.read(), "id") == [0, 5]
     assert column(table.read(before=1), "id") == [0]
-    with pytest.raises(RuntimeError, match="progress lost"):
-        table.append(spark.range(1), version=0)
+    for out_of_step in (0, 3):
+        with pytest.raises(RuntimeError, match="progress lost"):
+            table.append(spark.range(1), version=out_of_step)
 
 
 def test_outdated_folders_are_removed_only_by_the_run_that_wrote_them(spark, output):
     Table(spark, output).replace(spark.range(1))
+    (Path(output) / "notes.txt").write_text("kept")
     later_run = Table(spark, output)
-    for _ in range(4):
-        later_run.replace(spark.range(1))
-    assert subfolders(output) == {"v0", "v3", "v4"}
+    for length in range(2, 6):
+        later_run.replace(spark.range(length))
+    assert subfolders(output) == {"v0", "v4"}
     assert [Path(path).name[:3] for path in later_run.unused_folders()] == ["v0-"]
+    assert (Path(output) / "notes.txt").read_text() == "kept"
+
+
+def test_a_run_that_stores_the_same_rows_again_adds_no_copy(spark, output):
+    rows = [("a", None), (None, 1), ("a", None)]
+    for order in (rows, rows[::-1], rows[1:] + rows[:1]):
+        Table(spark, output).replace(frame(spark, order, PAIRS))
+    assert subfolders(output) == {"v0"}
+    for changed in ([("a", None), (None, 1), (None, 1)], [("a", None), ("1", None), (None, 1)]):
+        assert rows_of(Table(spark, output).replace(frame(spark, changed, PAIRS)).read()) == Counter(changed)
+
+
+def test_a_redone_partition_gets_a_second_folder_only_if_it_changed_and_the_first_is_then_reported(spark, output):
+    def folders_after(rows: list[tuple], names: str) -> list[str]:
+        Table(spark, output).replace_partitions(frame(spark, rows, PAIRS), "name", names)
+        return sorted(f"{path.parent.name[:2]}/{path.name}" for path in Path(output).glob("v*/part=*"))
+
+    assert folders_after([("a", 1), ("b", 2)], "ab") == ["v0/part=a", "v0/part=b"]
+    assert folders_after([("a", 1)], "a") == ["v0/part=a", "v0/part=b"]
+    assert folders_after([("a", 1), ("b", 3)], "ab") == ["v0/part=a", "v0/part=b", "v2/part=b"]
+    (unused,) = map(Path, Table(spark, output).unused_folders())
+    assert (unused.parent.name[:2], unused.name) == ("v0", "part=b")
 
 
 def test_partitions_are_replaced_one_by_one(spark, output):
@@ -77,6 +102,27 @@ def test_a_keyed_table_follows_a_dictionary_through_changes_and_folds(spark, out
     assert subfolders(output) == {"v3", "v4", "v5"}
 
 
+def test_small_writes_are_merged_among_themselves_and_leave_a_large_layer_alone(spark, output):
+    table = KeyedTable(spark, output, PAIRS, ["name"], max_layers=3)
+    table.upsert(frame(spark, [(str(number), number) for number in range(20_000)], PAIRS))
+    (large,) = Table(spark, output).contents().folders
+    for number in range(6):
+        table.rewrite(frame(spark, [(str(number), number)], PAIRS), frame(spark, [], PAIRS))
+        folders = Table(spark, output).contents().folders
+        assert folders[0] == large and len(folders) <= 3
+    assert column(table.read(), "value") == list(range(6, 20_000))
+
+
+@pytest.mark.parametrize(("count", "most_read"), [(0, 0), (1, 1024), (30, 20_000), (2000, 300_000)])
+def test_a_few_keys_are_found_without_reading_the_rest(spark, output, count, most_read):
+    spark = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    table = KeyedTable(spark, output, PAIRS, ["name"])
+    table.upsert(spark.range(0, 100_000, 1, 1).selectExpr("string(nullif(id, 0)) AS name", "int(id) AS value"))
+    wanted, found = frame(spark, [(str(number) if number else None,) for number in range(count)], "name string"), []
+    assert work_of(spark, lambda: found.extend(column(table.read(among=wanted), "value")))["read"] <= most_read + count
+    assert found == list(range(count))
+
+
 def test_a_folder_neither_discards_nor_overwrites_what_it_found(spark, tmp_path):
     (tmp_path / "found").write_text("kept")
     folder = Folder(spark, str(tmp_path))
