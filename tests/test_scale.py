@@ -91,7 +91,8 @@ def test_the_plans_for_large_tables_scan_them_only_a_few_times(spark, awkward_di
 def test_the_ledger_is_shuffled_once(spark, tmp_path):
     listing = [upload("k", "north", STUDENT, "2023-01-01"), upload("m", "north", MARKER, "2023-01-02")]
     folder = write_tables(tmp_path, import_listing=listing, import_grade_ledger=[load(str(key)) for key in range(5000)])
-    assert 5000 <= work_of(spark, lambda: pending_files(session_with(spark, AT_SCALE), folder))["shuffled"] < 5100
+    # The only winner counts as a hot key, so some hundred salted copies of ledger keys come on top.
+    assert 5000 <= work_of(spark, lambda: pending_files(session_with(spark, AT_SCALE), folder))["shuffled"] < 6000
 
 
 def test_a_group_that_holds_every_row_is_numbered_by_many_tasks(many_tasks):
