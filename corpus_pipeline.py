@@ -20,7 +20,7 @@ from filedocket.llm.line_dedup import drop_repeated_lines
 from filedocket.llm.mixing import mix_sources
 from filedocket.llm.queries import toxicity_model, vocabulary
 from filedocket.llm.toxicity import drop_toxic
-from filedocket.session import build_session, materialize
+from filedocket.session import build_session, output_folder, scratch_scope
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +59,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+    """Apply all stages to the documents in ``sf_dir``, freeing each one's intermediate tables when it ends."""
     docs = read(spark, sf_dir)
     with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+        for name, stage in STAGES:
+            path = output_folder(spark, None, name)
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
 
 
