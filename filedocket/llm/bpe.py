@@ -6,16 +6,15 @@ from the last token before it. Each task puts its distinct new words into a trie
 states down it depth first. Nothing is shuffled, and the ids are those of the ``tokenizers`` library.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import lru_cache, partial
 from os.path import commonprefix
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +22,11 @@ from filedocket.llm.texts import Kernel, map_chunks, offsets_of, struct_of, whol
 from filedocket.llm.vocabulary import INCOMPLETE, Vocabulary
 
 # A task forgets the encodings that it has made once they take up about this much memory.
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 128 << 20
 
 ID_BYTES = 4
 _ENTRY_BYTES = 150
+_CACHED_PAIRS = 1 << 17
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool = False) -> DataFrame:
@@ -62,10 +62,10 @@ class _Node:
 
     prefix: bytes
     children: dict[int, "_Node"] = field(default_factory=dict)
-    word: str | None = None
+    is_word: bool = False
 
-    def insert(self, word: str) -> None:
-        node, spelling = self, word.encode()
+    def insert(self, spelling: bytes) -> None:
+        node = self
         while len(node.prefix) < len(spelling):
             branch = spelling[len(node.prefix)]
             child = node.children.get(branch) or _Node(spelling)
@@ -74,7 +74,7 @@ class _Node:
                 child = _Node(shared, {child.prefix[len(shared)]: child})
             node.children[branch] = child
             node = child
-        node.word = word
+        node.is_word = True
 
 
 class Encoder:
@@ -82,65 +82,60 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.word = regex.compile(vocabulary.word_pattern)
-        longest_first = sorted(vocabulary.special, key=len, reverse=True)
-        self.special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self.stay_apart = lru_cache(_CACHED_PAIRS)(vocabulary.stay_apart)
         self._forget()
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
+    def encode(self, texts: Sequence[str]) -> pa.Array:
         """The packed token ids of each text."""
         if self.known_bytes > CACHE_BYTES:
             self._forget()
-        split = [self._split(text) for text in texts]
-        trie = _Node(b"")
-        for word in set().union(*split).difference(self.known):
+        words, offsets = self.vocabulary.splitter.split(texts)
+        words = words.dictionary_encode()
+        distinct, trie = words.dictionary.to_numpy(zero_copy_only=False).tolist(), _Node(b"")
+        for word in set(distinct).difference(self.known):
             trie.insert(word)
         for word, ids in self._walk(trie):
             self.known[word] = pack(f"<{len(ids)}I", *ids)
             self.known_bytes += _ENTRY_BYTES + len(word) + ID_BYTES * len(ids)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        encodings = pa.array([self.known[word] for word in distinct], pa.binary())
+        return _join_runs(encodings.take(words.indices), offsets)
 
     def _forget(self) -> None:
-        self.known = {text: pack("<I", token) for text, token in self.vocabulary.special.items()}
+        self.known = {text.encode(): pack("<I", token) for text, token in self.vocabulary.special.items()}
         self.known_bytes = 0
 
-    def _split(self, text: str) -> list[str]:
-        words = []
-        for place, part in enumerate(self.special.split(text)):
-            words += [part] if place % 2 else self.word.findall(part)
-        return words
-
-    def _walk(self, trie: _Node) -> Iterator[tuple[str, list[int]]]:
+    def _walk(self, trie: _Node) -> Iterator[tuple[bytes, list[int]]]:
         """Encode all words of a trie. ``states[n]`` belongs to the first n bytes of the current path."""
         states = [(INCOMPLETE, 0)]
         pending = [(trie, 0)]
         while pending:
             node, parent_depth = pending.pop()
             del states[parent_depth + 1 :]
-            for _ in range(parent_depth, len(node.prefix)):
-                states.append(self._next_state(node.prefix, states))
+            self._extend(states, node.prefix)
             pending += [(child, len(node.prefix)) for child in node.children.values()]
-            if node.word is not None:
+            if node.is_word:
                 ids, end = [], len(node.prefix)
                 while end:
                     ids.append(states[end][0])
                     end -= len(self.vocabulary.spellings[ids[-1]])
-                yield node.word, ids[::-1]
-
-    def _next_state(self, path: bytes, states: list[tuple[int, int]]) -> tuple[int, int]:
-        """The last token of a prefix one byte longer, and how far back a still longer token could start."""
-        end, reach = len(states), 0
-        for start in range(end - 1 - states[-1][1], end):
-            token = self.vocabulary.starts.get(path[start:end])
-            if token is not None:
-                reach = reach or end - start
-                if token != INCOMPLETE and (not start or self.vocabulary.stay_apart(states[start][0], token)):
-                    return token, reach
-        raise ValueError(f"the vocabulary cannot spell {path[:end]!r}")
+                yield node.prefix, ids[::-1]
+
+    def _extend(self, states: list[tuple[int, int]], path: bytes) -> None:
+        """Add for each further byte of ``path`` the last token, and how far back a longer token could start."""
+        token_of, stay_apart, reach = self.vocabulary.starts.get, self.stay_apart, states[-1][1]
+        for end in range(len(states), len(path) + 1):
+            earliest, reach = end - 1 - reach, 0
+            for start in range(earliest, end):
+                token = token_of(path[start:end])
+                if token is not None:
+                    reach = reach or end - start
+                    if token != INCOMPLETE and (not start or stay_apart(states[start][0], token)):
+                        break
+            states.append((token, reach))
 
 
 def _encode_chunk(encoder: Encoder, decoder: Kernel | None, chunk: pa.Array) -> pa.Array:
-    token_ids = pa.array(encoder.encode(chunk.to_pylist()), pa.binary())
+    token_ids = encoder.encode(chunk.to_pylist())
     return struct_of(token_ids=token_ids, decoded=decoder(token_ids)) if decoder else struct_of(token_ids=token_ids)
 
 
@@ -151,5 +146,9 @@ def _decoder(vocabulary: Vocabulary) -> Kernel:
 def _decode_chunk(spellings: pa.Array, chunk: pa.Array) -> pa.Array:
     rows = [np.frombuffer(packed, "<u4") for packed in chunk.to_pylist()]
     pieces = spellings.take(np.minimum(np.concatenate(rows), len(spellings) - 1))
-    by_row = pa.ListArray.from_arrays(offsets_of([len(ids) for ids in rows]).astype(np.int32), pieces)
-    return pa.array([raw.decode(errors="replace") for raw in pc.binary_join(by_row, b"").to_pylist()], pa.string())
+    joined = _join_runs(pieces, offsets_of([len(ids) for ids in rows]))
+    return pa.array([raw.decode(errors="replace") for raw in joined.to_pylist()], pa.string())
+
+
+def _join_runs(pieces: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), pieces), b"")

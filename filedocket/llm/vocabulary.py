@@ -2,14 +2,11 @@
 
 import json
 import math
-import sys
-import unicodedata
 from dataclasses import dataclass, field
-from itertools import groupby
 
-import regex
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+
+from filedocket.llm.word_splitting import WordSplitter
 
 # Stands for a string that starts some token but is none itself.
 INCOMPLETE = -1
@@ -20,12 +17,12 @@ class Vocabulary:
     """The bytes of every token, and how the merges make them.
 
     ``starts`` maps every start of a token to that start's own id, or to ``INCOMPLETE``. ``special`` has
-    the tokens that are cut out of a text before ``word_pattern`` splits the rest.
+    the tokens that are cut out of a text whole and never merged.
     """
 
     spellings: list[bytes]
     special: dict[str, int]
-    word_pattern: str
+    splitter: WordSplitter
     starts: dict[bytes, int] = field(default_factory=dict)
     merge_ranks: dict[tuple[int, int], int] = field(default_factory=dict)
     made_by: dict[int, tuple[int, int, int]] = field(default_factory=dict)
@@ -81,7 +78,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     spellings = [b""] * (max(*ids.values(), *special.values()) + 1)
     for text, token in (ids | special).items():
         spellings[token] = text.encode() if text in special else bytes(map(byte_of.get, text))
-    vocabulary = Vocabulary(spellings, special, _word_pattern())
+    vocabulary = Vocabulary(spellings, special, WordSplitter(special))
     vocabulary.starts = {bytes([value]): ids[character] for character, value in byte_of.items()}
     made = set(byte_of)
     for rank, (left, right) in enumerate(model["merges"]):
@@ -97,21 +94,3 @@ def _byte_of_character() -> dict[str, int]:
     visible = [value for value in range(256) if chr(value).isprintable() and chr(value) != " "]
     others = sorted(set(range(256)) - set(visible))
     return {chr(value): value for value in visible} | {chr(256 + place): value for place, value in enumerate(others)}
-
-
-def _word_pattern() -> str:
-    """The standard pattern that splits a text into words, with the ``tokenizers`` library's idea of a letter.
-
-    The two libraries may follow different Unicode versions, so ``tokenizers`` is asked about each recent
-    letter or digit. To it, one that it does not know yet is a symbol, and stays with a ``!``.
-    """
-    splitter = ByteLevel(add_prefix_space=False)
-    unknown = [
-        ord(character)
-        for character in regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
-        if unicodedata.category(character) == "Cn" and len(splitter.pre_tokenize_str(f"!{character}")) == 1
-    ]
-    runs = [list(run) for _, run in groupby(enumerate(unknown), lambda entry: entry[1] - entry[0])]
-    without_unknown = "".join(f"--[{chr(run[0][1])}-{chr(run[-1][1])}]" for run in runs)
-    letter, digit = rf"[a-zA-Z[\p{{L}}{without_unknown}]]", rf"[0-9[\p{{N}}{without_unknown}]]"
-    return rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+"

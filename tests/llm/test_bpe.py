@@ -42,7 +42,7 @@ def vocabulary() -> Vocabulary:
 def assert_same_ids(library, vocabulary):
     def compare(texts: list[str]) -> None:
         expected = [packed(library.encode(text, add_special_tokens=False).ids) for text in texts]
-        assert Encoder(vocabulary).encode(texts) == expected
+        assert Encoder(vocabulary).encode(texts).to_pylist() == expected
 
     return compare
 
@@ -88,11 +88,17 @@ def test_cut_off_and_unknown_ids_decode_as_in_the_library(spark, vocabulary, lib
 
 
 def test_a_shared_prefix_is_computed_once(vocabulary):
-    encoder = Encoder(vocabulary)
-    with patch.object(encoder, "_next_state", wraps=encoder._next_state) as computed:
-        encoder.encode(["nationhood", "nationality", "nation", "nationhood"])
-        encoder.encode(["nationality"])
-    assert computed.call_count == len("nation") + len("hood") + len("ality")
+    edges = []
+
+    class Recording(Encoder):
+        def _extend(self, states: list, path: bytes) -> None:
+            edges.append(path[len(states) - 1 :])
+            super()._extend(states, path)
+
+    encoder = Recording(vocabulary)
+    encoder.encode(["nationhood", "nationality", "nation", "nationhood"])
+    encoder.encode(["nationality"])
+    assert sorted(filter(None, edges)) == [b"ality", b"hood", b"nation"]
 
 
 def test_a_full_cache_is_emptied_without_changing_any_id(vocabulary):
@@ -100,7 +106,7 @@ def test_a_full_cache_is_emptied_without_changing_any_id(vocabulary):
     first = encoder.encode(["one two<|endoftext|>", "three"])
     with patch.object(bpe, "CACHE_BYTES", 0):
         assert encoder.encode(["one two<|endoftext|>"]) == first[:1]
-    assert "three" not in encoder.known
+    assert b"one" in encoder.known and b"three" not in encoder.known
 
 
 def test_another_kind_of_tokenizer_is_refused():
