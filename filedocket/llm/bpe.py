@@ -35,13 +35,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool =
     No token is added and nothing is cut off, but a special token that a text spells out becomes its
     id. With ``decode``, the ids are turned back into a ``decoded`` text in the same pass, to prove that
     nothing is lost. A null or empty text has no tokens. Each row is encoded from its whole text alone,
-    also where ids are null or repeated.
+    also where ids are null or repeated. No rows give no rows, and further columns are ignored.
     """
 
     def make_kernel() -> Kernel:
         return partial(_encode_chunk, Encoder(vocabulary), _decoder(vocabulary) if decode else None)
 
-    encoded = map_chunks(whole_text(), make_kernel, "token_ids binary, decoded string" if decode else "token_ids binary")
+    fields = "token_ids binary, decoded string" if decode else "token_ids binary"
+    encoded = map_chunks(whole_text(), make_kernel, fields)
     n_tokens = (F.length("encoded.token_ids") / ID_BYTES).cast("long").alias("n_tokens")
     return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", n_tokens, "encoded.*")
 

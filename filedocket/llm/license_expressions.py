@@ -1,4 +1,4 @@
-"""Read licence expressions such as ``MIT OR (GPL-2.0+ WITH Classpath-exception-2.0)`` and say how much they restrict."""
+"""Read licence expressions such as ``MIT OR (GPL-2.0+ WITH Classpath-exception-2.0)`` and rate their terms."""
 
 import re
 from collections.abc import Iterable, Iterator

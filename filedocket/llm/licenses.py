@@ -72,7 +72,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     other two columns, a notice within a longer one does not count. ``restriction`` is that of the
     strictest notice or expression, from 0 (none found, as in a null or empty text) to 1. The formula
     "all rights reserved" restricts only where no licence is granted beside it. Each row is judged by
-    its whole text alone, also where ids are null or repeated.
+    its whole text alone, also where ids are null or repeated. No rows give no rows, and further columns
+    are ignored.
     """
     scanned = map_chunks(whole_text(), lambda: _Scanner(notices), from_arrow_type(_RESULT).simpleString())
     return docs.select("doc_id", scanned.alias("scanned")).select("doc_id", "scanned.*")

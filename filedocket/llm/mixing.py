@@ -70,7 +70,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     ``taken``, its ``source``, its ``copies``, and the ``inclusion`` probability of the last copy. A null
     source is a source like any other. A text without words, null included, is never taken. Rows with
     the same id, source and text tie in rank and are taken together. The result depends on the rows and
-    the seed alone, not on their order or partitioning.
+    the seed alone, not on their order or partitioning. A text of any length is taken whole or not at
+    all. No rows give no rows, and further columns are ignored.
     """
     sized = materialize(docs.select("doc_id", *_measures(recipe)))
     allotted = _allot(sized, _source_plans(sized, recipe), recipe)

@@ -84,7 +84,7 @@ def score_quality(docs: DataFrame, model: Forest, *, threshold: float = 0.5) ->
     words in any five-word window that occurs twice. A document fails the base rules with under ten
     words, as a null or empty text does, or with over a fifth of them repeated. Any other is kept if it
     scores ``threshold`` or more. Each row is judged by its whole text alone, also where ids are null or
-    repeated.
+    repeated. No rows give no rows, and further columns are ignored.
     """
     judged = docs.select("doc_id", _judgement(model).alias("judged"))
     return judged.select(

@@ -50,7 +50,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
       reply starts a new one, which is named after that reply's ``message_no``.
 
     A null text counts as empty, and rows that are then equal in the four columns are one message. A null
-    ``conv_id`` is a conversation like any other. Other columns are ignored.
+    ``conv_id`` is a conversation like any other. Texts of any length are read whole. No rows give no rows,
+    and further columns are ignored.
     """
     parsed = materialize(_parse_all(messages))
     order = ascending("turn", "role", "text_hash")
@@ -72,7 +73,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     )
 
 
-def build_dialogues(linked: DataFrame, *, template: str = CHAT_TEMPLATE, part_messages: int = PART_MESSAGES) -> DataFrame:
+def build_dialogues(
+    linked: DataFrame, *, template: str = CHAT_TEMPLATE, part_messages: int = PART_MESSAGES
+) -> DataFrame:
     """Format what :func:`link_quotations` returns as chats in which each message answers the one before.
 
     One row per ``conv_id``, ``dialogue`` and ``part``, with ``n_messages``, how many of them were
@@ -174,9 +177,8 @@ def _quotes(numbered: DataFrame) -> DataFrame:
 
 def _chains(linked: DataFrame) -> DataFrame:
     """The ``dialogue`` and ``position`` of each message that is the first reply to another."""
-    first_replies = (
-        linked.where(F.isnotnull("reply_to")).groupBy("conv_id", "reply_to").agg(F.min("message_no").alias("message_no"))
-    )
+    replies = linked.where(F.isnotnull("reply_to"))
+    first_replies = replies.groupBy("conv_id", "reply_to").agg(F.min("message_no").alias("message_no"))
     parent = F.struct("conv_id", F.col("reply_to").alias("message_no"))
     chains = find_roots(first_replies.select(F.struct(*_MESSAGE).alias("node"), parent.alias("parent")))
     return chains.select("node.*", F.col("root.message_no").alias("dialogue"), F.col("hops").alias("position"))

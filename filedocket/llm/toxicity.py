@@ -84,7 +84,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float =
     on. ``offending`` has the ``start``, exclusive ``end`` (in code points) and ``score`` of each sentence
     that is more likely toxic than not. A null or empty text gets the lowest score there is, as does any
     text without a telling word, however long. Each row is judged by its whole text alone, also
-    where ids are null or repeated.
+    where ids are null or repeated. No rows give no rows, and further columns are ignored.
     """
     judged = docs.select("doc_id", _judgement(model).alias("judged"))
     predicted = (F.col("judged.score") >= threshold).cast("int").alias("predicted")

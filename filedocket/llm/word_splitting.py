@@ -30,7 +30,7 @@ class WordSplitter:
     def split(self, texts: Sequence[str]) -> tuple[pa.Array, np.ndarray]:
         """The UTF-8 of all the texts' words, and the offsets at which each text's words start and end."""
         joined, bounds = "".join(texts), offsets_of([len(text) for text in texts])
-        special = [origin + found.span() for origin, text in zip(bounds, texts) for found in self.special.finditer(text)]
+        special = [start + found.span() for start, text in zip(bounds, texts) for found in self.special.finditer(text)]
         # The padding lets the rules look ahead from the last character.
         codes = np.frombuffer(f"{joined}\0\0\0".encode("utf-32-le"), "<u4")
         forced = np.zeros(len(codes), bool)

@@ -49,7 +49,7 @@ def test_without_labels_only_the_base_rules_decide_on_awkward_rows(spark):
 
     docs = with_clashes(documents(spark, rows))
     model = fit_quality_model(docs, frame(spark, [], LABELS))
-    expected = [(doc_id, *counts_of(text), (failed := fails_base_rules(text)), not failed, 0.5) for doc_id, text in rows]
+    expected = [(doc_id, *counts_of(text), (fails := fails_base_rules(text)), not fails, 0.5) for doc_id, text in rows]
     assert rows_of(score_quality(docs, model)) == Counter(expected)
     assert texts_of(drop_low_quality(docs, model)) == Counter(row for row in rows if not fails_base_rules(row[1]))
 

@@ -9,7 +9,17 @@ import pytest
 
 from filedocket.llm.queries import toxicity_scores
 from filedocket.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity_model, score_toxicity
-from tests.llm.corpus import AWKWARD, LABELS, LONG_TEXT, documents, prose, sample_column, texts_of, with_clashes, write_corpus
+from tests.llm.corpus import (
+    AWKWARD,
+    LABELS,
+    LONG_TEXT,
+    documents,
+    prose,
+    sample_column,
+    texts_of,
+    with_clashes,
+    write_corpus,
+)
 from tests.support import frame, rows_of
 
 # These insults are made up for the test.
@@ -36,7 +46,8 @@ def model(spark) -> ToxicityModel:
 
 def test_offending_sentences_are_located_in_code_points(spark, model):
     text = "📄 İs fine. You “WÖRMLING” you!\nAlso fine。Such grubniks"
-    found = score_toxicity(documents(spark, [(1, "née"), (2, text)]).coalesce(1), model).where("predicted = 1").collect()
+    docs = documents(spark, [(1, "née"), (2, text)]).coalesce(1)
+    found = score_toxicity(docs, model).where("predicted = 1").collect()
     assert [row.doc_id for row in found] == [2]
     assert [text[span.start : span.end] for span in found[0].offending] == ["You “WÖRMLING” you", "Such grubniks"]
     assert found[0].score == pytest.approx(1 - np.prod([1 - span.score for span in found[0].offending]), abs=0.01)
