@@ -13,7 +13,8 @@ from filedocket.sources.object_store import list_objects, listing_of_objects, re
 
 def current_objects(entries: DataFrame) -> DataFrame:
     """Keep each key's last write: its newest entry, and of those the largest. Unknown values come last."""
-    last_write = [F.isnull("last_modified"), latest_first("last_modified"), F.isnull("file_size"), largest_first("file_size")]
+    newest = [F.isnull("last_modified"), latest_first("last_modified")]
+    last_write = [*newest, F.isnull("file_size"), largest_first("file_size")]
     others = [name for name in entries.columns if name not in ("file_key", "last_modified", "file_size")]
     return first_per_group(entries.where(F.isnotnull("file_key")), ["file_key"], [*last_write, *ascending(*others)])
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from filedocket.rules import FEEDS
+from filedocket.rules import FEEDS, LEDGER_OF_TYPE
 
 
 class SchemaError(ValueError):
@@ -62,9 +62,10 @@ INVENTORY = schema_of(
     last_modified=TimestampNTZType(),
 )
 
-_FEED_TABLES = {"listing": LISTING, "baseline": LISTING, "events": EVENTS, "student_ledger": LEDGER, "grade_ledger": LEDGER}
 INPUT_TABLES = {
-    **{f"{feed}_{name}": schema for feed in FEEDS for name, schema in _FEED_TABLES.items()},
+    **{f"{feed}_{name}": LISTING for feed in FEEDS for name in ("listing", "baseline")},
+    **{f"{feed}_{name}_ledger": LEDGER for feed in FEEDS for name in LEDGER_OF_TYPE.values()},
+    **{f"{feed}_events": EVENTS for feed in FEEDS},
     "listing_export": EXPORT_LINES,
     "store_inventory": INVENTORY,
 }

@@ -48,7 +48,9 @@ class WarehouseSource(Source):
         super().__init__(spark, naming)
         settings = spark.conf.getAll
         configured = {
-            name.removeprefix(OPTION_PREFIX): value for name, value in settings.items() if name.startswith(OPTION_PREFIX)
+            name.removeprefix(OPTION_PREFIX): value
+            for name, value in settings.items()
+            if name.startswith(OPTION_PREFIX)
         }
         self._url = url
         self._connections = int(settings.get(CONNECTIONS_SETTING, 8)) if connections is None else connections
@@ -66,7 +68,8 @@ class WarehouseSource(Source):
             ranges = {"1 = 1": self._connections}
         else:
             ranges = day_ranges(time, self._rows_per_day(table, time), self._connections)
-        row_hash = (self._row_hash or _portable_hash(schema)).replace("{columns}", ", ".join(map(_quoted, schema.names)))
+        columns = ", ".join(map(_quoted, schema.names))
+        row_hash = (self._row_hash or _portable_hash(schema)).replace("{columns}", columns)
         conditions = [
             f"({within}) AND {{fn ABS({{fn MOD(COALESCE({row_hash}, 0), {ways})}})}} = {way}" if ways > 1 else within
             for within, ways in ranges.items()

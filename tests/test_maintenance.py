@@ -27,7 +27,7 @@ from tests.support import (
 
 
 @pytest.mark.parametrize(
-    ("job", "commits_before_stop"),
+    ("job", "commits"),
     [
         (snapshot_listing, 1),
         (apply_store_events, 0),
@@ -38,8 +38,8 @@ from tests.support import (
     ],
 )
 @pytest.mark.parametrize("just_after", [False, True])
-def test_a_rerun_after_a_stop_gives_what_one_run_gives(spark, awkward_dir, output, job, commits_before_stop, just_after):
-    with stopping_at_commit(commits_before_stop, just_after=just_after), pytest.raises(Stopped):
+def test_a_rerun_after_a_stop_gives_what_one_run_gives(spark, awkward_dir, output, job, commits, just_after):
+    with stopping_at_commit(commits, just_after=just_after), pytest.raises(Stopped):
         job(spark, awkward_dir, output=output)
     assert_matches_statement(job(spark, awkward_dir, output=output), job.__name__, awkward_dir)
 
@@ -52,13 +52,13 @@ def test_repeated_runs_on_one_listing_leave_one_copy_of_it(spark, awkward_dir, o
 
 
 @pytest.mark.parametrize("merge_districts", [False, True])
-def test_empty_and_missing_keys_are_recorded_from_a_manifest_as_they_are_listed(spark, tmp_path, output, merge_districts):
+def test_a_manifests_empty_and_missing_keys_are_recorded_as_listed(spark, tmp_path, output, merge_districts):
     files = [upload("", "north2", STUDENT, "2023-01-01"), upload(None, "north2", COURSE_GRADE, "2023-01-01")]
     folder = write_tables(tmp_path, archive_listing=[*files, upload("m", "north2", MARKER, "2023-01-02")])
-    source = OverlaySource(ParquetSource(spark, folder), f"{output}/ledgers")
-    publish = partial(publish_feed, spark, source, f"{output}/manifest", feed="archive", merge_districts=merge_districts)
+    source, manifest = OverlaySource(ParquetSource(spark, folder), f"{output}/ledgers"), f"{output}/manifest"
+    publish = partial(publish_feed, spark, source, manifest, feed="archive", merge_districts=merge_districts)
     assert publish().file_count == 2
-    recorded = record_loaded_keys(spark, folder, manifest=f"{output}/manifest", output=f"{output}/ledgers")
+    recorded = record_loaded_keys(spark, folder, manifest=manifest, output=f"{output}/ledgers")
     assert set(rows_of(recorded)) == {("student", "", 1, True), ("grade", None, 1, True)}
     assert publish().status == "end process"
 

@@ -81,9 +81,9 @@ def test_any_text_survives_in_order_when_the_file_is_joined_from_many_parts(spar
 
 
 # These files are corrupted on purpose, for the test.
-@pytest.mark.parametrize("text", [HEADER.lower() + RECORD * 200, HEADER + RECORD * 200 + "cut,off\n"], ids=["head", "end"])
-def test_a_large_file_that_is_no_whole_manifest_is_refused(spark, tmp_path, text):
-    (tmp_path / MANIFEST_FILE).write_text(text)
+@pytest.mark.parametrize(("first", "last"), [(HEADER.lower(), RECORD), (HEADER, "cut,off\n")])
+def test_a_large_file_that_is_no_whole_manifest_is_refused(spark, tmp_path, first, last):
+    (tmp_path / MANIFEST_FILE).write_text(first + RECORD * 200 + last)
     with pytest.raises(Exception, match="not part of this manifest"):
         read_manifest(session_with(spark, SMALL_SPLITS), str(tmp_path)).collect()
 

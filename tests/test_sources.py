@@ -19,7 +19,17 @@ from filedocket.rules import FEEDS, MARKER, STUDENT
 from filedocket.schemas import EXPORT_HEADINGS, LISTING
 from filedocket.sources import Naming, ParquetSource, WarehouseSource, open_source
 from filedocket.streaming.selection import stream_confirmed_files
-from tests.support import arrow_table, assert_matches_statement, at, column, frame, rows_of, session_with, upload, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_statement,
+    at,
+    column,
+    frame,
+    rows_of,
+    session_with,
+    upload,
+    write_tables,
+)
 
 IMPORT_TABLES = ("import_listing", "import_student_ledger", "import_grade_ledger")
 ROW = upload("k", "north", STUDENT, "2023-01-01")
@@ -98,7 +108,8 @@ def test_views_of_one_name_in_several_schemas_are_found_through_the_sessions_set
 def test_settings_that_lead_nowhere_are_refused(spark, feed, tables, columns, complaint):
     frame(spark, [ROW], LISTING).createOrReplaceTempView("some_files")
     with pytest.raises(ValueError, match=complaint):
-        all_pending_files(spark, open_source(spark, "catalog:", Naming.of_session(spark, tables, columns)), feeds=[feed])
+        source = open_source(spark, "catalog:", Naming.of_session(spark, tables, columns))
+        all_pending_files(spark, source, feeds=[feed])
 
 
 @pytest.fixture(scope="module")
@@ -161,7 +172,8 @@ def test_an_inventory_lists_each_usable_key_with_its_last_write_and_quarantines_
 
 def test_every_reported_key_is_listed_once_with_its_true_time_and_size(spark, tmp_path):
     last_write = upload("north/1/a", "north", MARKER, "2023-01-02 00:00:00.5", 2**40 + 1)
-    reported = [last_write, last_write, upload("north/1/a", "north", STUDENT, "2023-01-01"), upload(None, "x", MARKER, None)]
+    overwritten, keyless = upload("north/1/a", "north", STUDENT, "2023-01-01"), upload(None, "north", MARKER, None)
+    reported = [last_write, last_write, overwritten, keyless]
     folder = write_tables(tmp_path, archive_listing=[*reported, (None, None, None, None, "south/2/b", None)])
     assert rows_of(build_listing_from_store(spark, folder)) == {
         last_write: 1,

@@ -151,12 +151,12 @@ def test_the_two_selections_are_compared_per_district(check):
 
 
 def test_batches_are_cut_by_district_and_key_with_nulls_last(check):
-    listing = [student("a", JAN, district=None), student(None, JAN), student("", None), student("", None), grades("g", JAN)]
+    listing = [student("a", JAN, district=None), student(None, JAN), *[student("", None)] * 2, grades("g", JAN)]
     tables, rules = {"archive_listing": listing, "import_listing": listing}, Rules(batch_size=2)
     expected = [("students_0", 0, ""), ("students_0", 1, None), ("students_1", 2, "a"), ("course_grades_0", 0, "g")]
     check(assign_batches, tables, "batch_name list_pos file_key", expected, rules=rules)
-    expected = [("students_0", 0, ""), ("students_0", 1, ""), ("students_1", 0, None), ("students_1", 1, "a"), expected[3]]
-    check(read_batch_messages, tables, "batch_name slot file_key", expected, rules=rules)
+    repeated = [("students_0", 0, ""), ("students_0", 1, ""), ("students_1", 0, None), ("students_1", 1, "a")]
+    check(read_batch_messages, tables, "batch_name slot file_key", [*repeated, expected[3]], rules=rules)
 
 
 def test_batch_counts_round_up_and_cover_empty_lists(check):
@@ -201,12 +201,14 @@ def test_a_student_change_pairs_with_its_whole_district_and_a_grade_change_with_
     tables = {"archive_listing": [*north, anonymous, old], "archive_baseline": [old]}
     expected = [("g1", 1), ("g2", 2), ("m", 3), ("g3", 4), ("s", 5), ("anonymous", 1)]
     check(ranks.rank_oldest_first, tables, "file_key rank_row", expected)
-    expected = [("g1", 3, 3, "valid"), ("g2", 1, None, "invalid"), ("s", 5, 3, "valid"), ("anonymous", 0, None, "valid")]
+    expected = [("g1", 3, 3, "valid"), ("g2", 1, None, "invalid"), ("s", 5, 3, "valid")]
+    expected.append(("anonymous", 0, None, "valid"))
     check(pairs.change_marker_partners, tables, "file_key partners max_marker_rank is_transcript", expected)
 
 
 def test_undated_and_unsized_files_rank_first_and_ties_are_all_latest(check):
-    listing = [student("old", JAN, 99), student(None, FEB), student("b", FEB), student("c", FEB, None), student("d", None)]
+    listing = [student("old", JAN, 99), student(None, FEB), student("b", FEB)]
+    listing += [student("c", FEB, None), student("d", None)]
     newest = at(FEB)
     expected = [("d", 1, None, False), ("c", 2, newest, True), ("b", 3, newest, True), (None, 4, newest, True)]
     expected.append(("old", 5, newest, False))
@@ -215,11 +217,13 @@ def test_undated_and_unsized_files_rank_first_and_ties_are_all_latest(check):
 
 def test_keys_are_added_modified_or_deleted(check):
     both = [student("same", None, None), student("grown", JAN)]
+    new = [student("resized", JAN, None), student("grown", FEB), grades("", JAN), grades(None, JAN)]
     tables = {
         "archive_baseline": [*both, student("resized", JAN), marker("gone", JAN), marker("gone", JAN)],
-        "archive_listing": [*both, student("resized", JAN, None), student("grown", FEB), grades("", JAN), grades(None, JAN)],
+        "archive_listing": both + new,
     }
-    expected = [("resized", "modified", 1, 1), ("grown", "modified", 1, 0), ("gone", "deleted", 0, 1), ("", "added", 1, 0)]
+    expected = [("resized", "modified", 1, 1), ("grown", "modified", 1, 0)]
+    expected += [("gone", "deleted", 0, 1), ("", "added", 1, 0)]
     check(snapshot_change_kinds, tables, "file_key change_kind rows_gained rows_lost", expected)
 
 
@@ -227,7 +231,8 @@ def test_a_ledger_entry_may_have_several_findings_or_none(check):
     sound = [load("sound", JAN, passed=False), load("sound", JAN), load("sound", None), load(None, passed=False)]
     ledger = [*sound, load("grades", passed=None), load("Sound", JAN, passed=False), load("Sound", FEB, passed=None)]
     listing = [student("sound", JAN), grades("sound", JAN), grades("grades", JAN)]
-    expected = [("grades", "wrong_ledger", 1), *[("Sound", finding, 2) for finding in ("unlisted", "reloaded", "never_passed")]]
+    expected = [("grades", "wrong_ledger", 1)]
+    expected += [("Sound", finding, 2) for finding in ("unlisted", "reloaded", "never_passed")]
     tables = {"review_listing": listing, "review_student_ledger": ledger}
     check(audits.ledger_audit, tables, "file_key finding entries", expected)
 
@@ -254,8 +259,8 @@ def test_only_a_later_file_that_passed_supersedes(check):
 
 
 def test_a_file_at_its_markers_instant_still_waits_and_expires_after_six_boundaries(check):
-    north = [student("done", JAN), marker("m", END_OF_JAN), student("a", END_OF_JAN), grades("b", FEB), grades("c", None)]
-    others = [student("d", AUG, district="south"), student("e", JAN, district="admin_a")]
+    north = [student("done", JAN), marker("m", END_OF_JAN), student("a", END_OF_JAN), grades("b", FEB)]
+    others = [grades("c", None), student("d", AUG, district="south"), student("e", JAN, district="admin_a")]
     expected = [("north", 2, at(END_OF_JAN), 1), ("south", 1, None, 0)]
     columns = "district waiting_files last_marker_at expired_files"
     check(submissions.awaiting_marker, {"review_listing": north + others}, columns, expected)
@@ -266,14 +271,16 @@ def test_a_file_belongs_to_its_first_marker_unless_the_gap_is_too_long(check):
     files = [student("expired", JAN), student("sized", FEB), student("unsized", FEB, None), grades(None, END_OF_JUL)]
     listing = [*markers, *files, grades("next", AUG)]
     tables = {"archive_listing": listing}
-    expected = [(at(JAN), 0, None, "empty"), (at(AUG), 2, "unsized", "complete"), (at("2024-02-29"), 0, None, "grade_only")]
+    expected = [(at(JAN), 0, None, "empty"), (at(AUG), 2, "unsized", "complete")]
+    expected.append((at("2024-02-29"), 0, None, "grade_only"))
     check(submissions.submission_sets, tables, "marker_at student_files student_key completeness", expected)
     check(submissions.submission_gaps, tables, "gap_start gap_months gap_files expired_files", [(at(JAN), 7, 4, 1)])
 
 
 def test_a_draft_shares_its_instant_with_a_larger_or_unsized_file(check):
     listing = [student("a", JAN, 2), student("b", JAN, 8), student("c", FEB, 99), student("d", FEB, None)]
-    listing += [grades(None, JAN, 0), grades("e", JAN, 0), *[grades("twice", FEB)] * 2, grades("f", None), grades("g", None)]
+    listing += [grades(None, JAN, 0), grades("e", JAN, 0), *[grades("twice", FEB)] * 2]
+    listing += [grades("f", None), grades("g", None)]
     expected = [("a", "b", 0.25), ("c", "d", None), (None, "e", None)]
     check(unfinished.draft_uploads, {"archive_listing": listing}, "file_key final_key size_ratio", expected)
 
