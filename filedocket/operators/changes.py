@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filedocket.functions.files import has_type, is_data_file, is_relevant
@@ -23,13 +23,21 @@ def compare_rows(new: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
-def hold_same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Whether two stored tables are equal but for row order, judged without a shuffle by a sum of 128-bit hashes."""
-    if one.dtypes != other.dtypes or one.count() != other.count():
-        return False
-    values = [part for name in one.columns for part in (F.isnull(name), F.col(name).cast("string"))]
-    sums = [F.sum(F.xxhash64(F.lit(half), *values).cast("decimal(38, 0)")) for half in range(2)]
-    return one.agg(*sums).first() == other.agg(*sums).first()
+def unchanged_groups(one: DataFrame, other: DataFrame, group: Column) -> set:
+    """The values of ``group``, which must be few, for which two stored tables have the same rows in any order.
+
+    Rows are compared by a sum of their 128-bit hashes, and only if their number is the same.
+    """
+
+    def agreeing(*measures: Column) -> set:
+        ours, theirs = (set(rows.groupBy(group).agg(*measures).collect()) for rows in (one, other))
+        return {value for value, *_ in ours & theirs}
+
+    if one.dtypes != other.dtypes or not agreeing(F.count("*")):
+        return set()
+    # JSON tells nulls and the elements of arrays apart, and plain text keeps microseconds.
+    spellings = F.to_json(F.struct("*")), F.struct("*").cast("string")
+    return agreeing(*[F.sum(F.xxhash64(F.lit(half), *spellings).cast("decimal(28, 0)")) for half in range(2)])
 
 
 def changed_rows(listing: DataFrame, baseline: DataFrame) -> DataFrame:

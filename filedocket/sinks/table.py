@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filedocket.functions.ordering import largest_first
-from filedocket.operators.changes import compare_rows, hold_same_rows
+from filedocket.operators.changes import compare_rows, unchanged_groups
 from filedocket.operators.keyed import first_per_group, matching
 from filedocket.operators.sizing import is_small, measured
 from filedocket.schemas import literal_rows
@@ -98,7 +98,7 @@ class Table:
         """Make ``rows`` the whole table."""
         if self._is_due(version):
             new, old = self._store(rows, notes), self.contents()
-            if version is None and self._repeats(new, old):
+            if version is None and self._repeated(new, old, F.lit("all")):
                 new = replace(new, folders=old.folders)
             self._commit(new, keep_previous=version is not None)
         return self
@@ -142,12 +142,13 @@ class Table:
         if strays := set(written) - replaced:
             self._folder.discard(name)
             raise ValueError(f"rows lie outside the partitions to replace: {sorted(strays)}")
-        old, new = self.contents(), Contents([], rows.schema.jsonValue(), self._format)
+        old = self.contents()
+        new = Contents([f"{name}/{part}" for part in written], rows.schema.jsonValue(), self._format)
         stored = {folder.split("/")[-1]: folder for folder in old.folders}
         folders = [folder for part, folder in stored.items() if part not in replaced]
-        for part in written:
-            fresh, earlier = [f"{name}/{part}"], [stored[part]] if part in stored else []
-            folders += earlier if self._repeats(replace(new, folders=fresh), replace(old, folders=earlier)) else fresh
+        earlier = replace(old, folders=[stored[part] for part in written if part in stored])
+        repeated = {f"{_PARTITION}={value}" for value in self._repeated(new, earlier, F.col(column))}
+        folders += [stored[part] if part in repeated else f"{name}/{part}" for part in written]
         self._commit(replace(new, folders=folders), keep_previous=False)
         return self
 
@@ -176,9 +177,11 @@ class Table:
         paths = [self._folder.path_of(name) for name in contents.folders]
         return self._spark.read.load(paths, contents.file_format, schema, mode="FAILFAST")
 
-    def _repeats(self, new: Contents, old: Contents) -> bool:
-        """Whether an earlier run has stored these very rows, so that a second copy would only take up room."""
-        return not all(map(self._folder.owns, old.folders)) and hold_same_rows(self._load(new), self._load(old))
+    def _repeated(self, new: Contents, old: Contents, group: Column) -> set:
+        """The groups whose very rows an earlier run has stored, so that a second copy would only take up room."""
+        if all(map(self._folder.owns, old.folders)):
+            return set()
+        return unchanged_groups(self._load(new), self._load(old), group)
 
     def _commit(self, contents: Contents, *, keep_previous: bool) -> None:
         version = self.next_version()
