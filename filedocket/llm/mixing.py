@@ -121,9 +121,11 @@ def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     from that by ``slope``, which leaves the expected number of words the same.
     """
     preference = recipe.preference(F.col("size"))
+    # A sum of decimals, unlike one of doubles, does not depend on the order of the rows.
+    weighted = F.sum((preference * F.col("size")).cast("decimal(28, 6)")).cast("double")
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"),
-        F.try_divide(F.sum(preference * F.col("size")), F.sum("size")).alias("mean"),
+        F.try_divide(weighted, F.sum("size")).alias("mean"),
         F.max(preference).alias("highest"),
     )
     sources = materialize(recipe.weights(materialize(totals)))
