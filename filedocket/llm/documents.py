@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filedocket.llm.bloom import MOST_FILTER_WORDS, BloomFilter, probe, words_for
 from filedocket.llm.texts import whole_text
+from filedocket.session import materialize
 from filedocket.sources import ParquetSource
 
 # Rows that agree in these columns are the same document. The hash tells apart texts that share an id.
@@ -30,6 +32,20 @@ def pack(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), *columns)
 
 
+def set_aside(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split documents into those that certainly have no row in stored ``findings``, and the others.
+
+    Both are packed beside their ``ROW_KEY``. Only the others' texts need to be shuffled for a join with
+    the findings. Where those are too many for a Bloom filter to tell, all documents are among the others.
+    """
+    rows, size, hashed = pack(docs, *row_key()), words_for(findings.count()), F.xxhash64("doc_id")
+    if size > 8 * MOST_FILTER_WORDS:
+        return rows.limit(0), rows
+    entered = findings.select(*probe(hashed, size)).toDF("word", "bits")
+    unaffected, others = BloomFilter.folded(entered, size).split(rows, hashed)
+    return unaffected, materialize(others)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often the array functions in ``body`` refer to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

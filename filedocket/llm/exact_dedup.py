@@ -6,64 +6,36 @@ misses is certainly unique and passes straight through, and the others are compa
 A false alarm costs a row's shuffle and never changes a result. Only built-in functions are used.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filedocket.functions.ordering import ascending
+from filedocket.llm.bloom import BITS_PER_HASH, MOST_FILTER_WORDS, BloomFilter, probe, words_for
 from filedocket.llm.documents import pack
 from filedocket.llm.texts import whole_text
 from filedocket.operators.keyed import first_per_group, lookup
 from filedocket.session import materialize
 
-# The broadcast filter has at most this many 64-bit words, which is enough for 30 million repeated texts.
-MOST_FILTER_WORDS = 1 << 22
-
-# A hash sets one bit in each quarter of one word, so that a test is a single lookup.
-_BITS_PER_HASH = 4
-_HASHES_PER_WORD = 2
-
-
-@dataclass(frozen=True)
-class RepeatFilter:
-    """A Bloom filter of ``size`` words, which holds at least every digest that occurs twice.
-
-    ``words`` has a row for each ``word`` whose ``bits`` are not all 0.
-    """
-
-    words: DataFrame
-    size: int
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows whose ``digest`` is certainly unique, and the others, without a shuffle."""
-        word, mask = _probe(self.size)
-        probed = rows.withColumn("word", word).join(F.broadcast(self.words), "word", "left")
-        suspect = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
-        return probed.where(~suspect).select(*rows.columns), probed.where(suspect).select(*rows.columns)
-
-
-def build_repeat_filter(digests: DataFrame, most_words: int = MOST_FILTER_WORDS) -> RepeatFilter:
-    """Make the first pass, over a ``digest`` column.
+def build_repeat_filter(digests: DataFrame, most_words: int = MOST_FILTER_WORDS) -> BloomFilter:
+    """Make the first pass, and return a filter that holds at least every ``digest`` that occurs twice.
 
     The filter of all hashes grows with the rows and stays spread over the executors. Each task folds
     its rows into words before they meet, so a text with any number of copies sends one word per task.
     A bit that was set twice shows in a word's OR but not in its XOR. If that does not account for
     all the bits entered, some bit was set three times or more, and all of the word's bits are suspect.
     """
-    size = 1 << (digests.count() // _HASHES_PER_WORD).bit_length()
-    word, mask = _probe(size)
+    size = words_for(digests.count())
+    word, mask = probe(_digest_hash(), size)
     seen, twice = F.bit_or(mask), F.bit_or(mask).bitwiseXOR(F.bit_xor(mask))
-    accounted_for = F.bit_count(seen) + F.bit_count(twice) == _BITS_PER_HASH * F.count("*")
+    accounted_for = F.bit_count(seen) + F.bit_count(twice) == BITS_PER_HASH * F.count("*")
     repeated = digests.groupBy(word.alias("word")).agg(F.when(accounted_for, twice).otherwise(seen).alias("bits"))
-    folded_size = min(size, 1 << most_words.bit_length() - 1)
-    folded = (
-        repeated.where(F.bit_count("bits") >= _BITS_PER_HASH)
-        .groupBy((F.col("word") % folded_size).alias("word"))
-        .agg(F.bit_or("bits").alias("bits"))
-    )
-    return RepeatFilter(materialize(folded), folded_size)
+    return BloomFilter.folded(repeated.where(F.bit_count("bits") >= BITS_PER_HASH), size, most_words)
+
+
+def split_off_unique(rows: DataFrame, most_filter_words: int = MOST_FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
+    """Make both passes: return the rows whose ``digest`` is certainly unique, and the others."""
+    return build_repeat_filter(rows, most_filter_words).split(rows, _digest_hash())
 
 
 def text_digest() -> Column:
@@ -80,7 +52,7 @@ def mark_exact_duplicates(docs: DataFrame, *, most_filter_words: int = MOST_FILT
     row of its text has one.
     """
     digests = materialize(docs.select("doc_id", text_digest().alias("digest")))
-    unique, suspects = build_repeat_filter(digests, most_filter_words).split(digests)
+    unique, suspects = split_off_unique(digests, most_filter_words)
     suspects = materialize(suspects)
     groups = suspects.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
@@ -96,16 +68,9 @@ def mark_exact_duplicates(docs: DataFrame, *, most_filter_words: int = MOST_FILT
 def drop_exact_duplicates(docs: DataFrame, *, most_filter_words: int = MOST_FILTER_WORDS) -> DataFrame:
     """Exactly one row for each text, that with the lowest id, with all its columns."""
     rows = pack(docs, F.col("doc_id"), text_digest().alias("digest"))
-    unique, suspects = build_repeat_filter(rows, most_filter_words).split(rows)
+    unique, suspects = split_off_unique(rows, most_filter_words)
     return unique.unionByName(first_per_group(suspects, ["digest"], ascending("doc_id"))).select("row.*")
 
 
-def _probe(size: int) -> tuple[Column, Column]:
-    """The word of a filter of ``size`` words in which a digest lies, and the bits that it sets there."""
-
-    def hex_digits(start: int, count: int) -> Column:
-        return F.conv(F.substring("digest", start, count), 16, 10).cast("long")
-
-    places = [(16 * quarter + hex_digits(16 + quarter, 1)).cast("int") for quarter in range(_BITS_PER_HASH)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    return hex_digits(1, 15) % size, reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+def _digest_hash() -> Column:
+    return F.conv(F.substring("digest", 1, 15), 16, 10).cast("long")

@@ -1,15 +1,16 @@
 """Remove each run of three lines that has occurred before, anywhere in the corpus.
 
 Every three consecutive lines form a window. Windows are compared by hash, so only hashes and
-positions are shuffled to find the repeated ones. Only built-in functions are used.
+positions are shuffled to find the repeated ones, and then only the texts that have any. Only built-in
+functions are used.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filedocket.llm.documents import ROW_KEY, let, pack, row_key
+from filedocket.llm.documents import ROW_KEY, let, releasing_shuffles, row_key, set_aside
 from filedocket.llm.texts import WHITE_SPACE, whole_text
-from filedocket.operators.keyed import lookup
+from filedocket.operators.keyed import lookup, stack
 from filedocket.session import materialize
 
 WINDOW_LINES = 3
@@ -117,6 +118,9 @@ def _cut(docs: DataFrame, window_lines: int) -> DataFrame:
         stretches = F.zip_with(afters, befores, lambda after, before: F.slice(lines, after + 2, before - after - 1))
         return F.array_join(F.flatten(stretches), "\n")
 
-    cuts = materialize(find_repeated_lines(docs, window_lines=window_lines))
+    with releasing_shuffles(docs.sparkSession):
+        cuts = materialize(find_repeated_lines(docs, window_lines=window_lines))
+    uncut, others = set_aside(docs, cuts)
     text = F.when(F.isnull("cuts"), F.col("row.text")).otherwise(let(F.split("row.text", "\n"), between_cuts))
-    return lookup(pack(docs, *row_key()), cuts, ROW_KEY).withColumn("text", text)
+    # A hash join spares the texts a sort.
+    return stack([uncut, lookup(others, cuts.hint("shuffle_hash"), ROW_KEY)]).withColumn("text", text)

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from filedocket.llm.exact_dedup import MOST_FILTER_WORDS, build_repeat_filter, drop_exact_duplicates, mark_exact_duplicates
+from filedocket.llm.bloom import MOST_FILTER_WORDS
+from filedocket.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates, split_off_unique
 from tests.llm.corpus import AWKWARD, LONG_TEXT, documents, null_last, texts_of, with_clashes
 from tests.support import rows_of
 
@@ -40,7 +41,7 @@ def test_the_lowest_id_stays_even_if_the_filter_is_saturated(at_scale, most_filt
 def test_all_repeated_rows_are_suspects_and_few_others(spark):
     copies = F.when(F.col("id") < 1000, F.col("id") % 4 + 2).otherwise(1).cast("int")
     rows = spark.range(30_000).select("id", F.explode(F.array_repeat(F.sha2(F.hex("id"), 256), copies)).alias("digest"))
-    unique, _ = build_repeat_filter(rows).split(rows)
+    unique, _ = split_off_unique(rows)
     passed = [row.id for row in unique.select("id").collect()]
     assert min(passed) >= 1000
     assert len(passed) > 0.9 * 29_000
