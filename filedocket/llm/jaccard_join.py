@@ -8,6 +8,10 @@
    leaves, so an equi-join finds the pairs of roots that are worth descending.
 5. Tasks descend each such pair, and each tree with itself. They return a count of links per leaf and just
    enough edges to connect the leaves, never the pairs themselves.
+
+Counting the links within a family of distinct near copies takes work in proportion to their number,
+which is spread evenly over the tasks. Dropping duplicates needs only the groups. There a large family is
+first chained together tree by tree, and what is then known to be connected is not compared again.
 """
 
 from collections.abc import Iterator
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filedocket.llm.documents import ROW_KEY, pack, releasing_shuffles, row_key
+from filedocket.llm.documents import ROW_KEY, releasing_shuffles, set_aside
 from filedocket.llm.shingles import CHUNK_BYTES, shared_shingles
 from filedocket.llm.signature_trees import Sets, similar_pairs
 from filedocket.operators.graphs import connected_components
@@ -28,6 +32,7 @@ from filedocket.operators.running import running, total
 from filedocket.session import materialize
 
 _LEAF_KEY = ["leaf_hash", "leaf_check"]
+_MOST_UNCHAINED_TREES = 4
 
 
 @dataclass(frozen=True)
@@ -58,29 +63,27 @@ def link_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     the lowest id that can be reached by links, and null only if all of those ids are. Each row is judged
     by its whole text alone, so sharing an id is no link. Shingles are compared by a 64-bit hash.
     """
-    return _link(docs, similarity).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
+    linked = _link(docs, similarity, count_links=True)
+    return linked.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group of linked rows, that with the lowest id, and all rows without links.
 
-    All columns are kept. Texts are only shuffled if the list of rows to drop is too long to broadcast.
+    All columns are kept. Most rows that stay pass through without a shuffle.
     """
     is_first = (_occurrence() == F.col("first")).alias("is_first")
     affected = materialize(
-        _link(docs, similarity)
+        _link(docs, similarity, count_links=False)
         .where(F.col("n_links") > 0)
         .groupBy(*ROW_KEY, is_first)
         .count()
         .where(~F.col("is_first") | (F.col("count") > 1))
     )
-    rows = pack(docs, *row_key())
-    untouched = lookup(rows, affected, ROW_KEY, "left_anti")
-    repeated_firsts = materialize(affected.where("is_first"))
-    if repeated_firsts.isEmpty():
-        return untouched.select("row.*")
-    once_each = lookup(rows, repeated_firsts, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
-    return untouched.unionByName(once_each).select("row.*")
+    unaffected, others = set_aside(docs, affected)
+    unlisted = lookup(others, affected.hint("shuffle_hash"), ROW_KEY, "left_anti")
+    repeated_firsts = lookup(others, materialize(affected.where("is_first")), ROW_KEY, "left_semi")
+    return stack([unaffected, unlisted, repeated_firsts.dropDuplicates(ROW_KEY)]).select("row.*")
 
 
 def _occurrence() -> Column:
@@ -88,18 +91,25 @@ def _occurrence() -> Column:
     return F.struct(F.isnull("doc_id").alias("lacks_id"), *ROW_KEY)
 
 
-def _link(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``ROW_KEY``, ``n_shingles`` and ``n_links``, and the ``first`` row of its group."""
+def _link(docs: DataFrame, similarity: Similarity, *, count_links: bool) -> DataFrame:
+    """Each row's ``ROW_KEY``, ``n_shingles`` and ``n_links``, and the ``first`` row of its group.
+
+    Without ``count_links``, ``n_links`` only tells whether there are any.
+    """
     with releasing_shuffles(docs.sparkSession):
         can_link = F.size("shared") > 0
         hashes = [F.when(can_link, F.xxhash64(F.lit(name), "n_shingles", "shared")).alias(name) for name in _LEAF_KEY]
         rows = shared_shingles(docs, similarity.width, similarity.least_percent, similarity.chunk_bytes)
         rows = materialize(rows.select("*", *hashes))
         leaves = materialize(_leaves(rows))
-        trees = materialize(_trees(leaves, similarity))
-        descend = partial(_descend, similarity.least_percent)
-        links = materialize(_tree_pairs(trees, similarity).mapInArrow(descend, "leaf long, hub long, n_links long"))
-        groups = materialize(_groups(leaves, links))
+        trees, links = materialize(_trees(leaves, similarity)), []
+        if not count_links and not trees.where(F.col("part") >= _MOST_UNCHAINED_TREES).isEmpty():
+            links.append(_find_links(_consecutive_trees(trees), similarity))
+            families = _families(links[0]).select("leaf", "family")
+            regrouped = materialize(leaves.drop("family").join(families, "leaf", "left"))
+            trees = materialize(_trees(regrouped, similarity))
+        links.append(_find_links(_tree_pairs(trees, similarity), similarity))
+        groups = materialize(_groups(leaves, stack(links)))
     rows = rows.drop("shared")
     judged = stack([rows.where(F.isnull("leaf_hash")), lookup(rows.where(F.isnotnull("leaf_hash")), groups, _LEAF_KEY)])
     return judged.withColumns({"first": F.ifnull("first", _occurrence()), "n_links": F.zeroifnull("n_links")})
@@ -110,7 +120,7 @@ def _leaves(rows: DataFrame) -> DataFrame:
         rows.where(F.isnotnull("leaf_hash"))
         .groupBy(*_LEAF_KEY, "n_shingles")
         .agg(F.count("*").alias("copies"), F.min(_occurrence()).alias("first"), F.first("shared").alias("shared"))
-        .withColumn("leaf", F.monotonically_increasing_id())
+        .withColumns({"leaf": F.monotonically_increasing_id(), "family": F.lit(None).cast("long")})
     )
 
 
@@ -119,12 +129,13 @@ def _trees(leaves: DataFrame, similarity: Similarity) -> DataFrame:
 
     Similar leaves mostly agree in their lowest hash. Taking it from their rarer half keeps a common
     footer from bringing unrelated ones together. This only saves work: any grouping finds all links.
+    Leaves that are known to be one ``family`` get trees of their own.
     """
     listed = F.size("shared")
-    neighbourhood = F.array_min(F.slice("shared", 1, F.ceil(listed / 2).cast("int")))
+    near = F.ifnull("family", F.array_min(F.slice("shared", 1, F.ceil(listed / 2).cast("int"))))
     room = F.greatest(listed, F.lit(-(-similarity.tree_shingles // similarity.tree_leaves)))
     order = [F.col("n_shingles"), F.col("leaf")]
-    placed = running(leaves.withColumn("near", neighbourhood), ["near"], order, before={"ahead": total(room)})
+    placed = running(leaves.withColumn("near", near), ["near", "family"], order, before={"ahead": total(room)})
 
     def rarest(leaf: Column) -> Column:
         """So many of a leaf's shingles that a similar set cannot lack them all."""
@@ -132,7 +143,7 @@ def _trees(leaves: DataFrame, similarity: Similarity) -> DataFrame:
         return F.slice(leaf["shared"], 1, (F.size(leaf["shared"]) - needed + 1).cast("int"))
 
     return (
-        placed.groupBy("near", F.floor(F.col("ahead") / similarity.tree_shingles))
+        placed.groupBy("near", "family", F.floor(F.col("ahead") / similarity.tree_shingles).alias("part"))
         .agg(
             F.sort_array(F.collect_list(F.struct("n_shingles", "leaf", "copies", "shared"))).alias("leaves"),
             F.min("n_shingles").alias("smallest"),
@@ -141,25 +152,29 @@ def _trees(leaves: DataFrame, similarity: Similarity) -> DataFrame:
         )
         .select(
             F.monotonically_increasing_id().alias("tree"),
-            "leaves",
-            "smallest",
-            "largest",
-            "weight",
+            "*",
             F.array_distinct(F.flatten(F.transform("leaves", rarest))).alias("rarest"),
         )
     )
 
 
+def _consecutive_trees(trees: DataFrame) -> DataFrame:
+    """The ``left`` and ``right`` leaves of every two trees that were cut apart."""
+    earlier = trees.select("near", (F.col("part") + 1).alias("part"), F.col("leaves").alias("left"))
+    return earlier.join(trees.where("part > 0"), ["near", "part"]).select("left", F.col("leaves").alias("right"))
+
+
 def _tree_pairs(trees: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``left`` and ``right`` leaves of all pairs of roots that may have a link. ``right`` is null within a tree."""
-    root = F.struct("weight", "tree", "smallest", "largest")
+    """The ``left`` and ``right`` leaves of all roots that may have a new link. Within a tree, ``right`` is null."""
+    root = F.struct("weight", "tree", "family", "smallest", "largest")
     light, heavy = (trees.select(root.alias(name), F.explode("rarest").alias("shingle")) for name in ("light", "heavy"))
     sizes_fit = 100 * F.least("light.largest", "heavy.largest") >= similarity.least_percent * F.greatest(
         "light.smallest", "heavy.smallest"
     )
+    unconnected = F.ifnull(F.col("light.family") != F.col("heavy.family"), F.lit(True))
     pairs = materialize(
         light.join(heavy, "shingle")
-        .where((F.col("light") < F.col("heavy")) & sizes_fit)
+        .where((F.col("light") < F.col("heavy")) & sizes_fit & unconnected)
         .select(F.col("light.tree").alias("light"), F.col("heavy.tree").alias("heavy"))
         .distinct()
     )
@@ -167,7 +182,13 @@ def _tree_pairs(trees: DataFrame, similarity: Similarity) -> DataFrame:
     contents = trees.select("tree", "leaves")
     travelling = materialize(lookup(pairs, contents.toDF("light", "left"), ["light"], "inner"))
     across = lookup(travelling, contents.toDF("heavy", "right"), ["heavy"], "inner")
-    return stack([across.select("left", "right"), trees.select(F.col("leaves").alias("left"))])
+    within = trees.where(F.isnull("family")).select(F.col("leaves").alias("left"))
+    return stack([across.select("left", "right"), within])
+
+
+def _find_links(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    descend = partial(_descend, similarity.least_percent)
+    return materialize(pairs.mapInArrow(descend, "leaf long, hub long, n_links long"))
 
 
 def _descend(least_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,16 +230,16 @@ def _lowest_reachable(names: np.ndarray, ones: np.ndarray, others: np.ndarray) -
     return by_name[roots[ranks]]
 
 
-def _groups(leaves: DataFrame, links: DataFrame) -> DataFrame:
-    """For each leaf that has links, their number and the ``first`` row of its group."""
+def _families(links: DataFrame) -> DataFrame:
+    """For each leaf that has links, their number and its ``family``: the lowest leaf that it reaches."""
     edges = links.where(F.col("hub") < F.col("leaf")).select(F.col("leaf").alias("high"), F.col("hub").alias("low"))
     lowest = connected_components(edges).select(F.col("high").alias("leaf"), "low")
-    linked = materialize(
-        links.groupBy("leaf")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(leaves, "leaf")
-        .join(lowest, "leaf", "left")
-        .select(*_LEAF_KEY, "n_links", "first", F.ifnull("low", "leaf").alias("group"))
-    )
-    firsts = linked.groupBy("group").agg(F.min("first").alias("first"))
-    return lookup(linked.drop("first"), firsts, ["group"], "inner").drop("group")
+    counted = links.groupBy("leaf").agg(F.sum("n_links").alias("n_links"))
+    return counted.join(lowest, "leaf", "left").select("leaf", "n_links", F.ifnull("low", "leaf").alias("family"))
+
+
+def _groups(leaves: DataFrame, links: DataFrame) -> DataFrame:
+    """For each leaf that has links, their number and the ``first`` row of its group."""
+    linked = materialize(_families(links).join(leaves.select("leaf", *_LEAF_KEY, "first"), "leaf").drop("leaf"))
+    firsts = linked.groupBy("family").agg(F.min("first").alias("first"))
+    return lookup(linked.drop("first"), firsts, ["family"], "inner").drop("family")

@@ -14,7 +14,17 @@ from hypothesis import strategies as st
 from filedocket.llm import signature_trees
 from filedocket.llm.jaccard_join import Similarity, drop_near_duplicates, link_near_duplicates
 from filedocket.llm.signature_trees import Sets, similar_pairs
-from tests.llm.corpus import AWKWARD, LONG_TEXT, ascii_lower, documents, null_last, prose, texts_of, with_clashes, words_of
+from tests.llm.corpus import (
+    AWKWARD,
+    LONG_TEXT,
+    ascii_lower,
+    documents,
+    null_last,
+    prose,
+    texts_of,
+    with_clashes,
+    words_of,
+)
 from tests.support import rows_of
 
 
@@ -73,9 +83,11 @@ def test_groups_and_link_counts_equal_those_of_all_pairs(request, session, simil
     )
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(tree_leaves=3)], ids=["whole", "chained"])
+def test_exactly_one_row_of_each_group_stays(spark, similarity):
     firsts = {first for _, first, _ in compare_all_pairs(5, 80)}
-    assert texts_of(drop_near_duplicates(with_clashes(documents(spark, ROWS)))) == Counter(ROWS[place] for place in firsts)
+    kept = drop_near_duplicates(with_clashes(documents(spark, ROWS)), similarity)
+    assert texts_of(kept) == Counter(ROWS[place] for place in firsts)
 
 
 def test_the_threshold_is_inclusive_and_links_need_not_be_transitive(spark):
