@@ -1,14 +1,14 @@
 """Count in how many documents each word shingle occurs, and give each document its shared ones.
 
-Most shingles occur once, and there are as many as there are words, so they travel in packed arrays
-and never as rows. A *chunk* of documents sends each of its distinct shingles once, with its own count,
+Most shingles occur once, and there are as many as there are words, so they travel in packed
+parcels. A *chunk* of documents sends each of its distinct shingles once, with its own count,
 to the *bucket* for that range of hashes. The bucket adds up the counts and answers for the shingles
-that occur twice or more. Chunks and buckets have a fixed size, however large the corpus is.
+that occur twice or more. Chunks and buckets are bounded in size, however large the corpus is.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from filedocket.llm.documents import ROW_KEY, row_key
 from filedocket.llm.texts import Texts, chunk_bounds, offsets_of, starts_run, struct_of, whole_text, window_hashes
 
-# The bytes of text in a chunk, and the bytes of text for which there is one bucket.
+# The bytes of text in a chunk, which are also the bytes of text for which there is one bucket. Within these
+# bounds they grow with the root of the corpus, so that a parcel keeps the shingles of about ``_PARCEL_BYTES``.
 CHUNK_BYTES = 4 << 20
+MOST_CHUNK_BYTES = 32 << 20
+_PARCEL_BYTES = 256
 
 _ENTRY = np.dtype([("shingle", "<u8"), ("holder", "<u4"), ("documents", "<u4")])
 _MEMBER = [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64())]
@@ -39,8 +42,9 @@ def shared_shingles(docs: DataFrame, width: int, least_percent: int, chunk_bytes
     unless they make up ``least_percent`` of the row's shingles.
     """
     texts = docs.select(*row_key(), whole_text().alias("text"))
-    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes + 1
-    parcel = from_arrow_schema(_PARCEL)
+    all_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunk_bytes = max(chunk_bytes, min(math.isqrt(all_bytes * _PARCEL_BYTES), MOST_CHUNK_BYTES))
+    buckets, parcel = all_bytes // chunk_bytes + 1, from_arrow_schema(_PARCEL)
     return (
         # The sort makes a task that is run again form the same chunks.
         texts.sortWithinPartitions(*ROW_KEY)
@@ -58,21 +62,32 @@ def _send(width: int, buckets: int, chunk_bytes: int, batches: Iterator[pa.Recor
     A shingle goes to its bucket with its first holder. The chunk's parcel to itself has the further
     holders and the documents' keys. It passes through a bucket of its own, with a negative number.
     """
-    chunks = count(TaskContext.get().partitionId() << 32)
+    for chunk, rows in enumerate(_chunks(batches, chunk_bytes), start=TaskContext.get().partitionId() << 32):
+        postings = _postings(rows["text"], width)
+        is_first = starts_run(postings["shingle"])
+        distinct = postings[is_first]
+        distinct["documents"] = np.diff(np.flatnonzero(is_first), append=len(postings))
+        bound_for, lengths = np.unique((distinct["shingle"] >> 32) * buckets >> 32, return_counts=True)
+        yield _parcels(bound_for.astype(np.int64), np.full(len(lengths), chunk), _pack(distinct, lengths))
+
+        sizes = np.bincount(postings["holder"], minlength=len(rows))
+        members = struct_of(doc_id=rows["doc_id"], text_hash=rows["text_hash"], n_shingles=sizes)
+        further = _pack(postings[~is_first], np.array([len(postings) - len(distinct)]))
+        yield _parcels([-1 - chunk], [chunk], further, pa.ListArray.from_arrays([0, len(rows)], members))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches of any size into chunks."""
+    held, held_bytes = [], 0
     for batch in batches:
-        for (start, end), chunk in zip(chunk_bounds(batch["text"], chunk_bytes), chunks):
-            rows = batch[start:end]
-            postings = _postings(rows["text"], width)
-            is_first = starts_run(postings["shingle"])
-            distinct = postings[is_first]
-            distinct["documents"] = np.diff(np.flatnonzero(is_first), append=len(postings))
-            bound_for, lengths = np.unique((distinct["shingle"] >> 32) * buckets >> 32, return_counts=True)
-            yield _parcels(bound_for.astype(np.int64), np.full(len(lengths), chunk), _pack(distinct, lengths))
-
-            sizes = np.bincount(postings["holder"], minlength=len(rows))
-            members = struct_of(doc_id=rows["doc_id"], text_hash=rows["text_hash"], n_shingles=sizes)
-            further = _pack(postings[~is_first], np.array([len(postings) - len(distinct)]))
-            yield _parcels([-1 - chunk], [chunk], further, pa.ListArray.from_arrays([0, len(rows)], members))
+        for start, end in chunk_bounds(batch["text"], chunk_bytes // 8 + 1):
+            held.append(batch[start:end])
+            held_bytes += held[-1].nbytes
+            if held_bytes >= chunk_bytes:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _answer(parcels: pa.Table) -> pa.Table:
