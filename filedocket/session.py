@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -58,14 +59,18 @@ def shared_folder(spark: SparkSession) -> str:
     """Return this application's part of the folder that all executors share.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a session that runs on a single machine
-    may leave that unset, and is then given a temporary folder.
+    may leave that unset, and is then given a temporary folder, which goes when the program ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="filedocket-"))
+        if folder is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            temporary = tempfile.TemporaryDirectory(prefix="filedocket-", ignore_cleanup_errors=True)
+            atexit.register(temporary.cleanup)
+            folder = temporary.name
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
