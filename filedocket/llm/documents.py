@@ -68,9 +68,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     Only labels of 0 or 1 with an id count. An id with several labels takes the highest, and an id
     with several texts the first by code point.
     """
+    usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().where(F.col("label").isin(0, 1))
+    # The high hashes drop out right at the scan, so that only a few times ``most`` rows are ever sorted.
+    share = (4 * most + 100) / max(1, usable.count())
     drawn = (
-        labels.select("doc_id", F.col(label).cast("int").alias("label"))
-        .where(F.isnotnull("doc_id") & F.col("label").isin(0, 1))
+        usable.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
