@@ -49,7 +49,8 @@ def mark_exact_duplicates(docs: DataFrame, *, most_filter_words: int = MOST_FILT
 
     Of equal texts, that with the lowest id is kept. Null and empty texts are equal. Every repeat of a
     row counts towards ``group_size`` and gets the same answer. A row without an id is kept only if no
-    row of its text has one.
+    row of its text has one. Texts of any length are hashed whole. No rows give no rows, and further
+    columns are ignored.
     """
     digests = materialize(docs.select("doc_id", text_digest().alias("digest")))
     unique, suspects = split_off_unique(digests, most_filter_words)

@@ -40,7 +40,7 @@ class Similarity:
     """Documents link if their sets of ``width``-word shingles overlap in ``least_percent`` of their union.
 
     The other settings only size the work: a tree has about ``tree_shingles`` shingles and at most
-    ``tree_leaves`` leaves, and shingles are counted in chunks of ``chunk_bytes`` of text.
+    ``tree_leaves`` leaves, and shingles are counted in chunks of at least ``chunk_bytes`` of text.
     """
 
     width: int = 5
@@ -61,7 +61,8 @@ def link_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     shingle is one shingle. One without words, null included, has none and links with nothing.
     ``n_links`` counts the other rows that a row links with, its own repeats too. ``component_id`` is
     the lowest id that can be reached by links, and null only if all of those ids are. Each row is judged
-    by its whole text alone, so sharing an id is no link. Shingles are compared by a 64-bit hash.
+    by its whole text alone, so sharing an id is no link. Shingles are compared by a 64-bit hash. No rows
+    give no rows, and further columns are ignored.
     """
     linked = _link(docs, similarity, count_links=True)
     return linked.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")

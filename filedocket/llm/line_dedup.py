@@ -48,14 +48,14 @@ def deduplicate_lines(docs: DataFrame, *, window_lines: int = WINDOW_LINES) -> D
     first: in the document with the lowest id, null last, and there at the earliest line. Different
     texts under one id are ordered by their hash. Rows with the same id and text are one document, and
     get the same result. A text without a window, such as a null or empty one, stays as it is.
+    Texts of any length are read whole. No rows give no rows, and further columns are ignored.
     """
+    lengths = F.transform(F.ifnull("cuts", F.array()), lambda cut: cut["last"] - cut["first"] + 1)
     return _cut(docs.select("doc_id", "text"), window_lines).select(
         "row.doc_id",
         "text",
         F.size(F.split(F.ifnull("row.text", F.lit("")), "\n")).cast("long").alias("n_lines"),
-        F.aggregate(
-            F.ifnull("cuts", F.array()), F.lit(0).cast("long"), lambda total, cut: total + cut["last"] - cut["first"] + 1
-        ).alias("n_removed"),
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length).alias("n_removed"),
     )
 
 
