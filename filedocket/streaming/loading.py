@@ -111,11 +111,17 @@ def stream_work_batches(
 
 
 def finish_work_batches(
-    spark: SparkSession, location: str, *, feed: str = "review", rules: Rules = DEFAULT_RULES, output: str | None = None
+    spark: SparkSession,
+    location: str,
+    *,
+    feed: str = "review",
+    rules: Rules = DEFAULT_RULES,
+    pace: Pace = CATCH_UP,
+    output: str | None = None,
 ) -> DataFrame:
     """End ``stream_work_batches`` for good: catch up, and send the rest as a last, short batch per dataset."""
     root = output_folder(spark, output, "batches")
-    stream_work_batches(spark, location, feed=feed, rules=rules, output=root)
+    stream_work_batches(spark, location, feed=feed, rules=rules, pace=replace(pace, every_seconds=None), output=root)
     outbox = BatchOutbox(spark, root, rules.batch_size)
     outbox.flush()
     return outbox.sent_keys()
