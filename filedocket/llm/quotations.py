@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from filedocket.functions.ordering import ascending
+from filedocket.llm.documents import releasing_shuffles
 from filedocket.llm.texts import map_chunks, whole_text
 from filedocket.operators.graphs import find_roots
 from filedocket.operators.keyed import lookup, null_safe_join
@@ -53,24 +54,19 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ``conv_id`` is a conversation like any other. Texts of any length are read whole. No rows give no rows,
     and further columns are ignored.
     """
-    parsed = materialize(_parse_all(messages))
-    order = ascending("turn", "role", "text_hash")
-    numbered = materialize(number_rows(parsed, ["conv_id"], order, "message_no", start=0))
-    previous = F.when(F.col("message_no") > 0, F.col("message_no") - 1)
-    linked = materialize(
-        null_safe_join(numbered, _quotes(numbered), _MESSAGE).select(
-            "conv_id",
-            "turn",
-            "role",
-            "text",
-            "message_no",
-            F.ifnull("quotes", F.array()).alias("quotes"),
-            F.ifnull(F.col("quotes")[0]["original"], previous).alias("reply_to"),
+    order, previous = ascending("turn", "role", "text_hash"), F.when(F.col("message_no") > 0, F.col("message_no") - 1)
+    with releasing_shuffles(messages.sparkSession):
+        parsed = materialize(_parse_all(messages))
+        numbered = materialize(number_rows(parsed, ["conv_id"], order, "message_no", start=0))
+        links = materialize(
+            null_safe_join(numbered.select(*_MESSAGE), _quotes(numbered), _MESSAGE)
+            .withColumn("reply_to", F.ifnull(F.col("quotes")[0]["original"], previous))
+            .withColumn("quotes", F.ifnull("quotes", F.array()))
         )
-    )
-    return null_safe_join(linked, _chains(linked), _MESSAGE).withColumns(
-        {"dialogue": F.ifnull("dialogue", "message_no"), "position": F.zeroifnull("position")}
-    )
+        placed = null_safe_join(links, _chains(links), _MESSAGE).withColumns(
+            {"dialogue": F.ifnull("dialogue", "message_no"), "position": F.zeroifnull("position")}
+        )
+    return null_safe_join(numbered.select("conv_id", "turn", "role", "text", "message_no"), placed, _MESSAGE)
 
 
 def build_dialogues(
@@ -144,26 +140,28 @@ def _parse_chunk(chunk: pa.Array) -> pa.Array:
 
 
 def _parse_all(messages: DataFrame) -> DataFrame:
+    """The distinct messages. Quotes are reduced to hashes, which include the conversation, before any shuffle."""
+
     def hashed(passage: Column) -> Column:
-        words = passage["words"]
-        return F.struct(passage["level"].alias("level"), F.xxhash64(words).alias("hash"), F.length(words).alias("size"))
+        level, words = passage["level"].alias("level"), passage["words"]
+        return F.struct(level, F.xxhash64("conv_id", words).alias("hash"), F.length(words).alias("size"))
 
-    parsed = map_chunks(F.col("text"), lambda: _parse_chunk, from_arrow_type(_PARSED).simpleString())
+    parsed = map_chunks(whole_text(), lambda: _parse_chunk, from_arrow_type(_PARSED).simpleString())
     return (
-        messages.select("conv_id", "turn", "role", whole_text().alias("text"))
-        .distinct()
-        .select("conv_id", "turn", "role", F.xxhash64("text").alias("text_hash"), parsed.alias("parsed"))
+        messages.select("conv_id", "turn", "role", F.xxhash64(whole_text()).alias("text_hash"), parsed.alias("parsed"))
         .withColumns({"text": F.col("parsed.text"), "passages": F.transform("parsed.passages", hashed)})
         .drop("parsed")
+        .dropDuplicates(["conv_id", "turn", "role", "text_hash"])
     )
 
 
 def _quotes(numbered: DataFrame) -> DataFrame:
     """The ``quotes`` of each message that has any. A passage is joined only to its first occurrence."""
-    passages = numbered.select(*_MESSAGE, F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("conv_id", "hash").agg(F.min("message_no").alias("original"))
+    # No hash is null. Saying so lets the join reuse the aggregation's shuffle.
+    passages = numbered.select(*_MESSAGE, F.inline("passages")).fillna({"hash": 0})
+    originals = passages.where("level = 0").groupBy("hash").agg(F.min("message_no").alias("original"))
     return (
-        lookup(passages.where("level > 0"), originals, ["conv_id", "hash"], "inner")
+        lookup(passages.where("level > 0"), originals, ["hash"], "inner")
         .where(F.col("original") < F.col("message_no"))
         .groupBy(*_MESSAGE, "level", "original")
         .agg(F.sum("size").alias("size"))
