@@ -6,7 +6,7 @@ from the last token before it. Each task puts its distinct new words into a trie
 states down it depth first. Nothing is shuffled, and the ids are those of the ``tokenizers`` library.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
 from os.path import commonprefix
@@ -22,11 +22,10 @@ from filedocket.llm.texts import Kernel, map_chunks, offsets_of, struct_of, whol
 from filedocket.llm.vocabulary import INCOMPLETE, Vocabulary
 
 # A task forgets the encodings that it has made once they take up about this much memory.
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 32 << 20
 
 ID_BYTES = 4
-_ENTRY_BYTES = 150
-_CACHED_PAIRS = 1 << 17
+_CACHED_PAIRS = 1 << 16
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool = False) -> DataFrame:
@@ -84,26 +83,23 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.stay_apart = lru_cache(_CACHED_PAIRS)(vocabulary.stay_apart)
-        self._forget()
+        special = {text.encode(): [token] for text, token in vocabulary.special.items()}
+        self.special = self.known = _encodings(special.items())
 
     def encode(self, texts: Sequence[str]) -> pa.Array:
         """The packed token ids of each text."""
-        if self.known_bytes > CACHE_BYTES:
-            self._forget()
+        if self.known.nbytes > CACHE_BYTES:
+            self.known = self.special
         words, offsets = self.vocabulary.splitter.split(texts)
         words = words.dictionary_encode()
-        distinct, trie = words.dictionary.to_numpy(zero_copy_only=False).tolist(), _Node(b"")
-        for word in set(distinct).difference(self.known):
+        distinct, trie = words.dictionary, _Node(b"")
+        met = self.known.filter(pc.is_in(self.known["word"], distinct))
+        for word in distinct.filter(pc.invert(pc.is_in(distinct, met["word"]))).to_pylist():
             trie.insert(word)
-        for word, ids in self._walk(trie):
-            self.known[word] = pack(f"<{len(ids)}I", *ids)
-            self.known_bytes += _ENTRY_BYTES + len(word) + ID_BYTES * len(ids)
-        encodings = pa.array([self.known[word] for word in distinct], pa.binary())
-        return _join_runs(encodings.take(words.indices), offsets)
-
-    def _forget(self) -> None:
-        self.known = {text.encode(): pack("<I", token) for text, token in self.vocabulary.special.items()}
-        self.known_bytes = 0
+        new = _encodings(self._walk(trie))
+        self.known, needed = pa.concat_tables([self.known, new]), pa.concat_tables([met, new])
+        ids = needed["ids"].combine_chunks().take(pc.index_in(distinct, needed["word"]))
+        return _join_runs(ids.take(words.indices), offsets)
 
     def _walk(self, trie: _Node) -> Iterator[tuple[bytes, list[int]]]:
         """Encode all words of a trie. ``states[n]`` belongs to the first n bytes of the current path."""
@@ -135,6 +131,11 @@ class Encoder:
             states.append((token, reach))
 
 
+def _encodings(words: Iterable[tuple[bytes, list[int]]]) -> pa.Table:
+    packed = {word: pack(f"<{len(ids)}I", *ids) for word, ids in words}
+    return pa.table({"word": pa.array(packed.keys(), pa.large_binary()), "ids": pa.array(packed.values(), pa.binary())})
+
+
 def _encode_chunk(encoder: Encoder, decoder: Kernel | None, chunk: pa.Array) -> pa.Array:
     token_ids = encoder.encode(chunk.to_pylist())
     return struct_of(token_ids=token_ids, decoded=decoder(token_ids)) if decoder else struct_of(token_ids=token_ids)

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on in chunks of about this size, which bounds a task's temporary arrays.
@@ -15,6 +15,7 @@ CHUNK_BYTES = 1 << 20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -42,10 +43,20 @@ def map_chunks(values: Column, make_kernel: Callable[[], Kernel], result_type: s
         for batch in batches:
             for start, end in chunk_bounds(batch):
                 yield kernel(batch[start:end])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(values)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few chunks at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the executor's heap, and by default it may have 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(4 * CHUNK_BYTES))
+
+
 def whole_text() -> Column:
     """A document's text as valid UTF-8, with null as empty."""
     return F.make_valid_utf8(F.ifnull(F.col("text").cast("string"), F.lit("")))

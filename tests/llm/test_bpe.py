@@ -106,7 +106,7 @@ def test_a_full_cache_is_emptied_without_changing_any_id(vocabulary):
     first = encoder.encode(["one two<|endoftext|>", "three"])
     with patch.object(bpe, "CACHE_BYTES", 0):
         assert encoder.encode(["one two<|endoftext|>"]) == first[:1]
-    assert b"one" in encoder.known and b"three" not in encoder.known
+    assert sorted(encoder.known["word"].to_pylist()) == [b" two", b"<|endoftext|>", b"one"]
 
 
 def test_another_kind_of_tokenizer_is_refused():

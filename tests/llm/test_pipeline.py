@@ -5,9 +5,11 @@ from collections import Counter
 
 import corpus_pipeline
 from filedocket.llm.documents import read
+from filedocket.llm.texts import prefer_small_batches
 from filedocket.session import materialize
 from tests.llm.corpus import AWKWARD, prose, texts_of, with_clashes, words_of, write_corpus
 from tests.llm.test_toxicity import EXAMPLE_LABELS, EXAMPLES
+from tests.support import session_with
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
@@ -35,3 +37,11 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 def test_no_documents_give_no_tokens(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert (tokens.columns, tokens.collect()) == (["doc_id", "n_tokens", "token_ids", "decoded_sha256"], [])
+
+
+def test_batches_are_made_small_unless_the_session_has_chosen_a_size(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    sessions = [session_with(spark, {}), session_with(spark, {setting: "100m"})]
+    for session in sessions:
+        prefer_small_batches(session)
+    assert [session.conf.get(setting) for session in sessions] == [str(4 << 20), "100m"]
