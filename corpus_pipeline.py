@@ -19,12 +19,14 @@ from filedocket.llm.jaccard_join import drop_near_duplicates
 from filedocket.llm.line_dedup import drop_repeated_lines
 from filedocket.llm.mixing import mix_sources
 from filedocket.llm.queries import toxicity_model, vocabulary
+from filedocket.llm.texts import prefer_small_batches
 from filedocket.llm.toxicity import drop_toxic
 from filedocket.session import build_session, output_folder, scratch_scope
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labels in ``sf_dir``, and drop what the model rejects. Null and empty texts stay."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
@@ -35,16 +37,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the lowest id, of each group of near copies. Texts without words are in no group."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document not at all, once or twice, so that its source meets its target. A copy keeps its id."""
+    prefer_small_batches(spark)
     return mix_sources(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each row, copies too, as ``token_ids``, with the SHA-256 of the text that they decode to."""
+    prefer_small_batches(spark)
     encoded = encode_documents(docs, vocabulary(), decode=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
