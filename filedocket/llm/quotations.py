@@ -2,12 +2,13 @@
 
 Each message is split into its own words and its quotes by level. Passages are normalised and hashed, and
 quoted ones are joined to the message that first said them, which shows what each message replies to.
-No step gathers a whole conversation in one place.
+No step gathers a whole conversation in one place, and the texts stay put until all links are known.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import groupby
 
 import pyarrow as pa
@@ -31,7 +32,7 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 _MESSAGE = ["conv_id", "message_no"]
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$")
-_SENTENCE_BREAK = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])")
+_SENTENCE_BREAK = re.compile(r"[.!?]\s|[。！？]")
 _WORD = re.compile(r"\w+")
 _PASSAGE = pa.struct([("level", pa.int32()), ("words", pa.string())])
 _PARSED = pa.struct([("text", pa.string()), ("passages", pa.list_(_PASSAGE))])
@@ -49,6 +50,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     * ``reply_to``: the original of the outermost such level, or else the message before.
     * ``dialogue`` and ``position``: the first reply to a message continues its dialogue, and each further
       reply starts a new one, which is named after that reply's ``message_no``.
+    * ``n_replies``: how many messages reply to it.
 
     A null text counts as empty, and rows that are then equal in the four columns are one message. A null
     ``conv_id`` is a conversation like any other. Texts of any length are read whole. No rows give no rows,
@@ -57,16 +59,17 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     order, previous = ascending("turn", "role", "text_hash"), F.when(F.col("message_no") > 0, F.col("message_no") - 1)
     with releasing_shuffles(messages.sparkSession):
         parsed = materialize(_parse_all(messages))
-        numbered = materialize(number_rows(parsed, ["conv_id"], order, "message_no", start=0))
+        distinct = materialize(parsed.groupBy("conv_id", "turn", "role", "text_hash").agg(F.min("row").alias("row")))
+        numbered = materialize(number_rows(distinct, ["conv_id"], order, "message_no", start=0))
+        numbered = numbered.select("row", *_MESSAGE)
+        passages = materialize(parsed.select("row", "passages").join(numbered, "row").drop("row"))
         links = materialize(
-            null_safe_join(numbered.select(*_MESSAGE), _quotes(numbered), _MESSAGE)
+            null_safe_join(numbered, _quotes(passages), _MESSAGE)
             .withColumn("reply_to", F.ifnull(F.col("quotes")[0]["original"], previous))
             .withColumn("quotes", F.ifnull("quotes", F.array()))
         )
-        placed = null_safe_join(links, _chains(links), _MESSAGE).withColumns(
-            {"dialogue": F.ifnull("dialogue", "message_no"), "position": F.zeroifnull("position")}
-        )
-    return null_safe_join(numbered.select("conv_id", "turn", "role", "text", "message_no"), placed, _MESSAGE)
+        placed = materialize(_place(links).drop("conv_id"))
+    return parsed.select("row", "conv_id", "turn", "role", "text").join(placed, "row").drop("row")
 
 
 def build_dialogues(
@@ -83,7 +86,7 @@ def build_dialogues(
     branches = linked.where((F.col("position") == 0) & F.isnotnull("reply_to"))
     openings = lookup(
         branches.select("conv_id", "dialogue", F.col("reply_to").alias("message_no"), F.lit(-1).alias("position")),
-        linked.select(*_MESSAGE, "turn", "role", "text"),
+        linked.where(F.col("n_replies") > 1).select(*_MESSAGE, "turn", "role", "text"),
         _MESSAGE,
         "inner",
     )
@@ -102,7 +105,16 @@ def build_dialogues(
     )
 
 
-def parse_message(text: str) -> tuple[str, list[tuple[int, str]]]:
+def normalised_passages(paragraph: str) -> set[str]:
+    """A paragraph's lines and sentences, each as its case-folded words with single spaces between them."""
+    folded = unicodedata.normalize("NFKC", paragraph).casefold()
+    passages = {*folded.split("\n"), *_SENTENCE_BREAK.split(folded)}
+    return {" ".join(_WORD.findall(passage)) for passage in passages} - {""}
+
+
+def parse_message(
+    text: str, passages_of: Callable[[str], set[str]] = normalised_passages
+) -> tuple[str, list[tuple[int, str]]]:
     """A message without its quotes, and its distinct normalised passages with their level of quoting.
 
     Level 0 is the writer's own. Both sentences and lines are passages, so a quote is recognised if it is
@@ -118,12 +130,10 @@ def parse_message(text: str) -> tuple[str, list[tuple[int, str]]]:
 
     passages = set()
     for (level, _), paragraph in groupby(kept, lambda line: (line[0], bool(line[1].strip()))):
-        contents = [unicodedata.normalize("NFKC", content).casefold() for _, content in paragraph]
-        for passage in (*contents, *_SENTENCE_BREAK.split(" ".join(contents))):
-            passages.add((level, " ".join(_WORD.findall(passage))))
+        passages.update((level, words) for words in passages_of("\n".join(line.strip() for _, line in paragraph)))
     own = [content for level, content in kept if not level]
     own_text = text if len(own) == len(lines) else "\n".join(own).strip("\r\n")
-    return own_text, sorted(passage for passage in passages if passage[1])
+    return own_text, sorted(passages)
 
 
 def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
@@ -136,11 +146,13 @@ def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
 
 
 def _parse_chunk(chunk: pa.Array) -> pa.Array:
-    return pa.array([parse_message(text) for text in chunk.to_pylist()], _PARSED)
+    # A thread's messages tend to be stored together, so a chunk has the same paragraph at several levels.
+    passages_of = cache(normalised_passages)
+    return pa.array([parse_message(text, passages_of) for text in chunk.to_pylist()], _PARSED)
 
 
 def _parse_all(messages: DataFrame) -> DataFrame:
-    """The distinct messages. Quotes are reduced to hashes, which include the conversation, before any shuffle."""
+    """Each ``row`` under a number of its own. Quotes are reduced to hashes, which include the conversation."""
 
     def hashed(passage: Column) -> Column:
         level, words = passage["level"].alias("level"), passage["words"]
@@ -151,7 +163,7 @@ def _parse_all(messages: DataFrame) -> DataFrame:
         messages.select("conv_id", "turn", "role", F.xxhash64(whole_text()).alias("text_hash"), parsed.alias("parsed"))
         .withColumns({"text": F.col("parsed.text"), "passages": F.transform("parsed.passages", hashed)})
         .drop("parsed")
-        .dropDuplicates(["conv_id", "turn", "role", "text_hash"])
+        .withColumn("row", F.monotonically_increasing_id())
     )
 
 
@@ -173,10 +185,20 @@ def _quotes(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _chains(linked: DataFrame) -> DataFrame:
-    """The ``dialogue`` and ``position`` of each message that is the first reply to another."""
-    replies = linked.where(F.isnotnull("reply_to"))
-    first_replies = replies.groupBy("conv_id", "reply_to").agg(F.min("message_no").alias("message_no"))
-    parent = F.struct("conv_id", F.col("reply_to").alias("message_no"))
-    chains = find_roots(first_replies.select(F.struct(*_MESSAGE).alias("node"), parent.alias("parent")))
-    return chains.select("node.*", F.col("root.message_no").alias("dialogue"), F.col("hops").alias("position"))
+def _place(links: DataFrame) -> DataFrame:
+    """Add each message's ``dialogue``, ``position`` and ``n_replies``, by following chains of first replies."""
+    answered = materialize(
+        links.where(F.isnotnull("reply_to"))
+        .groupBy("conv_id", "reply_to")
+        .agg(F.min("message_no").alias("first_reply"), F.count("*").alias("n_replies"))
+        .withColumnRenamed("reply_to", "message_no")
+    )
+    reply = F.struct("conv_id", F.col("first_reply").alias("message_no"))
+    chains = find_roots(answered.select(reply.alias("node"), F.struct(*_MESSAGE).alias("parent")))
+    chained = null_safe_join(links, chains.select("node.*", "root", "hops"), _MESSAGE)
+    return null_safe_join(chained, answered, _MESSAGE).select(
+        *links.columns,
+        F.ifnull("root.message_no", "message_no").alias("dialogue"),
+        F.zeroifnull("hops").alias("position"),
+        F.zeroifnull("n_replies").alias("n_replies"),
+    )

@@ -22,13 +22,13 @@ THREAD = [
 def test_replies_are_linked_by_level_and_ordered_into_dialogues(spark):
     linked = link_quotations(frame(spark, THREAD[::-1], MESSAGES))
     assert [row[3:] for row in linked.orderBy("conv_id", "turn").collect()] == [
-        (THREAD[0][3], 0, [], None, 0, 0),
-        ("Monday suits me.", 1, [(1, 0)], 0, 0, 1),
-        ("Which hall?", 2, [(1, 0)], 0, 2, 0),
-        ("Good.", 3, [(1, 1), (2, 0)], 1, 0, 2),
-        ("See you.", 4, [], 3, 0, 3),
-        ("Wrong thread.", 0, [], None, 0, 0),
-        ("Said only later.", 1, [], 0, 0, 1),
+        (THREAD[0][3], 0, [], None, 0, 0, 2),
+        ("Monday suits me.", 1, [(1, 0)], 0, 0, 1, 1),
+        ("Which hall?", 2, [(1, 0)], 0, 2, 0, 0),
+        ("Good.", 3, [(1, 1), (2, 0)], 1, 0, 2, 1),
+        ("See you.", 4, [], 3, 0, 3, 0),
+        ("Wrong thread.", 0, [], None, 0, 0, 1),
+        ("Said only later.", 1, [], 0, 0, 1, 0),
     ]
     assert set(rows_of(build_dialogues(linked.where("conv_id = 1"), template="%s: %s|", part_messages=3))) == {
         (1, 0, 0, 3, 2, (10, 11, 13), f"ann: {THREAD[0][3]}|bo: Monday suits me.|ann: Good.|"),
@@ -50,6 +50,15 @@ def test_nulls_ties_repeats_a_long_text_and_a_long_conversation(at_scale):
     }
 
 
+def test_a_message_that_everyone_answers_opens_each_of_their_dialogues(at_scale):
+    question = (1, 0, "ann", "Who is coming?")
+    answers = [(1, turn, "guest", f"> Who is coming?\nGuest {turn} is.") for turn in range(1, 201)]
+    linked = link_quotations(frame(at_scale, [*[question] * 100, *answers], MESSAGES))
+    assert linked.where("n_replies > 0").select("turn", "n_replies").collect() == [(0, 200)]
+    transcripts = [row.transcript for row in build_dialogues(linked, template="%s=%s;").orderBy("dialogue").collect()]
+    assert transcripts == [f"ann=Who is coming?;guest=Guest {turn} is.;" for turn in range(1, 201)]
+
+
 @pytest.mark.parametrize("text", ["", "\n a > b \n", "```\n>>> 1 + 1\n```", "This is what she wrote:\nnothing"])
 def test_a_text_without_quotes_is_left_as_it_is(text):
     own, passages = parse_message(text)
