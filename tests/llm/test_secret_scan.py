@@ -23,7 +23,7 @@ PLAIN_RULES = [
 
 def plain_report(text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -53,6 +53,32 @@ def test_the_report_equals_a_scan_of_every_text(at_scale, tmp_path, sample_dir):
     assert rows_of(report) == Counter((doc_id, *plain_report(text)) for doc_id, text in rows)
 
 
+def test_an_assignment_spans_its_name_too_but_is_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("📄é PassWord = 'madeup'", (1, 0, 0), "assign:3:21"),
+        ("password=short", (0, 0, 0), ""),
+        ("token=12345 api_key:123456", (1, 0, 0), "assign:12:26"),
+        (f"secret={'ab12' * 6} token=AKIA{'X' * 16}", (2, 1, 1), "assign:0:31,hex:7:31,assign:32:58,access:38:58"),
+    ]
+    report = secret_report(spark, write_corpus(tmp_path, enumerate(text for text, *_ in cases)))
+    assert rows_of(report) == Counter(
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    )
+
+
+def test_a_rule_chooses_its_span_and_equal_starts_keep_the_order_of_the_rules(spark):
+    rules = [
+        Rule("value", r"pin=(\d+)", 1, 4),
+        Rule("setting", r"pin=(\d+)", 1, 4, whole_match=True),
+        Rule("digits", r"\d{4}"),
+    ]
+    # These codes are made up for the test.
+    (found,) = scan_secrets(documents(spark, [(1, "pin=123 pin=12345")]), rules).collect()
+    assert found.secrets == [("setting", 8, 17), ("value", 12, 17), ("digits", 12, 16)]
+
+
 def test_the_further_rules_find_their_secrets(spark):
     secrets = {
         "private_key": "-----BEGIN MADE UP PRIVATE KEY-----",
