Compare snapshot and baseline once per publication

Symptom: publish_changes_and_advance read and shuffled the snapshot and the
  baseline twice in each run, once for the manifest and once for the merge.
Evidence: On 972,852 listing rows, four comparison stages wrote 542 of the
  job's 711 MB of shuffle.
Fix: Store the comparison, which the merge stored anyway, before publishing,
  and take both the changed files and the new baseline from it.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1176 -> 796 s, shuffle 7.38 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 2.92 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5586 -> 3234 s, shuffle 44.69 -> 24.66 GB, spill 0.00 -> 0.00 GB, read 37.95 -> 18.08 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1309 -> 823 s, shuffle 8.46 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 3.27 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -40,10 +40,14 @@ def unchanged_groups(one: DataFrame, other: DataFrame, group: Column) -> set:
     return agreeing(*[F.sum(F.xxhash64(F.lit(half), *spellings).cast("decimal(28, 0)")) for half in range(2)])
 
 
-def changed_rows(listing: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The distinct data files and markers of ``listing`` that no row of ``baseline`` equals."""
-    compared = compare_rows(listing.where(is_relevant()), baseline.where(is_relevant()))
-    return compared.where(~F.col("in_old")).select(*listing.columns)
+def changed_rows(listing: DataFrame, baseline: DataFrame, *, compared: DataFrame | None = None) -> DataFrame:
+    """The distinct data files and markers of ``listing`` that no row of ``baseline`` equals.
+
+    A caller that has stored the :func:`compare_rows` of the two passes it as ``compared``, and neither is read again.
+    """
+    if compared is None:
+        compared = compare_rows(listing, baseline)
+    return compared.where(is_relevant() & ~F.col("in_old")).select(*listing.columns)
 
 
 def select_changed(changes: DataFrame, *, strict: bool = False, by: Sequence[str] = DISTRICT) -> DataFrame:

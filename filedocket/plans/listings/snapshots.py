@@ -43,9 +43,13 @@ def advance_baseline(
     return table.replace(merge_baseline(listing, old)).read()
 
 
-def merge_baseline(listing: DataFrame, old: DataFrame) -> DataFrame:
-    """The rows of the baseline that :func:`advance_baseline` stores."""
-    rows, in_new, in_old = checkpoint(compare_rows(listing, old)), F.col("in_new"), F.col("in_old")
+def merge_baseline(listing: DataFrame, old: DataFrame, *, compared: DataFrame | None = None) -> DataFrame:
+    """The rows of the baseline that :func:`advance_baseline` stores.
+
+    A caller that has stored the :func:`compare_rows` of the two passes it as ``compared``, and neither is read again.
+    """
+    rows = checkpoint(compare_rows(listing, old)) if compared is None else compared
+    in_new, in_old = F.col("in_new"), F.col("in_old")
     shared_keys = (
         rows.where(F.isnotnull("file_key"))
         .groupBy("file_key")

@@ -16,9 +16,12 @@ from filedocket.sinks.table import Table
 from filedocket.sources import Location, open_source
 
 
-def newest_changes(listing: DataFrame, baseline: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Compare the two tables once, and choose the files to load from the stored difference."""
-    return select_changed(materialize(changed_rows(listing, baseline)), strict=strict).select(*CHOSEN_COLUMNS)
+def newest_changes(
+    listing: DataFrame, baseline: DataFrame, *, strict: bool = False, compared: DataFrame | None = None
+) -> DataFrame:
+    """Compare the two tables, unless they come ``compared``, and choose what to load from the stored difference."""
+    changes = materialize(changed_rows(listing, baseline, compared=compared))
+    return select_changed(changes, strict=strict).select(*CHOSEN_COLUMNS)
 
 
 def snapshot_diff(spark: SparkSession, location: Location, *, feed: str = "archive") -> DataFrame:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filedocket.operators.changes import compare_rows
 from filedocket.operators.keyed import stack
 from filedocket.operators.selection import as_manifest, select_pending
 from filedocket.plans.ledgers.recording import WorkingLedgers
@@ -97,8 +98,9 @@ def publish_changes(
     stored = Table(spark, f"{output}/baseline")
     baseline = stored.read() if stored.exists() else source.baseline(feed)
     snapshot = Table(spark, f"{output}/snapshot").replace(source.listing(feed)).read()
-    publication = publish(newest_changes(snapshot, baseline), f"{output}/manifest", notify)
-    stored.replace(merge_baseline(snapshot, baseline).drop("outcome"))
+    compared = checkpoint(compare_rows(snapshot, baseline))
+    publication = publish(newest_changes(snapshot, baseline, compared=compared), f"{output}/manifest", notify)
+    stored.replace(merge_baseline(snapshot, baseline, compared=compared).drop("outcome"))
     return publication
 
 

@@ -100,6 +100,18 @@ def test_changes_are_published_again_after_a_stop_and_no_more_once_the_baseline_
         assert (signals, text_in(f"{output}/manifest")) == expected
 
 
+@pytest.mark.parametrize("settings", [{}, AT_SCALE])
+def test_the_advanced_baseline_holds_all_types_null_keys_and_deleted_files_once(spark, tmp_path, output, settings):
+    kept, blank = upload("twice", "south", STUDENT, "2022-01-01"), (None,) * 6
+    replaced = [upload("k", "north", STUDENT, "2022-01-01"), upload("twice", "south", STUDENT, None)]
+    deleted = [upload("gone", "north", STUDENT, "2024-01-01"), upload(None, "north", STUDENT, "2024-01-01")]
+    listing = [*LISTING, kept, blank, upload("o", "north", "other", "2023-01-01"), upload(None, "west", STUDENT, None)]
+    folder = write_tables(tmp_path, archive_listing=listing * 2, archive_baseline=[kept, *replaced, *deleted] * 2)
+    for file_count in (1, 0):
+        assert publish_changes(session_with(spark, settings), folder, output).file_count == file_count
+        assert rows_of(Table(spark, f"{output}/baseline").read()) == dict.fromkeys([*listing, *deleted], 1)
+
+
 def test_the_end_is_signalled_only_after_an_empty_manifest_has_replaced_the_last(spark, tables, output):
     signals = []
 

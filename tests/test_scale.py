@@ -12,8 +12,9 @@ from filedocket.operators.keyed import lookup
 from filedocket.operators.running import number_rows
 from filedocket.plans.evidence.outcomes import file_dispositions
 from filedocket.plans.evidence.pairs import marker_confirmed_files, marker_interval_join
-from filedocket.plans.selection.changed import changed_files, changed_files_strict
+from filedocket.plans.selection.changed import changed_files, changed_files_strict, snapshot_diff
 from filedocket.plans.selection.pending import feed_manifest, pending_files, pending_merged_districts
+from filedocket.plans.selection.publishing import publish_changes_and_advance
 from filedocket.rules import MARKER, STUDENT
 from filedocket.session import shared_folder
 from filedocket.sources import ParquetSource
@@ -42,6 +43,10 @@ def test_the_selection_pushes_its_filters_down_and_reads_all_columns_only_once(s
     assert len(re.findall(r"PushedFilters: .*In\(file_type", plan)) == 2
 
 
+def test_the_difference_leaves_out_other_file_types_as_it_reads_both_tables(spark, awkward_dir, capsys):
+    assert len(re.findall(r"PushedFilters: .*In\(file_type", plan_of(snapshot_diff(spark, awkward_dir), capsys))) == 2
+
+
 @pytest.mark.parametrize(
     "job", [pending_merged_districts, changed_files_strict, marker_confirmed_files, marker_interval_join]
 )
@@ -80,6 +85,7 @@ class CountingSource(ParquetSource):
         (file_dispositions, "archive_listing", 3),
         (changed_files, "archive_listing", 1),
         (changed_files, "archive_baseline", 1),
+        (publish_changes_and_advance, "archive_baseline", 1),
     ],
 )
 def test_the_plans_for_large_tables_scan_them_only_a_few_times(spark, awkward_dir, job, table, most_scans):
