Join only the changed keys when merging into the baseline

Symptom: publish_changes_and_advance shuffled nearly every file key a second
  time to merge a few differing rows. advance_baseline shares that code.
Evidence: On 972,852 listing rows the two merges took 734,328 and 905,625 keys
  into their joins, of which 20,084 and none could match a differing row.
Fix: Keep only the keys that both tables hold with different rows, and measure
  them before the join, so that few of them need no shuffle at all.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1176 -> 796 s, shuffle 7.38 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 2.92 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5586 -> 3234 s, shuffle 44.69 -> 24.66 GB, spill 0.00 -> 0.00 GB, read 37.95 -> 18.08 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1309 -> 823 s, shuffle 8.46 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 3.27 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filedocket.operators.changes import compare_rows
 from filedocket.operators.keyed import lookup, stack
+from filedocket.operators.sizing import measured
 from filedocket.schemas import LISTING_COLUMNS
 from filedocket.session import checkpoint, output_folder
 from filedocket.sinks.table import Table
@@ -50,16 +51,18 @@ def merge_baseline(listing: DataFrame, old: DataFrame, *, compared: DataFrame |
     """
     rows = checkpoint(compare_rows(listing, old)) if compared is None else compared
     in_new, in_old = F.col("in_new"), F.col("in_old")
-    shared_keys = (
+    # A row is new (1), in both tables (0) or old (-1). A key is in both, yet changed, if its rows differ in this.
+    side = in_new.cast("int") - in_old.cast("int")
+    changed_keys = measured(
         rows.where(F.isnotnull("file_key"))
         .groupBy("file_key")
-        .agg((F.bool_or(in_new) & F.bool_or(in_old)).alias("key_in_both"))
+        .agg((F.min(side) != F.max(side)).alias("key_in_both"))
         .where("key_in_both")
     )
     outcome = F.when(in_old, "kept").when(F.col("key_in_both"), "updated").otherwise("inserted")
     # Most rows are in both tables, and those are kept without a look at their key.
     return (
-        stack([rows.where(in_new & in_old), lookup(rows.where(in_new != in_old), shared_keys, ["file_key"])])
+        stack([rows.where(in_new & in_old), lookup(rows.where(in_new != in_old), changed_keys, ["file_key"])])
         .where(in_new | F.isnull("key_in_both"))
         .select(*LISTING_COLUMNS, outcome.alias("outcome"))
     )

@@ -12,6 +12,7 @@ from filedocket.operators.keyed import lookup
 from filedocket.operators.running import number_rows
 from filedocket.plans.evidence.outcomes import file_dispositions
 from filedocket.plans.evidence.pairs import marker_confirmed_files, marker_interval_join
+from filedocket.plans.listings.snapshots import advance_baseline
 from filedocket.plans.selection.changed import changed_files, changed_files_strict, snapshot_diff
 from filedocket.plans.selection.pending import feed_manifest, pending_files, pending_merged_districts
 from filedocket.plans.selection.publishing import publish_changes_and_advance
@@ -101,6 +102,14 @@ def test_the_ledger_is_shuffled_once(spark, tmp_path):
     assert 5000 <= work_of(spark, lambda: pending_files(session_with(spark, AT_SCALE), folder))["shuffled"] < 6000
 
 
+def test_the_merge_takes_only_the_keys_that_changed_into_its_join(spark, tmp_path):
+    old = [upload(str(key), "north", STUDENT, "2023-01-01") for key in range(5000)]
+    listing = [upload("0", "north", STUDENT, "2023-01-02"), *old[1:]]
+    folder = write_tables(tmp_path, archive_listing=listing, archive_baseline=old)
+    # Both tables are shuffled for the comparison, and each key once more to see whether it changed.
+    assert work_of(spark, lambda: advance_baseline(session_with(spark, AT_SCALE), folder))["shuffled"] < 15_100
+
+
 def test_a_group_that_holds_every_row_is_numbered_by_many_tasks(many_tasks):
     rows = many_tasks.range(50_000).withColumn("sender", F.lit("hot"))
     numbered = number_rows(rows, ["sender"], [F.col("id")], "place", start=0)
