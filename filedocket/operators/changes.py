Recognise an unchanged table in one cheap pass

Symptom: The second run of publish_changes_and_advance scanned the old and the
  new copy of both snapshot and baseline twice, to learn that they are equal.
Evidence: Those eight scans were 7.8 of 14.1 million rows read. Four only
  counted rows; four turned each row into JSON and text to hash it.
Fix: Table.replace counts rows as it writes and notes the number in the version
  file. Copies of equal length get one pass each, which hashes plain columns as
  they are. Other column types and older version files are handled as before.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1176 -> 796 s, shuffle 7.38 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 2.92 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5586 -> 3234 s, shuffle 44.69 -> 24.66 GB, spill 0.00 -> 0.00 GB, read 37.95 -> 18.08 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1309 -> 823 s, shuffle 8.46 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 3.27 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -10,6 +10,9 @@ from filedocket.operators.markers import DISTRICT, with_last_marker
 from filedocket.operators.selection import newest_per_type
 from filedocket.rules import STUDENT
 
+# Spark's hash tells all values of these types apart, unlike the two zeros of a float or the nulls in an array.
+_HASHED_AS_THEY_ARE = {"string", "bigint", "int", "boolean", "date", "timestamp_ntz"}
+
 
 def compare_rows(new: DataFrame, old: DataFrame) -> DataFrame:
     """Return each distinct row of either side with the flags ``in_new`` and ``in_old``.
@@ -23,20 +26,26 @@ def compare_rows(new: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
-def unchanged_groups(one: DataFrame, other: DataFrame, group: Column) -> set:
+def unchanged_groups(one: DataFrame, other: DataFrame, group: Column, *, counted: bool = False) -> set:
     """The values of ``group``, which must be few, for which two stored tables have the same rows in any order.
 
-    Rows are compared by a sum of their 128-bit hashes, and only if their number is the same.
+    Rows are compared by a sum of their 128-bit hashes, and only if their number is the same. With ``counted``,
+    the caller has already found that it is.
     """
 
     def agreeing(*measures: Column) -> set:
         ours, theirs = (set(rows.groupBy(group).agg(*measures).collect()) for rows in (one, other))
         return {value for value, *_ in ours & theirs}
 
-    if one.dtypes != other.dtypes or not agreeing(F.count("*")):
+    if one.dtypes != other.dtypes or not (counted or agreeing(F.count("*"))):
         return set()
-    # JSON tells nulls and the elements of arrays apart, and plain text keeps microseconds.
-    spellings = F.to_json(F.struct("*")), F.struct("*").cast("string")
+    if all(kind in _HASHED_AS_THEY_ARE for _, kind in one.dtypes):
+        # The hash passes over a null, so it is also told which columns have one.
+        columns = [F.col("`{}`".format(name.replace("`", "``"))) for name in one.columns]
+        spellings = *columns, *map(F.isnull, columns)
+    else:
+        # JSON tells nulls and the elements of arrays apart, and plain text keeps microseconds.
+        spellings = F.to_json(F.struct("*")), F.struct("*").cast("string")
     return agreeing(*[F.sum(F.xxhash64(F.lit(half), *spellings).cast("decimal(28, 0)")) for half in range(2)])
 
 

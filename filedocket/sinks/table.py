@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,13 +39,17 @@ _MOST_NAMED_BUCKETS = 512
 
 @dataclass(frozen=True)
 class Contents:
-    """What a table consists of at one version, and the writer's ``notes`` on its progress."""
+    """What a table consists of at one version, and the writer's ``notes`` on its progress.
+
+    Only a version that was written whole has a ``row_count``.
+    """
 
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
     file_format: str | None = None
     notes: dict = field(default_factory=dict)
     needs_previous: bool = False
+    row_count: int | None = None
 
 
 class Table:
@@ -97,7 +101,9 @@ class Table:
     def replace(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> "Table":
         """Make ``rows`` the whole table."""
         if self._is_due(version):
-            new, old = self._store(rows, notes), self.contents()
+            written = Observation()
+            stored = self._store(rows.observe(written, F.count("*").alias("rows")), notes)
+            new, old = replace(stored, row_count=written.get["rows"]), self.contents()
             if version is None and self._repeated(new, old, F.lit("all")):
                 new = replace(new, folders=old.folders)
             self._commit(new, keep_previous=version is not None)
@@ -179,9 +185,10 @@ class Table:
 
     def _repeated(self, new: Contents, old: Contents, group: Column) -> set:
         """The groups whose very rows an earlier run has stored, so that a second copy would only take up room."""
-        if all(map(self._folder.owns, old.folders)):
+        counted = None not in (new.row_count, old.row_count)
+        if all(map(self._folder.owns, old.folders)) or (counted and new.row_count != old.row_count):
             return set()
-        return unchanged_groups(self._load(new), self._load(old), group)
+        return unchanged_groups(self._load(new), self._load(old), group, counted=counted)
 
     def _commit(self, contents: Contents, *, keep_previous: bool) -> None:
         version = self.next_version()

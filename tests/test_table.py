@@ -1,5 +1,6 @@
 """Stored tables change all at once, and remove only what they wrote themselves."""
 
+import json
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -66,6 +67,40 @@ def test_a_run_that_stores_the_same_rows_again_adds_no_copy(spark, output):
         assert rows_of(Table(spark, output).replace(frame(spark, changed, PAIRS)).read()) == Counter(changed)
 
 
+@pytest.mark.parametrize(("length", "rows_compared"), [(100, 200), (99, 0), (0, 0)])
+def test_each_copy_is_read_once_to_find_a_repeat_and_not_at_all_if_lengths_differ(spark, output, length, rows_compared):
+    Table(spark, output).replace(spark.range(100))
+    assert work_of(spark, lambda: Table(spark, output).replace(spark.range(length)))["read"] == length + rows_compared
+    assert column(Table(spark, output).read(), "id") == list(range(length))
+
+
+def test_a_repeat_is_also_found_in_a_version_without_a_row_count(spark, output):
+    Table(spark, output).replace(spark.range(3))
+    (version,) = Path(output).glob("_versions/*.json")
+    described = json.loads(version.read_text())
+    described.pop("row_count", None)
+    version.write_text(json.dumps(described))
+    Table(spark, output).replace(spark.range(3))
+    assert subfolders(output) == {"v0"}
+
+
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [
+        ("'a', string(null)", "string(null), 'a'"),
+        ("'a', string(null)", "'a', ''"),
+        ("'ab', 'c'", "'a', 'bc'"),
+        ("1, timestamp_ntz'2023-01-01'", "1, timestamp_ntz'2023-01-01 00:00:00.000001'"),
+        ("1, array('a', null)", "1, array(null, 'a')"),
+        ("1, double('0.0')", "1, double('-0.0')"),
+    ],
+)
+def test_rows_that_barely_differ_are_no_repeat(spark, output, first, second):
+    for values in (first, second, second):
+        Table(spark, output).replace(spark.sql(f"SELECT {values}").toDF("one", "odd.`name"))
+    assert subfolders(output) == {"v0", "v1"}
+
+
 def test_a_redone_partition_gets_a_second_folder_only_if_it_changed_and_the_first_is_then_reported(spark, output):
     def folders_after(rows: list[tuple], names: str) -> list[str]:
         Table(spark, output).replace_partitions(frame(spark, rows, PAIRS), "name", names)
