Compare a large increment with the baseline in one pass

Symptom: stream_snapshot_changes read and shuffled the listing and the baseline
  several times each to take one difference.
Evidence: On 972,852 listing rows it copied both tables, counted their buckets,
  and joined them (198 MB of shuffle) only to narrow the baseline from 748,929
  to 720,232 rows before the real comparison.
Fix: An increment too large to broadcast goes straight into the comparison with
  the whole baseline, over twice the partitions so that no task grows. The
  indexed copy of the baseline is made when a small increment first needs it.
  stream_changed_files takes its changes the same way.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 722 -> 269 s, shuffle 3.91 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 0.69 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 336 -> 386 MB; at 6 GB of input CPU 2483 -> 854 s, shuffle 23.32 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 20.07 -> 4.15 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 705 -> 906 MB; with hot keys, at 1 GB of input CPU 684 -> 398 s, shuffle 3.62 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 0.92 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 336 -> 386 MB.

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 
 from filedocket.session import materialize
 
+# Even where broadcasts are turned off, rows of up to this size may be few enough for a lookup to skip pages.
+_LOOKUP_BYTES = 2**20
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts out with."""
@@ -13,12 +16,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """How large Spark takes ``rows`` to be, without reading them."""
+    return int(_plan(rows).stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast ``rows`` of its own accord, so that no task could be overloaded."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(_plan(rows).stats().sizeInBytes()) <= threshold
 
 
+def is_bulky(rows: DataFrame) -> bool:
+    """Whether ``rows`` are too many to look up in a large table without reading and shuffling all of it."""
+    return not is_small(rows) and size_in_bytes(rows) > _LOOKUP_BYTES
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """Compute a summary of a large table ahead of its join, so that its true size picks the method.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from filedocket.functions.ordering import largest_first
 from filedocket.operators.changes import compare_rows, unchanged_groups
 from filedocket.operators.keyed import first_per_group, matching
-from filedocket.operators.sizing import is_small, measured
+from filedocket.operators.sizing import is_small, measured, size_in_bytes
 from filedocket.schemas import literal_rows
 from filedocket.sinks.folder import Folder
 
@@ -249,15 +249,19 @@ class KeyedTable:
         """The notes of the latest write."""
         return self._layers.contents().notes
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """Read the table, or only the rows that match a row of ``among``, which has the ``found_by`` columns."""
+    def read(self, before: int | None = None, among: DataFrame | None = None, *, exact: bool = True) -> DataFrame:
+        """Read the table, or only the rows that match a row of ``among``, which has the ``found_by`` columns.
+
+        Unless ``exact``, a table that is no larger than ``among`` is returned whole, which costs less than the join.
+        """
         rows = self._layers.read(before)
-        if among is not None:
+        narrowed = among is not None and (exact or size_in_bytes(among) < size_in_bytes(rows))
+        if narrowed:
             rows = matching(self._in_buckets_of(among, rows), among)
         if len(self._layers.contents(before).folders) > 1:
             rows = self._fold(rows)
         rows = rows.where(~F.col("_removed")).select(*self._columns)
-        return rows if among is None else measured(rows)
+        return measured(rows) if narrowed else rows
 
     def replace(self, rows: DataFrame, notes: dict) -> None:
         """Make ``rows``, which hold each key once, the whole table."""

@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filedocket.operators.keyed import matching
-from filedocket.operators.sizing import is_small
+from filedocket.operators.sizing import is_bulky, is_small, shuffle_partitions
 from filedocket.schemas import schema_of
 from filedocket.session import materialize, scratch_scope
 from filedocket.sinks.folder import Folder
@@ -24,6 +25,7 @@ logger = logging.getLogger(__name__)
 
 _PROGRESS = "progress"
 _WRITER = "_stream_id"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,9 @@ class ArrivingTables(ParquetSource):
         return self.spark.readStream.schema(stored).options(**self._options).parquet(pattern).toDF(*schema.names)
 
 
-def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
+def follow(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, pace: Pace, *, stateless: bool = False
+) -> None:
     """Call ``handle`` with each increment of ``stream`` and its number, saving progress in ``folder``.
 
     After a stop, the last increment may come again under the same number. A handler makes that
@@ -75,6 +79,9 @@ def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder:
 
     If the progress is lost, the numbers would start again and new rows would pass for repeats. So the
     folder remembers which stream has written to it, and refuses any other.
+
+    A ``stateless`` stream only reads and filters files. Its bulky increments are handed on without
+    being stored first, since a copy would be no cheaper to read than those files.
     """
     spark = stream.sparkSession
     home = Folder(spark, folder)
@@ -85,10 +92,16 @@ def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder:
         logger.info("taking in increment %d for %s", number, folder)
         if not home.has(_WRITER):
             home.create_text(_WRITER, _stream_id(home))
-        # Storing the increment runs the stream's stateful steps just once, however often it is read.
-        # It also moves it to the job's own session, as the stream's has adaptive execution off.
         with scratch_scope(spark):
-            handle(materialize(batch, spark), number)
+            if stateless and is_bulky(batch):
+                # It may share its shuffle with a whole table, so twice the partitions keep each task as small.
+                # Only the stream's own session gets this setting.
+                batch.sparkSession.conf.set(_INITIAL_PARTITIONS, 2 * shuffle_partitions(stream))
+                handle(batch, number)
+            else:
+                # Storing the increment runs the stream's stateful steps just once, however often it is read.
+                # It also moves it to the job's own session, as a stateful stream's has adaptive execution off.
+                handle(materialize(batch, spark), number)
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_increment).trigger(**trigger)
@@ -114,12 +127,18 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def fixed_rows(rows: DataFrame, path: str) -> Callable[[DataFrame], DataFrame]:
+def fixed_rows(rows: DataFrame, path: str, *, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
     """Return a function that finds which rows of an increment a table holds that is no stream.
 
     A large table is copied to ``path`` in a form that spares each increment a scan of it. The copy is
     made anew only when a run finds that the table's files have changed.
+
+    Unless ``exact``, further rows of the table do the caller no harm. A bulky increment then gets the
+    whole table, which it would have to read anyway, and the copy waits for the first smaller one.
     """
+    if not exact:
+        finder = cache(lambda: fixed_rows(rows, path))
+        return lambda wanted: rows if is_bulky(wanted) else finder()(wanted)
     if is_small(rows):
         return lambda wanted: matching(rows, wanted)
     copy = KeyedTable(rows.sparkSession, path, rows.schema, rows.columns, found_by=rows.columns)

@@ -109,10 +109,10 @@ def stream_snapshot_changes(
     log = Table(spark, f"{root}/changes", LISTING)
 
     def emit(increment: DataFrame, number: int) -> None:
-        new = checkpoint(changes_among(increment, emitted.read(before=number, among=increment)))
+        new = checkpoint(changes_among(increment, emitted.read(before=number, among=increment, exact=False)))
         side_by_side(spark, lambda: log.append(new, number), lambda: emitted.upsert(new, number))
 
-    follow(ArrivingTables(spark, location, pace).listing(feed).where(is_relevant()), emit, root, pace)
+    follow(ArrivingTables(spark, location, pace).listing(feed).where(is_relevant()), emit, root, pace, stateless=True)
     return log.read()
 
 
@@ -141,14 +141,14 @@ def stream_changed_files(
             lambda: selection.rewrite(selection.read(before=number, among=districts), chosen, number),
         )
 
-    follow(ArrivingTables(spark, location, pace).listing(feed).where(is_relevant()), update, root, pace)
+    follow(ArrivingTables(spark, location, pace).listing(feed).where(is_relevant()), update, root, pace, stateless=True)
     return selection.read()
 
 
 def _differ(spark: SparkSession, location: str, feed: str, root: str) -> Callable[..., DataFrame]:
     """A function for the distinct rows of an increment that are neither in the baseline nor otherwise ``known``."""
     baseline = ParquetSource(spark, location).baseline(feed).where(is_relevant())
-    baseline_among = fixed_rows(baseline, f"{root}/baseline")
+    baseline_among = fixed_rows(baseline, f"{root}/baseline", exact=False)
     return lambda increment, *known: changed_rows(increment, stack([baseline_among(increment), *known]))
 
 

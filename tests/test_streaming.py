@@ -6,12 +6,14 @@ from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from filedocket import Rules, read_table
 from filedocket.rules import COURSE_GRADE, DATASET_OF_TYPE, MARKER, STUDENT
+from filedocket.schemas import LISTING
 from filedocket.session import RECOMMENDED_SETTINGS, shared_folder
 from filedocket.sinks.folder import Folder
 from filedocket.sinks.table import Table
@@ -29,6 +31,7 @@ from tests.awkward import awkward_tables
 from tests.support import (
     AT_SCALE,
     Stopped,
+    arrow_table,
     assert_matches_statement,
     at,
     column,
@@ -183,6 +186,37 @@ def test_an_increment_for_one_district_reads_a_small_share_of_what_is_stored(spa
     assert rows_read(range(1), "2024-03-06") < 2500
 
 
+def test_a_bulky_increment_meets_the_baseline_in_one_pass_and_small_ones_still_skip_pages(spark, tmp_path, output):
+    def work_after(**arriving: list[tuple]) -> Counter:
+        folder = write_tables(tmp_path, **arriving)
+        return work_of(spark, lambda: stream_snapshot_changes(spark, folder, output=output))
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    listing = [upload(f"k{number}", f"d{number}", STUDENT, "2024-03-05") for number in range(100_000)]
+    settings = spark.conf.getAll
+    first = work_after(archive_listing=listing, archive_baseline=listing[10_000:])
+    assert max(first["read"], first["shuffled"]) <= 190_000
+    again = work_after(archive_listing=listing)
+    assert max(again["read"], again["shuffled"]) <= 200_000
+    assert spark.conf.getAll == settings
+
+    work_after(archive_listing=listing[-1:])
+    late = [listing[0], listing[-1], upload("late", "north", STUDENT, None)]
+    pq.write_table(arrow_table(late, LISTING), tmp_path / "archive_listing.parquet" / "late.parquet")
+    assert work_of(spark, lambda: stream_snapshot_changes(spark, str(tmp_path), output=output))["read"] < 10_000
+    assert rows_of(read_table(spark, f"{output}/changes")) == Counter([*listing[:10_000], late[-1]])
+
+
+@pytest.mark.parametrize("job", [stream_snapshot_changes, stream_changed_files])
+def test_nulls_repeats_and_stops_change_nothing_among_bulky_and_small_increments(spark, tmp_path, output, job):
+    spark = session_with(spark, AT_SCALE | FEW_TASKS)
+    with patch("filedocket.operators.sizing._LOOKUP_BYTES", 0):
+        result = run_in_three_increments_with_a_stop(spark, job, tmp_path, output)
+    assert_matches_statement(result, job.__name__, str(tmp_path))
+    folder = write_tables(tmp_path, archive_listing=TABLES["archive_listing"] + awkward_tables(12)["archive_listing"])
+    assert_matches_statement(job(spark, folder, output=output), job.__name__, folder)
+
+
 def test_a_file_enters_the_manifest_with_its_marker_and_leaves_with_its_load(spark, tmp_path, output):
     def manifest_after(**arriving: list[tuple]) -> list[str]:
         return column(stream_pending_files(spark, write_tables(tmp_path, **arriving), output=output), "file_key")
