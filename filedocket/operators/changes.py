@@ -59,17 +59,22 @@ def changed_rows(listing: DataFrame, baseline: DataFrame, *, compared: DataFrame
     return compared.where(is_relevant() & ~F.col("in_old")).select(*listing.columns)
 
 
-def select_changed(changes: DataFrame, *, strict: bool = False, by: Sequence[str] = DISTRICT) -> DataFrame:
+def select_changed(
+    changes: DataFrame, *, strict: bool = False, by: Sequence[str] = DISTRICT, files: DataFrame | None = None
+) -> DataFrame:
     """Keep each sender's newest qualifying data file of each type among ``changes``.
 
     A file qualifies if a marker among the changes follows it, however much later. Unless ``strict``,
     student files get off more lightly, which existing loads rely on: any marker of their district
     will do, and a file without a district needs none. Such a file may also lack a time. It then
     ranks first and, being undatable, leaves its group without a choice.
+
+    A caller that has stored the changed data files :func:`with_last_marker` passes them as ``files``.
     """
     qualifies = F.col("last_modified") < F.col("last_marker_at")
     if not strict:
         qualifies |= has_type(STUDENT) & (F.col("has_marker") | F.isnull("district"))
-    files = with_last_marker(changes.where(is_data_file()), changes, by)
+    if files is None:
+        files = with_last_marker(changes.where(is_data_file()), changes, by)
     newest = newest_per_type(files.where(qualifies).select(*changes.columns), by)
     return newest.where(F.isnotnull("last_modified"))

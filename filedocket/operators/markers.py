@@ -113,11 +113,15 @@ def with_last_marker(files: DataFrame, listing: DataFrame, by: Sequence[str] = D
     return lookup(files, measured(senders), by).fillna({"has_marker": False})
 
 
-def unfollowed_files(listing: DataFrame, by: Sequence[str] = DISTRICT) -> DataFrame:
-    """The data files that no marker strictly follows, with their sender's ``last_marker_at``."""
-    files = with_last_marker(listing.where(is_data_file() & is_on_timeline()), listing, by)
+def unfollowed_files(listing: DataFrame, by: Sequence[str] = DISTRICT, *, files: DataFrame | None = None) -> DataFrame:
+    """The data files that no marker strictly follows, with their sender's ``last_marker_at``.
+
+    A caller that has stored the listing's data files :func:`with_last_marker` passes them as ``files``.
+    """
+    if files is None:
+        files = with_last_marker(listing.where(is_data_file() & is_on_timeline()), listing, by)
     is_unfollowed = F.isnull("last_marker_at") | (F.col("last_modified") >= F.col("last_marker_at"))
-    return files.where(is_unfollowed).drop("has_marker")
+    return files.where(is_on_timeline() & is_unfollowed).drop("has_marker")
 
 
 def with_next_marker(files: DataFrame, listing: DataFrame, by: Sequence[str] = DISTRICT) -> DataFrame:

@@ -217,6 +217,23 @@ def test_nulls_repeats_and_stops_change_nothing_among_bulky_and_small_increments
     assert_matches_statement(job(spark, folder, output=output), job.__name__, folder)
 
 
+def test_changed_files_are_joined_to_their_markers_once_per_increment(spark, tmp_path):
+    grades = [upload(f"k{number}", f"d{number % 10}", COURSE_GRADE, "2023-01-01") for number in range(5000)]
+    markers = [upload(f"m{number}", f"d{number}", MARKER, "2023-01-02") for number in range(10)]
+    folder, spark = write_tables(tmp_path, archive_listing=grades + markers), session_with(spark, AT_SCALE | FEW_TASKS)
+    # Each file is shuffled once to meet the baseline, and once to meet its district's last marker.
+    with patch("filedocket.operators.sizing._LOOKUP_BYTES", 0):
+        assert work_of(spark, lambda: stream_changed_files(spark, folder))["shuffled"] < 11_000
+
+
+def test_only_a_grade_file_with_a_district_and_a_time_waits_for_a_marker_and_only_once(spark, tmp_path, output):
+    waiting = upload("g", "north", COURSE_GRADE, "2023-01-01")
+    hopeless = [upload("h", None, COURSE_GRADE, "2023-01-01"), upload("i", "north", COURSE_GRADE, None)]
+    folder = write_tables(tmp_path, archive_listing=[waiting, *hopeless] * 2)
+    assert stream_changed_files(spark, folder, output=output).collect() == []
+    assert rows_of(read_table(spark, f"{output}/shortlist")) == {waiting: 1}
+
+
 def test_a_file_enters_the_manifest_with_its_marker_and_leaves_with_its_load(spark, tmp_path, output):
     def manifest_after(**arriving: list[tuple]) -> list[str]:
         return column(stream_pending_files(spark, write_tables(tmp_path, **arriving), output=output), "file_key")
