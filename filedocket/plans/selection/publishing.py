Leave the baseline alone when a merge changes nothing

Symptom: When nothing was new, publish_changes_and_advance wrote the whole
  baseline again, read both copies to compare them, and discarded the new one.
Evidence: On 972,852 listing rows that took 973,127 rows written, 1,946,254
  rows read and 10 of the job's 67 CPU seconds in tasks.
Fix: Count the new rows while comparing. Without any, the merge can only drop
  rows, so it is written only if its length differs from the stored baseline's.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1176 -> 796 s, shuffle 7.38 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 2.92 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5586 -> 3234 s, shuffle 44.69 -> 24.66 GB, spill 0.00 -> 0.00 GB, read 37.95 -> 18.08 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1309 -> 823 s, shuffle 8.46 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 3.27 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -19,7 +19,7 @@ from filedocket.plans.selection.changed import newest_changes
 from filedocket.plans.selection.pending import feed_manifest
 from filedocket.rules import COURSE_GRADE, DEFAULT_RULES, END_STATUS, FEEDS, STUDENT, Rules, resolve_feed
 from filedocket.schemas import CHOSEN_COLUMNS, literal_rows
-from filedocket.session import checkpoint, output_folder, side_by_side
+from filedocket.session import checkpoint, checkpoint_counting, output_folder, side_by_side
 from filedocket.sinks.manifest import read_manifest, write_manifest
 from filedocket.sinks.table import Table
 from filedocket.sources import Location, open_source
@@ -93,14 +93,18 @@ def publish_changes(
     The listing is frozen as ``output/snapshot``, and its changed files are published in
     ``output/manifest``. Only then is that same snapshot merged into ``output/baseline``, which starts
     as the feed's own. A run that is stopped before that publishes the same manifest again.
+    A merge that changes nothing is not written.
     """
     source = open_source(spark, location)
     stored = Table(spark, f"{output}/baseline")
     baseline = stored.read() if stored.exists() else source.baseline(feed)
     snapshot = Table(spark, f"{output}/snapshot").replace(source.listing(feed)).read()
-    compared = checkpoint(compare_rows(snapshot, baseline))
+    compared, counts = checkpoint_counting(compare_rows(snapshot, baseline), {"new": ~F.col("in_old")})
     publication = publish(newest_changes(snapshot, baseline, compared=compared), f"{output}/manifest", notify)
-    stored.replace(merge_baseline(snapshot, baseline, compared=compared).drop("outcome"))
+    merged = merge_baseline(snapshot, baseline, compared=compared).drop("outcome")
+    # Without new rows the merge can only drop stored ones, so it has changed nothing if as many remain.
+    if counts["new"] or not stored.exists() or merged.count() != stored.contents().row_count:
+        stored.replace(merged)
     return publication
 
 

@@ -16,6 +16,7 @@ from filedocket.schemas import MANIFEST
 from filedocket.sinks.folder import Folder
 from filedocket.sinks.manifest import MANIFEST_FILE, read_manifest, write_manifest
 from filedocket.sinks.table import Table
+from filedocket.sources import ParquetSource
 from tests.support import (
     AT_SCALE,
     Stopped,
@@ -27,6 +28,7 @@ from tests.support import (
     session_with,
     stopping_at_commit,
     upload,
+    work_of,
     write_tables,
 )
 
@@ -112,6 +114,39 @@ def test_the_advanced_baseline_holds_all_types_null_keys_and_deleted_files_once(
         assert rows_of(Table(spark, f"{output}/baseline").read()) == dict.fromkeys([*listing, *deleted], 1)
 
 
+def test_a_run_that_finds_nothing_new_reads_the_baseline_once_and_does_not_write_it(spark, tmp_path, output):
+    deleted = [upload(f"gone{number}", "north", STUDENT, "2022-01-01") for number in range(1000)]
+    folder = write_tables(tmp_path, archive_listing=[*LISTING, (None,) * 6] * 2, archive_baseline=deleted)
+    publish_changes(spark, folder, output)
+    assert work_of(spark, lambda: publish_changes(spark, folder, output))["read"] < 1100
+    assert Table(spark, f"{output}/baseline").next_version() == 1
+
+
+@pytest.mark.parametrize(
+    ("stored", "listed"),
+    [
+        ([LISTING[0]], []),
+        ([upload("k", None, STUDENT, None)], []),
+        ([], [(None,) * 6]),
+        ([upload("o", "north", "other", None)], [upload("o", "north", "other", "2023-01-01")]),
+    ],
+    ids=["repeated row", "key that lost a row", "new row of nulls", "replaced row of another type"],
+)
+def test_a_stored_baseline_also_advances_by_what_no_manifest_shows(spark, tmp_path, output, stored, listed):
+    folder = write_tables(tmp_path, archive_listing=[*LISTING, *listed], archive_baseline=[*LISTING, *stored])
+    baseline = Table(spark, f"{output}/baseline").replace(ParquetSource(spark, folder).baseline("archive"))
+    assert publish_changes(spark, folder, output).file_count == 0
+    assert rows_of(baseline.read()) == dict.fromkeys([*LISTING, *listed], 1)
+
+
+@pytest.mark.parametrize("rows", [[], LISTING])
+def test_the_first_run_stores_a_baseline_even_if_nothing_is_new(spark, tmp_path, output, rows):
+    folder = write_tables(tmp_path, archive_listing=rows, archive_baseline=rows)
+    for _ in range(2):
+        assert publish_changes(spark, folder, output).file_count == 0
+        assert rows_of(Table(spark, f"{output}/baseline").read()) == dict.fromkeys(rows, 1)
+
+
 def test_the_end_is_signalled_only_after_an_empty_manifest_has_replaced_the_last(spark, tables, output):
     signals = []
 
