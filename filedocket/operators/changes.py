Rank changed files once for both selection and shortlist

Symptom: In every increment, stream_changed_files sorted and shuffled the changed
  student files twice: once to choose from them, once to keep the best for later.
Evidence: On 972,852 listing rows, two stages each read the 137,628 stored data
  files and ranked them, shuffling 29,029 and 19,433 rows.
Fix: A district's student files qualify all or none, so one ranking now marks
  whether its winner qualifies, and both tables are written from it.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 753 -> 329 s, shuffle 4.17 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 0.60 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 386 MB; at 6 GB of input CPU 2789 -> 950 s, shuffle 25.50 -> 9.15 GB, spill 0.00 -> 0.00 GB, read 19.51 -> 3.56 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 906 MB; with hot keys, at 1 GB of input CPU 740 -> 416 s, shuffle 4.13 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 0.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 386 MB.

@@ -60,7 +60,7 @@ def changed_rows(listing: DataFrame, baseline: DataFrame, *, compared: DataFrame
 
 
 def select_changed(
-    changes: DataFrame, *, strict: bool = False, by: Sequence[str] = DISTRICT, files: DataFrame | None = None
+    changes: DataFrame, *, strict: bool = False, by: Sequence[str] = DISTRICT, leaders: DataFrame | None = None
 ) -> DataFrame:
     """Keep each sender's newest qualifying data file of each type among ``changes``.
 
@@ -69,12 +69,28 @@ def select_changed(
     will do, and a file without a district needs none. Such a file may also lack a time. It then
     ranks first and, being undatable, leaves its group without a choice.
 
-    A caller that has stored the changed data files :func:`with_last_marker` passes them as ``files``.
+    A caller that has stored the :func:`leading_files` of the changes passes them as ``leaders``.
     """
-    qualifies = F.col("last_modified") < F.col("last_marker_at")
-    if not strict:
-        qualifies |= has_type(STUDENT) & (F.col("has_marker") | F.isnull("district"))
-    if files is None:
+    if leaders is None:
         files = with_last_marker(changes.where(is_data_file()), changes, by)
-    newest = newest_per_type(files.where(qualifies).select(*changes.columns), by)
+        newest = newest_per_type(files.where(_qualifies(strict)).select(*changes.columns), by)
+    else:
+        newest = leaders.where("qualifies").select(*changes.columns)
     return newest.where(F.isnotnull("last_modified"))
+
+
+def leading_files(files: DataFrame) -> DataFrame:
+    """Of ``files`` :func:`with_last_marker`, each district's newest student file and newest qualifying grade file.
+
+    Each tells whether it ``qualifies`` by the rule that is not strict. Under that rule either all student files
+    of a district qualify or none, so they can be ranked before its marker has come.
+    """
+    judged = files.withColumn("qualifies", _qualifies(strict=False)).drop("has_marker", "last_marker_at")
+    return newest_per_type(judged.where(F.col("qualifies") | has_type(STUDENT)))
+
+
+def _qualifies(strict: bool) -> Column:
+    is_followed = F.col("last_modified") < F.col("last_marker_at")
+    if strict:
+        return is_followed
+    return is_followed | (has_type(STUDENT) & (F.col("has_marker") | F.isnull("district")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filedocket.functions.files import has_type, is_data_file, is_marker, is_on_timeline, is_relevant, is_served
-from filedocket.operators.changes import changed_rows, select_changed
+from filedocket.operators.changes import changed_rows, leading_files, select_changed
 from filedocket.operators.keyed import lookup, stack
 from filedocket.operators.markers import (
     last_markers_by_month,
@@ -19,8 +19,8 @@ from filedocket.operators.markers import (
     with_last_marker,
     with_month_gap,
 )
-from filedocket.operators.selection import as_manifest, exclude_loaded, newest_per_type, select_winners
-from filedocket.rules import COURSE_GRADE, DEFAULT_RULES, STUDENT, Rules, resolve_feed
+from filedocket.operators.selection import as_manifest, exclude_loaded, select_winners
+from filedocket.rules import COURSE_GRADE, DEFAULT_RULES, Rules, resolve_feed
 from filedocket.schemas import CHOSEN, KEYS, LISTING, LISTING_COLUMNS, MANIFEST
 from filedocket.session import checkpoint, output_folder, side_by_side
 from filedocket.sinks.table import KeyedTable, Table
@@ -141,10 +141,11 @@ def stream_changed_files(
         held = shortlist.read(before=number, among=districts)
         changes = held.unionByName(new)
         files = checkpoint(with_last_marker(changes.where(is_data_file()), changes))
-        chosen = checkpoint(select_changed(changes, files=files))
+        leaders = checkpoint(leading_files(files))
+        chosen = select_changed(changes, leaders=leaders)
         side_by_side(
             spark,
-            lambda: shortlist.rewrite(held, _shortlisted_changes(changes, files, chosen), number),
+            lambda: shortlist.rewrite(held, _shortlisted_changes(changes, files, leaders), number),
             lambda: selection.rewrite(selection.read(before=number, among=districts), chosen, number),
         )
 
@@ -159,15 +160,14 @@ def _differ(spark: SparkSession, location: str, feed: str, root: str) -> Callabl
     return lambda increment, *known: changed_rows(increment, stack([baseline_among(increment), *known]))
 
 
-def _shortlisted_changes(changes: DataFrame, files: DataFrame, chosen: DataFrame) -> DataFrame:
+def _shortlisted_changes(changes: DataFrame, files: DataFrame, leaders: DataFrame) -> DataFrame:
     """The changes that can decide a future choice, given the data ``files`` among them with their last marker.
 
-    These are each district's last marker and first-ranking student file, its chosen grade file, and the
-    grade files that still wait for a marker.
+    These are each district's last marker, its ``leaders`` (the first-ranking student file and the chosen
+    grade file), and the grade files that still wait for a marker.
     """
     markers = changes.where(is_marker()).groupBy(*_GROUP).agg(F.max("last_modified").alias("last_modified"))
-    grades = stack([chosen, unfollowed_files(changes, files=files)]).where(has_type(COURSE_GRADE))
-    return stack([markers, newest_per_type(files.where(has_type(STUDENT)).select(*changes.columns)), grades])
+    return stack([markers, leaders, unfollowed_files(changes, files=files).where(has_type(COURSE_GRADE))])
 
 
 def _in_play(listing: DataFrame, rules: Rules) -> DataFrame:

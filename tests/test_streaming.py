@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from filedocket import Rules, read_table
+from filedocket.operators.keyed import first_per_group
 from filedocket.rules import COURSE_GRADE, DATASET_OF_TYPE, MARKER, STUDENT
 from filedocket.schemas import LISTING
 from filedocket.session import RECOMMENDED_SETTINGS, shared_folder
@@ -226,6 +227,19 @@ def test_changed_files_are_joined_to_their_markers_once_per_increment(spark, tmp
         assert work_of(spark, lambda: stream_changed_files(spark, folder))["shuffled"] < 11_000
 
 
+def test_one_ranking_serves_both_the_selection_and_the_shortlist(spark, tmp_path, output):
+    chosen = [upload("a", "north", STUDENT, "2023-01-02"), upload(None, None, STUDENT, "2023-01-02")]
+    held_back = [upload("b", "south", STUDENT, "2023-01-02"), upload("c", "west", STUDENT, None)]
+    beaten = [upload("old", district, STUDENT, "2023-01-01") for district in ("north", "south", "west", None)]
+    markers = [upload("m", "north", MARKER, None), upload("n", "west", MARKER, "2024-01-01")]
+    folder = write_tables(tmp_path, archive_listing=[*chosen, *held_back, *beaten, *markers] * 2)
+    with patch("filedocket.operators.selection.first_per_group", wraps=first_per_group) as ranking:
+        assert column(stream_changed_files(spark, folder, output=output), "file_key") == ["a", None]
+    students = read_table(spark, f"{output}/shortlist").where(f"file_type = '{STUDENT}'")
+    assert rows_of(students) == Counter(chosen + held_back)
+    assert ranking.call_count == 1
+
+
 def test_only_a_grade_file_with_a_district_and_a_time_waits_for_a_marker_and_only_once(spark, tmp_path, output):
     waiting = upload("g", "north", COURSE_GRADE, "2023-01-01")
     hopeless = [upload("h", None, COURSE_GRADE, "2023-01-01"), upload("i", "north", COURSE_GRADE, None)]
