@@ -1,6 +1,6 @@
 """Compare two snapshots of a listing, and choose the files to load from what changed."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,27 +26,34 @@ def compare_rows(new: DataFrame, old: DataFrame) -> DataFrame:
     )
 
 
-def unchanged_groups(one: DataFrame, other: DataFrame, group: Column, *, counted: bool = False) -> set:
+def checksum(rows: DataFrame) -> Column:
+    """An aggregate that tells ``rows`` from others whatever their order: the sum of their 128-bit hashes."""
+    columns = [F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns]
+    if all(kind in _HASHED_AS_THEY_ARE for _, kind in rows.dtypes):
+        # The hash passes over a null, so it is also told which columns have one.
+        spellings = *columns, *map(F.isnull, columns)
+    else:
+        # JSON tells nulls and the elements of arrays apart, and plain text keeps microseconds.
+        spellings = F.to_json(F.struct(*columns)), F.struct(*columns).cast("string")
+    return F.struct(*[F.sum(F.xxhash64(F.lit(half), *spellings).cast("decimal(28, 0)")) for half in range(2)])
+
+
+def unchanged_groups(
+    one: DataFrame, other: DataFrame, group: Column, *, counted: bool = False, checksums: Mapping | None = None
+) -> set:
     """The values of ``group``, which must be few, for which two stored tables have the same rows in any order.
 
-    Rows are compared by a sum of their 128-bit hashes, and only if their number is the same. With ``counted``,
-    the caller has already found that it is.
+    Rows are compared by their :func:`checksum`, and only if their number is the same. With ``counted``, the
+    caller has already found that it is. It may also know the ``checksums`` of the groups of ``one``.
     """
 
-    def agreeing(*measures: Column) -> set:
-        ours, theirs = (set(rows.groupBy(group).agg(*measures).collect()) for rows in (one, other))
-        return {value for value, *_ in ours & theirs}
+    def agreeing(measure: Column, known: Mapping | None = None) -> set:
+        ours = known or dict(one.groupBy(group).agg(measure).collect())
+        return {value for value, theirs in other.groupBy(group).agg(measure).collect() if ours.get(value) == theirs}
 
     if one.dtypes != other.dtypes or not (counted or agreeing(F.count("*"))):
         return set()
-    if all(kind in _HASHED_AS_THEY_ARE for _, kind in one.dtypes):
-        # The hash passes over a null, so it is also told which columns have one.
-        columns = [F.col("`{}`".format(name.replace("`", "``"))) for name in one.columns]
-        spellings = *columns, *map(F.isnull, columns)
-    else:
-        # JSON tells nulls and the elements of arrays apart, and plain text keeps microseconds.
-        spellings = F.to_json(F.struct("*")), F.struct("*").cast("string")
-    return agreeing(*[F.sum(F.xxhash64(F.lit(half), *spellings).cast("decimal(28, 0)")) for half in range(2)])
+    return agreeing(checksum(one), checksums)
 
 
 def changed_rows(listing: DataFrame, baseline: DataFrame, *, compared: DataFrame | None = None) -> DataFrame:

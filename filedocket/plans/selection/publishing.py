@@ -86,7 +86,13 @@ def publish_feed(
 
 
 def publish_changes(
-    spark: SparkSession, location: Location, output: str, *, feed: str = "archive", notify: Notify = log_message
+    spark: SparkSession,
+    location: Location,
+    output: str,
+    *,
+    feed: str = "archive",
+    expect_repeat: bool = False,
+    notify: Notify = log_message,
 ) -> Publication:
     """The scheduled entry point of the selection by snapshot: publish what changed, and move the baseline on.
 
@@ -94,11 +100,13 @@ def publish_changes(
     ``output/manifest``. Only then is that same snapshot merged into ``output/baseline``, which starts
     as the feed's own. A run that is stopped before that publishes the same manifest again.
     A merge that changes nothing is not written.
+
+    ``expect_repeat`` saves a scan where the listing is likely to be that of the last run. It never changes the result.
     """
     source = open_source(spark, location)
     stored = Table(spark, f"{output}/baseline")
     baseline = stored.read() if stored.exists() else source.baseline(feed)
-    snapshot = Table(spark, f"{output}/snapshot").replace(source.listing(feed)).read()
+    snapshot = Table(spark, f"{output}/snapshot").replace(source.listing(feed), expect_repeat=expect_repeat).read()
     compared, counts = checkpoint_counting(compare_rows(snapshot, baseline), {"new": ~F.col("in_old")})
     publication = publish(newest_changes(snapshot, baseline, compared=compared), f"{output}/manifest", notify)
     merged = merge_baseline(snapshot, baseline, compared=compared).drop("outcome")
@@ -154,7 +162,7 @@ def publish_changes_and_advance(
     root = output_folder(spark, output, "changes")
     runs = []
     for run_no in (1, 2):
-        status = publish_changes(spark, location, root, feed=feed, notify=notify).status
+        status = publish_changes(spark, location, root, feed=feed, expect_repeat=run_no > 1, notify=notify).status
         records = checkpoint(read_manifest(spark, f"{root}/manifest", CHOSEN_COLUMNS))
         ending = literal_rows(spark, [(0, status)] if status else [], "record_no bigint, status string")
         runs.append(stack([records, ending]).select(F.lit(run_no).alias("run_no"), "*"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filedocket.functions.ordering import largest_first
-from filedocket.operators.changes import compare_rows, unchanged_groups
+from filedocket.operators.changes import checksum, compare_rows, unchanged_groups
 from filedocket.operators.keyed import first_per_group, matching
 from filedocket.operators.sizing import is_small, measured, size_in_bytes
 from filedocket.schemas import literal_rows
@@ -98,13 +98,20 @@ class Table:
         """Read the latest version, or the latest one ``before`` a given number."""
         return self._load(self.contents(before))
 
-    def replace(self, rows: DataFrame, version: int | None = None, notes: dict | None = None) -> "Table":
-        """Make ``rows`` the whole table."""
+    def replace(
+        self, rows: DataFrame, version: int | None = None, notes: dict | None = None, *, expect_repeat: bool = False
+    ) -> "Table":
+        """Make ``rows`` the whole table.
+
+        With ``expect_repeat``, they are hashed as they are written, and not read back to see whether they equal
+        the stored ones. The result is the same, but the hashing is wasted if their number turns out to differ.
+        """
         if self._is_due(version):
-            written = Observation()
-            stored = self._store(rows.observe(written, F.count("*").alias("rows")), notes)
+            written, hashed = Observation(), [checksum(rows).alias("checksum")] if expect_repeat else []
+            stored = self._store(rows.observe(written, F.count("*").alias("rows"), *hashed), notes)
             new, old = replace(stored, row_count=written.get["rows"]), self.contents()
-            if version is None and self._repeated(new, old, F.lit("all")):
+            checksums = {"all": written.get["checksum"]} if expect_repeat else None
+            if version is None and self._repeated(new, old, F.lit("all"), checksums):
                 new = replace(new, folders=old.folders)
             self._commit(new, keep_previous=version is not None)
         return self
@@ -183,12 +190,12 @@ class Table:
         paths = [self._folder.path_of(name) for name in contents.folders]
         return self._spark.read.load(paths, contents.file_format, schema, mode="FAILFAST")
 
-    def _repeated(self, new: Contents, old: Contents, group: Column) -> set:
+    def _repeated(self, new: Contents, old: Contents, group: Column, checksums: Mapping | None = None) -> set:
         """The groups whose very rows an earlier run has stored, so that a second copy would only take up room."""
         counted = None not in (new.row_count, old.row_count)
         if all(map(self._folder.owns, old.folders)) or (counted and new.row_count != old.row_count):
             return set()
-        return unchanged_groups(self._load(new), self._load(old), group, counted=counted)
+        return unchanged_groups(self._load(new), self._load(old), group, counted=counted, checksums=checksums)
 
     def _commit(self, contents: Contents, *, keep_previous: bool) -> None:
         version = self.next_version()

@@ -110,6 +110,13 @@ def test_the_merge_takes_only_the_keys_that_changed_into_its_join(spark, tmp_pat
     assert work_of(spark, lambda: advance_baseline(session_with(spark, AT_SCALE), folder))["shuffled"] < 15_100
 
 
+def test_each_run_of_a_cycle_reads_each_stored_table_once(spark, tmp_path):
+    listing = [upload(str(key), "north", STUDENT, "2023-01-01") for key in range(1000)]
+    folder = write_tables(tmp_path, archive_listing=listing, archive_baseline=listing)
+    # Each run reads the listing, its snapshot and the baseline, and the second also the earlier snapshot.
+    assert work_of(spark, lambda: publish_changes_and_advance(spark, folder))["read"] < 7100
+
+
 def test_a_group_that_holds_every_row_is_numbered_by_many_tasks(many_tasks):
     rows = many_tasks.range(50_000).withColumn("sender", F.lit("hot"))
     numbered = number_rows(rows, ["sender"], [F.col("id")], "place", start=0)

@@ -74,6 +74,19 @@ def test_each_copy_is_read_once_to_find_a_repeat_and_not_at_all_if_lengths_diffe
     assert column(Table(spark, output).read(), "id") == list(range(length))
 
 
+def test_an_expected_repeat_is_found_without_reading_the_new_copy(spark, output):
+    Table(spark, output).replace(spark.range(100))
+    assert work_of(spark, lambda: Table(spark, output).replace(spark.range(100), expect_repeat=True))["read"] == 200
+    assert subfolders(output) == {"v0"}
+
+
+def test_other_rows_are_stored_even_if_a_repeat_was_expected(spark, output):
+    one, other = ("a", None), (None, None)
+    for rows in ([one, one, other], [one, other, other], [other], [], []):
+        table = Table(spark, output).replace(frame(spark, rows, PAIRS), expect_repeat=True)
+        assert rows_of(table.read()) == Counter(rows)
+
+
 def test_a_repeat_is_also_found_in_a_version_without_a_row_count(spark, output):
     Table(spark, output).replace(spark.range(3))
     (version,) = Path(output).glob("_versions/*.json")
@@ -95,9 +108,11 @@ def test_a_repeat_is_also_found_in_a_version_without_a_row_count(spark, output):
         ("1, double('0.0')", "1, double('-0.0')"),
     ],
 )
-def test_rows_that_barely_differ_are_no_repeat(spark, output, first, second):
+@pytest.mark.parametrize("expect_repeat", [False, True])
+def test_rows_that_barely_differ_are_no_repeat(spark, output, first, second, expect_repeat):
     for values in (first, second, second):
-        Table(spark, output).replace(spark.sql(f"SELECT {values}").toDF("one", "odd.`name"))
+        rows = spark.sql(f"SELECT {values}").toDF("one", "odd.`name")
+        Table(spark, output).replace(rows, expect_repeat=expect_repeat)
     assert subfolders(output) == {"v0", "v1"}
 
 
